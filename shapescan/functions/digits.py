@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _HALF_WIDTH_SPLITTER = float((1 << 27) + 1)
@@ -29,21 +29,22 @@ def percentage(share: Column, places: int = 2) -> Column:
     return F.concat(fixed_point(share * 100, places), F.lit("%"))
 
 
-def to_significant_digits(number: Column, digits: int) -> Column:
-    """The double nearest to the finite ``number`` written with ``digits`` significant digits.
+def with_significant_digits(rows: DataFrame, name: str, number: str, digits: int) -> DataFrame:
+    """Add column ``name``: the double nearest to column ``number`` written with ``digits`` significant digits.
 
     Scaling by a power of ten is exact up to 1e22. Only beyond that is the slow way through text taken.
     """
-    shift = (digits - 1) - F.floor(F.log10(F.abs(number)))
-    scale = F.get(_powers_of_ten(), F.abs(shift).cast("int"))
+    powers = ", ".join(f"1e{power}D" for power in range(_LARGEST_EXACT_POWER_OF_TEN + 1))
+    shift = f"if(abs({number}) < double('Infinity'), {digits - 1} - int(floor(log10(abs({number})))), NULL)"
+    rounded = f"""CASE
+        WHEN _shift IS NULL THEN {number}
+        WHEN _scale IS NULL THEN double(format_string('%.{digits - 1}e', {number}))
+        WHEN _shift >= 0 THEN rint({number} * _scale) / _scale
+        ELSE rint({number} / _scale) * _scale
+    END"""
     return (
-        F.when(number.isNull() | (number == 0), number)
-        .when(scale.isNull(), F.format_string(f"%.{digits - 1}e", number).try_cast("double"))
-        .when(shift >= 0, F.rint(number * scale) / scale)
-        .otherwise(F.rint(number / scale) * scale)
+        rows.selectExpr("*", f"{shift} AS _shift")
+        .selectExpr("*", f"get(array({powers}), abs(_shift)) AS _scale")
+        .withColumn(name, F.expr(rounded))
+        .drop("_shift", "_scale")
     )
-
-
-def _powers_of_ten() -> Column:
-    powers = ", ".join(f"1e{power}D" for power in range(_LARGEST_EXACT_POWER_OF_TEN + 1))
-    return F.expr(f"array({powers})")

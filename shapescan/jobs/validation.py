@@ -5,13 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shapescan.functions.digits import to_significant_digits
-from shapescan.functions.missing import is_finite
+from shapescan.functions.digits import with_significant_digits
 from shapescan.operators.columns import name_at
 from shapescan.plans.concurrency import side_by_side
+from shapescan.plans.projections import with_settled_column
 from shapescan.sources.layout import BENIGN, FEATURES, MALIGNANT, SIGNIFICANT_DIGITS
 from shapescan.sources.stores import replace_table
 
+_WORST_OFFSET = FEATURES.index("radius_worst") - FEATURES.index("radius_mean")
+_FEATURE_RULES = {
+    "missing": "value IS NULL OR isnan(value)",
+    "out_of_range": "value < 0 OR value = double('Infinity')",
+    "too_precise": "rounded != value",
+    "worst_below_mean": "double('-Infinity') < value AND value < own_mean AND own_mean < double('Infinity')",
+}
+
 
 def broken_rules(records: DataFrame) -> DataFrame:
     """One row per record id, field (``feature``) and rule that it breaks. No shuffle."""
@@ -19,24 +27,20 @@ def broken_rules(records: DataFrame) -> DataFrame:
     diagnosis_rule = F.when(diagnosis.isNull(), "missing").when(~diagnosis.isin(BENIGN, MALIGNANT), "unknown_diagnosis")
     of_diagnosis = records.select("id", F.lit("diagnosis").alias("feature"), diagnosis_rule.alias("broken_rule"))
 
-    value, floor = F.col("value"), F.col("own_mean")
-    rules = {
-        "missing": value.isNull() | value.isNaN(),
-        "out_of_range": (value < 0) | (value == float("inf")),
-        "too_precise": F.when(is_finite(value), to_significant_digits(value, SIGNIFICANT_DIGITS) != value),
-        "worst_below_mean": is_finite(value) & is_finite(floor) & (value < floor),
-    }
-    entries = ", ".join(
-        f"struct({no} AS feature_no, {name} AS value, {_own_mean(name)} AS own_mean)"
-        for no, name in enumerate(FEATURES, 1)
+    values = records.selectExpr("id", f"array({', '.join(FEATURES)}) AS features").selectExpr(
+        "*", "posexplode(features) AS (position, value)"
+    )
+    values = with_significant_digits(values, "rounded", "value", SIGNIFICANT_DIGITS).selectExpr(
+        "id", "position + 1 AS feature_no", "value", "rounded", f"get(features, position - {_WORST_OFFSET}) AS own_mean"
     )
+    flags = " + ".join(f"if({is_broken}, {1 << bit}, 0)" for bit, is_broken in enumerate(_FEATURE_RULES.values()))
+    names = ", ".join(f"if(flags & {1 << bit} > 0, '{rule}', NULL)" for bit, rule in enumerate(_FEATURE_RULES))
     of_features = (
-        records.selectExpr("id", f"inline(array({entries}))")
-        .withColumn("broken", F.concat_ws(",", *(F.when(is_broken, rule) for rule, is_broken in rules.items())))
-        .where("broken != ''")
-        .select("id", name_at(FEATURES, "feature_no"), F.explode(F.split("broken", ",")))
+        with_settled_column(values, "flags", F.expr(flags))
+        .where("flags > 0")
+        .select("id", name_at(FEATURES, "feature_no"), F.expr(f"explode(array({names}))"))
     )
-    return of_diagnosis.where("broken_rule IS NOT NULL").union(of_features)
+    return of_diagnosis.union(of_features).where("broken_rule IS NOT NULL")
 
 
 def validate_records(records: DataFrame, output_dir: str) -> DataFrame:
@@ -48,8 +52,3 @@ def validate_records(records: DataFrame, output_dir: str) -> DataFrame:
         lambda: replace_table(records.join(findings, "id", "left_semi"), f"{output_dir}/quarantine"),
     )
     return findings
-
-
-def _own_mean(feature: str) -> str:
-    """The mean that a worst value must not be below."""
-    return feature.removesuffix("_worst") + "_mean" if feature.endswith("_worst") else "double(NULL)"

@@ -109,7 +109,7 @@ def train(rows: Staged, searches: Sequence[Newton]) -> None:
 
 def _block_sums(trials: Sequence[tuple[np.ndarray, np.ndarray, float]], block: np.ndarray) -> np.ndarray:
     fold, label = block[:, :2].astype(int).T
-    inputs = np.column_stack([block[:, 2:], np.ones(len(block))]) * (2 * label - 1)[:, None]
+    inputs = (np.vstack([block.T[2:], np.ones(len(block))]) * (2 * label - 1)).T
     sums = []
     for row_weights, trial, margin in trials:
         weight, shortfall = row_weights[fold, label], margin - inputs @ trial

@@ -14,7 +14,7 @@ from shapescan.operators.features import Features
 from shapescan.operators.frequencies import Frequencies
 from shapescan.plans.arrays import ship_with_tasks
 from shapescan.plans.lookup import attach
-from shapescan.plans.settings import slice_rows
+from shapescan.plans.settings import task_rows
 from shapescan.plans.staging import Staged, stage
 
 ship_with_tasks(__name__)
@@ -34,14 +34,14 @@ _RESULT_TYPES = {
 def sigma_clipped_profile(source: Features | DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Remove values over ``sigmas`` standard deviations from the mean until none is left to remove.
 
-    A group with few enough distinct values for one slice makes all its passes inside one task. The
+    A group with few enough distinct values for one task makes all its passes inside it. The
     larger groups make theirs together, as Spark aggregates over the frequency table.
     """
     if sigmas <= 1:
         raise ValueError(f"Clipping at {sigmas} standard deviations could remove every value")
     features = Features.of(source)
     frequencies, keys = Frequencies.of(features), features.keys
-    limit = slice_rows(features.table.sparkSession)
+    limit = task_rows(features.table.sparkSession)
     if frequencies.table.n_rows <= limit:
         return features.named(_clip_in_tasks(frequencies.frame, keys, sigmas))
 

@@ -16,7 +16,8 @@ OTHER = "other"
 
 _CATEGORICAL_TYPES = (T.StringType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 _WORKING_NAMES = frozenset(
-    {"feature", "feature_no", "value", "frequency", "category", "code", "bin", "n", "n_before"}
+    "feature feature_no value frequency category code bin n n_before n_rows centre rank score z "
+    "minimum maximum mode mean median variance std low high width share statistic".split()
 )
 
 

@@ -18,10 +18,9 @@ from shapescan.plans.staging import stage
 ship_with_tasks(__name__)
 
 _PAIR = ("a", "b")
-_PART_SCHEMA = (
-    "a int, b int, n double, cross double, mean_a double, squares_a double, low_a double, "
-    "high_a double, mean_b double, squares_b double, low_b double, high_b double"
-)
+_PART_COLUMNS = [*_PAIR, "n", "cross", "mean_a", "mean_b", "squares_a", "squares_b"]
+_PART_SCHEMA = ", ".join(f"{name} {'int' if name in _PAIR else 'double'}" for name in _PART_COLUMNS)
+_CANCELLATION = 1e-3
 
 
 def correlations(
@@ -49,7 +48,7 @@ def correlations(
             F.expr("sum(cross + n * shift_a * shift_b) AS cross"),
             F.expr("sqrt(sum(squares_a + n * shift_a * shift_a)) AS norm_a"),
             F.expr("sqrt(sum(squares_b + n * shift_b * shift_b)) AS norm_b"),
-            F.expr("min(low_a) < max(high_a) AND min(low_b) < max(high_b) AS both_vary"),
+            F.expr(" AND ".join(map(_varies, _PAIR))).alias("both_vary"),
         )
     )
     return merged.select(
@@ -61,26 +60,38 @@ def correlations(
     )
 
 
+def _varies(side: str) -> str:
+    """Exact, because a part whose values are all equal has that very value as its mean and no squares."""
+    mean = f"if(n > 0, mean_{side}, NULL)"
+    return f"(max(squares_{side}) > 0 OR min({mean}) < max({mean}))"
+
+
 def _summarize_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In the matrices below, entry (i, j) describes column i over the rows that also have column j."""
+    """In the matrices below, entry (i, j) describes column i over the rows that also have column j.
+
+    Where those rows lie so far from the column's median that digits cancel, the pair is redone alone.
+    """
     for batch in batches:
         values = as_matrix(batch)
         is_present = np.isfinite(values)
-        values[~is_present] = np.nan
         present = is_present.astype(float)
-        pivot = np.ma.median(np.ma.masked_invalid(values), axis=0).filled(0.0)
+        pivot = np.array([_middle(column[has]) for column, has in zip(values.T, is_present.T)])
         centred = np.where(is_present, values - pivot, 0.0)
         n = present.T @ present
         shift = centred.T @ present / np.maximum(n, 1)
-        per_side = {
-            "mean": pivot[:, None] + shift,
-            "squares": np.maximum((centred * centred).T @ present - n * shift * shift, 0.0),
-            "low": np.stack([np.fmin.reduce(values[has], initial=np.inf) for has in is_present.T], 1),
-            "high": np.stack([np.fmax.reduce(values[has], initial=-np.inf) for has in is_present.T], 1),
-        }
-        a, b = np.triu_indices(values.shape[1], 1)
+        mean = pivot[:, None] + shift
+        squares = (centred * centred).T @ present - n * shift * shift
         cross = centred.T @ centred - n * shift * shift.T
-        pairs = {"a": np.int32(a + 1), "b": np.int32(b + 1), "n": n[a, b], "cross": cross[a, b]}
-        pairs |= {f"{name}_a": matrix[a, b] for name, matrix in per_side.items()}
-        pairs |= {f"{name}_b": matrix[b, a] for name, matrix in per_side.items()}
-        yield pa.record_batch(pairs)
+        for i, j in np.argwhere(squares < _CANCELLATION * n * shift * shift):
+            pair = values[np.ix_(is_present[:, i] & is_present[:, j], [i, j])]
+            centre = pair[0] + (pair - pair[0]).mean(axis=0)
+            mean[i, j] = centre[0]
+            squares[i, j], cross[i, j] = (pair[:, 0] - centre[0]) @ (pair - centre)
+            cross[j, i] = cross[i, j]
+        a, b = np.triu_indices(values.shape[1], 1)
+        columns = [np.int32(a + 1), np.int32(b + 1), n[a, b], cross[a, b]]
+        yield pa.record_batch([*columns, mean[a, b], mean[b, a], squares[a, b], squares[b, a]], _PART_COLUMNS)
+
+
+def _middle(values: np.ndarray) -> float:
+    return np.partition(values, len(values) // 2)[len(values) // 2] if len(values) else 0.0

@@ -19,6 +19,7 @@ from shapescan.operators.columns import require_group_columns
 from shapescan.operators.features import Features
 from shapescan.operators.frequencies import Frequencies
 from shapescan.plans.lookup import attach
+from shapescan.plans.settings import n_tasks
 from shapescan.plans.staging import Staged, stage
 
 SAMPLE_CAP = 5000
@@ -89,7 +90,8 @@ def digest_sample(values: DataFrame, keys: Sequence[str], cap: int = SAMPLE_CAP)
     sized = attach(values.where("value IS NOT NULL"), sizes, keys, "n")
 
     def candidates(expected: float) -> DataFrame:
-        return sized.where(F.col("_digest_share") * F.col("n") <= expected).withColumn("_is_cut", F.lit(False))
+        below_bar = sized.where(F.col("_digest_share") * F.col("n") <= expected)
+        return below_bar.repartition(_n_tasks(sizes), *keys).withColumn("_is_cut", F.lit(False))
 
     drawn = _draw(candidates, sizes, keys, ["digest", "value"], cap)
     rows = drawn.frame.unionByName(sizes.frame.where("n = 0"), allowMissingColumns=True)
@@ -110,6 +112,10 @@ def _sizes(rows: DataFrame, keys: Sequence[str], size: Column, cap: int, only_ab
     return Staged(sizes.frame.where(f"n > {only_above}"), n_groups, sizes.n_bytes, sizes.observed)
 
 
+def _n_tasks(sizes: Staged) -> int:
+    return n_tasks(sizes.frame.sparkSession, sizes.observed["n_to_draw"])
+
+
 def _draw_copies(
     rows: DataFrame, sizes: Staged, keys: Sequence[str], identity: Sequence[str], cap: int, seed: int
 ) -> Staged:
@@ -122,7 +128,7 @@ def _draw_copies(
     earlier_copies = Window.partitionBy(*keys, *identity).orderBy("_copy")
 
     def gap(copy: str) -> Column:
-        bits = f"shiftrightunsigned(xxhash64({seed}L, {', '.join(identity)}, {copy}), 12)"
+        bits = f"shiftrightunsigned(xxhash64({seed}L, {', '.join([*keys, *identity, copy])}), 12)"
         return F.expr(f"-ln(({bits} + 0.5D) / pow(2, 52)) / (frequency - {copy} + 1)")
 
     def candidates(expected: float) -> DataFrame:
@@ -132,7 +138,7 @@ def _draw_copies(
         return (
             sized.withColumns({"_bar": bar, "_listed": listed})
             .where(F.when(F.col("frequency") > 0, gap("1L") <= F.col("_bar")))
-            .repartition(*keys)
+            .repartition(_n_tasks(sizes), *keys)
             .withColumn("_copy", F.expr("explode(sequence(1L, _listed))"))
             .withColumn("_priority", F.sum(gap("_copy")).over(earlier_copies))
             .where("_priority <= _bar")

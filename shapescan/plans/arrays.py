@@ -26,7 +26,7 @@ ship_with_tasks(__name__)
 
 def as_matrix(batch: pa.RecordBatch) -> np.ndarray:
     """The batch's numeric columns as doubles, with NaN for null."""
-    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns]).astype(float)
+    return np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns], dtype=float).T
 
 
 def sum_over_rows(rows: Staged, shape: tuple[int, ...], term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:

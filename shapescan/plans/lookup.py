@@ -15,7 +15,8 @@ _MAX_HOT_KEYS = 8192
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in which null is a key like any other. The left side's keys are kept."""
     twins = {key: f"_right_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"{key} <=> {twin}" for key, twin in twins.items()))
+    equals = {key: "<=>" if left.schema[key].nullable and right.schema[key].nullable else "=" for key in keys}
+    condition = F.expr(" AND ".join(f"{key} {equals[key]} {twin}" for key, twin in twins.items()))
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
@@ -27,7 +28,8 @@ def attach(
     ``table`` has one row per key, whose column ``weight`` says how many rows carry that key.
     A table that was measured to be small is broadcast. Of a large one only the keys holding
     over 1/8192 of the weight are broadcast, so there are fewer than 8192 of them; their rows
-    never move, and the other rows meet the table in a shuffle that no key can dominate.
+    never move, and the other rows meet the table in a shuffle that no key can dominate. That join is
+    pinned, because Spark takes unpivoted rows to be as few as their source and might broadcast them.
     """
     if table.fits_broadcast():
         return join_on(rows, F.broadcast(table.frame), keys, how)
@@ -35,4 +37,4 @@ def attach(
     hot = table.frame.where(F.col(weight) > max(1, total / _MAX_HOT_KEYS))
     frequent = join_on(rows, F.broadcast(hot), keys)
     others = join_on(rows, F.broadcast(hot.select(*keys)), keys, "left_anti")
-    return join_on(others, table.frame, keys, how).unionByName(frequent)
+    return join_on(others, table.frame.hint("merge"), keys, how).unionByName(frequent)

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from shapescan.plans.lookup import join_on
 from shapescan.plans.projections import with_bucket
-from shapescan.plans.settings import broadcast_bytes, slice_rows, task_rows
+from shapescan.plans.settings import broadcast_bytes, n_tasks, slice_rows, task_rows
 from shapescan.plans.staging import Staged, stage
 
 GroupTotal = tuple[Callable[[Column], Column], Column]
 
 _MAX_CUTS = 1 << 17
-_MIN_CUTS_PER_GROUP = 3
+_MIN_CUTS_PER_GROUP = 2
 
 
 def with_ranks(
@@ -40,28 +40,28 @@ def with_ranks(
     use ``n``. Slices that it rejects are neither shuffled nor sorted and get a null ``n_before``.
     """
     totals = {"n": (F.sum, weight), **(totals or {})}
+    tasks = n_tasks(table.frame.sparkSession, table.n_rows)
     cuts = cut_points(table, keys, order)
     if cuts is None:
-        return _ranked(table.frame, keys, order, weight, totals)
+        return _ranked(table.frame.repartition(tasks, *keys), keys, order, weight, totals)
 
     slice_keys = [*keys, "_slice"]
-    offsets = _offsets(_sliced(table.frame, cuts, keys, order, "inner"), keys, totals, wanted)
+    oversized = _sliced(table.frame, cuts, keys, order, "inner")
+    offsets = _offsets(oversized, keys, totals, wanted)
     rows = _sliced(table.frame, cuts, keys, order, "left")
 
     def ranked(selected: DataFrame) -> DataFrame:
-        local = _ranked(selected, slice_keys, order, weight, totals)
+        local = _ranked(selected.repartition(tasks, *slice_keys), slice_keys, order, weight, totals)
         overall = {name: F.coalesce(f"_whole.{name}", name) for name in totals}
         overall["n_before"] = F.expr("n_before + coalesce(_whole.n_before, 0)")
         return join_on(local, offsets, slice_keys, "left").withColumns(overall).drop("_whole")
 
     if wanted is None:
         return ranked(rows)
-    placed = join_on(rows, offsets, slice_keys, "left")
-    is_skipped = F.expr("_whole.is_wanted <=> false")
-    skipped = placed.where(is_skipped).withColumns({name: F.col(f"_whole.{name}") for name in totals})
-    return ranked(placed.where(~is_skipped).drop("_whole")).unionByName(
-        skipped.drop("_whole"), allowMissingColumns=True
-    )
+    selected = join_on(rows, offsets, slice_keys, "left").where("coalesce(_whole.is_wanted, true)")
+    skipped = join_on(oversized, offsets, slice_keys).where("NOT _whole.is_wanted")
+    skipped = skipped.withColumns({name: F.col(f"_whole.{name}") for name in totals})
+    return ranked(selected.drop("_whole")).unionByName(skipped.drop("_whole"), allowMissingColumns=True)
 
 
 def cut_points(table: Staged, keys: Sequence[str], order: Sequence[str]) -> Staged | None:
@@ -79,17 +79,21 @@ def cut_points(table: Staged, keys: Sequence[str], order: Sequence[str]) -> Stag
     cuts = stage(
         table.frame.where(is_cut)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-        .where(F.size("_cuts") >= _MIN_CUTS_PER_GROUP),
+        .agg(F.sort_array(F.collect_list(_place(order))).alias("_cuts"))
+        .where(F.size("_cuts") >= max(_MIN_CUTS_PER_GROUP, task_rows(spark) // (2 * stride))),
         longest=F.max(F.size("_cuts")),
     )
     return cuts if cuts.n_rows else None
 
 
+def _place(order: Sequence[str]) -> Column:
+    return F.col(order[0]) if len(order) == 1 else F.struct(*order)
+
+
 def _sliced(
     rows: DataFrame, cuts: Staged, keys: Sequence[str], order: Sequence[str], how: str
 ) -> DataFrame:
-    rows = join_on(rows, F.broadcast(cuts.frame), keys, how).withColumn("_place", F.struct(*order))
+    rows = join_on(rows, F.broadcast(cuts.frame), keys, how).withColumn("_place", _place(order))
     sliced = with_bucket(rows, "_slice", cuts.observed["longest"], lambda k: f"get(_cuts, {k} - 1) <= _place")
     return sliced.drop("_cuts", "_place")
 

@@ -7,12 +7,14 @@ from pyspark.sql import SparkSession
 SLICE_ROWS = "spark.shapescan.sliceRows"
 BROADCAST_BYTES = "spark.shapescan.broadcastBytes"
 
-_SLICES_PER_TASK = 8
+_SLICES_PER_TASK = 32
+_ROWS_WORTH_A_TASK = 4096
+_MAX_TASKS = 100_000
 
 
 def slice_rows(spark: SparkSession) -> int:
     """The average number of rows in one slice of a group that is too large for a task."""
-    return int(spark.conf.get(SLICE_ROWS, "65536"))
+    return int(spark.conf.get(SLICE_ROWS, "16384"))
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -20,6 +22,16 @@ def task_rows(spark: SparkSession) -> int:
     return _SLICES_PER_TASK * slice_rows(spark)
 
 
+def n_tasks(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks should sort this many rows.
+
+    Adaptive execution sizes tasks by bytes, and would give the narrow rows of a frequency table,
+    which are cheap to move but costly to sort, to too few of them.
+    """
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, n_rows // _ROWS_WORTH_A_TASK)
+    return max(1, to_fill_cores, min(_MAX_TASKS, n_rows // (1 << 20)))
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest uncompressed size of a table that may be sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(32 << 20)))

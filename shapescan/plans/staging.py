@@ -21,7 +21,7 @@ from typing import Any
 from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from shapescan.functions.literals import quoted
 from shapescan.plans.settings import broadcast_bytes, task_rows
@@ -63,7 +63,7 @@ def stage(frame: DataFrame, **metrics: Column) -> Staged:
     named = (metric.alias(name) for name, metric in metrics.items())
     frame.observe(observation, *_size(schema), *named).write.parquet(path)
     observed = observation.get
-    stored = spark.read.schema(schema).parquet(path)
+    stored = spark.read.schema(schema).parquet(path).selectExpr(*map(_as_declared, schema))
     return Staged(stored, observed["n_rows"], observed["n_bytes"], observed)
 
 
@@ -116,6 +116,12 @@ def _remove_process_folders() -> None:
             folder.remove()
 
 
+def _as_declared(column: StructField) -> str:
+    """Reading a file makes every column nullable. Integer keys that are not join twice as fast."""
+    name = quoted(column.name)
+    return f"coalesce({name}, 0) AS {name}" if column.dataType == IntegerType() and not column.nullable else name
+
+
 def _size(schema: StructType) -> list[Column]:
     texts = [quoted(column.name) for column in schema if isinstance(column.dataType, StringType)]
     widths = [f"{8 * (len(schema) + 1)}L", *(f"coalesce(octet_length({text}), 0)" for text in texts)]

@@ -31,7 +31,8 @@ SELECT '{table}' AS table_name, column_name AS feature, column_no::INTEGER AS co
        CASE WHEN regexp_full_match(column_type, 'BIGINT|INTEGER|DOUBLE|FLOAT|DECIMAL.*') THEN 'numeric'
             WHEN column_type IN ('VARCHAR', 'BOOLEAN', 'DATE', 'TIMESTAMP') THEN 'categorical' ELSE 'other' END AS kind,
        (count(*) OVER (PARTITION BY kind))::INTEGER AS n_of_kind, (SELECT count(*) FROM {table}) AS n_rows,
-       n_rows - coalesce(if(column_type IN ('DOUBLE', 'FLOAT'), n_not_nan, n_not_null), 0) AS n_missing
+       (SELECT count(*) FROM {table})
+           - coalesce(if(column_type IN ('DOUBLE', 'FLOAT'), n_not_nan, n_not_null), 0) AS n_missing
 FROM (SELECT *, row_number() OVER () AS column_no FROM (DESCRIBE {table})) LEFT JOIN (
     SELECT column_name, count(*) AS n_not_null, count(*) FILTER (text NOT LIKE '%nan') AS n_not_nan
     FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM {table}) ON COLUMNS(*) INTO NAME column_name VALUE text)

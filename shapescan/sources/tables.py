@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shapescan.sources.files import Location
+from shapescan.sources.files import Location, require_input
 
 _WORTH_SPREADING = range(1 << 20, 256 << 20)
 
@@ -16,7 +16,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     process. With ``spread`` its rows are dealt out to all cores. Larger tables are never moved.
     """
     path = f"{data_dir}/{name}.parquet"
+    require_input(spark, path)
     table = spark.read.parquet(path)
     if spread and (Location(spark, path).file_size() or 0) in _WORTH_SPREADING:
-        return table.repartition(spark.sparkContext.defaultParallelism)
+        return table.repartition(spark.sparkContext.defaultParallelism, "_metadata.row_index")
     return table

@@ -36,6 +36,6 @@ def data_root() -> str:
 @pytest.fixture(params=["small", "large"])
 def any_size(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Runs a test twice: as it is, and with limits so low that its rows take the plans for huge tables."""
-    limits = {SLICE_ROWS: "4", BROADCAST_BYTES: "2000"} if request.param == "large" else {}
+    limits = {SLICE_ROWS: "2", BROADCAST_BYTES: "2000"} if request.param == "large" else {}
     with session_settings(spark, limits):
         yield

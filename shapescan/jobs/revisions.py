@@ -35,7 +35,7 @@ class RecordStore:
         self._spark = spark
         self._cluster_by = cluster_by
         self._base = VersionedTable(spark, f"{folder}/base")
-        self._changes = VersionedTable(spark, f"{folder}/changes")
+        self._changes = VersionedTable(spark, f"{folder}/changes", lambda rows: deciding_revisions(rows, ["id"]))
 
     def create(self, records: DataFrame) -> None:
         """Store the starting table, unless there is one already."""
@@ -52,7 +52,7 @@ class RecordStore:
         with scratch_scope(self._spark):
             decisive = stage(latest.join(applied, is_superseded, "left_anti").select(*base.columns))
             if decisive.n_rows:
-                self._changes.append(decisive.frame, fold=lambda rows: deciding_revisions(rows, ["id"]))
+                self._changes.append(decisive.frame)
 
     def read(self) -> DataFrame:
         """The current records, with the deciding ``revision_id``; null for untouched ones."""

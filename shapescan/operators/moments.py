@@ -93,12 +93,12 @@ def summaries_from_sums(sums: DataFrame) -> DataFrame:
 
 
 def with_moment_statistics(summaries: DataFrame) -> DataFrame:
-    """Add variance, std, skewness and kurtosis to moment summaries."""
+    """Add variance, std, skewness and kurtosis. The last two are also null where the powers overflow."""
     return summaries.withColumns(
         {
             "variance": F.expr("if(n > 1, m2 * n / (n - 1), NULL)"),
             "std": F.expr("sqrt(m2)"),
-            "skewness": F.expr("if(minimum < maximum, try_divide(m3, m2 * sqrt(m2)), NULL)"),
-            "kurtosis": F.expr("if(minimum < maximum, try_divide(m4, m2 * m2) - 3, NULL)"),
+            "skewness": F.expr("nanvl(try_divide(m3, m2 * sqrt(m2)), NULL)"),
+            "kurtosis": F.expr("nanvl(try_divide(m4, m2 * m2) - 3, NULL)"),
         }
     )

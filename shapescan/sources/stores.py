@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 from shapescan.sources.files import Location, OwnFolder, require_replaceable
 
 _VERSION_FOLDER = re.compile(r"stored_version=(\d+)-(all|add)-[0-9a-f]+")
-_ADDITIONS_BEFORE_FOLDING = 16
 
 
 def replace_table(table: DataFrame, path: str) -> DataFrame:
@@ -42,12 +41,18 @@ class VersionedTable:
     once Spark has marked that write as successful. A stopped write therefore leaves the previous
     content readable, and a step whose number has been reached is skipped, which makes replays
     harmless. There must be one writer at a time.
+
+    Given ``fold``, an addition that finds over ``fold_after`` subfolders in use condenses all rows
+    into one with it, so that reading stays cheap.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, fold: Callable[[DataFrame], DataFrame] | None = None, fold_after: int = 16
+    ) -> None:
         self._spark = spark
         self._path = path
-        self._partition_by = list(partition_by)
+        self._fold = fold
+        self._fold_after = fold_after
         self._schema: StructType | None = None
         self._written: list[tuple[int, OwnFolder]] = []
 
@@ -72,15 +77,9 @@ class VersionedTable:
         if self._write(table, version, "all") and before:
             self._remove_own_versions(below=before[-1].number)
 
-    def append(
-        self,
-        rows: DataFrame,
-        version: int | None = None,
-        fold: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
-        """Add ``rows``. Now and then ``fold`` condenses all rows, so that reading stays cheap."""
-        if fold and len(self._current_versions()) > _ADDITIONS_BEFORE_FOLDING:
-            self.replace(fold(self.read().unionByName(rows)), version)
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        if self._fold and len(self._current_versions()) > self._fold_after:
+            self.replace(self._fold(self.read().unionByName(rows)), version)
         else:
             self._write(rows, version, "add")
 
@@ -92,7 +91,7 @@ class VersionedTable:
             return False
         folder = OwnFolder(self._spark, f"{self._path}/stored_version={number}-{kind}-{uuid.uuid4().hex[:8]}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(folder.path, mode="append", partitionBy=self._partition_by)
+        writer.parquet(folder.path, mode="append")
         self._written.append((number, folder))
         self._schema = rows.schema
         return True

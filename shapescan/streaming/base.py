@@ -46,8 +46,8 @@ class LiveJob(ABC):
             for query in queries:
                 query.stop()
 
-    def _table(self, name: str) -> VersionedTable:
-        return VersionedTable(self._spark, f"{self._folder}/{name}")
+    def _table(self, name: str, fold: Callable[[DataFrame], DataFrame] | None = None) -> VersionedTable:
+        return VersionedTable(self._spark, f"{self._folder}/{name}", fold)
 
     def _each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
         def handle_in_scope(batch: DataFrame, batch_no: int) -> None:

@@ -23,7 +23,7 @@ class LiveCategoryCounts(LiveJob):
     def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str]) -> None:
         super().__init__(spark, folder)
         self._columns = columns
-        self._counts = self._table("counts")
+        self._counts = self._table("counts", fold=_added_up)
 
     def current(self) -> DataFrame:
         """Per feature and category: ``code``, ``frequency`` and ``is_mode`` (the lowest code on ties)."""
@@ -37,7 +37,7 @@ class LiveCategoryCounts(LiveJob):
         return {"counts": self._each_batch(feed.select(*self._columns), self._add_batch)}
 
     def _add_batch(self, rows: DataFrame, batch_no: int) -> None:
-        self._counts.append(text_counts(rows, self._columns), batch_no, fold=_added_up)
+        self._counts.append(text_counts(rows, self._columns), batch_no)
 
 
 def _added_up(counts: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ class LiveDailyProfile(LiveJob):
         super().__init__(spark, folder)
         self._late_after_hours = late_after_hours
         self._disorder = disorder
-        self._summaries = self._table("batch_summaries")
+        self._summaries = self._table("batch_summaries", fold=_merge_days)
 
     def current(self) -> DataFrame:
         return self._spark.read.schema(_DAY_SCHEMA).parquet(f"{self._folder}/daily_profiles")
@@ -66,7 +66,7 @@ class LiveDailyProfile(LiveJob):
     def _add_batch(self, readings: DataFrame, batch_no: int) -> None:
         summaries = moment_summaries(readings, _DAY_KEYS, F.expr("count(1) - count(value) AS n_missing"))
         new = stage(summaries, days=F.collect_set(F.col("measured_on").cast("string")))
-        self._summaries.append(new.frame, batch_no, fold=_merge_days)
+        self._summaries.append(new.frame, batch_no)
         touched = ", ".join(["NULL", *(f"DATE '{day}'" for day in new.observed["days"])])
         days = with_moment_statistics(_merge_days(self._summaries.read().where(f"measured_on IN ({touched})")))
         published = days.drop("m2", "m3", "m4", "variance", "kurtosis")

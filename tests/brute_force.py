@@ -20,6 +20,7 @@ def finite(values: Iterable[float | None]) -> np.ndarray:
     return numbers[np.isfinite(numbers)]
 
 
+@np.errstate(over="ignore")
 def describe(values: Iterable[float | None]) -> dict[str, object]:
     x = finite(values)
     result = dict.fromkeys(_UNDEFINED.split()) | {"n": len(x), "n_distinct": 0, "mode_count": 0, "n_modes": 0}
@@ -34,7 +35,7 @@ def describe(values: Iterable[float | None]) -> dict[str, object]:
         result["variance"] = x.var(ddof=1)
     if p95 > p05:
         result["iqr_ratio"] = (q3 - q1) / (p95 - p05)
-    if x.min() < x.max():
+    if x.min() < x.max() and math.isfinite(x.std()):
         shifted = x - median
         z = (shifted - shifted.mean()) / shifted.std()
         result |= {"skewness": (z**3).mean(), "kurtosis": (z**4).mean() - 3}
@@ -114,3 +115,11 @@ def sigma_clip(values: Iterable[float | None]) -> dict[str, object]:
 def is_within_rank_error(estimate: float, values: np.ndarray, p: float, error: float) -> bool:
     n = len(values)
     return (values < estimate).sum() <= (p + error) * n + 1 and (values <= estimate).sum() >= (p - error) * n - 1
+
+
+def revised(records: Iterable[tuple], revisions: Iterable[tuple]) -> list[tuple]:
+    """The records, each with its deciding revision's id, after playing the revisions in order."""
+    current = {record[0]: (*record, None) for record in records}
+    for revision_id, record_id, kind, _, _, *content in sorted(revisions, key=lambda row: (row[3], row[0])):
+        current[record_id] = None if kind == "withdraw" else (record_id, *content, revision_id)
+    return [record for record in current.values() if record]

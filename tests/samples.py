@@ -7,6 +7,14 @@ import numpy as np
 from shapescan.sources.layout import FEATURES
 from tests.support import INF, NAN
 
+READING_SCHEMA = (
+    "reading_id long, lab_id long, feature string, reading double, measured_at timestamp_ntz, received_at timestamp_ntz"
+)
+REVISION_SCHEMA = (
+    "revision_id long, id long, revision_kind string, revised_at timestamp_ntz, received_at timestamp_ntz, "
+    "diagnosis string, x double"
+)
+
 _random = np.random.default_rng(7)
 
 ODD_COLUMNS: dict[str, list[float | None]] = {

@@ -10,10 +10,14 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shapescan.sources import stores
+from shapescan.sources.files import OwnFolder
+
 NAN = math.nan
 INF = math.inf
 
@@ -52,6 +56,24 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_before_writing(table_name: str) -> Iterator[None]:
+    """The block must reach a write to the versioned table of this name, and is stopped there."""
+
+    def new_folder(spark: SparkSession, path: str) -> OwnFolder:
+        if Path(path).parent.name == table_name:
+            raise InterruptedError("stopped on purpose")
+        return OwnFolder(spark, path)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(stores, "OwnFolder", new_folder)
+        yield
+
+
+def file_listing(folder: Path) -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def is_close(actual: object, expected: object, tolerance: float = 1e-9) -> bool:
     if isinstance(actual, (list, tuple)) and isinstance(expected, (list, tuple)):
         return len(actual) == len(expected) and all(is_close(a, e, tolerance) for a, e in zip(actual, expected))

@@ -64,7 +64,7 @@ def with_normal_quantile(rows: DataFrame, name: str, probability: Column) -> Dat
 def upper_tail(z: str) -> Column:
     """The probability above the value of column ``z``, to an absolute error below 1e-15."""
     beyond = f"exp(-{z} * {z} / 2) * {_ratio(f'least(abs({z}), 40)', _UPPER_TAIL)}"
-    return F.expr(f"if({z} < 0, 1 - {beyond}, {beyond})")
+    return F.expr(f"abs(if({z} < 0, 1, 0) - {beyond})")
 
 
 def _ratio(variable: str, coefficients: _Ratio) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from shapescan.sources.arrivals import load_ends, received_between
 from shapescan.sources.stores import VersionedTable, replace_partitions, replace_table
 
 _DAY_KEYS = ("measured_on", "feature")
+_STATISTICS = ("n", "mean", "variance", "q25", "median", "q75")
 _PROFILE_SCHEMA = (
     "feature string, n bigint, mean double, variance double, q25 double, median double, q75 double, "
     "measured_on date"
@@ -34,6 +36,16 @@ def by_feature_and_day(dated: DataFrame) -> Features:
     return Features.long(dated, "feature", "reading", by=["measured_on"])
 
 
+def measured_days() -> Column:
+    """Aggregate: the days of measurement that a load touches, as text."""
+    return F.collect_set(F.col("measured_on").cast("string"))
+
+
+def is_among(days: Iterable[str]) -> Column:
+    """A filter on the day of measurement that Parquet can use to skip row groups."""
+    return F.col("measured_on").isin([F.lit(day).cast("date") for day in days])
+
+
 class DailyProfiles:
     """Exact profiles per feature and day of measurement, corrected when late readings come in.
 
@@ -63,26 +75,19 @@ class DailyProfiles:
             return
         values = by_feature_and_day(dated_readings(received_between(readings, after, until)).distinct()).values()
         with scratch_scope(self._spark):
-            new = stage(
-                values.groupBy(*_DAY_KEYS, "value").agg(F.expr("count(1) AS frequency")),
-                days=F.collect_set(F.col("measured_on").cast("string")),
-            )
+            new = stage(values.groupBy(*_DAY_KEYS, "value").agg(F.expr("count(1) AS frequency")), days=measured_days())
             counts = new.frame
-            if after is not None and new.n_rows:
-                touched = ", ".join(f"DATE '{day}'" for day in new.observed["days"])
-                counts = counts.unionByName(self._counts.read().where(f"measured_on IN ({touched})"))
+            if after is not None:
+                counts = counts.unionByName(self._counts.read().where(is_among(new.observed["days"])))
             profiles = Frequencies.summed(counts, _DAY_KEYS).describe(PROFILE_QUANTILES)
-            replace_partitions(profiles.select(*self._empty().columns), self._profiles_path, "measured_on")
+            replace_partitions(profiles.select(*_DAY_KEYS, *_STATISTICS), self._profiles_path, "measured_on")
             self._counts.append(new.frame.sortWithinPartitions("measured_on"), (until - datetime.min) // _TICK)
 
     def read(self) -> DataFrame:
         if not self._counts.exists():
-            return self._empty()
+            return self._spark.createDataFrame([], _PROFILE_SCHEMA)
         return self._spark.read.schema(_PROFILE_SCHEMA).parquet(self._profiles_path)
 
-    def _empty(self) -> DataFrame:
-        return self._spark.createDataFrame([], _PROFILE_SCHEMA)
-
 
 def store_daily_summaries(readings: DataFrame, folder: str) -> DataFrame:
     """Store one quantile sketch per feature and day, and return the stored table."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shapescan.operators.categorical import CategoryCounts, category_values
@@ -78,9 +78,8 @@ def analyze_distributions(spark: SparkSession, input_path: str, output_dir: str)
     records are parsed once, into the frequency table that all of these are computed from.
     """
     lines = read_lines(spark, input_path)
-    counted = Observation()
-    records = parse_records(lines, STATISTIC_FIRST_FIELDS).observe(counted, F.expr("count(1) AS n"))
-    features = Features.wide(records, STATISTIC_FIRST_FEATURES)
+    features = Features.wide(parse_records(lines, STATISTIC_FIRST_FIELDS), STATISTIC_FIRST_FEATURES)
+    values = features.values(carry=["file_path"])
 
     def publish(table: DataFrame, name: str, *order: str) -> None:
         write_small_csv(table, f"{output_dir}/{name}", ["feature_no", *order], ["feature_no"])
@@ -88,18 +87,15 @@ def analyze_distributions(spark: SparkSession, input_path: str, output_dir: str)
     with scratch_scope(spark):
         frequencies, _ = side_by_side(
             spark,
-            lambda: Frequencies.of(features),
+            lambda: Frequencies.counted(values, features.keys, F.expr("count(file_path) AS n_records")),
             lambda: replace_table(malformed_lines(lines), f"{output_dir}/quarantine"),
         )
-        n_records, n_features = counted.get["n"], len(features.names)
-        _log.info("Analysing %d features of %d records", n_features, n_records)
-        size = spark.sql(f"SELECT {n_records} AS n_records, {n_features} AS n_features")
         bins = annotated_histogram_of(frequencies, frequencies.describe(QUARTILES))
         report, *_ = side_by_side(
             spark,
             lambda: replace_table(features.named(report_of(frequencies)), f"{output_dir}/statistics"),
             lambda: publish(features.named(bins), "histograms", "bin"),
-            lambda: write_csv(size, f"{output_dir}/input_size"),
+            lambda: _report_size(frequencies.frame, f"{output_dir}/input_size"),
         )
     summary = distribution_summary(report)
     side_by_side(
@@ -141,5 +137,13 @@ def _summarize_diagnosis(records: DataFrame, codes_path: str) -> DataFrame:
     return codes.describe(PROFILE_QUANTILES, modal).select(field_no, *PROFILE_COLUMNS, "mode_category")
 
 
+def _report_size(counts: DataFrame, path: str) -> None:
+    """Every record counts once under each feature, with or without a value."""
+    n_features = len(STATISTIC_FIRST_FEATURES)
+    n_records = counts.agg(F.sum("n_records")).first()[0] // n_features
+    _log.info("Analysing %d features of %d records", n_features, n_records)
+    write_csv(counts.sparkSession.sql(f"SELECT {n_records} AS n_records, {n_features} AS n_features"), path)
+
+
 def _with_headings(summary: DataFrame) -> DataFrame:
     return summary.drop("n").withColumnsRenamed(SUMMARY_HEADINGS)

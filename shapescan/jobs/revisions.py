@@ -19,6 +19,7 @@ from shapescan.plans.staging import scratch_scope, stage
 from shapescan.sources.stores import VersionedTable, replace_partitions
 
 _STAMP = ("revised_at", "revision_id")
+_REVISION_TYPES = {"revised_at": "timestamp_ntz", "revision_id": "bigint", "revision_kind": "string"}
 _IS_PRESENT = "NOT revision_kind <=> 'withdraw'"
 _HISTORY_SCHEMA = "feature string, n bigint, mean double, variance double, as_of date"
 
@@ -39,13 +40,14 @@ class RecordStore:
 
     def create(self, records: DataFrame) -> None:
         """Store the starting table, unless there is one already."""
-        unrevised = ("cast(NULL AS timestamp_ntz) AS revised_at", "bigint(NULL) AS revision_id", "string(NULL) AS revision_kind")
-        self._base.replace(self._clustered(records.selectExpr("*", *unrevised)), version=0)
+        unrevised = {name: F.lit(None).cast(kind) for name, kind in _REVISION_TYPES.items()}
+        self._base.replace(self._clustered(records.withColumns(unrevised)), version=0)
 
     def apply(self, revisions: DataFrame) -> None:
         """Insert, update and delete. Revisions that are repeated or superseded change nothing."""
         base = self._base.read()
-        latest = deciding_revisions(revisions.withColumn("revised_at", F.col("revised_at").cast("timestamp_ntz")), ["id"])
+        typed = revisions.withColumns({name: F.col(name).cast(kind) for name, kind in _REVISION_TYPES.items()})
+        latest = deciding_revisions(typed, ["id"])
         applied = base.where("revision_id IS NOT NULL").unionByName(self._all_changes(base))
         applied = applied.select(F.col("id").alias("applied_id"), F.struct(*_STAMP).alias("applied_stamp"))
         is_superseded = (F.col("id") == F.col("applied_id")) & (F.struct(*_STAMP) <= F.col("applied_stamp"))
@@ -106,14 +108,14 @@ def profile_history(records: DataFrame, revisions: DataFrame, columns: Sequence[
     spans = moment_summaries(features.values(), features.keys)
     blocks = (
         spans.select("*", levels)
-        .selectExpr("*", "shiftright(since + shiftleft(1, level) - 1, level) AS low", "shiftright(until, level) AS high")
+        .selectExpr("*", "(since + (1 << level) - 1) >> level AS low", "until >> level AS high")
         .where("low < high")
         .selectExpr("*", "explode(array(if(low & 1 = 1, low, NULL), if(high & 1 = 1, high - 1, NULL))) AS block")
         .where("block IS NOT NULL")
         .select("level", "block", "feature_no", *SUMMARY_COLUMNS)
     )
     per_block = merge_summaries(stage(blocks), ["level", "block", "feature_no"])
-    containing = days.frame.select("*", levels).selectExpr("*", f"shiftright(unix_date(as_of) - ({first}), level) AS block")
+    containing = days.frame.select("*", levels).selectExpr("*", f"(unix_date(as_of) - ({first})) >> level AS block")
     per_day = merge_summaries(stage(containing.join(per_block, ["level", "block"])), ["as_of", "feature_no"])
     return features.named(with_moment_statistics(per_day), "n", "mean", "variance", "as_of").drop("feature_no")
 

@@ -12,6 +12,7 @@ from shapescan.sources.layout import FEATURES, MEASURES, SIGNIFICANT_DIGITS
 from shapescan.sources.stores import replace_table
 
 _WORST_OF = 3
+_FORMAT = f"%.{SIGNIFICANT_DIGITS}g"
 
 
 def specimen_features(nuclei: DataFrame) -> DataFrame:
@@ -38,13 +39,14 @@ def specimen_features(nuclei: DataFrame) -> DataFrame:
         .agg(*(F.expr(f"avg(if(feature_no = {no}, value, NULL)) AS {name}") for no, name in enumerate(MEASURES, 1)))
     )
     never_below_mean = {f"{name}_worst": F.greatest(name, f"{name}_mean") for name in MEASURES}
-    return centres.join(largest, "specimen_id").withColumns(never_below_mean).select("specimen_id", "n_nuclei", *FEATURES)
+    features = centres.join(largest, "specimen_id").withColumns(never_below_mean)
+    return features.select("specimen_id", "n_nuclei", *FEATURES)
 
 
 def publish_specimen_features(nuclei: DataFrame, output_dir: str) -> DataFrame:
     """Store the ``features`` and return them; also write them as CSV ``records`` without a diagnosis."""
     features = replace_table(specimen_features(nuclei), f"{output_dir}/features")
-    texts = (f"if({name} IS NULL, NULL, format_string('%.{SIGNIFICANT_DIGITS}g', {name})) AS {name}" for name in FEATURES)
+    texts = (f"if({name} IS NULL, NULL, format_string('{_FORMAT}', {name})) AS {name}" for name in FEATURES)
     records = features.selectExpr("specimen_id AS id", "string(NULL) AS diagnosis", *texts)
     write_csv(records, f"{output_dir}/records", header=False)
     return features

@@ -83,14 +83,16 @@ def fold_of(id_column: str, folds: int, seed: int = SEED) -> Column:
 
 def class_counts(folds: int) -> Column:
     """Aggregate over ``fold`` and ``is_positive``: the rows per fold and class, as nested arrays."""
-    pairs = (f"array(count_if(fold = {k} AND NOT is_positive), count_if(fold = {k} AND is_positive))" for k in range(folds))
+    pairs = (
+        f"array(count_if(fold = {fold} AND NOT is_positive), count_if(fold = {fold} AND is_positive))"
+        for fold in range(folds)
+    )
     return F.expr(f"array({', '.join(pairs)})")
 
 
-def training_rows(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Fold, class (0 or 1) and the SQL expressions ``inputs``, as the passes expect them."""
-    named = (f"{expression} AS input_{place}" for place, expression in enumerate(inputs))
-    return rows.selectExpr("fold", "int(is_positive) AS class", *named)
+def training_rows(rows: DataFrame, inputs: Column) -> DataFrame:
+    """Fold, class (0 or 1) and the array ``inputs``, as the passes expect them."""
+    return rows.select("fold", F.expr("int(is_positive) AS class"), inputs.alias("inputs"))
 
 
 def train(rows: Staged, searches: Sequence[Newton]) -> None:
@@ -109,7 +111,7 @@ def train(rows: Staged, searches: Sequence[Newton]) -> None:
 
 def _block_sums(trials: Sequence[tuple[np.ndarray, np.ndarray, float]], block: np.ndarray) -> np.ndarray:
     fold, label = block[:, :2].astype(int).T
-    inputs = (np.vstack([block.T[2:], np.ones(len(block))]) * (2 * label - 1)).T
+    inputs = np.column_stack([block[:, 2:], np.ones(len(block))]) * (2 * label - 1)[:, None]
     sums = []
     for row_weights, trial, margin in trials:
         weight, shortfall = row_weights[fold, label], margin - inputs @ trial

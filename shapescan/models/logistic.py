@@ -13,15 +13,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shapescan.functions.literals import double, quoted
 from shapescan.models.linear import Newton, train, training_rows
 from shapescan.models.parameters import parameter_table
-from shapescan.operators.features import Features
-from shapescan.operators.frequencies import QUARTILES, Frequencies
+from shapescan.models.scaling import Scale, robust_scales, standardized
 from shapescan.plans.staging import stage
 
 _MODEL_SCHEMA = "term_no int, feature string, centre double, scale double, weight double"
 _WEIGHT_DECIMALS = 8
+_FARTHEST_IQRS = 100.0
 
 
 def fit_logistic(table: DataFrame, is_positive: Column, columns: Sequence[str]) -> DataFrame:
@@ -32,7 +31,7 @@ def fit_logistic(table: DataFrame, is_positive: Column, columns: Sequence[str])
     """
     labelled = table.withColumns({"fold": F.lit(0), "is_positive": is_positive}).where("is_positive IS NOT NULL")
     scales = robust_scales(labelled, columns)
-    rows = stage(training_rows(labelled, [_input(*scale) for scale in scales]))
+    rows = stage(training_rows(labelled, _inputs(scales)))
     share = 1 / max(rows.n_rows, 1)
     search = Newton(np.full((1, 2), share), np.zeros(len(columns) + 1), ridge=share)
     train(rows, [search])
@@ -43,26 +42,11 @@ def fit_logistic(table: DataFrame, is_positive: Column, columns: Sequence[str])
 
 def probability(model: DataFrame) -> Column:
     """The probability of the positive class under a model from ``fit_logistic``."""
-    terms = (
-        double(weight) if feature is None else f"{double(weight)} * {_input(feature, centre, scale)}"
-        for _, feature, centre, scale, weight in sorted(model.collect())
-    )
-    return F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")
+    *terms, intercept = sorted(model.collect())
+    inputs = _inputs([Scale(term.feature, term.centre, term.scale) for term in terms])
+    weighted = F.zip_with(inputs, F.lit([term.weight for term in terms]), lambda value, weight: value * weight)
+    return 1 / (1 + F.exp(-F.aggregate(weighted, F.lit(intercept.weight), lambda total, term: total + term)))
 
 
-def robust_scales(table: DataFrame, columns: Sequence[str]) -> list[tuple[str, float, float]]:
-    """Each column's name, median and interquartile range (or else standard deviation, or else 1)."""
-    described = Frequencies.of(Features.wide(table, columns)).describe(QUARTILES)
-    rows = sorted(described.selectExpr("feature_no", "median", "q3 - q1", "std").collect())
-    return [(name, median or 0.0, iqr or std or 1.0) for name, (_, median, iqr, std) in zip(columns, rows)]
-
-
-def standardized(name: str, centre: float, scale: float, limit: float) -> str:
-    """SQL for the column's scaled distance from its centre, at most ``limit``; 0 unless it is finite."""
-    value = f"double({quoted(name)})"
-    distance = f"greatest({double(-limit)}, least({double(limit)}, ({value} - {double(centre)}) / {double(scale)}))"
-    return f"if(abs({value}) < double('Infinity'), {distance}, 0)"
-
-
-def _input(name: str, centre: float, scale: float) -> str:
-    return f"asinh({standardized(name, centre, scale, limit=100)})"
+def _inputs(scales: Sequence[Scale]) -> Column:
+    return F.transform(standardized(scales, _FARTHEST_IQRS), lambda distance: F.asinh(distance))

@@ -17,8 +17,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 
 from shapescan.models.linear import fold_of, training_rows
-from shapescan.models.logistic import robust_scales, standardized
 from shapescan.models.parameters import parameter_table
+from shapescan.models.scaling import robust_scales, standardized
 from shapescan.plans.arrays import ship_with_tasks, sum_over_rows
 from shapescan.plans.staging import Staged, stage
 
@@ -29,7 +29,7 @@ _SCHEMA = (
     "n_records bigint, n_correct bigint, accuracy double"
 )
 _MAX_TREES = 500_000
-_FARTHEST_IQRS = 6
+_FARTHEST_IQRS = 6.0
 _NEIGHBOURS = 3
 _SUBSETS_PER_BAND = 81
 
@@ -68,8 +68,8 @@ def search_plane_trees(
         raise ValueError(f"{n_trees} trees are too many to fit at once; use fewer columns or folds")
     labelled = table.withColumns({"fold": fold_of(id_column, folds), "is_positive": is_positive})
     labelled = labelled.where("is_positive IS NOT NULL")
-    inputs = [standardized(*scale, _FARTHEST_IQRS) for scale in robust_scales(labelled, columns)]
-    rows = stage(training_rows(labelled, [*inputs, "0D", "1D"]).sortWithinPartitions("fold", "class"))
+    inputs = F.concat(standardized(robust_scales(labelled, columns), _FARTHEST_IQRS), F.lit([0.0, 1.0]))
+    rows = stage(training_rows(labelled, inputs).sortWithinPartitions("fold", "class"))
 
     subsets = _subsets(len(columns), max_features)
     n_correct = _cross_validate(rows, subsets, folds)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shapescan.functions.literals import double, quoted
 from shapescan.models.linear import Newton, class_counts, fold_of, train, training_rows
+from shapescan.models.scaling import Scale, standardized
 from shapescan.operators.columns import NUMERIC, columns_of_kind
 from shapescan.plans.staging import Staged, stage
 
@@ -29,7 +30,8 @@ def fit_plane(table: DataFrame, is_positive: Column, columns: Sequence[str]) ->
     rows = _usable_rows(table.withColumn("fold", F.lit(0)), is_positive, columns, folds=1)
     (plane,) = _fit_planes(rows, columns, [np.ones(1)])
     *weights, intercept = _literals(plane, columns)
-    violation = "avg(if(is_positive, greatest(0, 1 - score), NULL)) + avg(if(is_positive, NULL, greatest(0, 1 + score)))"
+    violation = """avg(greatest(0, 1 - score)) FILTER (WHERE is_positive)
+        + avg(greatest(0, 1 + score)) FILTER (WHERE NOT is_positive)"""
     return rows.frame.withColumn("score", F.expr(_score(plane, columns))).agg(
         F.expr("count_if(is_positive) AS n_positive"),
         F.expr("count_if(NOT is_positive) AS n_negative"),
@@ -88,7 +90,7 @@ def _fit_planes(rows: Staged, columns: Sequence[str], fold_masks: Sequence[np.nd
         return [None] * len(fold_masks)
 
     means, stds = np.array(rows.observed["means"]), np.array([std or 1.0 for std in rows.observed["stds"]])
-    scaled = [f"({quoted(name)} - {double(mean)}) / {double(std)}" for name, mean, std in zip(columns, means, stds)]
+    scaled = standardized([Scale(*scale) for scale in zip(columns, means, stds)])
     train(rows.projected(training_rows(rows.frame, scaled)), list(searches.values()))
 
     def unscaled(weights: np.ndarray) -> np.ndarray:

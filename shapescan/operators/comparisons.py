@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shapescan.operators.features import Features
@@ -65,9 +65,11 @@ def class_separation(table: DataFrame, is_positive: Column, columns: Sequence[st
         F.expr("sum(positives * (n_before + frequency / 2)) AS wins"),
         F.expr("double(sum(positives)) * max(n) AS pairs"),
     )
-    strength = F.expr("try_divide(abs(wins - pairs / 2), pairs)")
-    among_features = Window.orderBy(strength.desc_nulls_last(), "feature_no")
-    ranked = join_on(wins, medians, ["feature_no"]).withColumns(
-        {"auc": F.try_divide("wins", "pairs"), "separation_rank": F.row_number().over(among_features)}
+    overlap = F.expr("coalesce(-try_divide(abs(wins - pairs / 2), pairs), 1) AS overlap")
+    one_per_column = join_on(wins, medians, ["feature_no"])
+    ranked = (
+        one_per_column.agg(F.sort_array(F.collect_list(F.struct(overlap, *one_per_column.columns))).alias("all"))
+        .selectExpr("posexplode(all) AS (place, own)")
+        .selectExpr("own.*", "try_divide(own.wins, own.pairs) AS auc", "place + 1 AS separation_rank")
     )
     return features.named(ranked, "n_positive", "n_negative", "auc", "median_gap", "separation_rank")

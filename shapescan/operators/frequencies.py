@@ -41,9 +41,9 @@ class Frequencies:
         return cls.counted(features.values(), features.keys)
 
     @classmethod
-    def counted(cls, values: DataFrame, keys: Sequence[str]) -> Frequencies:
-        """From long rows with one ``value`` each."""
-        counts = values.groupBy(*keys, "value").agg(F.expr("count(value) AS frequency"))
+    def counted(cls, values: DataFrame, keys: Sequence[str], *extra: Column) -> Frequencies:
+        """From long rows with one ``value`` each. ``extra`` aggregates become further columns."""
+        counts = values.groupBy(*keys, "value").agg(F.expr("count(value) AS frequency"), *extra)
         return cls(stage(counts), tuple(keys))
 
     @classmethod

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shapescan.functions.literals import double, quoted
+from shapescan.functions.missing import is_finite
+from shapescan.operators.columns import require_group_columns
 from shapescan.operators.features import Features
 from shapescan.operators.frequencies import QUARTILES, Frequencies
 from shapescan.plans.lookup import attach
@@ -17,13 +18,12 @@ _FENCE_IQRS = 1.5
 _ON_THE_FENCE = 1e-9
 
 
-def outlier_direction(value: str, q1: str = "q1", q3: str = "q3") -> str:
-    """SQL for ``low``, ``high`` or null. A value on a fence, give or take rounding, is inside."""
-    reach = f"{double(_FENCE_IQRS)} * ({q3} - {q1})"
-    return f"""CASE
-        WHEN ({q1} - {reach}) - {value} > {double(_ON_THE_FENCE)} THEN 'low'
-        WHEN {value} - ({q3} + {reach}) > {double(_ON_THE_FENCE)} THEN 'high'
-    END"""
+def outlier_direction(value: str = "value") -> Column:
+    """``low``, ``high`` or null, given ``q1`` and ``q3``. A value on a fence, give or take rounding, is inside."""
+    q1, q3 = F.col("q1"), F.col("q3")
+    reach = _FENCE_IQRS * (q3 - q1)
+    is_low, is_high = (q1 - reach) - F.col(value) > _ON_THE_FENCE, F.col(value) - (q3 + reach) > _ON_THE_FENCE
+    return F.when(is_low, "low").when(is_high, "high")
 
 
 def box_plot_summary(source: Features | DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def box_plot_summary(source: Features | DataFrame) -> DataFrame:
     boxes = frequencies.describe(QUARTILES).select(*features.keys, "n_distinct", *QUARTILES)
     summary = (
         attach(frequencies.frame, stage(boxes), features.keys, "n_distinct")
-        .selectExpr("*", f"{outlier_direction('value')} AS direction")
+        .withColumn("direction", outlier_direction())
         .groupBy(*features.keys)
         .agg(
             F.expr("sum(frequency) AS n"),
@@ -47,32 +47,25 @@ def box_plot_summary(source: Features | DataFrame) -> DataFrame:
     return features.named(summary)
 
 
-def outlier_records(
-    table: DataFrame, columns: Sequence[str] | None = None, exclude: Sequence[str] = ()
-) -> DataFrame:
-    """The rows with a finite value beyond its column's fences. Columns without spread have none.
+def outlier_records(features: Features, identity: Sequence[str]) -> DataFrame:
+    """The records with a finite value beyond its feature's fences. Features without spread have none.
 
-    Adds ``n_outlying``, ``outlying_features`` and ``max_distance``, the largest distance to the
-    nearer quartile in interquartile ranges. The quartiles, two numbers per column, are written into
-    the expression, so the records themselves are never shuffled.
+    ``identity`` names the columns that identify a record. Each gets ``n_outlying``, the names of its
+    ``outlying_features`` and ``max_distance``, the largest distance to the nearer quartile in
+    interquartile ranges. Only the outlying values are shuffled.
     """
-    features = Features.wide(table, columns, exclude)
-    boxes = Frequencies.of(features).describe(QUARTILES).select("feature_no", "q1", "q3").collect()
-    distances = ", ".join(_distance(features.names[no - 1], q1, q3) for no, q1, q3 in sorted(boxes))
-    measured = table.selectExpr("*", f"cast(array({distances}) AS array<double>) AS _distances")
-    names = F.lit(list(features.names)).cast("array<string>")
+    require_group_columns(features.table, identity)
+    boxes = stage(Frequencies.of(features).describe(QUARTILES).select(*features.keys, "n", "q1", "q3"))
+    values = features.raw_values(identity).where(is_finite("value"))
+    outlying = attach(values, boxes, features.keys, "n").where(F.expr("q1 < q3") & outlier_direction().isNotNull())
     return (
-        measured.where("array_max(_distances) IS NOT NULL")
-        .withColumn("n_outlying", F.size(F.array_compact("_distances")))
-        .withColumn("outlying_features", F.filter(names, lambda _, i: F.get("_distances", i).isNotNull()))
-        .withColumn("max_distance", F.array_max("_distances"))
-        .drop("_distances")
+        features.named(outlying)
+        .groupBy(*features.by, *identity)
+        .agg(
+            F.expr("int(count(1)) AS n_outlying"),
+            F.expr(f"sort_array(collect_list(struct({features.feature_key} AS place, feature))).feature").alias(
+                "outlying_features"
+            ),
+            F.expr("max(greatest(q1 - value, value - q3) / (q3 - q1)) AS max_distance"),
+        )
     )
-
-
-def _distance(name: str, lower_quartile: float | None, upper_quartile: float | None) -> str:
-    if lower_quartile == upper_quartile:
-        return "NULL"
-    value, q1, q3 = f"double({quoted(name)})", double(lower_quartile), double(upper_quartile)
-    is_outlying = f"abs({value}) < double('Infinity') AND {outlier_direction(value, q1, q3)} IS NOT NULL"
-    return f"if({is_outlying}, greatest({q1} - {value}, {value} - {q3}) / ({q3} - {q1}), NULL)"

@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 from shapescan.plans.staging import Staged
 
 _PIECE_LENGTH = 1 << 16
-_FEW_TASKS_BYTES = 1 << 30
+_ROWS_OF_FEW_TASKS = 1 << 24
 _PIECES = "piece int, numbers binary"
 
 
@@ -25,8 +25,9 @@ ship_with_tasks(__name__)
 
 
 def as_matrix(batch: pa.RecordBatch) -> np.ndarray:
-    """The batch's numeric columns as doubles, with NaN for null."""
-    return np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns], dtype=float).T
+    """The batch's numbers and equally long arrays of numbers side by side, as doubles with NaN for null."""
+    flat = (column.flatten() if pa.types.is_list(column.type) else column for column in batch.columns)
+    return np.hstack([part.to_numpy(zero_copy_only=False).reshape(len(batch), -1) for part in flat], dtype=float)
 
 
 def sum_over_rows(rows: Staged, shape: tuple[int, ...], term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
@@ -45,7 +46,7 @@ def sum_over_rows(rows: Staged, shape: tuple[int, ...], term: Callable[[np.ndarr
 
     total = np.zeros(shape).ravel()
     pieces = rows.frame.mapInArrow(subtotal, _PIECES)
-    if total.size > _PIECE_LENGTH or rows.n_bytes > _FEW_TASKS_BYTES:
+    if total.size > _PIECE_LENGTH or rows.n_rows > _ROWS_OF_FEW_TASKS:
         pieces = pieces.groupBy("piece").applyInArrow(_add_pieces, _PIECES)
     for piece, numbers in pieces.collect():
         total[piece * _PIECE_LENGTH : (piece + 1) * _PIECE_LENGTH] += np.frombuffer(numbers)

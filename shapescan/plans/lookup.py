@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shapescan.plans.settings import broadcast_bytes
 from shapescan.plans.staging import Staged
 
 _MAX_HOT_KEYS = 8192
@@ -21,20 +22,32 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def attach(
-    rows: DataFrame, table: Staged, keys: Sequence[str], weight: str, how: str = "inner"
+    rows: DataFrame, table: Staged, keys: Sequence[str], weight: str | None = None, how: str = "inner"
 ) -> DataFrame:
     """Add the columns of ``table`` to ``rows`` without sending a frequent key to one task.
 
     ``table`` has one row per key, whose column ``weight`` says how many rows carry that key.
-    A table that was measured to be small is broadcast. Of a large one only the keys holding
-    over 1/8192 of the weight are broadcast, so there are fewer than 8192 of them; their rows
-    never move, and the other rows meet the table in a shuffle that no key can dominate. That join is
-    pinned, because Spark takes unpivoted rows to be as few as their source and might broadcast them.
+    A table that was measured to be small is broadcast. Of a large one only the keys holding over
+    1/8192 of the weight are broadcast, so there are fewer than 8192 of them. Their rows never move,
+    and the other rows meet the table in a shuffle that no key can dominate. Without ``weight``,
+    splitting the frequent keys of a large table is left to adaptive execution.
     """
     if table.fits_broadcast():
         return join_on(rows, F.broadcast(table.frame), keys, how)
-    total = table.frame.agg(F.sum(weight)).first()[0]
+    if weight is None:
+        return join_on(rows, _for_shuffle(table), keys, how)
+    total = table.frame.agg(F.sum(weight)).first()[0] or 0
     hot = table.frame.where(F.col(weight) > max(1, total / _MAX_HOT_KEYS))
     frequent = join_on(rows, F.broadcast(hot), keys)
     others = join_on(rows, F.broadcast(hot.select(*keys)), keys, "left_anti")
-    return join_on(others, table.frame.hint("merge"), keys, how).unionByName(frequent)
+    return join_on(others, _for_shuffle(table), keys, how).unionByName(frequent)
+
+
+def _for_shuffle(table: Staged) -> DataFrame:
+    """Pin the join: Spark takes unpivoted rows to be as few as their source, and might broadcast them.
+
+    A hash join saves sorting the rows, but needs each task's share of the table to fit in memory.
+    """
+    spark = table.frame.sparkSession
+    share = table.n_bytes / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return table.frame.hint("shuffle_hash" if share <= broadcast_bytes(spark) else "merge")

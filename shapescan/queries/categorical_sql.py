@@ -8,7 +8,8 @@ _ENTRIES = f"""(
     SELECT feature, value::BIGINT AS code, category, count(*) AS frequency
     FROM {_ALL} WHERE category IS NOT NULL GROUP BY ALL
 )"""
-_WITH_MODAL_ENTRY = f"AS codes LEFT JOIN {_ENTRIES} AS modal ON modal.feature = codes.feature AND modal.code = codes.mode"
+_WITH_MODAL_ENTRY = f"""AS codes
+LEFT JOIN {_ENTRIES} AS modal ON modal.feature = codes.feature AND modal.code = codes.mode"""
 
 CATEGORICAL_PROFILE = f"""
 WITH lists AS (
@@ -38,7 +39,9 @@ SELECT feature, row_number() OVER (PARTITION BY feature ORDER BY frequency DESC,
 FROM {_ENTRIES}
 """
 
-CATEGORICAL_MODE = f"SELECT codes.feature, category AS mode, mode_count FROM {described(_ALL, 'feature')} {_WITH_MODAL_ENTRY}"
+CATEGORICAL_MODE = f"""
+SELECT codes.feature, category AS mode, mode_count FROM {described(_ALL, "feature")} {_WITH_MODAL_ENTRY}
+"""
 
 CODE_STATISTICS = f"""
 SELECT codes.feature, n, n_distinct AS n_categories, category AS mode, mean AS mean_code,

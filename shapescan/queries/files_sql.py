@@ -60,7 +60,9 @@ SELECT specimen_id, lab_id, nullif(patient_ref, '') AS patient_ref, collected_on
 FROM specimens
 """
 
-CSV_SINK = f"SELECT nullif(feature, '') AS feature, n, mode, median, mean, variance, q25, q50, q75 FROM {SCANNER_STATISTICS}"
+CSV_SINK = f"""
+SELECT nullif(feature, '') AS feature, n, mode, median, mean, variance, q25, q50, q75 FROM {SCANNER_STATISTICS}
+"""
 
 _SPECIMEN_VALUES = finite_values("(SELECT DISTINCT * FROM nuclei)", MEASURES, ["specimen_id"])
 _SPECIMEN_FEATURES = ", ".join(

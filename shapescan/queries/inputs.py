@@ -40,7 +40,11 @@ def scanner_features(spark: SparkSession, data_dir: str) -> Features:
 
 
 def per_table(
-    spark: SparkSession, data_dir: str, names: Sequence[str], report: Callable[[DataFrame], DataFrame], spread: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str],
+    report: Callable[[DataFrame], DataFrame],
+    spread: bool = True,
 ) -> DataFrame:
     """The same report for several tables, in one result led by ``table_name``."""
 

@@ -46,7 +46,8 @@ def normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def normality_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test decision for every scanner feature: as a flag, as Yes or No, and as a sentence."""
     tested = normality.normality_test(scanner_features(spark, data_dir))
-    return tested.select("feature", "p_value", "is_normal", "verdict", conclusion(F.col("is_normal")).alias("conclusion"))
+    sentence = conclusion(F.col("is_normal")).alias("conclusion")
+    return tested.select("feature", "p_value", "is_normal", "verdict", sentence)
 
 
 def normality_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from shapescan.operators import numeric, outliers, ranks, rollups
 from shapescan.operators.correlations import correlations
 from shapescan.operators.features import Features
 from shapescan.operators.moments import moments
-from shapescan.plans.staging import scratch_path
+from shapescan.plans.lookup import attach
+from shapescan.plans.staging import measure, scratch_path
 from shapescan.queries.inputs import biopsy_features, nucleus_measures, per_table, scanner_features
 from shapescan.sources.layout import FEATURES, MEASURES
 from shapescan.sources.tables import read_table
@@ -92,8 +93,8 @@ def kurtosis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lab_profile_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every nucleus measure per lab, per district and overall, with exact quartiles at each level."""
-    districts = read_table(spark, data_dir, "labs").select("lab_id", "district")
-    nuclei = read_table(spark, data_dir, "nuclei").join(districts, "lab_id", "left")
+    districts = measure(read_table(spark, data_dir, "labs").select("lab_id", "district"))
+    nuclei = attach(read_table(spark, data_dir, "nuclei"), districts, ["lab_id"], how="left")
     profile = rollups.rollup_profile(Features.wide(nuclei, MEASURES, by=["district", "lab_id"]))
     grain = "array('all', 'district', 'lab')[depth] AS grain"
     return profile.selectExpr(grain, "district", "lab_id", "feature", "n", "mean", "variance", "q25", "median", "q75")
@@ -113,8 +114,7 @@ def box_plot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The biopsies with a feature beyond its fences: which features, and how far."""
-    flagged = outliers.outlier_records(read_table(spark, data_dir, "biopsies"), FEATURES)
-    return flagged.select("id", "diagnosis", "n_outlying", "outlying_features", "max_distance")
+    return outliers.outlier_records(biopsy_features(spark, data_dir), ["id", "diagnosis"])
 
 
 def percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

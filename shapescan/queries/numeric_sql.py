@@ -66,7 +66,9 @@ IQR_RATIO = f"SELECT feature, n, iqr_ratio FROM {BIOPSY_STATISTICS}"
 
 MEAN = f"SELECT feature, count(value) AS n, avg(value) AS mean FROM {BIOPSY_VALUES} GROUP BY feature"
 
-SAMPLE_VARIANCE = f"SELECT feature, count(value) AS n, var_samp(value) AS variance FROM {BIOPSY_VALUES} GROUP BY feature"
+SAMPLE_VARIANCE = f"""
+SELECT feature, count(value) AS n, var_samp(value) AS variance FROM {BIOPSY_VALUES} GROUP BY feature
+"""
 
 POPULATION_STD = f"SELECT feature, count(value) AS n, stddev_pop(value) AS std FROM {BIOPSY_VALUES} GROUP BY feature"
 

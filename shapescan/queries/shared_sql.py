@@ -27,7 +27,8 @@ def raw_values(table: str, columns: Sequence[str], carry: Sequence[str] = ()) ->
 
 def finite_values(table: str, columns: Sequence[str], carry: Sequence[str] = ()) -> str:
     """The same with null in place of NaN and the infinities."""
-    return f"(SELECT * REPLACE (if(isfinite(value), value + 0e0, NULL) AS value) FROM {raw_values(table, columns, carry)})"
+    values = raw_values(table, columns, carry)
+    return f"(SELECT * REPLACE (if(isfinite(value), value + 0e0, NULL) AS value) FROM {values})"
 
 
 def quantile(p: str, values: str = "sorted") -> str:

@@ -37,7 +37,8 @@ FROM {finite_values(_RECORDS_BY_DAY, FEATURES, ["as_of"])} GROUP BY as_of, featu
 """
 
 INCREMENTAL_DAILY_PROFILE = f"""
-SELECT feature, measured_on, n, mean, variance, q25, median, q75 FROM {described(DATED_READINGS, "feature, measured_on")}
+SELECT feature, measured_on, n, mean, variance, q25, median, q75
+FROM {described(DATED_READINGS, "feature, measured_on")}
 """
 
 DICTIONARY_REFRESH = f"""

@@ -1,4 +1,4 @@
-"""A Spark session for the command line. The library itself works with any session."""
+"""A Spark session with suitable defaults. The library itself works with any session."""
 
 from __future__ import annotations
 
@@ -6,9 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session in UTC without a web page. Anything else comes from ``spark-submit`` or ``settings``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName("shapescan").config(map={**defaults, **(settings or {})})
+    """A session in UTC, without a web page, that keeps streaming state on disk rather than in the heap."""
+    builder = SparkSession.builder.appName("shapescan").config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

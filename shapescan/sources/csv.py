@@ -23,20 +23,24 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+_INFINITIES = ("inf", "+inf", "-inf", "infinity", "+infinity", "-infinity")
 _ROWS_PER_FILE = 1_000_000
 
 
-def read_csv(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, names: Sequence[str], multi_line: bool = False) -> DataFrame:
     """Headerless CSV files, with fields named by position and typed as bigint, double or string.
 
     Spark's own inference knows one missing marker, so a stray ``NA`` would turn a numeric column
     into text. Here all ``MISSING_MARKERS`` are null. Inference reads every value once.
+    ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
     """
     require_input(spark, path)
     schema = StructType([StructField(name, StringType()) for name in names])
-    raw = spark.read.csv(path, schema, escape='"', recursiveFileLookup=True)
+    raw = spark.read.csv(path, schema, escape='"', multiLine=multi_line, recursiveFileLookup=True)
     texts = raw.selectExpr(f"array({', '.join(map(quoted, names))}) AS fields")
-    types = dict(infer_field_types(texts, len(names)).select("field_no", "inferred_type").collect())
+    as_numbers = F.transform("fields", lambda text: F.when(F.lower(text).isin(*_INFINITIES), "0.0").otherwise(text))
+    inferred = infer_field_types(texts.select(as_numbers.alias("fields")), len(names))
+    types = dict(inferred.select("field_no", "inferred_type").collect())
     typed = (
         f"cast(fields[{place}] AS {types.get(place + 1, 'double')}) AS {quoted(name)}"
         for place, name in enumerate(names)

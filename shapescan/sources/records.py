@@ -20,9 +20,9 @@ from shapescan.sources.layout import FEATURES, FIELDS
 # Nearly every line matches this one pattern, whose numbers are too short to overflow. Only the
 # other lines are examined field by field.
 _MARKER = "|".join(map(re.escape, MISSING_MARKERS))
-_SHORT_NUMBER = r"-?[0-9]{1,99}+(?:\.[0-9]*+)?+"
+_SHORT_NUMBER = r"\d{1,99}+\.\d*|\d{1,99}+|-\d{1,99}+(?:\.\d*)?"
 _PLAIN_RECORD = (
-    rf"\A(?:[0-9]{{1,18}}+|{_MARKER})(?:,[^,]*+(?:,(?:{_SHORT_NUMBER}|{_MARKER})){{0,{len(FEATURES)}}})?\z"
+    rf"\A(?:\d{{1,18}}+|{_MARKER})(?:,[^,]*+(?:,(?:{_SHORT_NUMBER}|{_MARKER})){{0,{len(FEATURES)}}})?\z"
 )
 
 
@@ -55,13 +55,14 @@ def field_texts() -> Column:
 def parse_records(lines: DataFrame, names: Sequence[str] = FIELDS) -> DataFrame:
     """One typed row per record in column ``line_text``, after the other columns of ``lines``."""
     kept = [name for name in lines.columns if name != "line_text"]
-    types = ["bigint", "string", *["double"] * len(FEATURES)]
-    typed = (
-        f"try_cast(get(_fields, {place}) AS {kind}) AS {name}"
-        for place, (name, kind) in enumerate(zip(names, types, strict=True))
+    numbers = F.transform(F.slice("_fields", 3, len(FEATURES)), lambda text: unless_missing(text).try_cast("double"))
+    typed = ["try_cast(_fields[0] AS bigint)", "_diagnosis", *(f"get(_numbers, {i})" for i in range(len(FEATURES)))]
+    return (
+        lines.where(~is_blank() & ~is_malformed())
+        .withColumn("_fields", _split())
+        .withColumns({"_diagnosis": unless_missing(F.get("_fields", 1)), "_numbers": numbers})
+        .selectExpr(*kept, *(f"{field} AS {name}" for field, name in zip(typed, names, strict=True)))
     )
-    records = lines.where(~is_blank() & ~is_malformed())
-    return records.withColumn("_fields", field_texts()).selectExpr(*kept, *typed)
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shapescan.functions.missing import finite_or_null, is_finite
+from shapescan.jobs.readings import is_among, measured_days
 from shapescan.operators.features import Features
 from shapescan.operators.histograms import BINS, with_bin
 from shapescan.operators.moments import merge_summaries, moment_summaries, with_moment_statistics
@@ -65,10 +66,11 @@ class LiveDailyProfile(LiveJob):
 
     def _add_batch(self, readings: DataFrame, batch_no: int) -> None:
         summaries = moment_summaries(readings, _DAY_KEYS, F.expr("count(1) - count(value) AS n_missing"))
-        new = stage(summaries, days=F.collect_set(F.col("measured_on").cast("string")))
+        new = stage(summaries, days=measured_days())
+        if batch_no > 0 and not new.n_rows:
+            return
         self._summaries.append(new.frame, batch_no)
-        touched = ", ".join(["NULL", *(f"DATE '{day}'" for day in new.observed["days"])])
-        days = with_moment_statistics(_merge_days(self._summaries.read().where(f"measured_on IN ({touched})")))
+        days = with_moment_statistics(_merge_days(self._summaries.read().where(is_among(new.observed["days"]))))
         published = days.drop("m2", "m3", "m4", "variance", "kurtosis")
         replace_partitions(published, f"{self._folder}/daily_profiles", "measured_on")
 
@@ -95,7 +97,7 @@ class LiveHistogram(LiveJob):
         readings = feed.where(is_finite("reading")).selectExpr("reading_id", "feature", "reading AS value")
         placed = f"bigint(CASE WHEN value < low THEN -1 WHEN value > high THEN {self._bins} ELSE bin END) AS bin"
         counts = (
-            with_bin(readings.join(ranges, "feature"), self._bins)
+            with_bin(attach(readings, measure(ranges), ["feature"]), self._bins)
             .selectExpr("reading_id", "feature", placed)
             .dropDuplicates(["reading_id"])
             .groupBy("feature", "bin")
@@ -136,7 +138,7 @@ class LiveOutlierAlerts(LiveJob):
         alerts = (
             attach(judged, measure(self._baseline.read()), ["feature"], "n")
             .selectExpr("reading_id", "lab_id", "feature", "reading", "q1", "q3")
-            .withColumn("direction", F.expr(outlier_direction("reading")))
+            .withColumn("direction", outlier_direction("reading"))
             .where("direction IS NOT NULL")
             .dropDuplicates(["reading_id"])
         )

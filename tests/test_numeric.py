@@ -125,8 +125,8 @@ def test_outlier_records_ignore_fences_infinities_and_flat_columns(spark):
         "b": [1.0, 1, 2, 2, 3, 3, INF, None, -7],
         "flat": [0.0] * 8 + [99],
     }
-    flagged = outliers.outlier_records(wide_table(spark, columns), exclude=["id"])
-    assert_same_rows(flagged.drop("a", "b", "flat").collect(), [(8.0, 2, ["a", "b"], 8 / 1.5)])
+    flagged = outliers.outlier_records(Features.wide(wide_table(spark, columns), exclude=["id"]), ["id"])
+    assert_same_rows(flagged.collect(), [(8.0, 2, ["a", "b"], 8 / 1.5)])
 
 
 def test_percentile_ranks(odd, any_size):

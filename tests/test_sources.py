@@ -47,7 +47,7 @@ def test_lines_are_blank_malformed_or_records(spark):
 
 def test_types_are_inferred_as_pandas_infers_them(spark, tmp_path):
     path = tmp_path / "input.csv"
-    path.write_text('1,1.5,"a,""b""",NA,7\n\n2,NA,null,,x\n3,1e3,c\n')
+    path.write_text('1,1.5,"a,""b""",NA,7\n\n2,NA,null,,x\n3,1e3,c\n4,-Inf\n')
     names = ["id", "a.b", "text", "nothing", "spoilt"]
     read = read_csv(spark, str(path), names)
     assert read.dtypes == list(zip(names, ["bigint", "double", "string", "double", "string"]))

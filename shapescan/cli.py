@@ -14,7 +14,9 @@ from shapescan.jobs.reports import analyze_distributions, describe_records, publ
 from shapescan.queries import categorical, columns, distributions, estimates, files, fits, normality, numeric, upkeep
 from shapescan.session import create_session
 from shapescan.sources.files import require_input
+from shapescan.sources.records import read_lines
 from shapescan.sources.stores import replace_table
+from shapescan.streaming.deliveries import LiveDeliveryProfile
 
 _REPORT_MODULES = (columns, numeric, categorical, distributions, normality, files, upkeep, estimates, fits)
 _ROWS_SHOWN = 40
@@ -47,6 +49,9 @@ def _parser() -> argparse.ArgumentParser:
     for job in (command("describe", _describe), command("distributions", _distributions)):
         job.add_argument("input", help="a headerless CSV file of records, or a folder or pattern of them")
         job.add_argument("output_dir")
+    follow = command("follow", _follow)
+    follow.add_argument("inbox", help="the folder in which headerless CSV files of records arrive")
+    follow.add_argument("output_dir")
     profile = command("profile", _profile)
     profile.add_argument("tables", nargs="+", help="Parquet files or folders")
     profile.add_argument("output_dir")
@@ -68,6 +73,13 @@ def _distributions(spark: SparkSession, options: argparse.Namespace) -> DataFram
     return analyze_distributions(spark, options.input, options.output_dir).orderBy("feature_no")
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Add the CSV files that arrived since the last run to each feature's range and moments."""
+    job = LiveDeliveryProfile(spark, f"{options.output_dir}/live_profile")
+    job.catch_up(read_lines(spark, options.inbox, streaming=True))
+    return job.current().orderBy("feature_no")
+
+
 def _profile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Profile every column of any Parquet tables."""
     paths = {PurePosixPath(path).stem: path for path in options.tables}

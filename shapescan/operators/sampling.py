@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shapescan.functions.literals import quoted
+from shapescan.functions.literals import double, quoted
 from shapescan.operators.columns import require_group_columns
 from shapescan.operators.features import Features
 from shapescan.operators.frequencies import Frequencies
@@ -24,7 +25,7 @@ from shapescan.plans.staging import Staged, stage
 
 SAMPLE_CAP = 5000
 SEED = 42
-DIGEST_COLUMNS = ("digest", "_digest_share")
+DIGEST_COLUMNS = ("digest", "digest_share")
 
 
 def capped_sample(
@@ -38,21 +39,12 @@ def capped_sample(
     features = Features.of(source)
     if id_column is None:
         drawn = capped_frequencies(Frequencies.of(features), cap, seed).frame
-        rows = drawn.selectExpr(*features.keys, "explode(array_repeat(value, int(frequency))) AS value")
-        return features.named(rows)
+        return features.named(drawn, "explode(array_repeat(value, int(frequency))) AS value")
 
-    require_group_columns(features.table, [id_column])
-    identity = [*(features.keys if features.names is None else features.by), id_column]
-    columns = map(quoted, features.names or ["value"])
-    copies = features.table.groupBy(*identity).agg(
-        F.expr("count(1) AS _copies"),
-        *(F.expr(f"first({column}) AS {column}") for column in columns if column != quoted(id_column)),
-    )
-    candidates = Features(copies, features.by, features.names).values([id_column, "_copies"])
+    draw = _Draw.plan(features.values(), features.keys, F.count("value"), cap)
+    candidates = _with_copies_counted(features, id_column).values([id_column, "_copies"])
     candidates = candidates.where("value IS NOT NULL").withColumnRenamed("_copies", "frequency")
-    sizes = _sizes(features.values(), features.keys, F.count("value"), cap)
-    drawn = _draw_copies(candidates, sizes, features.keys, [id_column], cap, seed)
-    return features.named(drawn.frame, id_column, "value")
+    return features.named(draw.among_copies(candidates, [id_column], seed).frame, id_column, "value")
 
 
 def capped_frequencies(frequencies: Frequencies, cap: int = SAMPLE_CAP, seed: int = SEED) -> Frequencies:
@@ -61,23 +53,23 @@ def capped_frequencies(frequencies: Frequencies, cap: int = SAMPLE_CAP, seed: in
     It is drawn from the full frequency table, so the input is not read again.
     """
     rows, keys, order = frequencies.frame, frequencies.keys, frequencies.order
-    sizes = _sizes(rows, keys, F.sum("frequency"), cap, only_above=cap)
-    if not sizes.n_rows:
+    draw = _Draw.plan(rows, keys, F.sum("frequency"), cap, smallest_group=cap + 1)
+    if not draw.n_to_draw:
         return frequencies
-    drawn = _draw_copies(rows.where("frequency > 0"), sizes, keys, order, cap, seed)
-    sampled = drawn.frame.selectExpr(*keys, *order, "_copy", "1L AS frequency")
-    whole = attach(rows, sizes, keys, "n", "left").where("n IS NULL")
-    both = sampled.union(whole.selectExpr(*keys, *order, "0L AS _copy", "frequency"))
-    n_whole = min(frequencies.table.n_rows, sizes.observed["n_undrawn"])
-    size = Staged(both, drawn.n_rows + n_whole, drawn.n_bytes + frequencies.table.n_bytes)
-    return Frequencies(size, keys, (*order, "_copy"))
+    drawn = draw.among_copies(rows, order, seed)
+    untouched = attach(rows, draw.sizes, keys, "n", "left").where("n IS NULL")
+    sample = drawn.frame.selectExpr(*keys, *order, "_copy", "1L AS frequency").union(
+        untouched.selectExpr(*keys, *order, "0L AS _copy", "frequency")
+    )
+    n_rows = drawn.n_rows + min(frequencies.table.n_rows, draw.n_passed_over)
+    return Frequencies(Staged(sample, n_rows, drawn.n_bytes + frequencies.table.n_bytes), keys, (*order, "_copy"))
 
 
 def with_digest(table: DataFrame, id_column: str, seed: int = SEED) -> DataFrame:
-    """Add the ``DIGEST_COLUMNS``: the MD5 of ``<seed>:<id>`` and the share of digests below it."""
+    """Add the ``DIGEST_COLUMNS``: the MD5 of ``<seed>:<id>`` and the share of all digests below it."""
     digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(quoted(id_column)).cast("string")))
     share = F.expr("bigint(conv(left(digest, 13), 16, 10)) / pow(16, 13)")
-    return table.withColumn("digest", digest).withColumn("_digest_share", share)
+    return table.withColumn("digest", digest).withColumn("digest_share", share)
 
 
 def digest_sample(values: DataFrame, keys: Sequence[str], cap: int = SAMPLE_CAP) -> Staged:
@@ -86,88 +78,102 @@ def digest_sample(values: DataFrame, keys: Sequence[str], cap: int = SAMPLE_CAP)
     Anyone can redraw this sample from the ids alone. Each row also gets its group's size ``n``; a
     group without values keeps one row with a null value.
     """
-    sizes = _sizes(values, keys, F.count("value"), cap)
-    sized = attach(values.where("value IS NOT NULL"), sizes, keys, "n")
-
-    def candidates(expected: float) -> DataFrame:
-        below_bar = sized.where(F.col("_digest_share") * F.col("n") <= expected)
-        return below_bar.repartition(_n_tasks(sizes), *keys).withColumn("_is_cut", F.lit(False))
-
-    drawn = _draw(candidates, sizes, keys, ["digest", "value"], cap)
-    rows = drawn.frame.unionByName(sizes.frame.where("n = 0"), allowMissingColumns=True)
-    return drawn.projected(rows)
-
-
-def _sizes(rows: DataFrame, keys: Sequence[str], size: Column, cap: int, only_above: int = -1) -> Staged:
-    if cap < 1:
-        raise ValueError(f"A sample needs a cap of at least 1, got {cap}")
-    sizes = stage(
-        rows.groupBy(*keys).agg(size.alias("n")),
-        largest=F.max("n"),
-        n_groups=F.expr(f"count_if(n > {only_above})"),
-        n_to_draw=F.expr(f"coalesce(sum(if(n > {only_above}, least(n, {cap}), 0)), 0)"),
-        n_undrawn=F.expr(f"coalesce(sum(if(n > {only_above}, 0, n)), 0)"),
+    draw = _Draw.plan(values, keys, F.count("value"), cap)
+    drawn = draw.by_digest(values.where("value IS NOT NULL"))
+    return drawn.projected(drawn.frame.unionByName(draw.sizes.frame.where("n = 0"), allowMissingColumns=True))
+
+
+@dataclass(frozen=True)
+class _Draw:
+    """The groups to draw from, with their sizes ``n``, and how many rows a complete draw must give."""
+
+    sizes: Staged
+    keys: Sequence[str]
+    cap: int
+    largest_group: int
+    n_to_draw: int
+    n_passed_over: int
+
+    @classmethod
+    def plan(cls, rows: DataFrame, keys: Sequence[str], size: Column, cap: int, smallest_group: int = 0) -> _Draw:
+        if cap < 1:
+            raise ValueError(f"A sample needs a cap of at least 1, got {cap}")
+        is_drawn_from = f"n >= {smallest_group}"
+        totals = {
+            "largest_group": F.expr("max(n)"),
+            "n_to_draw": F.expr(f"sum(if({is_drawn_from}, least(n, {cap}), 0))"),
+            "n_passed_over": F.expr(f"sum(if({is_drawn_from}, 0, n))"),
+        }
+        sizes = stage(rows.groupBy(*keys).agg(size.alias("n")), **totals)
+        observed = {name: sizes.observed[name] or 0 for name in totals}
+        return cls(sizes.projected(sizes.frame.where(is_drawn_from)), keys, cap, **observed)
+
+    def by_digest(self, values: DataFrame) -> Staged:
+        sized = attach(values, self.sizes, self.keys, "n")
+
+        def candidates(expected: float) -> DataFrame:
+            below_bar = sized.where(F.col("digest_share") * F.col("n") <= expected)
+            return self._by_group(below_bar).withColumn("_is_cut", F.lit(False))
+
+        return self._lowest(candidates, ["digest", "value"])
+
+    def among_copies(self, rows: DataFrame, identity: Sequence[str], seed: int) -> Staged:
+        """Draw from rows that each stand for ``frequency`` candidates, without listing them all.
+
+        The j-th smallest of m exponential priorities is the sum of j independent gaps with rates m,
+        m - 1, ... (Renyi, 1953), so a row's copies can be produced lowest first and only up to the bar.
+        """
+        sized = attach(rows, self.sizes, self.keys, "n")
+        earlier_copies = Window.partitionBy(*self.keys, *identity).orderBy("_copy")
+
+        def gap(copy: str) -> Column:
+            bits = f"xxhash64({seed}L, {', '.join([*self.keys, *identity, copy])}) >>> 12"
+            return F.expr(f"try_divide(-ln((({bits}) + 0.5D) / pow(2, 52)), frequency - {copy} + 1)")
+
+        def candidates(expected: float) -> DataFrame:
+            share = f"{double(expected)} / greatest(n, 1)"
+            bar = F.expr(f"if({share} < 1, -log1p(-{share}), double('Infinity'))")
+            likely = f"(frequency * {share})"
+            listed = F.expr(f"least(frequency, {self.cap}, ceil({likely} + 6 * sqrt({likely}) + 8))")
+            below_bar = sized.withColumns({"_bar": bar, "_listed": listed}).where(gap("1L") <= F.col("_bar"))
+            return (
+                self._by_group(below_bar)
+                .withColumn("_copy", F.expr("explode(sequence(1L, _listed))"))
+                .withColumn("_priority", F.sum(gap("_copy")).over(earlier_copies))
+                .where("_priority <= _bar")
+                .withColumn("_is_cut", F.expr(f"_copy = _listed AND _listed < least(frequency, {self.cap})"))
+                .drop("_bar", "_listed")
+            )
+
+        return self._lowest(candidates, ["_priority", *identity, "_copy"])
+
+    def _by_group(self, candidates: DataFrame) -> DataFrame:
+        return candidates.repartition(n_tasks(candidates.sparkSession, self.n_to_draw), *self.keys)
+
+    def _lowest(self, candidates: Callable[[float], DataFrame], priority: Sequence[str]) -> Staged:
+        """The first ``cap`` per group of ``candidates(expected)``, which gives about ``expected`` per group.
+
+        ``_is_cut`` marks a candidate after which further copies were left unlisted. If one is drawn,
+        or a group comes up short, the result might differ from that of ranking everything.
+        """
+        expected = self.cap + 8 * math.sqrt(self.cap) + 16
+        place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*priority))
+        while True:
+            first = candidates(expected).withColumn("_place", place).where(f"_place <= {self.cap}")
+            drawn = stage(first.drop("_place"), n_cut=F.count_if("_is_cut"))
+            if drawn.n_rows == self.n_to_draw and not drawn.observed["n_cut"]:
+                return drawn.projected(drawn.frame.drop("_is_cut"))
+            if expected >= self.largest_group:
+                raise RuntimeError("The input changed while it was sampled, or rows that share an id differ")
+            expected *= 2
+
+
+def _with_copies_counted(features: Features, id_column: str) -> Features:
+    """One row per id, with the number of its ``_copies``."""
+    require_group_columns(features.table, [id_column])
+    identity = [*(features.keys if features.names is None else features.by), id_column]
+    measured = [quoted(name) for name in features.names or ["value"] if name != id_column]
+    counted = features.table.groupBy(*identity).agg(
+        F.expr("count(1) AS _copies"), *(F.expr(f"first({name}) AS {name}") for name in measured)
     )
-    n_groups = sizes.observed["n_groups"]
-    return Staged(sizes.frame.where(f"n > {only_above}"), n_groups, sizes.n_bytes, sizes.observed)
-
-
-def _n_tasks(sizes: Staged) -> int:
-    return n_tasks(sizes.frame.sparkSession, sizes.observed["n_to_draw"])
-
-
-def _draw_copies(
-    rows: DataFrame, sizes: Staged, keys: Sequence[str], identity: Sequence[str], cap: int, seed: int
-) -> Staged:
-    """Draw from rows that each stand for ``frequency`` candidates, without listing them all.
-
-    The j-th smallest of m exponential priorities is the sum of j independent gaps with rates m,
-    m - 1, ... (Renyi, 1953), so a row's copies can be produced lowest first and only up to the bar.
-    """
-    sized = attach(rows, sizes, keys, "n")
-    earlier_copies = Window.partitionBy(*keys, *identity).orderBy("_copy")
-
-    def gap(copy: str) -> Column:
-        bits = f"shiftrightunsigned(xxhash64({seed}L, {', '.join([*keys, *identity, copy])}), 12)"
-        return F.expr(f"-ln(({bits} + 0.5D) / pow(2, 52)) / (frequency - {copy} + 1)")
-
-    def candidates(expected: float) -> DataFrame:
-        bar = F.expr(f"if(n > {expected}D, -log1p(-{expected}D / n), double('Infinity'))")
-        below = f"(frequency * {expected}D / n)"
-        listed = F.expr(f"least(frequency, {cap}, ceil({below} + 6 * sqrt({below}) + 8))")
-        return (
-            sized.withColumns({"_bar": bar, "_listed": listed})
-            .where(F.when(F.col("frequency") > 0, gap("1L") <= F.col("_bar")))
-            .repartition(_n_tasks(sizes), *keys)
-            .withColumn("_copy", F.expr("explode(sequence(1L, _listed))"))
-            .withColumn("_priority", F.sum(gap("_copy")).over(earlier_copies))
-            .where("_priority <= _bar")
-            .withColumn("_is_cut", F.expr(f"_copy = _listed AND _listed < least(frequency, {cap})"))
-            .drop("_bar", "_listed")
-        )
-
-    return _draw(candidates, sizes, keys, ["_priority", *identity, "_copy"], cap)
-
-
-def _draw(
-    candidates: Callable[[float], DataFrame],
-    sizes: Staged,
-    keys: Sequence[str],
-    priority: Sequence[str],
-    cap: int,
-) -> Staged:
-    """The first ``cap`` per group of ``candidates(expected)``, about ``expected`` rows per group.
-
-    ``_is_cut`` marks a candidate after which further copies were left unlisted. If one is drawn,
-    or a group comes up short, the result might differ from that of ranking everything.
-    """
-    expected = cap + 8 * math.sqrt(cap) + 16
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*priority))
-    while True:
-        first = candidates(expected).withColumn("_place", place).where(f"_place <= {cap}")
-        drawn = stage(first.drop("_place"), n_cut=F.count_if("_is_cut"))
-        if drawn.n_rows == sizes.observed["n_to_draw"] and not drawn.observed["n_cut"]:
-            return drawn.projected(drawn.frame.drop("_is_cut"))
-        if expected >= sizes.observed["largest"]:
-            raise RuntimeError("The input changed while it was being sampled")
-        expected *= 2
+    return replace(features, table=counted)

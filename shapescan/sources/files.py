@@ -13,7 +13,8 @@ class Location:
     """A path on the file system that the session's Hadoop configuration resolves it to."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._apache = spark._jvm.org.apache
+        self._new_path = self._apache.hadoop.fs.Path
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -27,10 +28,15 @@ class Location:
     def holds(self, relative_path: str) -> bool:
         return self._files.exists(self._new_path(self._path, relative_path))
 
-    def file_size(self) -> int | None:
-        """The size in bytes if this is a single file, otherwise None."""
+    def file_size(self) -> int:
+        """The size in bytes if this is a single file, otherwise 0."""
         status = self._files.getFileStatus(self._path)
-        return status.getLen() if status.isFile() else None
+        return status.getLen() if status.isFile() else 0
+
+    def row_groups(self) -> int:
+        """The number of parts in which this Parquet file can be read side by side."""
+        footer = self._apache.parquet.hadoop.ParquetFileReader.readFooter(self._files.getConf(), self._path)
+        return footer.getBlocks().size()
 
     def names(self) -> list[str]:
         """The names directly inside this folder; none if it does not exist."""

@@ -26,10 +26,10 @@ _PLAIN_RECORD = (
 )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """The ``file_path`` and ``line_text`` of every line in a file, a folder or a pattern of files."""
     require_input(spark, path)
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    lines = (spark.readStream if streaming else spark.read).text(path, lineSep="\n", recursiveFileLookup=True)
     return lines.selectExpr("_metadata.file_path", "value AS line_text")
 
 

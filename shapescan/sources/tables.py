@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shapescan.sources.files import Location, require_input
 
-_WORTH_SPREADING = range(1 << 20, 256 << 20)
+_BYTES_WORTH_SPREADING = 1 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """The table stored as ``<name>.parquet``, a file or a folder, in ``data_dir``.
 
-    A lone file of moderate size is often one row group, which a single task would read and
-    process. With ``spread`` its rows are dealt out to all cores. Larger tables are never moved.
+    A lone file with one or two row groups would be read and processed by as few tasks. With
+    ``spread`` its rows are dealt out to all cores. No other table is moved.
     """
     path = f"{data_dir}/{name}.parquet"
     require_input(spark, path)
-    table = spark.read.parquet(path)
-    if spread and (Location(spark, path).file_size() or 0) in _WORTH_SPREADING:
+    table, location = spark.read.parquet(path), Location(spark, path)
+    if spread and location.file_size() > _BYTES_WORTH_SPREADING and location.row_groups() <= 2:
         return table.repartition(spark.sparkContext.defaultParallelism, "_metadata.row_index")
     return table

@@ -50,7 +50,8 @@ def check_bootstrap(result: DataFrame, columns: Columns, resamples: int) -> None
         drawn = np.random.default_rng(0).choice(x - np.median(x), (resamples, len(x)))
         drawn = drawn[np.ptp(drawn, axis=1) > 0]
         z = (drawn - drawn.mean(axis=1, keepdims=True)) / drawn.std(axis=1, keepdims=True)
-        for moment, spread in {"skewness": (z * z * z).mean(axis=1), "kurtosis": (z * z * z * z).mean(axis=1) - 3}.items():
+        resampled = {"skewness": (z * z * z).mean(axis=1), "kurtosis": (z * z * z * z).mean(axis=1) - 3}
+        for moment, spread in resampled.items():
             row = rows[name, moment]
             assert_fields(row, {"n": len(x), "estimate": describe(x)[moment]})
             assert (spread < row.ci_low - 1e-9).mean() < 0.06 and (spread <= row.ci_low + 1e-9).mean() > 0.005
@@ -96,7 +97,8 @@ def check_mixtures(result: DataFrame, columns: Columns) -> None:
         if not varies(x):
             assert_fields(row, {"n": len(x), "normal_fit": None, "mixture_fit": None, "std_high": None})
             continue
-        stated = _log_parts(x, [row.weight_low, 1 - row.weight_low], [row.mean_low, row.mean_high], [row.std_low, row.std_high])
+        weights = [row.weight_low, 1 - row.weight_low]
+        stated = _log_parts(x, weights, [row.mean_low, row.mean_high], [row.std_low, row.std_high])
         normal_fit = _log_normal(x, x.mean(), x.std()).mean()
         assert_fields(row, {"n": len(x), "normal_fit": normal_fit, "mixture_fit": np.logaddexp(*stated).mean()})
         assert row.mean_low <= row.mean_high and min(row.std_low, row.std_high) >= 0.01 * x.std()

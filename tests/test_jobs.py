@@ -57,7 +57,8 @@ def test_describe_command_matches_pandas(spark, records_file, tmp_path):
     diagnosis = pd.read_csv(only_part(out / "diagnosis_summary")).iloc[0]
     assert (diagnosis["mode_category"], diagnosis["mean"]) == ("B", pytest.approx((frame.diagnosis == "M").mean()))
     counts = frame.diagnosis.value_counts()
-    assert only_part(out / "diagnosis_codes").read_text() == f"code,category,frequency\n0,B,{counts.B}\n1,M,{counts.M}\n"
+    codes = only_part(out / "diagnosis_codes").read_text()
+    assert codes == f"code,category,frequency\n0,B,{counts.B}\n1,M,{counts.M}\n"
     assert [row.line_text for row in spark.read.parquet(str(out / "quarantine")).collect()] == [",".join(FIELDS)]
 
 
@@ -77,6 +78,14 @@ def test_distributions_command_writes_the_summary_csv(spark, records_file, tmp_p
     assert only_part(out / "input_size").read_text() == "n_records,n_features\n80,30\n"
 
 
+def test_follow_command_reads_each_file_once(spark, tmp_path, capsys):
+    (tmp_path / "inbox").mkdir()
+    for name, radius in [("monday.csv", 100), ("tuesday.csv", 301)]:
+        (tmp_path / "inbox" / name).write_text(record_line(radius_mean=radius) + "\n")
+        main(["follow", str(tmp_path / "inbox"), str(tmp_path / "out")], spark)
+    assert "200.5" in capsys.readouterr().out
+
+
 def test_command_line_reports_a_missing_input(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["describe", str(tmp_path / "absent"), str(tmp_path / "out")], spark)
@@ -105,7 +114,8 @@ def test_loading_deliveries_again_adds_only_new_lines(spark, tmp_path):
     deliveries.DeliveryLoader(spark, str(tmp_path)).load(lines_table(spark, {1: ["1,B", "junk"]}))
     loader = deliveries.DeliveryLoader(spark, str(tmp_path))
     loader.load(lines_table(spark, {1: ["1,B", "junk", "1,B"], 2: ["", "junk", "2,M"]}))
-    assert_same_rows(loader.records.read().select("delivery_id", "line_no", "id").collect(), [(1, 1, 1), (1, 3, 1), (2, 3, 2)])
+    records = loader.records.read().select("delivery_id", "line_no", "id")
+    assert_same_rows(records.collect(), [(1, 1, 1), (1, 3, 1), (2, 3, 2)])
     assert_same_rows(loader.quarantine.read().select("delivery_id", "line_text").collect(), [(1, "junk"), (2, "junk")])
 
 
@@ -153,19 +163,25 @@ def test_validation_lists_every_broken_rule(spark, tmp_path):
     findings = validate_records(table(spark, schema, rows), str(tmp_path))
     expected = [(2, name, "missing") for name in ("diagnosis", "radius_mean", "texture_mean")]
     expected += [(3, "area_worst", rule) for rule in ("out_of_range", "too_precise", "worst_below_mean")]
-    assert_same_rows(findings.collect(), [*expected, (3, "diagnosis", "unknown_diagnosis"), (3, "radius_mean", "out_of_range")])
+    expected += [(3, "diagnosis", "unknown_diagnosis"), (3, "radius_mean", "out_of_range")]
+    assert_same_rows(findings.collect(), expected)
     assert_same_rows(spark.read.parquet(str(tmp_path / "clean")).collect(), rows[:1])
     assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")).collect(), rows[1:])
 
 
 def test_specimen_features_count_each_nucleus_once(spark, tmp_path):
-    nuclei = [(1, 7, 9.0), (1, 7, 9.0), (2, 7, 9.0), (3, 7, 1.0), (4, 7, 2.0), (5, 7, INF), (6, 8, 12345.6), (7, 9, NAN)]
+    nuclei = [(1, 7, 9.0), (1, 7, 9.0), (2, 7, 9.0), (3, 7, 1.0), (4, 7, 2.0), (5, 7, INF)]
+    nuclei += [(6, 8, 12345.6), (7, 9, NAN)]
     schema = ", ".join(["nucleus_id long", "specimen_id long", *(f"{name} double" for name in MEASURES)])
     rows = table(spark, schema, [(*row, *[row[2]] * 9) for row in nuclei])
     features = publish_specimen_features(rows, str(tmp_path))
     assert_same_rows(
         features.select("specimen_id", "n_nuclei", "area_mean", "area_se", "area_worst").collect(),
-        [(7, 5, 5.25, np.std([9, 9, 1, 2], ddof=1) / 2, 20 / 3), (8, 1, 12345.6, None, 12345.6), (9, 1, None, None, None)],
+        [
+            (7, 5, 5.25, np.std([9, 9, 1, 2], ddof=1) / 2, 20 / 3),
+            (8, 1, 12345.6, None, 12345.6),
+            (9, 1, None, None, None),
+        ],
     )
     written = parse_records(read_lines(spark, str(tmp_path / "records"))).select("id", "diagnosis", "area_worst")
     assert_same_rows(written.collect(), [(7, None, 6.667), (8, None, 12350.0), (9, None, None)])

@@ -23,7 +23,8 @@ INPUTS = ("a", "b", "c")
 def classes(size, distance, seed=1):
     random = np.random.default_rng(seed)
     is_positive = random.random(size) < 0.3
-    return (random.normal(size=(size, 3)) + np.outer(is_positive, [distance, distance, 0])) * [500, 0.01, 1], is_positive
+    standard = random.normal(size=(size, 3)) + np.outer(is_positive, [distance, distance, 0])
+    return standard * [500, 0.01, 1], is_positive
 
 
 def labelled(spark, inputs, labels, extra=()):
@@ -64,7 +65,8 @@ def test_mixture_recovers_two_populations(spark):
     columns["wild"] = [*ODD_COLUMNS["normal"], 1e9]
     fits = two_normal_mixture(wide_table(spark, columns))
     expectations.check_mixtures(fits, columns)
-    assert_fields(by(fits, "feature")["mixed"], {"weight_low": 0.7, "mean_low": 0.0, "mean_high": 6.0, "std_high": 2.0}, 0.08)
+    drawn_from = {"weight_low": 0.7, "mean_low": 0.0, "mean_high": 6.0, "std_high": 2.0}
+    assert_fields(by(fits, "feature")["mixed"], drawn_from, 0.08)
 
 
 @pytest.mark.parametrize("distance", [0, 1, 3, 20])
@@ -79,13 +81,15 @@ def test_plane_comes_close_to_the_least_violation(spark, distance):
 
 def test_plane_through_two_rows_with_a_constant_column(spark):
     inputs, labels = np.array([[1.0, 2.0, 5.0], [2.0, 4.0, 5.0]]), np.array([False, True])
-    expectations.check_plane(fit_plane(labelled(spark, inputs, labels), F.col("label"), INPUTS).first(), INPUTS, inputs, labels)
+    plane = fit_plane(labelled(spark, inputs, labels), F.col("label"), INPUTS).first()
+    expectations.check_plane(plane, INPUTS, inputs, labels)
 
 
 def test_no_plane_without_both_classes(spark):
     inputs, _ = classes(30, 1)
-    assert tuple(fit_plane(labelled(spark, inputs, [True] * 30), F.col("label"), INPUTS).first()) == (30, 0, *[None] * 6)
-    scored = cross_validate_plane(labelled(spark, inputs, [True] + [False] * 29), F.col("label"), INPUTS, "id", 3).collect()
+    all_positive, one_positive = labelled(spark, inputs, [True] * 30), labelled(spark, inputs, [True] + [False] * 29)
+    assert tuple(fit_plane(all_positive, F.col("label"), INPUTS).first()) == (30, 0, *[None] * 6)
+    scored = cross_validate_plane(one_positive, F.col("label"), INPUTS, "id", 3).collect()
     (lonely_fold,) = [row.fold for row in scored if row.is_positive]
     assert all((row.score is None) == (row.fold == lonely_fold) for row in scored)
 
@@ -122,7 +126,8 @@ def tree_predictions(inputs, labels, unseen):
     side, unseen_side = root(inputs), root(unseen)
     above, below = (discriminant(inputs[part], labels[part])(unseen) for part in (side, ~side))
     splits_above = (side & ~labels).sum() >= (~side & labels).sum()
-    return np.array([unseen_side, unseen_side & above if splits_above else unseen_side | below, np.where(unseen_side, above, below)])
+    two_planes = unseen_side & above if splits_above else unseen_side | below
+    return np.array([unseen_side, two_planes, np.where(unseen_side, above, below)])
 
 
 def test_tree_search_agrees_with_fitting_every_tree_alone(spark):
@@ -138,8 +143,8 @@ def test_tree_search_agrees_with_fitting_every_tree_alone(spark):
     for subset in [*combinations(range(3), 1), *combinations(range(3), 2)]:
         x = scaled[:, subset]
         correct = sum(
-            (tree_predictions(x[folds != fold], labels[folds != fold], x[folds == fold]) == labels[folds == fold]).sum(axis=1)
-            for fold in range(5)
+            (tree_predictions(x[~held_out], labels[~held_out], x[held_out]) == labels[held_out]).sum(axis=1)
+            for held_out in (folds == fold for fold in range(5))
         )
         names = ",".join(INPUTS[i] for i in subset)
         assert [found[names, planes].n_correct for planes in (1, 2, 3)] == correct.tolist()

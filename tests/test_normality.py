@@ -22,7 +22,8 @@ WEIGHTS = [148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236]
 
 def long_features(spark, columns):
     rows = [(name, float(value) if value is not None else None) for name, values in columns.items() for value in values]
-    return Features.long(table(spark, "id long, feature string, value double", [(i, *row) for i, row in enumerate(rows)]))
+    numbered = [(i, *row) for i, row in enumerate(rows)]
+    return Features.long(table(spark, "id long, feature string, value double", numbered))
 
 
 def test_known_results_for_every_range_of_sizes(spark):
@@ -52,11 +53,12 @@ def test_significance_is_not_given_beyond_its_calibration(spark):
 
 
 def test_the_sample_can_be_redrawn_from_the_ids(spark, any_size):
-    features = Features.wide(wide_table(spark, {"id": range(240), **ODD_COLUMNS}).withColumn("id", F.expr("bigint(id)")))
+    features = wide_table(spark, {"id": range(240), **ODD_COLUMNS}).withColumn("id", F.expr("bigint(id)"))
     tested = by(shapescan.normality_test(features, "id", cap=25), "feature")
     for name, values in ODD_COLUMNS.items():
         sample = brute_force.digest_sample(dict(enumerate(values)), 25)
-        assert_fields(tested[name], {"n": len(finite(values)), "n_tested": len(sample), **brute_force.shapiro_wilk(sample)})
+        sizes = {"n": len(finite(values)), "n_tested": len(sample)}
+        assert_fields(tested[name], sizes | brute_force.shapiro_wilk(sample))
 
 
 def test_the_bar_is_raised_when_too_few_digests_lie_below_it(spark):

@@ -32,7 +32,8 @@ def odd(spark):
 
 def grouped_rows(groups):
     random = np.random.default_rng(3)
-    rows = [(key, round(random.normal(shift), 1)) for shift, (key, size) in enumerate(groups.items()) for _ in range(size)]
+    shifts = {key: place for place, key in enumerate(groups)}
+    rows = [(key, round(random.normal(shifts[key]), 1)) for key, size in groups.items() for _ in range(size)]
     return [*rows, *((key, NAN) for key in groups)]
 
 
@@ -112,7 +113,8 @@ def test_median_change_needs_the_month_just_before(spark):
 def test_box_plots(odd):
     for name, row in by(outliers.box_plot_summary(odd), "feature").items():
         x, expected = finite(ODD_COLUMNS[name]), describe(ODD_COLUMNS[name])
-        low, high = (expected["q1"] - 1.5 * expected["iqr"], expected["q3"] + 1.5 * expected["iqr"]) if len(x) else (0, 0)
+        q1, q3, iqr = (expected[key] or 0 for key in ("q1", "q3", "iqr"))
+        low, high = q1 - 1.5 * iqr, q3 + 1.5 * iqr
         inside = x[(x >= low - 1e-9) & (x <= high + 1e-9)]
         expected |= {"whisker_low": min(inside, default=None), "whisker_high": max(inside, default=None)}
         assert_fields(row, expected | {"n_low": (x < low - 1e-9).sum(), "n_high": (x > high + 1e-9).sum()})
@@ -131,7 +133,7 @@ def test_outlier_records_ignore_fences_infinities_and_flat_columns(spark):
 
 def test_percentile_ranks(odd, any_size):
     expected = [
-        (name, value, (x < value).sum().item(), (x == value).sum().item(), 50 * ((x < value).mean() + (x <= value).mean()))
+        (name, value, int(sum(x < value)), int(sum(x == value)), 50 * (np.mean(x < value) + np.mean(x <= value)))
         for name, x in zip(ODD_COLUMNS, map(finite, ODD_COLUMNS.values()))
         for value in x
     ]
@@ -148,7 +150,8 @@ def test_normal_qq_points(odd, any_size):
 
 
 def test_drift_of_each_group_from_the_rest(spark, any_size):
-    rows = [(*row, 1.0 if row[0] == "a" else None) for row in grouped_rows({"a": 300, "b": 40, None: 25, "c": 1, "d": 0})]
+    sizes = {"a": 300, "b": 40, None: 25, "c": 1, "d": 0}
+    rows = [(lab, x, 1.0 if lab == "a" else None) for lab, x in grouped_rows(sizes)]
     features = Features.wide(table(spark, "lab string, x double, only_a double", rows), by=["lab"])
     drift = by(comparisons.distribution_drift(features), "feature", "lab")
     for lab in ("a", "b", None, "c"):
@@ -166,7 +169,8 @@ def test_class_separation_counts_ties_half(spark, any_size):
     negative, positive = (finite(row[1] for row in rows if row[0] is label) for label in (False, True))
     auc = (np.sign(positive[:, None] - negative).mean() + 1) / 2
     gap = np.median(positive) - np.median(negative)
-    assert_fields(ranked["up"], {"n_positive": 150, "n_negative": 200, "auc": auc, "median_gap": gap, "separation_rank": 1})
+    assert_fields(ranked["up"], {"n_positive": 150, "n_negative": 200})
+    assert_fields(ranked["up"], {"auc": auc, "median_gap": gap, "separation_rank": 1})
     assert_fields(ranked["down"], {"auc": 1 - auc, "separation_rank": 2})
     assert_fields(ranked["flat"], {"auc": 0.5, "separation_rank": 3})
     assert_fields(ranked["lopsided"], {"n_negative": 0, "auc": None, "median_gap": None, "separation_rank": 4})
@@ -191,8 +195,10 @@ def test_correlations_use_the_rows_that_each_pair_has(spark):
 
 def test_the_least_skewed_transformation_wins(spark):
     scores = np.random.default_rng(5).normal(size=300)
-    columns = {"log": [*np.exp(scores), 0.0, -1.0], "sqrt": (scores + 4) ** 2, "identity": [1.0, 4.0], "none": [2.0, 2.0]}
+    columns = {"log": [*np.exp(scores), 0, -1], "sqrt": (scores + 4) ** 2, "identity": [1, 4], "none": [2, 2]}
     compared = by(compare_transformations(wide_table(spark, columns)), "feature", "transformation")
-    assert {key for key, row in compared.items() if row.is_best} == {(name, name) for name in ("log", "sqrt", "identity")}
+    winners = {feature: transformation for (feature, transformation), row in compared.items() if row.is_best}
+    assert winners == {"log": "log", "sqrt": "sqrt", "identity": "identity"}
+    assert sum(bool(row.is_best) for row in compared.values()) == 3
     assert_fields(compared["log", "log"], describe(scores))
     assert_fields(compared["none", "sqrt"], {"n": 2, "skewness": None, "normality_description": None, "is_best": None})

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
@@ -7,6 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from shapescan import Features, distribution_report, moments
 from shapescan.plans.concurrency import side_by_side
 from shapescan.plans.lookup import attach
 from shapescan.plans.ranking import cut_points, with_ranks
@@ -15,6 +17,15 @@ from shapescan.plans.staging import scratch_scope, shared_folder, stage
 from tests.support import assert_same_rows, session_settings, table
 
 
+@pytest.fixture
+def plan_of(capsys):
+    def explain(result):
+        result.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
 def folder_of(staged):
     return Path(urlparse(staged.frame.inputFiles()[0]).path).parent
 
@@ -76,8 +87,29 @@ def test_attach_keeps_null_hot_and_unknown_keys(spark, any_size, how):
     assert_same_rows(joined.collect(), expected)
 
 
-def test_a_large_lookup_table_is_not_broadcast(spark):
+@pytest.mark.parametrize(("limit", "join"), [(100, "SortMergeJoin"), (10_000, "ShuffledHashJoin")])
+def test_a_large_lookup_table_is_not_broadcast(spark, plan_of, limit, join):
     lookup = stage(spark.range(1000).selectExpr("id", "1 AS n"))
-    with session_settings(spark, {BROADCAST_BYTES: "100"}):
-        plan = attach(spark.range(1000), lookup, ["id"], "n")._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in plan
+    with session_settings(spark, {BROADCAST_BYTES: str(limit)}):
+        assert join in plan_of(attach(spark.range(1000), lookup, ["id"], "n"))
+
+
+def test_only_the_needed_columns_and_rows_are_read(spark, plan_of, tmp_path):
+    path = str(tmp_path / "table")
+    spark.range(10).selectExpr("id", "id AS a", "id AS b", "id AS unused").write.parquet(path)
+    plan = plan_of(moments(Features.wide(spark.read.parquet(path).where("id > 3"), ["a", "b"])))
+    assert "ReadSchema: struct<id:bigint,a:bigint,b:bigint>" in plan and "GreaterThan(id,3)" in plan
+
+
+def test_a_report_reads_its_input_once_and_stays_in_the_jvm(spark, plan_of):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    wide = spark.range(200).selectExpr(*(f"sin(id * {k}) AS c{k}" for k in range(1, 41)))
+    report = distribution_report(wide.mapInArrow(counted, wide.schema), cap=50).where("NOT is_normal OR n > 0")
+    assert len(report.collect()) == 40 and rows_read.value == 200
+    assert not re.search("Python|Cartesian|NestedLoop", plan_of(report))

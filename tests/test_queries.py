@@ -92,20 +92,23 @@ def test_capped_sample(spark, medium):
     for name in MEASURES:
         drawn, candidates = sample[sample.feature == name], nuclei[np.isfinite(nuclei[name])]
         assert len(drawn) == min(5000, len(candidates))
-        assert not Counter(zip(drawn.nucleus_id, drawn.measurement)) - Counter(zip(candidates.nucleus_id, candidates[name]))
+        available = Counter(zip(candidates.nucleus_id, candidates[name]))
+        assert Counter(zip(drawn.nucleus_id, drawn.measurement)) <= available
         assert brute_force.ks_distance(drawn.measurement, candidates[name]) < 0.04
         assert brute_force.ks_distance(drawn.nucleus_id, candidates.nucleus_id) < 0.04
 
 
 def test_shapiro_wilk_of_scanner_features(spark, small):
-    tested, verdicts = (by(report(spark, small), "feature") for report in (normality.shapiro_wilk, normality.normality_verdict))
+    tested = by(normality.shapiro_wilk(spark, small), "feature")
+    verdicts = by(normality.normality_verdict(spark, small), "feature")
     for name, readings in load(small, "scanner_readings").groupby("feature"):
         assert_fields(tested[name], brute_force.shapiro_wilk(readings.drop_duplicates("reading_id").reading))
         assert_fields(verdicts[name], brute_force.shapiro_wilk(readings.reading))
 
 
 def test_shapiro_wilk_by_specimen(spark, medium):
-    tested, groups = by(normality.shapiro_wilk_by_specimen(spark, medium), "specimen_id", "feature"), specimen_groups(medium)
+    tested = by(normality.shapiro_wilk_by_specimen(spark, medium), "specimen_id", "feature")
+    groups = specimen_groups(medium)
     assert set(tested) == set(groups)
     for key, values in groups.items():
         assert_fields(tested[key], {"n": len(values), **brute_force.shapiro_wilk(values)})
@@ -126,7 +129,8 @@ def test_normality_test(spark, medium):
     tested, ids = by(normality.normality_test(spark, medium), "feature"), load(medium, "biopsies").id
     for name, values in biopsy_columns(medium).items():
         sample = brute_force.digest_sample(dict(zip(ids, values)), 5000)
-        assert_fields(tested[name], {"n": len(finite(values)), "n_tested": len(sample), **brute_force.shapiro_wilk(sample)})
+        sizes = {"n": len(finite(values)), "n_tested": len(sample)}
+        assert_fields(tested[name], sizes | brute_force.shapiro_wilk(sample))
 
 
 def test_full_data_normality(spark, medium):
@@ -136,12 +140,14 @@ def test_full_data_normality(spark, medium):
 
 
 def test_distribution_report_as_numbers_and_as_text(spark, small):
-    numbers, texts = (by(report(spark, small), "feature") for report in (normality.distribution_report, normality.format_statistics))
+    numbers = by(normality.distribution_report(spark, small), "feature")
+    texts = by(normality.format_statistics(spark, small), "feature")
     summary = normality.distribution_summary(spark, small).collect()
     for (name, values), line in zip(biopsy_columns(small).items(), summary, strict=True):
         expected = describe(values) | brute_force.shapiro_wilk(values)
         assert_fields(numbers[name], expected)
-        assert_fields(texts[name], {"skewness": f"{expected['skewness']:.4f}", "statistic": f"{expected['statistic']:.6f}"})
+        assert texts[name].skewness == f"{expected['skewness']:.4f}"
+        assert texts[name].statistic == f"{expected['statistic']:.6f}"
         assert_fields(line, {"Feature": name, "Shapiro-Wilk p-value": f"{expected['p_value']:.6f}"})
 
 
@@ -171,7 +177,8 @@ def test_estimate_is_within_its_error(spark, medium, report, check, values):
 
 
 def test_bootstrap_shape_intervals(spark, small):
-    expectations.check_bootstrap(estimates.bootstrap_shape_intervals(spark, small), biopsy_columns(small), resamples=3000)
+    intervals = estimates.bootstrap_shape_intervals(spark, small)
+    expectations.check_bootstrap(intervals, biopsy_columns(small), resamples=3000)
 
 
 def test_sketches_of_the_specimen_register(spark, medium):
@@ -208,7 +215,8 @@ def test_sigma_clipped_profile(spark, medium):
 
 def test_separating_plane_fit(spark, medium):
     records, plane = plane_records(medium), fits.separating_plane_fit(spark, medium).first()
-    expectations.check_plane(plane, PLANE_FEATURES, records[list(PLANE_FEATURES)].values, (records.diagnosis == "M").values)
+    inputs = records[list(PLANE_FEATURES)].values
+    expectations.check_plane(plane, PLANE_FEATURES, inputs, (records.diagnosis == "M").values)
 
 
 def test_cross_validated_plane_beats_the_nearer_class_mean(spark, medium):
@@ -216,8 +224,9 @@ def test_cross_validated_plane_beats_the_nearer_class_mean(spark, medium):
     assert sorted(zip(scored.id, scored.diagnosis)) == sorted(zip(records.id, records.diagnosis))
     assert scored.fold.value_counts(normalize=True).between(0.08, 0.12).all()
     scaled = records[list(PLANE_FEATURES)] / records[list(PLANE_FEATURES)].std()
-    distances = {label: ((scaled - group.mean()) ** 2).sum(axis=1) for label, group in scaled.groupby(records.diagnosis)}
-    assert (scored.predicted == scored.diagnosis).mean() > (pd.DataFrame(distances).idxmin(axis=1) == records.diagnosis).mean()
+    means = scaled.groupby(records.diagnosis).mean()
+    nearer = pd.DataFrame({label: ((scaled - mean) ** 2).sum(axis=1) for label, mean in means.iterrows()}).T.idxmin()
+    assert (scored.predicted == scored.diagnosis).mean() > (nearer == records.diagnosis).mean()
 
 
 def test_predictions_beat_the_best_single_threshold(spark, medium):

@@ -20,8 +20,10 @@ def test_lines_are_blank_malformed_or_records(spark):
     # Made-up lines, deliberately damaged in every way that the format knows.
     records = {
         record_line(): {"id": 1, "diagnosis": "B", "radius_mean": 1.0, "fractal_dimension_worst": 30.0},
-        record_line(" +007 ", ' "m', radius_mean=" .5e1 ", area_se="-1.#IND"): {"id": 7, "diagnosis": ' "m', "radius_mean": 5.0, "area_se": None},
-        record_line("N/A", "null", radius_mean="5.", texture_mean="-nan"): {"id": None, "diagnosis": None, "texture_mean": None},
+        record_line(" +007 ", ' "m'): {"id": 7, "diagnosis": ' "m'},
+        record_line(radius_mean=" .5e1 ", area_se="-1.#IND"): {"radius_mean": 5.0, "area_se": None},
+        record_line("N/A", "null"): {"id": None, "diagnosis": None},
+        record_line("1.#IND", radius_mean="-5.", area_se="-nan"): {"id": None, "radius_mean": -5.0, "area_se": None},
         "9223372036854775807,M,3": {"id": 2**63 - 1, "radius_mean": 3.0, "texture_mean": None},
         ",": {"id": None, "diagnosis": None},
     }

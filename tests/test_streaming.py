@@ -70,7 +70,8 @@ def test_daily_profile_loses_nothing_to_a_reading_dated_far_ahead(spark, folder,
 def test_histogram_counts_a_late_copy_once(spark, folder, deliver):
     ranges = [("f", 0.0, 3.0), ("equal", 1.0, 1.0), ("open", 0.0, INF), ("unset", None, 1.0)]
     limits = table(spark, "feature string, lower_limit double, upper_limit double", ranges)
-    values = [("f", value) for value in (-0.1, -0.0, 0.1, 3.0, 3.1, INF)] + [(name, 1.0) for name in ("equal", "open", "unset", "F")]
+    values = [("f", value) for value in (-0.1, -0.0, 0.1, 3.0, 3.1, INF)]
+    values += [(name, 1.0) for name in ("equal", "open", "unset", "F")]
     rows = [(i, 1, *value, at(0), at(0)) for i, value in enumerate(values)]
     deliver(LiveHistogram(spark, folder, limits), READING_SCHEMA, [*rows[:3], (99, 1, "f", 0.05, at(9000), at(9000))])
     job = deliver(LiveHistogram(spark, folder, limits), READING_SCHEMA, rows, stop_at="counts")
@@ -95,7 +96,8 @@ def test_alerts_are_raised_once_against_a_fixed_baseline(spark, folder, deliver)
 def test_a_new_category_moves_later_codes(spark, folder, deliver):
     deliver(LiveCategoryCounts(spark, folder, ["side"]), "side string", zip(["r", "r", "l", None]))
     job = deliver(LiveCategoryCounts(spark, folder, ["side"]), "side string", zip(["", "l"]), stop_at="counts")
-    assert_same_rows(job.current().drop("feature").collect(), [(0, "", 1, False), (1, "l", 2, True), (2, "r", 2, False)])
+    expected = [(0, "", 1, False), (1, "l", 2, True), (2, "r", 2, False)]
+    assert_same_rows(job.current().drop("feature").collect(), expected)
 
 
 def test_normality_sample_stays_bounded_and_can_be_redrawn(spark, folder, deliver):
@@ -117,7 +119,8 @@ def test_replaced_values_leave_no_trace(spark, folder, deliver):
     job = LiveRevisedProfile(spark, folder, ["x"], by="diagnosis")
     job.create(table(spark, "id long, diagnosis string, x double", base), bucket_rows=2)
     deliver(job, REVISION_SCHEMA, first)
-    job = deliver(LiveRevisedProfile(spark, folder, ["x"], by="diagnosis"), REVISION_SCHEMA, second, stop_at="bucket_summaries")
+    job = LiveRevisedProfile(spark, folder, ["x"], by="diagnosis")
+    deliver(job, REVISION_SCHEMA, second, stop_at="bucket_summaries")
     profile = by(job.current(), "diagnosis")
     expected = {"B": [0.1, 0.2, 0.4], "M": [3.0, 5.0], None: [NAN]}
     assert set(profile) == set(expected)

@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shapescan.operators.features import Features
 from shapescan.operators.frequencies import QUARTILES, Frequencies

@@ -45,7 +45,8 @@ FROM (SELECT *, row_number() OVER () AS column_no FROM (DESCRIBE {table})) LEFT
 MISSING_VALUE_PATTERNS = f"""
 WITH patterns AS (
     SELECT concat_ws(',', if(diagnosis IS NULL, 'diagnosis', NULL),
-                     {", ".join(f"if(NOT isnan({name}), NULL, '{name}')" for name in FEATURES)}) AS missing_fields
+                     {", ".join(f"if({name} IS NULL OR isnan({name}), '{name}', NULL)" for name in FEATURES)}
+           ) AS missing_fields
     FROM biopsies
 )
 SELECT missing_fields, if(missing_fields = '', 0, len(string_split(missing_fields, ',')))::INTEGER AS n_missing,

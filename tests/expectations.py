@@ -144,7 +144,11 @@ def _box_cox(x: np.ndarray, power: float) -> np.ndarray:
 
 
 def _box_cox_likelihood(x: np.ndarray, power: float) -> float:
-    return (power - 1) * np.log(x).sum() - len(x) / 2 * math.log(_box_cox(x, power).var())
+    """The variance is taken of values scaled to their extreme, whose powers cannot overflow."""
+    unit = x.max() if power > 0 else x.min()
+    logs = np.log(x) - math.log(unit)
+    log_variance = math.log(np.var(np.expm1(power * logs) / power if power else logs)) + 2 * power * math.log(unit)
+    return (power - 1) * np.log(x).sum() - len(x) / 2 * log_variance
 
 
 def _log_likelihood(family: str, x: np.ndarray, a: float, b: float) -> float:

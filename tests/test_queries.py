@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections import Counter
 from functools import cache
 
@@ -44,7 +45,7 @@ WITH_SQL = [
         (upkeep, upkeep_sql),
     ]
     for name, sql in vars(statements).items()
-    if name.isupper() and callable(getattr(reports, name.lower(), None))
+    if name.isupper() and inspect.getmodule(getattr(reports, name.lower(), None)) is reports
 ]
 
 

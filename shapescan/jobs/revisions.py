@@ -77,7 +77,7 @@ class RecordStore:
     def _clustered(self, records: DataFrame) -> DataFrame:
         if not self._cluster_by:
             return records
-        return records.repartitionByRange(*self._cluster_by).sortWithinPartitions(*self._cluster_by)
+        return records.repartition(*self._cluster_by).sortWithinPartitions(*self._cluster_by)
 
 
 def deciding_revisions(revisions: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -20,10 +20,11 @@ from shapescan.plans.staging import Staged
 
 ship_with_tasks(__name__)
 
-_MAX_PASSES = 200
+_MAX_PASSES = 500
 _LAST_DECREMENT = 1e-5
 _FIRST_MARGIN = 8.0
 _MARGIN_GROWTH = 3.0
+_FAR_OUT = 50.0
 
 
 @dataclass
@@ -44,28 +45,30 @@ class Newton:
     loss: float = np.inf
     is_done: bool = False
 
-    @classmethod
-    def for_hinge_loss(cls, row_weights: np.ndarray, n_inputs: int, gap: float) -> Newton:
-        return cls(row_weights, np.zeros(n_inputs + 1), hinge_gap=gap)
-
     @property
     def weights(self) -> np.ndarray:
         """The weight of each input, then the intercept."""
         return self.accepted / (self.margin or 1.0)
 
     def advance(self, sums: np.ndarray) -> None:
+        """Choose the next trial from the loss, duality gap, gradient and Hessian at this one."""
         size = len(self.trial)
         (loss, gap), gradient, hessian = sums[:2], sums[2 : 2 + size], sums[2 + size :].reshape(size, size)
         loss += self.ridge * self.trial @ self.trial / 2
-        if not loss <= self.loss:
-            self.trial = self.accepted + (self.trial - self.accepted) / 4
-            return
         gradient = gradient + self.ridge * self.trial
+        if loss > self.loss:
+            self._step_back(loss - self.loss, gradient)
+            return
         damping = np.diag(self.ridge + 1e-10 * np.diag(hessian) + 1e-14)
         step = np.linalg.solve(hessian + damping, gradient)
         self.accepted, self.loss, self.trial = self.trial, loss, self.trial - step
         self._settle(decrement=gradient @ step, gap=gap / (self.margin or 1.0))
 
+    def _step_back(self, rise: float, gradient: np.ndarray) -> None:
+        """Retreat somewhat beyond the point where the tangent at the trial has undone the rise."""
+        step = self.trial - self.accepted
+        self.trial = self.accepted + step * np.clip(0.8 * (1 - rise / (gradient @ step)), 1e-3, 0.8)
+
     def _settle(self, decrement: float, gap: float) -> None:
         """Stop, or move on to a larger margin, for which being roughly converged is enough."""
         if self.hinge_gap is None or (self.margin and gap <= self.hinge_gap):
@@ -110,11 +113,14 @@ def train(rows: Staged, searches: Sequence[Newton]) -> None:
 
 
 def _block_sums(trials: Sequence[tuple[np.ndarray, np.ndarray, float]], block: np.ndarray) -> np.ndarray:
+    """A row far out would put a needle-sharp bend in the loss, so its bend is made wider by as much."""
     fold, label = block[:, :2].astype(int).T
     inputs = np.column_stack([block[:, 2:], np.ones(len(block))]) * (2 * label - 1)[:, None]
+    width = np.maximum(1, np.abs(inputs).max(axis=1) / _FAR_OUT)
+    inputs /= width[:, None]
     sums = []
     for row_weights, trial, margin in trials:
-        weight, shortfall = row_weights[fold, label], margin - inputs @ trial
+        weight, shortfall = row_weights[fold, label] * width, margin / width - inputs @ trial
         loss = np.logaddexp(0, shortfall)
         slope = np.exp(shortfall - loss)
         gap = np.maximum(shortfall, 0) - slope * shortfall

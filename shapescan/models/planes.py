@@ -1,8 +1,8 @@
 """One plane between two classes that may overlap.
 
-The plane minimises the *violation*: the mean of max(0, 1 - score) over the positive rows plus the
-mean of max(0, 1 + score) over the negative ones. Rows without a class, or with a value that is not
-finite, are left out.
+The plane minimises, to within 0.005, the *violation*: the mean of max(0, 1 - score) over the
+positive rows plus the mean of max(0, 1 + score) over the negative ones. Rows without a class, or
+with a value that is not finite, are left out.
 """
 
 from __future__ import annotations
@@ -74,28 +74,32 @@ def _usable_rows(
     return stage(
         rows.where(is_usable),
         counts=class_counts(folds),
-        means=F.array(*map(F.avg, names)),
+        quartiles=F.array(*(F.percentile_approx(name, [0.25, 0.5, 0.75], 100) for name in names)),
         stds=F.array(*map(F.stddev_pop, names)),
     )
 
 
 def _fit_planes(rows: Staged, columns: Sequence[str], fold_masks: Sequence[np.ndarray]) -> list[np.ndarray | None]:
-    """One plane on the unscaled values for each choice of training folds."""
-    searches = {}
+    """One plane on the unscaled values for each choice of training folds.
+
+    Newton's method does not depend on the scaling, which is only there for precision and can be rough.
+    """
+    searches, start = {}, np.zeros(len(columns) + 1)
     for place, mask in enumerate(fold_masks):
         sizes = mask @ np.array(rows.observed["counts"])
         if sizes.all():
-            searches[place] = Newton.for_hinge_loss(np.outer(mask, 1 / sizes), len(columns), _VIOLATION_TOLERANCE)
+            searches[place] = Newton(np.outer(mask, 1 / sizes), start, hinge_gap=_VIOLATION_TOLERANCE)
     if not searches:
         return [None] * len(fold_masks)
 
-    means, stds = np.array(rows.observed["means"]), np.array([std or 1.0 for std in rows.observed["stds"]])
-    scaled = standardized([Scale(*scale) for scale in zip(columns, means, stds)])
+    lower, centres, upper = np.transpose(rows.observed["quartiles"])
+    units = np.array([iqr or std or 1.0 for iqr, std in zip(upper - lower, rows.observed["stds"])])
+    scaled = standardized([Scale(*scale) for scale in zip(columns, centres, units)])
     train(rows.projected(training_rows(rows.frame, scaled)), list(searches.values()))
 
     def unscaled(weights: np.ndarray) -> np.ndarray:
-        slopes = weights[:-1] / stds
-        return np.append(slopes, weights[-1] - slopes @ means)
+        slopes = weights[:-1] / units
+        return np.append(slopes, weights[-1] - slopes @ centres)
 
     return [unscaled(searches[place].weights) if place in searches else None for place in range(len(fold_masks))]
 

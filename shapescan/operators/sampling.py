@@ -59,7 +59,7 @@ def capped_frequencies(frequencies: Frequencies, cap: int = SAMPLE_CAP, seed: in
     drawn = draw.among_copies(rows, order, seed)
     untouched = attach(rows, draw.sizes, keys, "n", "left").where("n IS NULL")
     sample = drawn.frame.selectExpr(*keys, *order, "_copy", "1L AS frequency").union(
-        untouched.selectExpr(*keys, *order, "0L AS _copy", "frequency")
+        untouched.selectExpr(*keys, *order, "0 AS _copy", "frequency")
     )
     n_rows = drawn.n_rows + min(frequencies.table.n_rows, draw.n_passed_over)
     return Frequencies(Staged(sample, n_rows, drawn.n_bytes + frequencies.table.n_bytes), keys, (*order, "_copy"))
@@ -124,25 +124,27 @@ class _Draw:
         m - 1, ... (Renyi, 1953), so a row's copies can be produced lowest first and only up to the bar.
         """
         sized = attach(rows, self.sizes, self.keys, "n")
-        earlier_copies = Window.partitionBy(*self.keys, *identity).orderBy("_copy")
 
-        def gap(copy: str) -> Column:
-            bits = f"xxhash64({seed}L, {', '.join([*self.keys, *identity, copy])}) >>> 12"
-            return F.expr(f"try_divide(-ln((({bits}) + 0.5D) / pow(2, 52)), frequency - {copy} + 1)")
+        def gap(copy: str) -> str:
+            bits = f"shiftrightunsigned(xxhash64({seed}L, {', '.join([*self.keys, *identity, copy])}), 12)"
+            return f"try_divide(-ln(({bits} + 0.5D) / pow(2, 52)), frequency - {copy})"
+
+        last = "element_at(sums, -1)"
+        priorities = f"""aggregate(sequence(0, _listed - 1), array(_lowest), (sums, copy) ->
+            if(copy = 0 OR {last} > _bar, sums, concat(sums, array({last} + {gap("copy")}))))"""
 
         def candidates(expected: float) -> DataFrame:
             share = f"{double(expected)} / greatest(n, 1)"
             bar = F.expr(f"if({share} < 1, -log1p(-{share}), double('Infinity'))")
             likely = f"(frequency * {share})"
-            listed = F.expr(f"least(frequency, {self.cap}, ceil({likely} + 6 * sqrt({likely}) + 8))")
-            below_bar = sized.withColumns({"_bar": bar, "_listed": listed}).where(gap("1L") <= F.col("_bar"))
+            listed = F.expr(f"int(least(frequency, {self.cap}, ceil({likely} + 6 * sqrt({likely}) + 8)))")
+            prepared = sized.withColumns({"_bar": bar, "_listed": listed, "_lowest": F.expr(gap("0"))})
             return (
-                self._by_group(below_bar)
-                .withColumn("_copy", F.expr("explode(sequence(1L, _listed))"))
-                .withColumn("_priority", F.sum(gap("_copy")).over(earlier_copies))
+                self._by_group(prepared.where("_lowest <= _bar"))
+                .selectExpr("*", f"posexplode({priorities}) AS (_copy, _priority)")
                 .where("_priority <= _bar")
-                .withColumn("_is_cut", F.expr(f"_copy = _listed AND _listed < least(frequency, {self.cap})"))
-                .drop("_bar", "_listed")
+                .withColumn("_is_cut", F.expr(f"_copy + 1 = _listed AND _listed < least(frequency, {self.cap})"))
+                .drop("_bar", "_listed", "_lowest")
             )
 
         return self._lowest(candidates, ["_priority", *identity, "_copy"])

@@ -1,4 +1,4 @@
-"""Dense linear algebra inside tasks, for sums over rows that SQL would spell out term by term."""
+"""NumPy inside tasks, for the few steps that SQL cannot express or would spell out term by term."""
 
 from __future__ import annotations
 
@@ -53,6 +53,20 @@ def sum_over_rows(rows: Staged, shape: tuple[int, ...], term: Callable[[np.ndarr
     return total.reshape(shape)
 
 
+def thin_copies(rows: DataFrame, id_column: str) -> DataFrame:
+    """Keep one row per id within each batch of a task.
+
+    A stream's ``dropDuplicates`` shuffles every row as it is, so all copies of a much repeated row
+    would go to one task. Thinning them first does what partial aggregation does for a batch query.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column].to_numpy(zero_copy_only=False), return_index=True)[1])
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
 def _piece(number: int, values: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"piece": pa.array([number], pa.int32()), "numbers": [values.tobytes()]})
 

@@ -7,7 +7,9 @@ turns their local ranks into ranks within the whole group.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +25,13 @@ _MAX_CUTS = 1 << 17
 _MIN_CUTS_PER_GROUP = 2
 
 
+class CutPoints(NamedTuple):
+    """One row per oversized group with the sorted array ``_cuts``, and a bound on that array's length."""
+
+    frame: DataFrame
+    longest: int
+
+
 def with_ranks(
     table: Staged,
     keys: Sequence[str],
@@ -64,37 +73,33 @@ def with_ranks(
     return ranked(selected.drop("_whole")).unionByName(skipped.drop("_whole"), allowMissingColumns=True)
 
 
-def cut_points(table: Staged, keys: Sequence[str], order: Sequence[str]) -> Staged | None:
-    """One row per oversized group, with the sorted array ``_cuts``; None if there is no such group.
+def cut_points(table: Staged, keys: Sequence[str], order: Sequence[str]) -> CutPoints | None:
+    """Where to cut the oversized groups; None if there is no such group.
 
     One row in ``stride`` becomes a cut point, chosen by hash, so slices are even however the
     values are distributed. The stride grows with the table, which keeps the number and the
-    bytes of all cut points within what may be broadcast.
+    bytes of all cut points within what may be collected or broadcast.
     """
     spark = table.frame.sparkSession
     if table.n_rows <= task_rows(spark):
         return None
     stride = max(slice_rows(spark), table.n_rows // _MAX_CUTS, table.n_bytes // broadcast_bytes(spark))
     is_cut = F.xxhash64(*keys, *order) <= ((1 << 64) - 1) // stride - (1 << 63)
-    cuts = stage(
-        table.frame.where(is_cut)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(_place(order))).alias("_cuts"))
-        .where(F.size("_cuts") >= max(_MIN_CUTS_PER_GROUP, task_rows(spark) // (2 * stride))),
-        longest=F.max(F.size("_cuts")),
-    )
-    return cuts if cuts.n_rows else None
+    chosen, enough = table.frame.where(is_cut), max(_MIN_CUTS_PER_GROUP, task_rows(spark) // stride - 2)
+    longest = max(Counter(chosen.select(F.xxhash64(*keys)).collect()).values(), default=0)
+    if longest < enough:
+        return None
+    per_group = chosen.groupBy(*keys).agg(F.sort_array(F.collect_list(_place(order))).alias("_cuts"))
+    return CutPoints(stage(per_group.where(F.size("_cuts") >= enough)).frame, longest)
 
 
 def _place(order: Sequence[str]) -> Column:
     return F.col(order[0]) if len(order) == 1 else F.struct(*order)
 
 
-def _sliced(
-    rows: DataFrame, cuts: Staged, keys: Sequence[str], order: Sequence[str], how: str
-) -> DataFrame:
+def _sliced(rows: DataFrame, cuts: CutPoints, keys: Sequence[str], order: Sequence[str], how: str) -> DataFrame:
     rows = join_on(rows, F.broadcast(cuts.frame), keys, how).withColumn("_place", _place(order))
-    sliced = with_bucket(rows, "_slice", cuts.observed["longest"], lambda k: f"get(_cuts, {k} - 1) <= _place")
+    sliced = with_bucket(rows, "_slice", cuts.longest, lambda k: f"get(_cuts, {k} - 1) <= _place")
     return sliced.drop("_cuts", "_place")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 SLICE_ROWS = "spark.shapescan.sliceRows"
 BROADCAST_BYTES = "spark.shapescan.broadcastBytes"
 
-_SLICES_PER_TASK = 32
+_SLICES_PER_TASK = 16
 _ROWS_WORTH_A_TASK = 4096
 _MAX_TASKS = 100_000
 

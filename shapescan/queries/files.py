@@ -30,8 +30,7 @@ def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered line that is no record, with the reason and the offending field."""
-    lines = read_table(spark, data_dir, "biopsy_lines", spread=False)
-    return replace_table(malformed_lines(lines), scratch_path(spark, "quarantine"))
+    return replace_table(malformed_lines(_lines(spark, data_dir)), scratch_path(spark, "quarantine"))
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shapescan.functions.fields import MISSING_MARKERS, is_integer, is_missing, is_number, unless_missing
+from shapescan.plans.projections import with_settled_column
 from shapescan.sources.files import require_input
 from shapescan.sources.layout import FEATURES, FIELDS
 
@@ -58,7 +59,8 @@ def parse_records(lines: DataFrame, names: Sequence[str] = FIELDS) -> DataFrame:
     numbers = F.transform(F.slice("_fields", 3, len(FEATURES)), lambda text: unless_missing(text).try_cast("double"))
     typed = ["try_cast(_fields[0] AS bigint)", "_diagnosis", *(f"get(_numbers, {i})" for i in range(len(FEATURES)))]
     return (
-        lines.where(~is_blank() & ~is_malformed())
+        _in_place(lines)
+        .where(~is_blank() & ~is_malformed())
         .withColumn("_fields", _split())
         .withColumns({"_diagnosis": unless_missing(F.get("_fields", 1)), "_numbers": numbers})
         .selectExpr(*kept, *(f"{field} AS {name}" for field, name in zip(typed, names, strict=True)))
@@ -70,7 +72,8 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     has_too_many = F.col("n_fields") > len(FIELDS)
     reason = F.when(has_too_many, "too_many_fields").when(F.col("field_no") == 1, "bad_id")
     return (
-        lines.where(is_malformed())
+        _in_place(lines)
+        .where(is_malformed())
         .withColumn("n_fields", n_fields())
         .withColumn("field_no", F.when(~has_too_many, _first_bad_field()))
         .select(
@@ -83,6 +86,11 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _in_place(lines: DataFrame) -> DataFrame:
+    """Checking lines is costly, so it must not move below a join that drops them or a shuffle that spreads them."""
+    return with_settled_column(lines, "line_text", F.col("line_text"))
+
+
 def _split() -> Column:
     return F.expr("split(line_text, ',')")
 

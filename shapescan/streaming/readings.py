@@ -15,6 +15,7 @@ from shapescan.operators.histograms import BINS, with_bin
 from shapescan.operators.moments import merge_summaries, moment_summaries, with_moment_statistics
 from shapescan.operators.numeric import quantiles
 from shapescan.operators.outliers import outlier_direction
+from shapescan.plans.arrays import thin_copies
 from shapescan.plans.lookup import attach
 from shapescan.plans.staging import measure, scratch_scope, stage
 from shapescan.sources.stores import replace_partitions
@@ -58,7 +59,8 @@ class LiveDailyProfile(LiveJob):
             finite_or_null(F.col("reading")).alias("value"),
             F.col("received_at").cast("timestamp").alias("arrival"),
         )
-        once = timely.withWatermark("arrival", self._disorder).dropDuplicates(["reading_id", "arrival"])
+        arriving = thin_copies(timely, "reading_id").withWatermark("arrival", self._disorder)
+        once = arriving.dropDuplicates(["reading_id", "arrival"])
         return {
             "daily_profiles": self._each_batch(once, self._add_batch),
             "set_aside": self._appending(feed.where(~is_timely), "set_aside"),
@@ -96,9 +98,9 @@ class LiveHistogram(LiveJob):
         ranges = ranges.where(is_finite("low") & is_finite("high") & (F.col("low") < F.col("high")))
         readings = feed.where(is_finite("reading")).selectExpr("reading_id", "feature", "reading AS value")
         placed = f"bigint(CASE WHEN value < low THEN -1 WHEN value > high THEN {self._bins} ELSE bin END) AS bin"
+        binned = with_bin(attach(readings, measure(ranges), ["feature"]), self._bins)
         counts = (
-            with_bin(attach(readings, measure(ranges), ["feature"]), self._bins)
-            .selectExpr("reading_id", "feature", placed)
+            thin_copies(binned.selectExpr("reading_id", "feature", placed), "reading_id")
             .dropDuplicates(["reading_id"])
             .groupBy("feature", "bin")
             .agg(F.expr("count(1) AS frequency"))
@@ -140,9 +142,8 @@ class LiveOutlierAlerts(LiveJob):
             .selectExpr("reading_id", "lab_id", "feature", "reading", "q1", "q3")
             .withColumn("direction", outlier_direction("reading"))
             .where("direction IS NOT NULL")
-            .dropDuplicates(["reading_id"])
         )
-        return {"alerts": self._appending(alerts, "alerts")}
+        return {"alerts": self._appending(thin_copies(alerts, "reading_id").dropDuplicates(["reading_id"]), "alerts")}
 
 
 def _merge_days(summaries: DataFrame) -> DataFrame:

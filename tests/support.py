@@ -103,7 +103,8 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], t
 
 
 def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
+    """Parquet statistics leave out NaN, and DuckDB would conclude from them that ``isnan`` is always false."""
+    connection = duckdb.connect(config={"disabled_optimizers": "statistics_propagation"})
     for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")

@@ -79,6 +79,15 @@ def test_plane_comes_close_to_the_least_violation(spark, distance):
     expectations.check_plane(plane, INPUTS, inputs, labels)
 
 
+def test_a_wild_value_on_the_right_side_does_not_move_the_plane(spark):
+    inputs, labels = classes(400, 2)
+    violations = []
+    for wild in (1e4, 1e13):
+        inputs[labels.argmax(), 0] = wild
+        violations.append(fit_plane(labelled(spark, inputs, labels), F.col("label"), INPUTS).first().violation)
+    assert violations[1] == pytest.approx(violations[0], abs=0.005)
+
+
 def test_plane_through_two_rows_with_a_constant_column(spark):
     inputs, labels = np.array([[1.0, 2.0, 5.0], [2.0, 4.0, 5.0]]), np.array([False, True])
     plane = fit_plane(labelled(spark, inputs, labels), F.col("label"), INPUTS).first()

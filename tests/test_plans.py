@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shapescan import Features, distribution_report, moments
+from shapescan.plans.arrays import thin_copies
 from shapescan.plans.concurrency import side_by_side
 from shapescan.plans.lookup import attach
 from shapescan.plans.ranking import cut_points, with_ranks
@@ -94,6 +95,12 @@ def test_a_large_lookup_table_is_not_broadcast(spark, plan_of, limit, join):
         assert join in plan_of(attach(spark.range(1000), lookup, ["id"], "n"))
 
 
+def test_thinning_leaves_one_copy_per_batch(spark):
+    rows = spark.range(0, 9000, 1, 3).selectExpr("if(id % 3 = 0, -1, id) AS id")
+    counts = Counter(row.id for row in thin_copies(rows, "id").collect())
+    assert counts.pop(-1) == 3 and list(counts.values()) == [1] * 6000
+
+
 def test_only_the_needed_columns_and_rows_are_read(spark, plan_of, tmp_path):
     path = str(tmp_path / "table")
     spark.range(10).selectExpr("id", "id AS a", "id AS b", "id AS unused").write.parquet(path)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shapescan.operators.columns import name_at
 from shapescan.operators.features import Features
-from shapescan.operators.numeric import numeric_profile
+from shapescan.operators.numeric import numeric_profile, small_group_profile
+from shapescan.operators.ordered import small_group_limit
 from shapescan.plans.concurrency import side_by_side
 from shapescan.plans.lookup import attach
 from shapescan.plans.staging import scratch_scope, stage
@@ -48,26 +51,19 @@ class DeliveryProfiles:
         ``stop_after`` ends the run after that many steps and leaves the rest for the next run.
         """
         with scratch_scope(lines.sparkSession):
-            shares = [(step + 1) / steps for step in range(steps)]
-            pending = stage(self._pending(lines), ends=F.percentile_approx("delivery_id", shares))
+            ends = F.percentile_approx("delivery_id", [(step + 1) / steps for step in range(steps)])
+            pending = stage(self._pending(lines), ends=ends, most_lines=F.max("n_lines"))
             if not pending.n_rows and self._profiles.exists():
                 return
-            bounds = [None, *sorted(set(pending.observed["ends"] or ()))[:-1], None]
-            for after, until in list(zip(bounds, bounds[1:]))[:stop_after]:
-                in_range = F.lit(True) if after is None else F.col("delivery_id") > after
-                in_range &= F.lit(True) if until is None else F.col("delivery_id") <= until
+            for in_range in _delivery_ranges(pending.observed["ends"] or ())[:stop_after]:
                 selected = attach(lines.where(in_range), pending, ["delivery_id"], "n_lines")
-                self._finish(selected, pending.frame.where(in_range))
+                with scratch_scope(lines.sparkSession):
+                    self._profiles.append(_profile_deliveries(selected, pending.observed["most_lines"] or 0))
+                self.finished.append(pending.frame.where(in_range))
 
     def read(self) -> DataFrame:
         return self._profiles.read()
 
-    def _finish(self, lines: DataFrame, deliveries: DataFrame) -> None:
-        with scratch_scope(lines.sparkSession):
-            features = Features.wide(parse_records(lines), FEATURES, by=["delivery_id"])
-            self._profiles.append(numeric_profile(features))
-        self.finished.append(deliveries)
-
     def _pending(self, lines: DataFrame) -> DataFrame:
         """A stop can fall between the two writes, so stored profiles count as finished too."""
         pending = lines.groupBy("delivery_id").agg(F.expr("count(1) AS n_lines"))
@@ -131,6 +127,27 @@ def repeated_ids(lines: DataFrame) -> DataFrame:
     return counts.where("n_records > 1").join(versions, "id")
 
 
+def _delivery_ranges(ends: Sequence[int]) -> list[Column]:
+    """Conditions that split all delivery ids at ``ends``; the last range is left open."""
+    delivery, cuts = F.col("delivery_id"), sorted(set(ends))[:-1]
+    above = [F.lit(True), *(delivery > cut for cut in cuts)]
+    up_to = [*(delivery <= cut for cut in cuts), F.lit(True)]
+    return [lower & upper for lower, upper in zip(above, up_to)]
+
+
+def _profile_deliveries(lines: DataFrame, most_lines: int) -> DataFrame:
+    """Most files are short enough to be profiled in one shuffle; ``n_lines`` tells which are not."""
+
+    def features(selected: DataFrame) -> Features:
+        return Features.wide(parse_records(selected), FEATURES, by=["delivery_id"])
+
+    limit = small_group_limit(lines.sparkSession, len(FEATURES))
+    short = small_group_profile(features(lines.where(f"n_lines <= {limit}")))
+    if most_lines <= limit:
+        return short
+    return short.union(numeric_profile(features(lines.where(f"n_lines > {limit}"))))
+
+
 def _not_stored(lines: DataFrame, table: VersionedTable) -> DataFrame:
     """Only the part of the table within the new lines' range of deliveries is read."""
     if not table.exists():

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shapescan.operators.categorical import text_counts, with_codes
+from shapescan.operators.category_counts import text_counts, with_codes
 from shapescan.plans.staging import scratch_scope, stage
 from shapescan.sources.stores import VersionedTable
 

@@ -12,10 +12,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shapescan.operators.categorical import CategoryCounts, category_values
+from shapescan.operators.category_counts import CategoryCounts, category_values, mode_category
 from shapescan.operators.columns import name_at
 from shapescan.operators.features import Features
-from shapescan.operators.frequencies import QUARTILES, Frequencies
+from shapescan.operators.frequencies import Frequencies
 from shapescan.operators.histograms import annotated_histogram_of
 from shapescan.operators.numeric import PROFILE_COLUMNS, PROFILE_QUANTILES
 from shapescan.operators.overview import profile_tables
@@ -90,11 +90,10 @@ def analyze_distributions(spark: SparkSession, input_path: str, output_dir: str)
             lambda: Frequencies.counted(values, features.keys, F.expr("count(file_path) AS n_records")),
             lambda: replace_table(malformed_lines(lines), f"{output_dir}/quarantine"),
         )
-        bins = annotated_histogram_of(frequencies, frequencies.describe(QUARTILES))
         report, *_ = side_by_side(
             spark,
             lambda: replace_table(features.named(report_of(frequencies)), f"{output_dir}/statistics"),
-            lambda: publish(features.named(bins), "histograms", "bin"),
+            lambda: publish(features.named(annotated_histogram_of(frequencies)), "histograms", "bin"),
             lambda: _report_size(frequencies.frame, f"{output_dir}/input_size"),
         )
     summary = distribution_summary(report)
@@ -132,9 +131,8 @@ def _summarize_diagnosis(records: DataFrame, codes_path: str) -> DataFrame:
     codes = CategoryCounts.counted(category_values(records, ["diagnosis"]), ["feature_no"]).code_frequencies()
     dictionary = codes.frame.where("frequency > 0").selectExpr("bigint(value) AS code", "category", "frequency")
     write_csv(dictionary.orderBy("code"), codes_path)
-    modal = F.expr("min_by(category, value) FILTER (WHERE frequency = mode_count) AS mode_category")
     field_no = F.lit(FIELDS.index("diagnosis") + 1).alias("field_no")
-    return codes.describe(PROFILE_QUANTILES, modal).select(field_no, *PROFILE_COLUMNS, "mode_category")
+    return codes.describe(PROFILE_QUANTILES, mode_category()).select(field_no, *PROFILE_COLUMNS, "mode_category")
 
 
 def _report_size(counts: DataFrame, path: str) -> None:

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shapescan.operators.features import Features
+from shapescan.operators.features import Features, with_blank_row
 from shapescan.operators.moments import SUMMARY_COLUMNS, merge_summaries, moment_summaries, with_moment_statistics
 from shapescan.plans.staging import scratch_scope, stage
 from shapescan.sources.stores import VersionedTable, replace_partitions
@@ -150,5 +150,4 @@ def _versions(records: DataFrame, revisions: DataFrame, columns: Sequence[str],
     original = records.join(first_revised, "id", "left").selectExpr(
         "0 AS since", f"coalesce(until, {horizon}) AS until", *columns
     )
-    blank = records.sparkSession.sql(f"SELECT 0 AS since, {horizon} AS until")
-    return original.union(revised).unionByName(blank, allowMissingColumns=True)
+    return with_blank_row(original.union(revised), "0 AS since", f"{horizon} AS until")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shapescan.functions.missing import finite_or_null
 from shapescan.operators.features import Features
+from shapescan.operators.moments import power_sums, summaries_from_sums
+from shapescan.operators.ordered import aggregate_in_order
 from shapescan.sources.csv import write_csv
-from shapescan.sources.layout import FEATURES, MEASURES, SIGNIFICANT_DIGITS
+from shapescan.sources.layout import FEATURES, MEASURES, SIGNIFICANT_DIGITS, STATISTICS
 from shapescan.sources.stores import replace_table
 
 _WORST_OF = 3
@@ -18,29 +19,23 @@ _FORMAT = f"%.{SIGNIFICANT_DIGITS}g"
 def specimen_features(nuclei: DataFrame) -> DataFrame:
     """Per specimen and measure: the mean, its standard error and the mean of the three largest values.
 
-    Copies of a nucleus count once. Every task keeps only its own three largest values before the
-    shuffle, so a specimen with billions of nuclei costs no more there than any other.
+    Copies of a nucleus count once, and values that are not finite are skipped.
     """
-    measured = nuclei.dropDuplicates(["nucleus_id"]).select(
-        "specimen_id", *(finite_or_null(F.col(name)).alias(name) for name in MEASURES)
-    )
-    centres = measured.groupBy("specimen_id").agg(
-        F.expr("count(1) AS n_nuclei"),
-        *(F.expr(f"avg({name}) AS {name}_mean") for name in MEASURES),
-        *(F.expr(f"try_divide(stddev_samp({name}), sqrt(count({name}))) AS {name}_se") for name in MEASURES),
+    measures = Features.wide(nuclei, MEASURES, by=["specimen_id"])
+
+    def sums(ordered: DataFrame) -> DataFrame:
+        largest = F.expr(f"avg(if(n_before >= n - {_WORST_OF}, value, NULL)) AS largest")
+        return ordered.groupBy(*measures.keys).agg(*power_sums(), F.expr("count(1) AS n_nuclei"), largest)
+
+    per_measure = summaries_from_sums(aggregate_in_order(measures, "nucleus_id", sums)).selectExpr(
+        "*", "sqrt(try_divide(m2, n - 1)) AS se", "greatest(largest, mean) AS worst"
     )
-    largest_first = Window.partitionBy("specimen_id", "feature_no").orderBy(F.desc("value"))
-    largest = (
-        Features.wide(measured, MEASURES, by=["specimen_id"])
-        .raw_values()
-        .withColumn("place", F.row_number().over(largest_first))
-        .where(f"place <= {_WORST_OF}")
-        .groupBy("specimen_id")
-        .agg(*(F.expr(f"avg(if(feature_no = {no}, value, NULL)) AS {name}") for no, name in enumerate(MEASURES, 1)))
+    features = (
+        F.expr(f"max(if(feature_no = {no}, {statistic}, NULL)) AS {measure}_{statistic}")
+        for statistic in STATISTICS
+        for no, measure in enumerate(MEASURES, 1)
     )
-    never_below_mean = {f"{name}_worst": F.greatest(name, f"{name}_mean") for name in MEASURES}
-    features = centres.join(largest, "specimen_id").withColumns(never_below_mean)
-    return features.select("specimen_id", "n_nuclei", *FEATURES)
+    return per_measure.groupBy("specimen_id").agg(F.expr("max(n_nuclei) AS n_nuclei"), *features)
 
 
 def publish_specimen_features(nuclei: DataFrame, output_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shapescan.models.parameters import per_feature, positive_frequencies
 from shapescan.operators.features import Features
 from shapescan.operators.frequencies import Frequencies
-from shapescan.models.parameters import per_feature, positive_frequencies
 
 _POINTS_PER_SIDE = 10
 _TRANSFORMED = "if(power = 0, log_ratio, expm1(power * log_ratio) / power)"
@@ -30,7 +30,7 @@ def box_cox_normalization(
     features = Features.wide(table, columns, exclude)
     frequencies = positive_frequencies(features)
     mean_log = F.expr("try_divide(sum(frequency * ln(value)), sum(frequency)) AS mean_log")
-    before = frequencies.describe({}, mean_log).where("minimum < maximum")
+    before = frequencies.moments(mean_log).where("minimum < maximum")
     before = before.select("feature_no", "skewness", "mean_log").collect()
 
     log_ratio = F.log("value") - per_feature({row.feature_no: row.mean_log for row in before})

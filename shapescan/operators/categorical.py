@@ -1,7 +1,6 @@
 """Dictionaries, counts and code statistics of categorical columns.
 
-Categories ascend in their own type: text by code point, false before true, earlier before later.
-A category's *code* is its place in that order, from 0. Null is not a category. Apart from
+A category's *code* is its place, from 0, among the column's sorted categories. Apart from
 ``categorical_profile``, nothing here holds a dictionary in one row or one task, so a column may
 have as many categories as rows.
 """
@@ -9,14 +8,20 @@ have as many categories as rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shapescan.functions.literals import quoted
+from shapescan.operators.category_counts import (
+    SLOT_PREFIX,
+    CategoryCounts,
+    category_text,
+    category_values,
+    mode_category,
+    with_codes,
+)
 from shapescan.operators.columns import CATEGORICAL, columns_of_kind, name_at, require_group_columns
-from shapescan.operators.frequencies import Frequencies
 from shapescan.plans.lookup import attach
 from shapescan.plans.ranking import with_ranks
 from shapescan.plans.staging import Staged, stage
@@ -24,89 +29,6 @@ from shapescan.plans.staging import Staged, stage
 _MAX_LISTED_BYTES = 256 << 20
 _CODE_QUANTILES = {"median_code": 0.5, "q25_code": 0.25, "q50_code": 0.5, "q75_code": 0.75}
 _CODE_COLUMNS = ("mean_code", "median_code", "variance_code", "q25_code", "q50_code", "q75_code")
-_SLOT_PREFIX = "_as_"
-
-
-@dataclass(frozen=True)
-class CategoryCounts:
-    """Rows per group, feature and category: ``n_rows``, and ``frequency``, which is 0 for null.
-
-    Columns of different types share the table through one *slot* column per type. A row fills the
-    slot of its feature's type, so it sorts as that type and is turned into text only once counted.
-    """
-
-    table: Staged
-    keys: tuple[str, ...]
-
-    @classmethod
-    def counted(cls, values: DataFrame, keys: Sequence[str]) -> CategoryCounts:
-        """From the long rows that ``category_values`` gives."""
-        slots = _slots(values)
-        counts = values.groupBy(*keys, *slots).agg(F.expr("count(1) AS n_rows"))
-        is_present = " OR ".join(f"{slot} IS NOT NULL" for slot in slots)
-        return cls(stage(counts.selectExpr("*", f"if({is_present}, n_rows, 0) AS frequency")), tuple(keys))
-
-    @property
-    def slots(self) -> list[str]:
-        return _slots(self.table.frame)
-
-    def coded(self) -> Staged:
-        """The rows with their ``code``. All groups of a feature share one dictionary."""
-        entry = ["feature_no", *self.slots]
-        if self.keys == ("feature_no",):
-            return self.table.reworked(with_codes(self.table, self.keys, self.slots))
-        totals = self.table.frame.groupBy(*entry).agg(
-            F.expr("sum(frequency) AS frequency"), F.expr("count(1) AS n_groups")
-        )
-        codes = with_codes(self.table.reworked(totals), ["feature_no"], self.slots)
-        dictionary = self.table.reworked(codes.drop("frequency"))
-        return self.table.reworked(attach(self.table.frame, dictionary, entry, "n_groups"))
-
-    def code_frequencies(self) -> Frequencies:
-        """The frequency table of the codes; each row keeps its ``category`` as text."""
-        coded = self.coded()
-        rows = coded.frame.select(
-            *self.keys, F.expr("double(code) AS value"), "frequency", _category_text(self.slots)
-        )
-        return Frequencies(coded.projected(rows), self.keys)
-
-
-def category_values(table: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Long rows of ``by``, ``feature_no`` and the slots.
-
-    An ungrouped table gets one more, null, row, so that its columns have results even if it is empty.
-    """
-    types = [table.schema[name].dataType.typeName() for name in names]
-    if not names:
-        return table.selectExpr(*by, "0 AS feature_no", f"'' AS {_SLOT_PREFIX}string").where("false")
-
-    def entry(position: int) -> str:
-        own = quoted(names[position])
-        slots = (
-            f"{own if kind == types[position] else f'cast(NULL AS {kind})'} AS {_SLOT_PREFIX}{kind}"
-            for kind in sorted(set(types))
-        )
-        return f"struct({position + 1} AS feature_no, {', '.join(slots)})"
-
-    table = table.selectExpr(*by, *map(quoted, dict.fromkeys(names)))
-    if not by:
-        table = table.union(table.sparkSession.sql("SELECT " + ", ".join(["NULL"] * len(table.columns))))
-    return table.selectExpr(*by, f"inline(array({', '.join(map(entry, range(len(names))))}))")
-
-
-def text_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows of ``feature``, ``category`` and ``frequency`` for text columns, fit to be stored and added up."""
-    names = columns_of_kind(table, CATEGORICAL, columns)
-    if any(table.schema[name].dataType.typeName() != "string" for name in names):
-        raise TypeError(f"Columns {list(names)} must all hold text")
-    values = table.unpivot([], list(map(quoted, names)), "feature", "category")
-    return values.where("category IS NOT NULL").groupBy("feature", "category").agg(F.expr("count(1) AS frequency"))
-
-
-def with_codes(counts: Staged, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``code``: the row's place from 0 among its group's rows with a positive ``frequency``."""
-    ranked = with_ranks(counts, keys, order, F.expr("bigint(frequency > 0)"))
-    return ranked.selectExpr(*counts.frame.columns, "if(frequency > 0, n_before, NULL) AS code")
 
 
 def distinct_categories(
@@ -115,7 +37,7 @@ def distinct_categories(
     """The categories of each column, sorted by column position and then ascending."""
     names, counts = _count(table, columns, exclude)
     present = counts.table.frame.where("frequency > 0").orderBy("feature_no", *counts.slots)
-    return present.select(*_feature(names), _category_text(counts.slots))
+    return present.select(*_feature(names), category_text(counts.slots))
 
 
 def category_dictionary(
@@ -124,7 +46,7 @@ def category_dictionary(
     """One row per column and category, with its ``code`` and ``frequency``."""
     names, counts = _count(table, columns, exclude)
     coded = with_codes(counts.table, counts.keys, counts.slots).where("frequency > 0")
-    return coded.select(*_feature(names), "code", _category_text(counts.slots), "frequency")
+    return coded.select(*_feature(names), "code", category_text(counts.slots), "frequency")
 
 
 def value_counts(
@@ -143,7 +65,7 @@ def value_counts(
     return ranked.select(
         *_feature(names),
         F.expr("n_before + 1 AS frequency_rank"),
-        _category_text(counts.slots),
+        category_text(counts.slots),
         "frequency",
         F.expr("frequency / n_present AS share"),
     )
@@ -156,7 +78,7 @@ def categorical_mode(
     names, counts = _count(table, columns, exclude)
     top = F.min(F.struct((-F.col("frequency")).alias("rarity"), *counts.slots)).alias("top")
     modes = counts.table.frame.groupBy("feature_no").agg(top).select("feature_no", "top.*")
-    return modes.select(*_feature(names), _category_text(counts.slots).alias("mode"), F.expr("-rarity AS mode_count"))
+    return modes.select(*_feature(names), category_text(counts.slots).alias("mode"), F.expr("-rarity AS mode_count"))
 
 
 def code_statistics(
@@ -205,8 +127,8 @@ def ordinal_encode(
 ) -> DataFrame:
     """The table with a column ``<name>_code`` added for each categorical column; null stays null."""
     names, counts = _count(table, columns, exclude)
-    text_bytes = f"coalesce(octet_length({_SLOT_PREFIX}string), 0)"
-    entry_bytes = f"32L + {text_bytes}" if f"{_SLOT_PREFIX}string" in counts.slots else "32L"
+    text_bytes = f"coalesce(octet_length({SLOT_PREFIX}string), 0)"
+    entry_bytes = f"32L + {text_bytes}" if f"{SLOT_PREFIX}string" in counts.slots else "32L"
     sizes = {
         f"bytes_{no}": F.expr(f"sum(if(feature_no = {no}, {entry_bytes}, 0))")
         for no in range(1, len(names) + 1)
@@ -214,7 +136,7 @@ def ordinal_encode(
     codes = stage(with_codes(counts.table, counts.keys, counts.slots), **sizes)
     lookups = []
     for no, name in enumerate(names, 1):
-        slot = _SLOT_PREFIX + table.schema[name].dataType.typeName()
+        slot = SLOT_PREFIX + table.schema[name].dataType.typeName()
         entries = codes.frame.where(f"feature_no = {no}").selectExpr(
             f"{slot} AS _category", f"code AS {quoted(name + '_code')}", "n_rows AS _n_rows"
         )
@@ -245,33 +167,10 @@ def _count(
 
 
 def _describe_codes(counts: CategoryCounts, *extra: Column) -> DataFrame:
-    modal = F.expr("min_by(category, value) FILTER (WHERE frequency = mode_count) AS modal_category")
-    described = counts.code_frequencies().describe(_CODE_QUANTILES, modal, *extra)
-    return described.withColumnsRenamed(
-        {
-            "n_distinct": "n_categories",
-            "mean": "mean_code",
-            "variance": "variance_code",
-            "mode": "mode_code",
-        }
-    ).withColumnRenamed("modal_category", "mode")
+    described = counts.code_frequencies().describe(_CODE_QUANTILES, mode_category(), *extra)
+    of_codes = described.withColumnsRenamed({name: f"{name}_code" for name in ("mean", "variance", "mode")})
+    return of_codes.withColumnsRenamed({"n_distinct": "n_categories", "mode_category": "mode"})
 
 
 def _feature(names: Sequence[str]) -> list[Column]:
     return [name_at(names, "feature_no").alias("feature"), F.col("feature_no")]
-
-
-def _slots(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name.startswith(_SLOT_PREFIX)]
-
-
-def _category_text(slots: Sequence[str]) -> Column:
-    """The filled slot as text. Timestamps get six decimals without passing through a time zone."""
-
-    def text(slot: str) -> str:
-        if "timestamp" not in slot:
-            return f"string({slot})"
-        seconds, fraction = (f"split_part(string({slot}), '.', {part})" for part in (1, 2))
-        return f"concat({seconds}, '.', rpad({fraction}, 6, '0'))"
-
-    return F.expr(f"coalesce({', '.join(map(text, slots))}) AS category")

@@ -13,6 +13,7 @@ from shapescan.functions.literals import double
 from shapescan.operators.features import Features
 from shapescan.operators.frequencies import Frequencies
 from shapescan.plans.arrays import ship_with_tasks
+from shapescan.plans.groups import split_by_size
 from shapescan.plans.lookup import attach
 from shapescan.plans.settings import task_rows
 from shapescan.plans.staging import Staged, stage
@@ -42,16 +43,12 @@ def sigma_clipped_profile(source: Features | DataFrame, sigmas: float = 3.0) ->
     features = Features.of(source)
     frequencies, keys = Frequencies.of(features), features.keys
     limit = task_rows(features.table.sparkSession)
-    if frequencies.table.n_rows <= limit:
-        return features.named(_clip_in_tasks(frequencies.frame, keys, sigmas))
-
-    sizes = frequencies.frame.groupBy(*keys).agg(F.expr("count(1) AS n_rows"))
-    sizes = stage(sizes, largest=F.max("n_rows"))
-    sized = attach(frequencies.frame, sizes, keys, "n_rows")
-    clipped = _clip_in_tasks(sized.where(f"n_rows <= {limit}"), keys, sigmas)
-    if sizes.observed["largest"] > limit:
-        large = sized.where(f"n_rows > {limit} AND frequency > 0").drop("n_rows")
-        clipped = clipped.unionByName(_clip_on_cluster(stage(large).frame, keys, sigmas))
+    small, large = frequencies.frame, None
+    if frequencies.table.n_rows > limit:
+        small, large = split_by_size(frequencies.frame, keys, limit)
+    clipped = _clip_in_tasks(small, keys, sigmas)
+    if large is not None:
+        clipped = clipped.unionByName(_clip_on_cluster(stage(large.where("frequency > 0")).frame, keys, sigmas))
     return features.named(clipped)
 
 

@@ -51,7 +51,7 @@ def class_separation(table: DataFrame, is_positive: Column, columns: Sequence[st
     classed = table.withColumn("is_positive", is_positive)
     features = Features.wide(classed.where("is_positive IS NOT NULL"), columns)
     frequencies = Frequencies.counted(features.values(["is_positive"]), ["is_positive", "feature_no"])
-    medians = frequencies.describe({"median": 0.5}).groupBy("feature_no").agg(
+    medians = frequencies.quantiles({"median": 0.5}).groupBy("feature_no").agg(
         F.expr("max(if(is_positive, median, NULL)) - max(if(NOT is_positive, median, NULL)) AS median_gap")
     )
     side_by_side = frequencies.frame.groupBy("feature_no", "value").agg(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shapescan.functions.literals import quoted
 from shapescan.operators.columns import NUMERIC, columns_of_kind, name_at
+from shapescan.operators.features import with_blank_row
 from shapescan.plans.arrays import as_matrix, ship_with_tasks
 from shapescan.plans.lookup import attach
 from shapescan.plans.staging import stage
@@ -33,8 +34,7 @@ def correlations(
     """
     names = columns_of_kind(table, NUMERIC, columns, exclude)
     doubles = table.selectExpr(*(f"double({quoted(name)}) AS c{i}" for i, name in enumerate(names)))
-    blank = table.sparkSession.sql("SELECT " + ", ".join(["NULL"] * len(names)))
-    parts = stage(doubles.union(blank).mapInArrow(_summarize_batches, _PART_SCHEMA))
+    parts = stage(with_blank_row(doubles).mapInArrow(_summarize_batches, _PART_SCHEMA))
     centres = parts.frame.groupBy(*_PAIR).agg(
         F.expr("count(1) AS n_parts"),
         *(F.expr(f"try_divide(sum(n * mean_{side}), sum(n)) AS centre_{side}") for side in _PAIR),

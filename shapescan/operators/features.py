@@ -21,7 +21,6 @@ from shapescan.operators.columns import (
     require_columns,
     require_group_columns,
 )
-from shapescan.plans.staging import Staged, stage
 
 
 @dataclass(frozen=True)
@@ -73,6 +72,15 @@ class Features:
     def keys(self) -> tuple[str, ...]:
         return (*self.by, self.feature_key)
 
+    @property
+    def record_keys(self) -> tuple[str, ...]:
+        """Those of the keys that are columns of ``table``."""
+        return self.keys if self.names is None else self.by
+
+    @property
+    def value_columns(self) -> tuple[str, ...]:
+        return ("value",) if self.names is None else self.names
+
     def raw_values(self, carry: Sequence[str] = (), padded: bool = False) -> DataFrame:
         """Long rows of the keys, the ``carry`` columns and ``value`` as it is stored.
 
@@ -85,8 +93,7 @@ class Features:
         doubles = ", ".join(f"double({quoted(name)})" for name in self.names)
         packed = self.table.selectExpr(*kept, f"cast(array({doubles}) AS array<double>) AS _values")
         if padded and not self.by:
-            blank = f"SELECT array_repeat(double(NULL), {len(self.names)}) AS _values"
-            packed = packed.unionByName(packed.sparkSession.sql(blank), allowMissingColumns=True)
+            packed = with_blank_row(packed, f"array_repeat(double(NULL), {len(self.names)}) AS _values")
         return packed.selectExpr(*kept, "posexplode(_values) AS (_position, value)").selectExpr(
             *self.by, "_position + 1 AS feature_no", *carry, "value"
         )
@@ -96,13 +103,6 @@ class Features:
         rows = self.raw_values(carry, padded=not self.table.isStreaming)
         return rows.withColumn("value", finite_or_null(F.col("value")))
 
-    def staged_values(self, carry: Sequence[str] = ()) -> Staged:
-        """``values`` from a stored copy of just the columns needed, which stays in wide form."""
-        own = ("feature", "value") if self.names is None else self.names
-        stored = stage(self.table.selectExpr(*map(quoted, dict.fromkeys([*self.by, *carry, *own]))))
-        rows = Features(stored.frame, self.by, self.names).values(carry)
-        return stored.projected(rows, 1 if self.names is None else len(self.names))
-
     def listing(self) -> DataFrame:
         """One row per feature, holding its ``feature_key``."""
         if self.names is None:
@@ -111,7 +111,7 @@ class Features:
         return positions.selectExpr("int(id) AS feature_no")
 
     def named(self, result: DataFrame, *columns: str) -> DataFrame:
-        """``columns`` (by default all) of a result keyed by ``keys``, led by the feature's name."""
+        """The SQL ``columns`` (by default all) of a result keyed by ``keys``, led by the feature's name."""
         columns = columns or tuple(name for name in result.columns if name not in self.keys)
         groups = [name for name in self.by if name in result.columns]
         if self.names is None:
@@ -120,6 +120,15 @@ class Features:
         return result.selectExpr(*groups, "feature", "feature_no", *columns)
 
 
+def with_blank_row(table: DataFrame, *filled: str) -> DataFrame:
+    """The table with one more row, null but for the SQL columns ``filled``.
+
+    Aggregates skip the nulls, but the row makes their groups exist even when the table is empty.
+    """
+    blank = table.sparkSession.sql(f"SELECT {', '.join(filled) or 'NULL AS ' + quoted(table.columns[0])}")
+    return table.unionByName(blank, allowMissingColumns=True)
+
+
 def unpivot_features(source: Features | DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per input row and feature, with its ``value`` unchanged and the ``carry`` columns."""
     features = Features.of(source)

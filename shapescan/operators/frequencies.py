@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +20,7 @@ from shapescan.plans.ranking import with_ranks
 from shapescan.plans.staging import Staged, stage
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+EXTREMES = {"minimum": 0.0, "maximum": 1.0}
 
 
 @dataclass(frozen=True)
@@ -68,34 +67,36 @@ class Frequencies:
         ranked = with_ranks(self.table, self.keys, self.order, frequency, totals, wanted)
         return ranked.withColumn("centre", F.expr("try_divide(centre, n)"))
 
-    def moments(self) -> DataFrame:
-        """Per group: the moment statistics and ``n_distinct``. Oversized groups are not sorted."""
-        return self.describe({})
+    def quantiles(self, probabilities: Mapping[str, float]) -> DataFrame:
+        """Per group: ``n`` and the named quantiles. Of an oversized group only their slices are sorted."""
+        ranked = self.ranked(_holds_any(probabilities)).where("n_before IS NOT NULL")
+        return ranked.groupBy(*self.keys).agg(F.expr("max(n) AS n"), *_quantile_columns(probabilities))
 
-    def describe(self, quantiles: Mapping[str, float], *extra: Column) -> DataFrame:
-        """Per group: moment statistics, mode statistics, ``quantiles`` and ``extra`` aggregates.
+    def describe(self, probabilities: Mapping[str, float], *extra: Column) -> DataFrame:
+        """Per group: the named quantiles, moment statistics, mode statistics and ``extra`` aggregates.
 
-        Catalyst drops whatever the caller does not select. Of an oversized group, only the slices
-        that hold one of the quantiles are sorted.
+        Catalyst drops whatever the caller does not select.
         """
-        if not all(0 <= p <= 1 for p in quantiles.values()):
-            raise ValueError(f"Quantiles must lie between 0 and 1, got {dict(quantiles)}")
-
-        def holds_a_quantile(n_before: Column, weight: Column) -> Column:
-            positions = ((F.col("n") - 1) * p for p in set(quantiles.values()))
-            near = (position.between(n_before - 1, n_before + weight) for position in positions)
-            return reduce(or_, near, F.lit(False))
-
-        sums = self.ranked(holds_a_quantile).groupBy(*self.keys).agg(
-            *power_sums(),
-            F.expr("count(value) AS n_distinct"),
-            F.expr("min(value) FILTER (WHERE frequency = mode_count) AS mode"),
-            F.expr("max(frequency) AS mode_count"),
-            F.expr("count(value) FILTER (WHERE frequency = mode_count) AS n_modes"),
-            *(quantile_at(double(p)).alias(name) for name, p in quantiles.items()),
-            *extra,
-        )
-        return with_moment_statistics(summaries_from_sums(sums))
+        return describe_ranked(self.ranked(_holds_any(probabilities)), self.keys, probabilities, *extra)
+
+    def moments(self, *extra: Column) -> DataFrame:
+        """``describe`` without quantiles, for which no oversized group is sorted at all."""
+        return self.describe({}, *extra)
+
+
+def describe_ranked(
+    ranked: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float], *extra: Column
+) -> DataFrame:
+    sums = ranked.groupBy(*keys).agg(
+        *power_sums(),
+        F.expr("count(value) AS n_distinct"),
+        F.expr("min(value) FILTER (WHERE frequency = mode_count) AS mode"),
+        F.expr("max(frequency) AS mode_count"),
+        F.expr("count(value) FILTER (WHERE frequency = mode_count) AS n_modes"),
+        *_quantile_columns(probabilities),
+        *extra,
+    )
+    return with_moment_statistics(summaries_from_sums(sums))
 
 
 def quantile_at(probability: str) -> Column:
@@ -106,3 +107,19 @@ def quantile_at(probability: str) -> Column:
     )
     position = f"((max(n) - 1) * {probability})"
     return F.expr(f"{below} + ({position} - floor({position})) * ({above} - {below})")
+
+
+def _quantile_columns(probabilities: Mapping[str, float]) -> list[Column]:
+    return [quantile_at(double(p)).alias(name) for name, p in probabilities.items()]
+
+
+def _holds_any(probabilities: Mapping[str, float]) -> Callable[[Column, Column], Column]:
+    """The test of whether a run of ranks is needed for one of these quantiles."""
+    if not all(0 <= p <= 1 for p in probabilities.values()):
+        raise ValueError(f"Quantiles must lie between 0 and 1, got {dict(probabilities)}")
+
+    def holds_any(n_before: Column, weight: Column) -> Column:
+        listed = F.lit([float(p) for p in probabilities.values()]).cast("array<double>")
+        return F.exists(listed, lambda p: ((F.col("n") - 1) * p).between(n_before - 1, n_before + weight))
+
+    return holds_any

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shapescan.operators.features import Features
-from shapescan.operators.frequencies import QUARTILES, Frequencies
+from shapescan.operators.frequencies import EXTREMES, QUARTILES, Frequencies
 from shapescan.plans.lookup import attach
 from shapescan.plans.projections import with_bucket
 from shapescan.plans.staging import stage
@@ -42,13 +42,11 @@ def histogram(source: Features | DataFrame, bins: int = BINS) -> DataFrame:
 def annotated_histogram(source: Features | DataFrame, bins: int = BINS) -> DataFrame:
     """The data of a plot per feature and group: its own bins, quartiles and interquartile range."""
     features = Features.of(source)
-    frequencies = Frequencies.of(features)
-    return features.named(annotated_histogram_of(frequencies, frequencies.describe(QUARTILES), bins))
+    return features.named(annotated_histogram_of(Frequencies.of(features), bins))
 
 
-def annotated_histogram_of(frequencies: Frequencies, described: DataFrame, bins: int = BINS) -> DataFrame:
-    """Bin a frequency table. ``described`` holds each group's n, extremes and quartiles."""
-    keys = frequencies.keys
+def annotated_histogram_of(frequencies: Frequencies, bins: int = BINS) -> DataFrame:
+    keys, described = frequencies.keys, frequencies.quantiles(QUARTILES | EXTREMES)
     markers = described.select(*keys, "n", *_range(), *QUARTILES, F.expr("q3 - q1 AS iqr"))
     rows = attach(frequencies.frame, frequencies.table.reworked(markers), keys, "n")
     return _count_bins(rows, keys, bins, _MARKERS).select(*keys, *_BIN_COLUMNS, *_MARKERS)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from shapescan.functions.labels import NORMALITY_CLASSES, SIGNIFICANCE, normality_class, verdict
 from shapescan.functions.literals import polynomial
 from shapescan.functions.normal import upper_tail, with_normal_quantile
-from shapescan.operators.columns import require_group_columns
 from shapescan.operators.features import Features
 from shapescan.operators.frequencies import Frequencies
 from shapescan.operators.moments import power_sums, summaries_from_sums, with_moment_statistics
+from shapescan.operators.ordered import aggregate_in_order
 from shapescan.operators.sampling import (
     DIGEST_COLUMNS,
     SAMPLE_CAP,
@@ -69,17 +69,17 @@ def normality_test(
 def shapiro_wilk(features: Features, id_column: str, significance: float = SIGNIFICANCE) -> DataFrame:
     """The Shapiro-Wilk test on all values of every group, however many and however large.
 
-    ``id_column`` must be unique; it lets a long run of equal values be split between tasks. Above
-    5000 values the statistic is still given, but its significance is not calibrated and is null.
+    Rows that share an ``id_column`` are copies and count once. Above 5000 values the statistic is
+    still given, but its significance is not calibrated and is null.
     """
-    tested = _test(_one_row_per_value(features, id_column), significance)
+    tested = _test_all(features, id_column, significance)
     return features.named(tested, "n", "statistic", "p_value", "is_normal")
 
 
 def label_agreement(features: Features, id_column: str, significance: float = SIGNIFICANCE) -> DataFrame:
     """Per feature and moment label: how many groups have that label, and how many pass the test."""
     key = features.feature_key
-    tested = with_moment_statistics(_test(_one_row_per_value(features, id_column), significance))
+    tested = with_moment_statistics(_test_all(features, id_column, significance))
     label = normality_class(F.col("skewness"), F.col("kurtosis"))
     outcomes = tested.where("is_normal IS NOT NULL").select(
         key, label.alias("normality_description"), "is_normal"
@@ -128,7 +128,7 @@ def full_data_normality(source: Features | DataFrame, significance: float = SIGN
 def sampled_test(frequencies: Frequencies, cap: int, seed: int, significance: float) -> DataFrame:
     """The test of a sample from a frequency table: n_tested, statistic, p_value and is_normal."""
     require_calibrated(cap)
-    tested = _test(capped_frequencies(frequencies, cap, seed), significance)
+    tested = _decide(_sums(capped_frequencies(frequencies, cap, seed).ranked(), frequencies.keys), significance)
     return tested.selectExpr(*frequencies.keys, "n AS n_tested", "statistic", "p_value", "is_normal")
 
 
@@ -138,7 +138,7 @@ def digest_sample_test(sample: Staged, keys: Sequence[str], significance: float)
         *keys, "value", "digest", "bigint(value IS NOT NULL) AS frequency", "n AS n_all"
     )
     frequencies = Frequencies(sample.projected(rows), tuple(keys), ("value", "digest"))
-    tested = _test(frequencies, significance, F.expr("max(n_all) AS n_all"))
+    tested = _decide(_sums(frequencies.ranked(), keys, F.expr("max(n_all) AS n_all")), significance)
     return tested.selectExpr(*keys, "n_all AS n", "n AS n_tested", "statistic", "p_value", "is_normal")
 
 
@@ -147,24 +147,18 @@ def require_calibrated(cap: int) -> None:
         raise ValueError(f"The test is calibrated for at most {LARGEST_CALIBRATED_SAMPLE} values")
 
 
-def _one_row_per_value(features: Features, id_column: str) -> Frequencies:
-    require_group_columns(features.table, [id_column])
-    values = features.staged_values([id_column])
-    rows = values.frame.selectExpr("*", "bigint(value IS NOT NULL) AS frequency")
-    return Frequencies(values.projected(rows), features.keys, ("value", id_column))
+def _test_all(features: Features, id_column: str, significance: float) -> DataFrame:
+    return _decide(aggregate_in_order(features, id_column, lambda rows: _sums(rows, features.keys)), significance)
 
 
-def _test(sample: Frequencies, significance: float, *extra: Column) -> DataFrame:
-    """Per group: the moment summary, ``statistic``, ``p_value`` and ``is_normal``.
-
-    All weights but the outer two pairs are normal scores times one factor, so a single aggregate
+def _sums(ranked: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
+    """All weights but the outer two pairs are normal scores times one factor, so a single aggregate
     over the ranked values holds everything that W needs.
     """
     ranks = "explode_outer(if(frequency > 0, sequence(n_before + 1, n_before + frequency), NULL))"
-    ranked = sample.ranked().selectExpr("*", f"{ranks} AS rank")
-    ranked = ranked.withColumn("frequency", F.expr("least(frequency, 1)"))
-    scored = with_normal_quantile(ranked, "score", F.expr("(rank - 0.375D) / (n + 0.25D)"))
-    sums = scored.groupBy(*sample.keys).agg(
+    single = ranked.selectExpr("*", f"{ranks} AS rank").withColumn("frequency", F.expr("least(frequency, 1)"))
+    scored = with_normal_quantile(single, "score", F.expr("(rank - 0.375D) / (n + 0.25D)"))
+    return scored.groupBy(*keys).agg(
         *power_sums(),
         F.expr("sum(score * score) AS score_squares"),
         F.expr("sum(score * (value - centre)) AS score_products"),
@@ -174,6 +168,10 @@ def _test(sample: Frequencies, significance: float, *extra: Column) -> DataFrame
         F.expr("max(if(rank = n - 1, value, NULL)) AS second_highest"),
         *extra,
     )
+
+
+def _decide(sums: DataFrame, significance: float) -> DataFrame:
+    """Per group: the moment summary, ``statistic``, ``p_value`` and ``is_normal``."""
     tested = _with_p_value(_with_statistic(summaries_from_sums(sums)))
     return tested.withColumn("is_normal", F.col("p_value") > significance)
 

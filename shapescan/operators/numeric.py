@@ -11,7 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from shapescan.operators.features import Features
-from shapescan.operators.frequencies import QUARTILES, Frequencies
+from shapescan.operators.frequencies import EXTREMES, QUARTILES, Frequencies, describe_ranked
+from shapescan.operators.ordered import rank_small_groups
 
 PROFILE_QUANTILES = {"median": 0.5, "q25": 0.25, "q50": 0.5, "q75": 0.75}
 PROFILE_COLUMNS = ("n", "mode", "median", "mean", "variance", "q25", "q50", "q75")
@@ -24,23 +25,29 @@ def numeric_profile(source: Features | DataFrame) -> DataFrame:
     return features.named(Frequencies.of(features).describe(PROFILE_QUANTILES), *PROFILE_COLUMNS)
 
 
+def small_group_profile(features: Features) -> DataFrame:
+    """The ``numeric_profile`` in one shuffle, for groups known to be within ``small_group_limit``."""
+    described = describe_ranked(rank_small_groups(features), features.keys, PROFILE_QUANTILES)
+    return features.named(described, *PROFILE_COLUMNS)
+
+
 def numeric_mode(source: Features | DataFrame) -> DataFrame:
     """The most frequent value, how often it occurs and how many values are as frequent."""
     features = Features.of(source)
-    described = Frequencies.of(features).describe({})
+    described = Frequencies.of(features).moments()
     return features.named(described, "n", "n_distinct", "mode", "mode_count", "n_modes")
 
 
 def quantiles(source: Features | DataFrame, probabilities: Mapping[str, float]) -> DataFrame:
     """Exact, linearly interpolated quantiles, one column for each name in ``probabilities``."""
     features = Features.of(source)
-    return features.named(Frequencies.of(features).describe(probabilities), "n", *probabilities)
+    return features.named(Frequencies.of(features).quantiles(probabilities), "n", *probabilities)
 
 
 def quantile_spread(source: Features | DataFrame) -> DataFrame:
     """The range, five quantiles, the interquartile range and its share of the central 90% range."""
     features = Features.of(source)
-    described = with_spread(Frequencies.of(features).describe(SPREAD_QUANTILES))
+    described = with_spread(Frequencies.of(features).quantiles(SPREAD_QUANTILES | EXTREMES))
     return features.named(described, "n", "minimum", *SPREAD_QUANTILES, "maximum", "iqr", "iqr_ratio")
 
 

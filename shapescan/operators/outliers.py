@@ -30,9 +30,8 @@ def box_plot_summary(source: Features | DataFrame) -> DataFrame:
     """Quartiles, whiskers (the outermost values inside the fences) and the counts beyond them."""
     features = Features.of(source)
     frequencies = Frequencies.of(features)
-    boxes = frequencies.describe(QUARTILES).select(*features.keys, "n_distinct", *QUARTILES)
     summary = (
-        attach(frequencies.frame, stage(boxes), features.keys, "n_distinct")
+        attach(frequencies.frame, stage(frequencies.quantiles(QUARTILES)), features.keys, "n")
         .withColumn("direction", outlier_direction())
         .groupBy(*features.keys)
         .agg(
@@ -55,7 +54,7 @@ def outlier_records(features: Features, identity: Sequence[str]) -> DataFrame:
     interquartile ranges. Only the outlying values are shuffled.
     """
     require_group_columns(features.table, identity)
-    boxes = stage(Frequencies.of(features).describe(QUARTILES).select(*features.keys, "n", "q1", "q3"))
+    boxes = stage(Frequencies.of(features).quantiles(QUARTILES))
     values = features.raw_values(identity).where(is_finite("value"))
     outlying = attach(values, boxes, features.keys, "n").where(F.expr("q1 < q3") & outlier_direction().isNotNull())
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shapescan.functions.missing import nan_as_null
-from shapescan.operators.categorical import CategoryCounts, category_values
+from shapescan.operators.category_counts import CategoryCounts, category_values
 from shapescan.operators.columns import (
     CATEGORICAL,
     NUMERIC,

@@ -173,9 +173,8 @@ class _Draw:
 def _with_copies_counted(features: Features, id_column: str) -> Features:
     """One row per id, with the number of its ``_copies``."""
     require_group_columns(features.table, [id_column])
-    identity = [*(features.keys if features.names is None else features.by), id_column]
-    measured = [quoted(name) for name in features.names or ["value"] if name != id_column]
-    counted = features.table.groupBy(*identity).agg(
+    measured = [quoted(name) for name in features.value_columns if name != id_column]
+    counted = features.table.groupBy(*features.record_keys, id_column).agg(
         F.expr("count(1) AS _copies"), *(F.expr(f"first({name}) AS {name}") for name in measured)
     )
     return replace(features, table=counted)

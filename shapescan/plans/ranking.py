@@ -7,17 +7,18 @@ turns their local ranks into ranks within the whole group.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shapescan.plans.lookup import join_on
 from shapescan.plans.projections import with_bucket
 from shapescan.plans.settings import broadcast_bytes, n_tasks, slice_rows, task_rows
-from shapescan.plans.staging import Staged, stage
+from shapescan.plans.staging import Staged
 
 GroupTotal = tuple[Callable[[Column], Column], Column]
 
@@ -85,12 +86,15 @@ def cut_points(table: Staged, keys: Sequence[str], order: Sequence[str]) -> CutP
         return None
     stride = max(slice_rows(spark), table.n_rows // _MAX_CUTS, table.n_bytes // broadcast_bytes(spark))
     is_cut = F.xxhash64(*keys, *order) <= ((1 << 64) - 1) // stride - (1 << 63)
-    chosen, enough = table.frame.where(is_cut), max(_MIN_CUTS_PER_GROUP, task_rows(spark) // stride - 2)
-    longest = max(Counter(chosen.select(F.xxhash64(*keys)).collect()).values(), default=0)
-    if longest < enough:
+    group = F.xxhash64(F.struct(*keys).cast("string")).alias("_group")
+    chosen = table.frame.where(is_cut).select(*keys, group, _place(order).alias("_cut")).toArrow().sort_by("_group")
+    _, starts, counts = np.unique(chosen["_group"], return_index=True, return_counts=True)
+    is_oversized = counts >= max(_MIN_CUTS_PER_GROUP, task_rows(spark) // stride)
+    if not is_oversized.any():
         return None
-    per_group = chosen.groupBy(*keys).agg(F.sort_array(F.collect_list(_place(order))).alias("_cuts"))
-    return CutPoints(stage(per_group.where(F.size("_cuts") >= enough)).frame, longest)
+    lists = pa.ListArray.from_arrays([*starts, len(chosen)], chosen["_cut"].combine_chunks())
+    per_group = chosen.select(list(keys)).take(starts).append_column("_cuts", lists).filter(is_oversized)
+    return CutPoints(spark.createDataFrame(per_group).withColumn("_cuts", F.sort_array("_cuts")), int(counts.max()))
 
 
 def _place(order: Sequence[str]) -> Column:
@@ -109,7 +113,10 @@ def _offsets(
     totals: Mapping[str, GroupTotal],
     wanted: Callable[[Column, Column], Column] | None,
 ) -> DataFrame:
-    """Per slice, the struct ``_whole``: the weight of earlier slices and the group's totals."""
+    """Per slice, the struct ``_whole``: the weight of earlier slices and the group's totals.
+
+    There are about as few slices as cut points. They are collected once, so every task sees the same sums.
+    """
     parts = sliced.groupBy(*keys, "_slice").agg(
         *(total(term).alias(f"_part_{name}") for name, (total, term) in totals.items())
     )
@@ -118,7 +125,7 @@ def _offsets(
     offsets = _ranked(parts, keys, ["_slice"], F.col("_part_n"), of_parts).select(
         *keys, "_slice", F.struct("n_before", *totals, is_wanted.alias("is_wanted")).alias("_whole")
     )
-    return F.broadcast(stage(offsets).frame)
+    return F.broadcast(offsets.sparkSession.createDataFrame(offsets.toArrow()))
 
 
 def _ranked(

@@ -30,9 +30,7 @@ def nucleus_measures(spark: SparkSession, data_dir: str, by: Sequence[str] = ())
 
 
 def specimen_measures(spark: SparkSession, data_dir: str) -> Features:
-    """The measures of each specimen's nuclei, every nucleus once."""
-    nuclei = read_table(spark, data_dir, "nuclei", spread=False).dropDuplicates(["nucleus_id"])
-    return Features.wide(nuclei, MEASURES, by=["specimen_id"])
+    return Features.wide(read_table(spark, data_dir, "nuclei", spread=False), MEASURES, by=["specimen_id"])
 
 
 def scanner_features(spark: SparkSession, data_dir: str) -> Features:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shapescan.functions.labels import conclusion
 from shapescan.jobs.reports import export_group_summaries
 from shapescan.operators import normality, sampling, shape
-from shapescan.operators.features import Features
 from shapescan.plans.staging import scratch_path
 from shapescan.queries.inputs import (
     biopsy_features,
@@ -17,7 +16,6 @@ from shapescan.queries.inputs import (
     scanner_features,
     specimen_measures,
 )
-from shapescan.sources.tables import read_table
 
 
 def capped_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +26,7 @@ def capped_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shapiro_wilk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Shapiro-Wilk test of every scanner feature on all its readings, each reading once."""
-    readings = read_table(spark, data_dir, "scanner_readings", spread=False)
-    once = readings.select("reading_id", "feature", "reading").distinct()
-    return normality.shapiro_wilk(Features.long(once, "feature", "reading"), "reading_id")
+    return normality.shapiro_wilk(scanner_features(spark, data_dir), "reading_id")
 
 
 def shapiro_wilk_by_specimen(spark: SparkSession, data_dir: str) -> DataFrame:

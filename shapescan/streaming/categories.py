@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shapescan.operators.categorical import text_counts
+from shapescan.operators.category_counts import text_counts
 from shapescan.plans.ranking import with_ranks
 from shapescan.plans.staging import stage
 from shapescan.streaming.base import LiveJob

@@ -136,7 +136,7 @@ def test_copies_are_told_from_conflicting_versions(spark):
     )
 
 
-def test_backfill_resumes_after_a_stop_between_its_writes(spark, tmp_path):
+def test_backfill_resumes_after_a_stop_between_its_writes(spark, tmp_path, any_size):
     lines = lines_table(spark, {1: ["1,B,1", "2,B,3"], 2: ["junk"], 3: ["3,M,5"], 4: ["4,M"]})
     with stop_before_writing("finished"):
         deliveries.DeliveryProfiles(spark, str(tmp_path)).backfill(lines, steps=2)
@@ -169,7 +169,7 @@ def test_validation_lists_every_broken_rule(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")).collect(), rows[1:])
 
 
-def test_specimen_features_count_each_nucleus_once(spark, tmp_path):
+def test_specimen_features_count_each_nucleus_once(spark, tmp_path, any_size):
     nuclei = [(1, 7, 9.0), (1, 7, 9.0), (2, 7, 9.0), (3, 7, 1.0), (4, 7, 2.0), (5, 7, INF)]
     nuclei += [(6, 8, 12345.6), (7, 9, NAN)]
     schema = ", ".join(["nucleus_id long", "specimen_id long", *(f"{name} double" for name in MEASURES)])

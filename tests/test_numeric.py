@@ -16,7 +16,7 @@ from shapescan.operators import comparisons, outliers, ranks, rollups
 from shapescan.operators.correlations import correlations
 from shapescan.operators.frequencies import Frequencies
 from shapescan.operators.moments import merge_summaries, moment_summaries, with_moment_statistics
-from shapescan.operators.numeric import SPREAD_QUANTILES, with_spread
+from shapescan.operators.numeric import SPREAD_QUANTILES, small_group_profile, with_spread
 from shapescan.operators.shape import compare_transformations
 from shapescan.plans.staging import stage
 from tests import brute_force
@@ -52,6 +52,13 @@ def test_operators_take_a_plain_table_even_an_empty_one(odd, operator):
         assert_fields(empty[name], describe([]))
 
 
+def test_small_groups_are_profiled_like_any_others(odd):
+    one_group = Features.wide(odd.withColumn("lab", F.lit(None).cast("int")), by=["lab"])
+    profiles = by(small_group_profile(one_group), "feature")
+    for name, values in ODD_COLUMNS.items():
+        assert_fields(profiles[name], describe(values))
+
+
 def test_known_values(spark):
     profile = by(shapescan.distribution_shape(wide_table(spark, {"x": [1, 2, 3, 4, 10], "c": [7, 7]})), "feature")
     expected = {"std": 3.162278, "skewness": 1.138420, "kurtosis": -0.212, "iqr_ratio": 0.263158}

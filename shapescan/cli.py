@@ -10,11 +10,12 @@ from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shapescan.jobs.deliveries import DeliveryLoader
 from shapescan.jobs.reports import analyze_distributions, describe_records, publish_table_profiles
 from shapescan.queries import categorical, columns, distributions, estimates, files, fits, normality, numeric, upkeep
 from shapescan.session import create_session
 from shapescan.sources.files import require_input
-from shapescan.sources.records import read_lines
+from shapescan.sources.records import read_deliveries, read_lines
 from shapescan.sources.stores import replace_table
 from shapescan.streaming.deliveries import LiveDeliveryProfile
 
@@ -46,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    for job in (command("describe", _describe), command("distributions", _distributions)):
+    for job in (command("describe", _describe), command("distributions", _distributions), command("load", _load)):
         job.add_argument("input", help="a headerless CSV file of records, or a folder or pattern of them")
         job.add_argument("output_dir")
     follow = command("follow", _follow)
@@ -73,6 +74,13 @@ def _distributions(spark: SparkSession, options: argparse.Namespace) -> DataFram
     return analyze_distributions(spark, options.input, options.output_dir).orderBy("feature_no")
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Add CSV records to a typed table. Lines that are already stored are not added again."""
+    loader = DeliveryLoader(spark, f"{options.output_dir}/loaded")
+    loader.load(read_deliveries(spark, options.input))
+    return loader.records.read().groupBy("file_path").count()
+
+
 def _follow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Add the CSV files that arrived since the last run to each feature's range and moments."""
     job = LiveDeliveryProfile(spark, f"{options.output_dir}/live_profile")

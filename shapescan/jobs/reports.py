@@ -107,10 +107,12 @@ def analyze_distributions(spark: SparkSession, input_path: str, output_dir: str)
 
 def export_group_summaries(features: Features, output_dir: str) -> DataFrame:
     """Write one summary CSV per group under ``summaries``; return the stored, unrounded report."""
-    with scratch_scope(features.table.sparkSession):
+    spark = features.table.sparkSession
+    with scratch_scope(spark):
         report = replace_table(distribution_report(features), f"{output_dir}/statistics")
-    one_file_each = distribution_summary(report).repartition(*features.by).sortWithinPartitions(*features.keys)
-    write_csv(_with_headings(one_file_each).drop("feature_no"), f"{output_dir}/summaries", partition_by=features.by)
+    by_group = distribution_summary(report).repartition(spark.sparkContext.defaultParallelism, *features.by)
+    in_order = _with_headings(by_group.sortWithinPartitions(*features.keys)).drop("feature_no")
+    write_csv(in_order, f"{output_dir}/summaries", partition_by=features.by)
     return report
 
 

@@ -15,7 +15,7 @@ from shapescan.operators.frequencies import Frequencies
 from shapescan.plans.arrays import ship_with_tasks
 from shapescan.plans.groups import split_by_size
 from shapescan.plans.lookup import attach
-from shapescan.plans.settings import task_rows
+from shapescan.plans.settings import n_tasks, task_rows
 from shapescan.plans.staging import Staged, stage
 
 ship_with_tasks(__name__)
@@ -42,11 +42,11 @@ def sigma_clipped_profile(source: Features | DataFrame, sigmas: float = 3.0) ->
         raise ValueError(f"Clipping at {sigmas} standard deviations could remove every value")
     features = Features.of(source)
     frequencies, keys = Frequencies.of(features), features.keys
-    limit = task_rows(features.table.sparkSession)
+    spark = features.table.sparkSession
     small, large = frequencies.frame, None
-    if frequencies.table.n_rows > limit:
-        small, large = split_by_size(frequencies.frame, keys, limit)
-    clipped = _clip_in_tasks(small, keys, sigmas)
+    if frequencies.table.n_rows > task_rows(spark):
+        small, large = split_by_size(frequencies.frame, keys, task_rows(spark))
+    clipped = _clip_in_tasks(small.repartition(n_tasks(spark, frequencies.table.n_rows), *keys), keys, sigmas)
     if large is not None:
         clipped = clipped.unionByName(_clip_on_cluster(stage(large.where("frequency > 0")).frame, keys, sigmas))
     return features.named(clipped)

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from shapescan.functions.fields import MISSING_MARKERS, is_integer, is_missing, is_number, unless_missing
 from shapescan.plans.projections import with_settled_column
+from shapescan.plans.ranking import with_ranks
+from shapescan.plans.staging import stage
 from shapescan.sources.files import require_input
 from shapescan.sources.layout import FEATURES, FIELDS
 
@@ -34,6 +36,18 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataF
     return lines.selectExpr("_metadata.file_path", "value AS line_text")
 
 
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """``read_lines`` with a ``delivery_id``, hashed from the file's path, and ``line_no``, counted from 1.
+
+    A large file is still read in parts, which are put in order by where they start.
+    """
+    placed = read_lines(spark, path).selectExpr(
+        "*", "xxhash64(file_path) AS delivery_id", "_metadata.file_block_start", "monotonically_increasing_id() AS seen"
+    )
+    ranked = with_ranks(stage(placed), ["delivery_id"], ["file_block_start", "seen"], F.lit(1))
+    return ranked.selectExpr("delivery_id", "n_before + 1 AS line_no", "file_path", "line_text")
+
+
 def is_blank() -> Column:
     return F.expr("trim(line_text) = ''")
 

@@ -10,10 +10,10 @@ from pyspark.errors import PySparkException
 
 from shapescan.sources.csv import read_csv, read_written_csv, write_csv
 from shapescan.sources.layout import FIELDS
-from shapescan.sources.records import malformed_lines, parse_records, read_lines
+from shapescan.sources.records import malformed_lines, parse_records, read_deliveries, read_lines
 from shapescan.sources.stores import VersionedTable, replace_table
 from tests.samples import record_line
-from tests.support import INF, NAN, assert_fields, assert_same_rows, by, table
+from tests.support import INF, NAN, assert_fields, assert_same_rows, by, session_settings, table
 
 
 def test_lines_are_blank_malformed_or_records(spark):
@@ -47,6 +47,18 @@ def test_lines_are_blank_malformed_or_records(spark):
     assert {row.line_text: tuple(row[2:]) for row in malformed_lines(lines).collect()} == malformed
 
 
+def test_lines_are_numbered_across_the_parts_of_a_file(spark, tmp_path, any_size):
+    files = {"long.csv": [str(no) if no % 7 else "" for no in range(400)], "short.csv": ["a", "b"]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("".join(f"{line}\n" for line in lines))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        read = read_deliveries(spark, str(tmp_path)).collect()
+    assert len({row.delivery_id for row in read}) == 2
+    for name, lines in files.items():
+        numbered = sorted((row.line_no, row.line_text) for row in read if row.file_path.endswith(name))
+        assert numbered == list(enumerate(lines, 1))
+
+
 def test_types_are_inferred_as_pandas_infers_them(spark, tmp_path):
     path = tmp_path / "input.csv"
     path.write_text('1,1.5,"a,""b""",NA,7\n\n2,NA,null,,x\n3,1e3,c\n4,-Inf\n')

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shapescan.operators.features import Features, with_blank_row
-from shapescan.operators.moments import SUMMARY_COLUMNS, merge_summaries, moment_summaries, with_moment_statistics
+from shapescan.operators.moments import merge_summaries, moment_summaries, with_moment_statistics
 from shapescan.plans.staging import scratch_scope, stage
 from shapescan.sources.stores import VersionedTable, replace_partitions
 
 _STAMP = ("revised_at", "revision_id")
+_BLOCK = ("level", "block")
 _REVISION_TYPES = {"revised_at": "timestamp_ntz", "revision_id": "bigint", "revision_kind": "string"}
 _IS_PRESENT = "NOT revision_kind <=> 'withdraw'"
 _HISTORY_SCHEMA = "feature string, n bigint, mean double, variance double, as_of date"
@@ -101,22 +102,11 @@ def profile_history(records: DataFrame, revisions: DataFrame, columns: Sequence[
     )
     first, last = days.observed["first"] or 0, days.observed["last"] or 0
     depth = (last - first).bit_length()
-    levels = F.explode(F.sequence(F.lit(0), F.lit(depth))).alias("level")
-
-    versions = _versions(records, revisions, columns, first, horizon=1 << depth)
-    features = Features.wide(versions, columns, by=["since", "until"])
-    spans = moment_summaries(features.values(), features.keys)
-    blocks = (
-        spans.select("*", levels)
-        .selectExpr("*", "(since + (1 << level) - 1) >> level AS low", "until >> level AS high")
-        .where("low < high")
-        .selectExpr("*", "explode(array(if(low & 1 = 1, low, NULL), if(high & 1 = 1, high - 1, NULL))) AS block")
-        .where("block IS NOT NULL")
-        .select("level", "block", "feature_no", *SUMMARY_COLUMNS)
-    )
-    per_block = merge_summaries(stage(blocks), ["level", "block", "feature_no"])
-    containing = days.frame.select("*", levels).selectExpr("*", f"(unix_date(as_of) - ({first})) >> level AS block")
-    per_day = merge_summaries(stage(containing.join(per_block, ["level", "block"])), ["as_of", "feature_no"])
+    features = Features.wide(_versions(records, revisions, columns, first, 1 << depth), columns, by=["since", "until"])
+    per_span = moment_summaries(features.values(), features.keys)
+    per_block = merge_summaries(_blocks_within_span(per_span, depth), [*_BLOCK, "feature_no"])
+    containing = _with_levels(days.frame, depth).selectExpr("*", f"(unix_date(as_of) - ({first})) >> level AS block")
+    per_day = merge_summaries(containing.join(per_block, list(_BLOCK)), ["as_of", "feature_no"])
     return features.named(with_moment_statistics(per_day), "n", "mean", "variance", "as_of").drop("feature_no")
 
 
@@ -131,6 +121,21 @@ def refresh_profile_history(
     return spark.read.schema(_HISTORY_SCHEMA).parquet(path)
 
 
+def _with_levels(rows: DataFrame, depth: int) -> DataFrame:
+    return rows.selectExpr("*", f"explode(sequence(0, {depth})) AS level")
+
+
+def _blocks_within_span(spans: DataFrame, depth: int) -> DataFrame:
+    """The blocks of 2 ** level days that make up each span: those inside it whose parent is not."""
+    return (
+        _with_levels(spans, depth)
+        .selectExpr("*", "(since + (1 << level) - 1) >> level AS low", "until >> level AS high")
+        .where("low < high")
+        .selectExpr("*", "explode(array(if(low & 1 = 1, low, NULL), if(high & 1 = 1, high - 1, NULL))) AS block")
+        .where("block IS NOT NULL")
+    )
+
+
 def _versions(records: DataFrame, revisions: DataFrame, columns: Sequence[str], first: int, horizon: int) -> DataFrame:
     """Every version of every record with the days, counted from ``first``, from and until which it holds.
 

@@ -9,14 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shapescan.operators.features import Features
-from shapescan.plans.lookup import attach
-from shapescan.plans.staging import Staged
-
-SUMMARY_COLUMNS = ("n", "minimum", "maximum", "mean", "m2", "m3", "m4")
 
 
 def moments(source: Features | DataFrame) -> DataFrame:
@@ -44,14 +40,16 @@ def moment_summaries(values: DataFrame, keys: Sequence[str], *extra: Column) ->
     )
 
 
-def merge_summaries(parts: Staged, keys: Sequence[str], *extra: Column) -> DataFrame:
-    """Combine the moment summaries of disjoint sets of values into one summary per group."""
-    centres = parts.frame.groupBy(*keys).agg(
-        F.expr("try_divide(sum(n * mean), sum(n)) AS centre"), F.expr("count(1) AS n_parts")
-    )
-    shifted = attach(parts.frame, parts.reworked(centres), keys, "n_parts")
+def merge_summaries(parts: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
+    """Combine the moment summaries of disjoint sets of values into one summary per group.
+
+    A group's summaries meet in one task, so their number must be bounded, as that of days or buckets is.
+    """
+    group = Window.partitionBy(*keys)
+    centre = F.try_divide(F.sum(F.col("n") * F.col("mean")).over(group), F.sum("n").over(group))
     sums = (
-        shifted.withColumn("d", F.expr("mean - centre"))
+        parts.withColumn("centre", centre)
+        .withColumn("d", F.expr("mean - centre"))
         .groupBy(*keys)
         .agg(
             F.expr("sum(n) AS n"),

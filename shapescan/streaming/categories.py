@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shapescan.operators.category_counts import text_counts
+from shapescan.operators.columns import select_columns
 from shapescan.plans.ranking import with_ranks
 from shapescan.plans.staging import stage
 from shapescan.streaming.base import LiveJob
@@ -34,7 +35,7 @@ class LiveCategoryCounts(LiveJob):
         )
 
     def _writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"counts": self._each_batch(feed.select(*self._columns), self._add_batch)}
+        return {"counts": self._each_batch(select_columns(feed, self._columns), self._add_batch)}
 
     def _add_batch(self, rows: DataFrame, batch_no: int) -> None:
         self._counts.append(text_counts(rows, self._columns), batch_no)

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shapescan.functions.labels import SIGNIFICANCE
+from shapescan.functions.literals import quoted
+from shapescan.functions.missing import is_finite
+from shapescan.operators.columns import select_columns
 from shapescan.operators.features import Features
 from shapescan.operators.normality import digest_sample_test, require_calibrated
 from shapescan.operators.sampling import DIGEST_COLUMNS, SAMPLE_CAP, digest_sample, with_digest
@@ -43,7 +48,7 @@ class LiveNormalityTest(LiveJob):
         return self._sample.read()
 
     def _writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        keyed = with_digest(feed.select(self._id_column, *self._columns), self._id_column)
+        keyed = with_digest(select_columns(feed, [self._id_column, *self._columns]), self._id_column)
         return {"verdicts": self._each_batch(keyed, self._add_batch)}
 
     def _add_batch(self, rows: DataFrame, _: int) -> None:
@@ -68,7 +73,7 @@ class LiveNormalityTest(LiveJob):
         full = self.sample().groupBy("feature_no").agg(F.max("digest")).where(F.count("digest") >= self._cap)
         bars = dict(full.collect())
         could_enter = (
-            f"(abs(`{name}`) < double('Infinity') AND digest < '{bars.get(no, 'g')}')"
+            is_finite(quoted(name)) & (F.col("digest") < bars[no] if no in bars else F.lit(True))
             for no, name in enumerate(self._columns, 1)
         )
-        return rows.where(" OR ".join(could_enter))
+        return rows.where(reduce(or_, could_enter))

@@ -147,4 +147,4 @@ class LiveOutlierAlerts(LiveJob):
 
 
 def _merge_days(summaries: DataFrame) -> DataFrame:
-    return merge_summaries(stage(summaries), _DAY_KEYS, F.expr("sum(n_missing) AS n_missing"))
+    return merge_summaries(summaries, _DAY_KEYS, F.expr("sum(n_missing) AS n_missing"))

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shapescan.jobs.revisions import RecordStore
 from shapescan.operators.features import Features
 from shapescan.operators.moments import merge_summaries, moment_summaries, with_moment_statistics
-from shapescan.plans.staging import measure, scratch_scope, stage
+from shapescan.plans.staging import scratch_scope, stage
 from shapescan.streaming.base import LiveJob
 
 _MAX_BUCKETS = 1 << 20
@@ -74,5 +74,5 @@ class LiveRevisedProfile(LiveJob):
             summaries = summaries.unionByName(self._summaries.read().where(f"NOT {is_stale}"))
         self._summaries.replace(summaries)
         n_records = F.expr("sum(n_records) AS n_records")
-        merged = merge_summaries(measure(self._summaries.read()), [self._by, "feature_no"], n_records)
+        merged = merge_summaries(self._summaries.read(), [self._by, "feature_no"], n_records)
         self._profile.replace(features.named(with_moment_statistics(merged), "n_records", "n", "mean", "variance"))

@@ -18,7 +18,6 @@ from shapescan.operators.frequencies import Frequencies
 from shapescan.operators.moments import merge_summaries, moment_summaries, with_moment_statistics
 from shapescan.operators.numeric import SPREAD_QUANTILES, small_group_profile, with_spread
 from shapescan.operators.shape import compare_transformations
-from shapescan.plans.staging import stage
 from tests import brute_force
 from tests.brute_force import describe, finite
 from tests.samples import ODD_COLUMNS
@@ -86,7 +85,7 @@ def test_long_form_profiles_ignore_partitioning(spark, groups, partitions):
 
 def test_merged_moment_summaries_equal_those_of_all_values(odd):
     features = Features.wide(odd.withColumn("part", F.spark_partition_id()), by=["part"])
-    merged = merge_summaries(stage(moment_summaries(features.values(), features.keys)), ["feature_no"])
+    merged = merge_summaries(moment_summaries(features.values(), features.keys), ["feature_no"])
     for name, row in by(features.named(with_moment_statistics(merged)), "feature").items():
         assert_fields(row, describe(ODD_COLUMNS[name]))
 

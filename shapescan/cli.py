@@ -21,9 +21,11 @@ from shapescan.streaming.deliveries import LiveDeliveryProfile
 
 _REPORT_MODULES = (columns, numeric, categorical, distributions, normality, files, upkeep, estimates, fits)
 _ROWS_SHOWN = 40
+_CRLF_HELP = "lines end in a carriage return and a line feed, as on Windows"
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command and show the first rows of its result."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
@@ -47,12 +49,11 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    for job in (command("describe", _describe), command("distributions", _distributions), command("load", _load)):
+    for name, run in {"describe": _describe, "distributions": _distributions, "load": _load, "follow": _follow}.items():
+        job = command(name, run)
+        job.add_argument("--crlf", dest="line_end", action="store_const", const="\r\n", default="\n", help=_CRLF_HELP)
         job.add_argument("input", help="a headerless CSV file of records, or a folder or pattern of them")
         job.add_argument("output_dir")
-    follow = command("follow", _follow)
-    follow.add_argument("inbox", help="the folder in which headerless CSV files of records arrive")
-    follow.add_argument("output_dir")
     profile = command("profile", _profile)
     profile.add_argument("tables", nargs="+", help="Parquet files or folders")
     profile.add_argument("output_dir")
@@ -66,25 +67,25 @@ def _parser() -> argparse.ArgumentParser:
 
 def _describe(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Mode, median, mean, variance and quartiles of every field of CSV records."""
-    return describe_records(spark, options.input, options.output_dir).orderBy("field_no")
+    return describe_records(spark, options.input, options.output_dir, options.line_end).orderBy("field_no")
 
 
 def _distributions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Histograms, shape and normality test of every feature of CSV records."""
-    return analyze_distributions(spark, options.input, options.output_dir).orderBy("feature_no")
+    return analyze_distributions(spark, options.input, options.output_dir, options.line_end).orderBy("feature_no")
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Add CSV records to a typed table. Lines that are already stored are not added again."""
     loader = DeliveryLoader(spark, f"{options.output_dir}/loaded")
-    loader.load(read_deliveries(spark, options.input))
+    loader.load(read_deliveries(spark, options.input, options.line_end))
     return loader.records.read().groupBy("file_path").count()
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Add the CSV files that arrived since the last run to each feature's range and moments."""
+    """Add the CSV files that arrived in a folder since the last run to each feature's range and moments."""
     job = LiveDeliveryProfile(spark, f"{options.output_dir}/live_profile")
-    job.catch_up(read_lines(spark, options.inbox, streaming=True))
+    job.catch_up(read_lines(spark, options.input, options.line_end, streaming=True))
     return job.current().orderBy("feature_no")
 
 

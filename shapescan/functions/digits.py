@@ -26,6 +26,7 @@ def fixed_point(number: Column, places: int) -> Column:
 
 
 def percentage(share: Column, places: int = 2) -> Column:
+    """A share as text such as ``41.50%``."""
     return F.concat(fixed_point(share * 100, places), F.lit("%"))
 
 

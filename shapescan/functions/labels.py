@@ -52,9 +52,11 @@ def normality_class(skewness: Column, kurtosis: Column) -> Column:
 
 
 def verdict(is_normal: Column) -> Column:
+    """A test decision as Yes or No."""
     return F.when(is_normal, "Yes").when(~is_normal, "No")
 
 
 def conclusion(is_normal: Column, significance: float = SIGNIFICANCE) -> Column:
+    """A test decision as a sentence."""
     passed, failed = (text.format(significance=significance) for text in (TEST_PASSED, TEST_FAILED))
     return F.when(is_normal, passed).when(~is_normal, failed)

@@ -59,6 +59,7 @@ def predict_diagnoses(records: DataFrame, output_dir: str, columns: Sequence[str
 
 
 def score_records(records: DataFrame, model: DataFrame) -> DataFrame:
+    """Each record's probability of malignancy under a stored model, and the diagnosis that follows."""
     scores = records.select(
         "id", is_malignant().isNotNull().alias("is_labelled"), probability(model).alias("p_malignant")
     )

@@ -60,6 +60,7 @@ class DailyProfiles:
         self._profiles_path = f"{folder}/daily_profiles"
 
     def loaded_until(self) -> datetime | None:
+        """The arrival time up to which all readings are loaded; None before the first load."""
         version = self._counts.last_version()
         return None if version is None else datetime.min + version * _TICK
 

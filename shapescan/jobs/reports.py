@@ -36,13 +36,13 @@ from shapescan.sources.stores import replace_table
 _log = logging.getLogger(__name__)
 
 
-def describe_records(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+def describe_records(spark: SparkSession, input_path: str, output_dir: str, line_end: str = "\n") -> DataFrame:
     """Mode, median, mean, variance and quartiles of every field of headerless CSV records.
 
     Writes ``numeric_summary``, ``diagnosis_summary`` and ``diagnosis_codes`` as CSV, the malformed
     lines as ``quarantine``, and all 32 fields as the table ``field_summary``, which it returns.
     """
-    lines = read_lines(spark, input_path)
+    lines = read_lines(spark, input_path, line_end)
     with scratch_scope(spark):
         records, _ = side_by_side(
             spark,
@@ -70,14 +70,14 @@ def describe_records(spark: SparkSession, input_path: str, output_dir: str) -> D
     return summary
 
 
-def analyze_distributions(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+def analyze_distributions(spark: SparkSession, input_path: str, output_dir: str, line_end: str = "\n") -> DataFrame:
     """Bin, describe and test the 30 features of headerless CSV records; return the summary.
 
     Writes ``histograms``, ``report``, ``distribution_summary`` and ``input_size`` as CSV, the
     malformed lines as ``quarantine``, and the unrounded report as the table ``statistics``. The
     records are parsed once, into the frequency table that all of these are computed from.
     """
-    lines = read_lines(spark, input_path)
+    lines = read_lines(spark, input_path, line_end)
     features = Features.wide(parse_records(lines, STATISTIC_FIRST_FIELDS), STATISTIC_FIRST_FEATURES)
     values = features.values(carry=["file_path"])
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -34,18 +36,24 @@ def two_normal_mixture(source: Features | DataFrame) -> DataFrame:
     features = Features.of(source)
     frequencies, keys = Frequencies.of(features), features.keys
     scales = stage(frequencies.describe(QUARTILES).select(*keys, "n_distinct", "mean", "std", "q1", "q3"))
-    kept = [F.expr(f"max({name}) AS {name}") for name in ("n_distinct", "mean", "std", "q1", "q3")]
+    components = stage(_components(attach(frequencies.frame, scales, keys, "n_distinct"), keys))
+    scored = _score(attach(frequencies.frame, components, keys, "n_distinct"), keys)
+    return features.named(scored, "n", "normal_fit", "mixture_fit", *_PARAMETERS)
+
+
+def _components(scaled: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The fitted parameters per group, from frequency rows with their group's mean, std and quartiles."""
 
     @F.pandas_udf("array<double>")
     def fit(cells: pd.Series, q1: pd.Series, q3: pd.Series) -> pd.Series:
         return pd.Series([_fit_standardized(*group) for group in zip(cells, q1, q3)], dtype=object)
 
-    components = (
-        attach(frequencies.frame, scales, keys, "n_distinct")
-        .withColumn("z", F.expr("try_divide(value - mean, std)"))
+    kept = [F.expr(f"max({name}) AS {name}") for name in ("n_distinct", "mean", "std", "q1", "q3")]
+    return (
+        scaled.withColumn("z", F.expr("try_divide(value - mean, std)"))
         .groupBy(*keys, F.expr(f"floor(asinh(z) * {_CELLS_PER_STD})").alias("cell"))
         .agg(F.expr("array(sum(frequency), sum(frequency * z), sum(frequency * z * z)) AS sums"), *kept)
-        .repartition(frequencies.frame.sparkSession.sparkContext.defaultParallelism, *keys)
+        .repartition(scaled.sparkSession.sparkContext.defaultParallelism, *keys)
         .groupBy(*keys)
         .agg(F.expr("flatten(sort_array(collect_list(if(cell IS NULL, NULL, sums)))) AS cells"), *kept)
         .withColumn("fit", fit("cells", F.expr("try_divide(q1 - mean, std)"), F.expr("try_divide(q3 - mean, std)")))
@@ -60,22 +68,21 @@ def two_normal_mixture(source: Features | DataFrame) -> DataFrame:
             "std * fit[4] AS std_high",
         )
     )
+
+
+def _score(fitted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The mean log density per group, from frequency rows with their group's parameters."""
+    log_parts = fitted.selectExpr(
+        "*",
+        "ln(weight_low / std_low) - pow((value - mean_low) / std_low, 2) / 2 AS low",
+        "ln((1 - weight_low) / std_high) - pow((value - mean_high) / std_high, 2) / 2 AS high",
+    )
     log_density = "greatest(low, high) + log1p(exp(-abs(low - high))) - ln(2 * pi()) / 2"
-    scored = (
-        attach(frequencies.frame, stage(components), keys, "n_distinct")
-        .selectExpr(
-            "*",
-            "ln(weight_low / std_low) - pow((value - mean_low) / std_low, 2) / 2 AS low",
-            "ln((1 - weight_low) / std_high) - pow((value - mean_high) / std_high, 2) / 2 AS high",
-        )
-        .groupBy(*keys)
-        .agg(
-            F.expr("sum(frequency) AS n"),
-            F.expr(f"try_divide(sum(frequency * ({log_density})), sum(frequency)) AS mixture_fit"),
-            *(F.expr(f"max({name}) AS {name}") for name in ("normal_fit", *_PARAMETERS)),
-        )
+    return log_parts.groupBy(*keys).agg(
+        F.expr("sum(frequency) AS n"),
+        F.expr(f"try_divide(sum(frequency * ({log_density})), sum(frequency)) AS mixture_fit"),
+        *(F.expr(f"max({name}) AS {name}") for name in ("normal_fit", *_PARAMETERS)),
     )
-    return features.named(scored, "n", "normal_fit", "mixture_fit", *_PARAMETERS)
 
 
 def _fit_standardized(cells: np.ndarray, q1: float, q3: float) -> np.ndarray | None:

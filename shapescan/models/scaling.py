@@ -16,6 +16,8 @@ from shapescan.operators.frequencies import QUARTILES, Frequencies
 
 
 class Scale(NamedTuple):
+    """A column's typical value, and the distance from it that counts as one unit."""
+
     column: str
     centre: float
     unit: float

@@ -30,40 +30,44 @@ def bootstrap_shape_intervals(
     one multinomial draw over the cells, whatever n is.
     """
     features = Features.of(source)
-    keys = features.keys
 
     @F.pandas_udf("array<double>")
     def margins(values: pd.Series, frequencies: pd.Series) -> pd.Series:
         groups = zip(values, frequencies)
         return pd.Series([_margins(*cells, confidence, resamples, seed) for cells in groups], dtype=object)
 
-    middle = "(n_before + frequency / 2)"
-    cell = F.expr(f"floor({_CELLS_PER_LOGIT} * ln(try_divide({middle}, n - {middle})))")
-    cells = (
-        Frequencies.of(features)
-        .ranked()
-        .groupBy(*keys, cell.alias("cell"))
-        .agg(*power_sums(), F.expr("try_divide(sum(frequency * value), sum(frequency)) AS value"))
-    )
-    sums = cells.groupBy(*keys).agg(
-        F.expr("min(minimum) AS minimum"),
-        *(F.expr(f"max({name}) AS {name}") for name in ("maximum", "centre")),
-        *(F.expr(f"sum({name}) AS {name}") for name in ("n", "s1", "s2", "s3", "s4")),
-        F.expr("sort_array(collect_list(if(n > 0, struct(cell, value, n), NULL))) AS cells"),
-    )
     rows = ", ".join(
         f"""struct('{name}' AS moment, {name} AS estimate,
             {name} + get(margins, {2 * i}) AS ci_low, {name} + get(margins, {2 * i + 1}) AS ci_high)"""
         for i, name in enumerate(_MOMENTS)
     )
     intervals = (
-        with_moment_statistics(summaries_from_sums(sums))
+        _moments_and_cells(Frequencies.of(features))
         .withColumn("margins", margins("cells.value", "cells.n"))
-        .selectExpr(*keys, "n", f"inline(array({rows}))")
+        .selectExpr(*features.keys, "n", f"inline(array({rows}))")
     )
     return features.named(intervals, "moment", "n", "estimate", "ci_low", "ci_high")
 
 
+def _moments_and_cells(frequencies: Frequencies) -> DataFrame:
+    """Per group: the exact moment statistics, and ``cells`` with the mean value and count of each."""
+    middle = "(n_before + frequency / 2)"
+    cell = F.expr(f"floor({_CELLS_PER_LOGIT} * ln(try_divide({middle}, n - {middle})))")
+    sums = (
+        frequencies.ranked()
+        .groupBy(*frequencies.keys, cell.alias("cell"))
+        .agg(*power_sums(), F.expr("try_divide(sum(frequency * value), sum(frequency)) AS value"))
+        .groupBy(*frequencies.keys)
+        .agg(
+            F.expr("min(minimum) AS minimum"),
+            *(F.expr(f"max({name}) AS {name}") for name in ("maximum", "centre")),
+            *(F.expr(f"sum({name}) AS {name}") for name in ("n", "s1", "s2", "s3", "s4")),
+            F.expr("sort_array(collect_list(if(n > 0, struct(cell, value, n), NULL))) AS cells"),
+        )
+    )
+    return with_moment_statistics(summaries_from_sums(sums))
+
+
 def _margins(
     values: np.ndarray, frequencies: np.ndarray, confidence: float, resamples: int, seed: int
 ) -> np.ndarray | None:

@@ -62,6 +62,7 @@ def name_columns(table: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def select_columns(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The named columns in that order. A name may hold dots or spaces."""
     require_columns(table, names)
     return table.selectExpr(*map(quoted, names))
 
@@ -73,10 +74,12 @@ def exclude_columns(table: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def select_numeric(table: DataFrame) -> DataFrame:
+    """The integer, floating and decimal columns."""
     return select_columns(table, columns_of_kind(table, NUMERIC))
 
 
 def select_categorical(table: DataFrame) -> DataFrame:
+    """The text, boolean, date and timestamp columns."""
     return select_columns(table, columns_of_kind(table, CATEGORICAL))
 
 

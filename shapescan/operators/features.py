@@ -70,6 +70,7 @@ class Features:
 
     @property
     def keys(self) -> tuple[str, ...]:
+        """The columns of the long rows that say which group and feature a value belongs to."""
         return (*self.by, self.feature_key)
 
     @property

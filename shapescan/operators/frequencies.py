@@ -37,6 +37,7 @@ class Frequencies:
 
     @classmethod
     def of(cls, features: Features) -> Frequencies:
+        """Count the values of ``features``. This is the one pass over their table."""
         return cls.counted(features.values(), features.keys)
 
     @classmethod
@@ -87,6 +88,7 @@ class Frequencies:
 def describe_ranked(
     ranked: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float], *extra: Column
 ) -> DataFrame:
+    """The statistics of ``Frequencies.describe`` from rows that are already ranked."""
     sums = ranked.groupBy(*keys).agg(
         *power_sums(),
         F.expr("count(value) AS n_distinct"),

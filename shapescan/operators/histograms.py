@@ -46,6 +46,7 @@ def annotated_histogram(source: Features | DataFrame, bins: int = BINS) -> DataF
 
 
 def annotated_histogram_of(frequencies: Frequencies, bins: int = BINS) -> DataFrame:
+    """``annotated_histogram`` from a frequency table that other results share."""
     keys, described = frequencies.keys, frequencies.quantiles(QUARTILES | EXTREMES)
     markers = described.select(*keys, "n", *_range(), *QUARTILES, F.expr("q3 - q1 AS iqr"))
     rows = attach(frequencies.frame, frequencies.table.reworked(markers), keys, "n")

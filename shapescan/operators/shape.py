@@ -51,6 +51,7 @@ def distribution_report(
 
 
 def shape_of(frequencies: Frequencies) -> DataFrame:
+    """``distribution_shape`` from a frequency table that other results share."""
     skewness, kurtosis = F.col("skewness"), F.col("kurtosis")
     described = with_spread(frequencies.describe(SPREAD_QUANTILES)).withColumns(
         {
@@ -68,6 +69,7 @@ def report_of(
     seed: int = SEED,
     significance: float = labels.SIGNIFICANCE,
 ) -> DataFrame:
+    """``distribution_report`` from a frequency table that other results share."""
     tested = sampled_test(frequencies, cap, seed, significance).withColumns(
         {
             "verdict": labels.verdict(F.col("is_normal")),

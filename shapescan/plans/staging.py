@@ -117,7 +117,7 @@ def _remove_process_folders() -> None:
 
 
 def _as_declared(column: StructField) -> str:
-    """Reading a file makes every column nullable. Integer keys that are not join twice as fast."""
+    """Reading a file makes every column nullable; undo that for integer keys, which then join faster."""
     name = quoted(column.name)
     return f"coalesce({name}, 0) AS {name}" if column.dataType == IntegerType() and not column.nullable else name
 

@@ -27,6 +27,7 @@ def load_ends(feed: DataFrame, period: str) -> list[datetime]:
 
 
 def successive_loads(feed: DataFrame, period: str) -> Iterator[DataFrame]:
+    """All rows of the feed, one calendar ``period`` of arrival at a time."""
     ends = load_ends(feed, period)
     for after, until in zip([None, *ends], ends):
         yield received_between(feed, after, until)

@@ -29,19 +29,19 @@ _PLAIN_RECORD = (
 )
 
 
-def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_end: str = "\n", streaming: bool = False) -> DataFrame:
     """The ``file_path`` and ``line_text`` of every line in a file, a folder or a pattern of files."""
     require_input(spark, path)
-    lines = (spark.readStream if streaming else spark.read).text(path, lineSep="\n", recursiveFileLookup=True)
+    lines = (spark.readStream if streaming else spark.read).text(path, lineSep=line_end, recursiveFileLookup=True)
     return lines.selectExpr("_metadata.file_path", "value AS line_text")
 
 
-def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+def read_deliveries(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
     """``read_lines`` with a ``delivery_id``, hashed from the file's path, and ``line_no``, counted from 1.
 
     A large file is still read in parts, which are put in order by where they start.
     """
-    placed = read_lines(spark, path).selectExpr(
+    placed = read_lines(spark, path, line_end).selectExpr(
         "*", "xxhash64(file_path) AS delivery_id", "_metadata.file_block_start", "monotonically_increasing_id() AS seen"
     )
     ranked = with_ranks(stage(placed), ["delivery_id"], ["file_block_start", "seen"], F.lit(1))

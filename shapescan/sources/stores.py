@@ -57,6 +57,7 @@ class VersionedTable:
         self._written: list[tuple[int, OwnFolder]] = []
 
     def last_version(self) -> int | None:
+        """The number of the last successful step; None if there has been none."""
         versions = self._current_versions()
         return versions[0].number if versions else None
 
@@ -64,6 +65,7 @@ class VersionedTable:
         return self.last_version() is not None
 
     def read(self) -> DataFrame:
+        """The content after the last successful step."""
         versions = self._current_versions()
         if not versions:
             raise FileNotFoundError(f"Nothing has been stored at {self._path} yet")
@@ -78,6 +80,7 @@ class VersionedTable:
             self._remove_own_versions(below=before[-1].number)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add ``rows`` as step ``version``, by default the next."""
         if self._fold and len(self._current_versions()) > self._fold_after:
             self.replace(self._fold(self.read().unionByName(rows)), version)
         else:

@@ -78,6 +78,13 @@ def test_distributions_command_writes_the_summary_csv(spark, records_file, tmp_p
     assert only_part(out / "input_size").read_text() == "n_records,n_features\n80,30\n"
 
 
+def test_load_command_reads_windows_line_ends(spark, tmp_path):
+    (tmp_path / "records.csv").write_bytes(f"{record_line(7)}\r\n{record_line(8)}\r\n".encode())
+    main(["load", "--crlf", str(tmp_path / "records.csv"), str(tmp_path)], spark)
+    records = deliveries.DeliveryLoader(spark, str(tmp_path / "loaded")).records.read()
+    assert_same_rows(records.select("line_no", "id", FEATURES[-1]).collect(), [(1, 7, 30.0), (2, 8, 30.0)])
+
+
 def test_follow_command_reads_each_file_once(spark, tmp_path, capsys):
     (tmp_path / "inbox").mkdir()
     for name, radius in [("monday.csv", 100), ("tuesday.csv", 301)]:

@@ -112,6 +112,15 @@ def train(rows: Staged, searches: Sequence[Newton]) -> None:
     raise RuntimeError(f"The fit did not converge in {_MAX_PASSES} passes")
 
 
+def count_correct(rows: Staged, weights: np.ndarray) -> int:
+    """How many ``training_rows`` lie on their own side of the plane with these weights."""
+
+    def in_block(block: np.ndarray) -> np.ndarray:
+        return np.sum((block[:, 2:] @ weights[:-1] + weights[-1] > 0) == block[:, 1], keepdims=True)
+
+    return int(sum_over_rows(rows, (1,), in_block)[0])
+
+
 def _block_sums(trials: Sequence[tuple[np.ndarray, np.ndarray, float]], block: np.ndarray) -> np.ndarray:
     """A row far out would put a needle-sharp bend in the loss, so its bend is made wider by as much."""
     fold, label = block[:, :2].astype(int).T

@@ -7,15 +7,19 @@ that is missing or not finite stands at the median.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from shapescan.models.linear import Newton, train, training_rows
+from shapescan.models.linear import Newton, count_correct, train, training_rows
 from shapescan.models.parameters import parameter_table
 from shapescan.models.scaling import Scale, robust_scales, standardized
+from shapescan.operators.features import Features
+from shapescan.operators.frequencies import Frequencies
+from shapescan.plans.ranking import with_ranks
 from shapescan.plans.staging import stage
 
 _MODEL_SCHEMA = "term_no int, feature string, centre double, scale double, weight double"
@@ -24,18 +28,28 @@ _FARTHEST_IQRS = 100.0
 
 
 def fit_logistic(table: DataFrame, is_positive: Column, columns: Sequence[str]) -> DataFrame:
-    """The model as a table: one term per column and last the intercept, whose ``feature`` is null.
+    """The model as a table: its terms and last the intercept, whose ``feature`` is null.
 
     Rows where ``is_positive`` is null are not trained on. Weights have a standard normal prior, and
-    are stored to eight decimals so that the order of summation does not show in them.
+    are stored to eight decimals so that the order of summation does not show in them. If a threshold
+    on one column classes more rows rightly, as when the labels were made by one, the model is that step.
     """
     labelled = table.withColumns({"fold": F.lit(0), "is_positive": is_positive}).where("is_positive IS NOT NULL")
-    scales = robust_scales(labelled, columns)
+    features = Features.wide(labelled, columns)
+    positives = F.expr("count_if(is_positive AND value IS NOT NULL) AS positives")
+    frequencies = Frequencies.counted(features.values(["is_positive"]), features.keys, positives)
+
+    scales = robust_scales(frequencies, columns)
     rows = stage(training_rows(labelled, _inputs(scales)))
     share = 1 / max(rows.n_rows, 1)
     search = Newton(np.full((1, 2), share), np.zeros(len(columns) + 1), ridge=share)
     train(rows, [search])
-    terms = zip([*scales, (None, None, None)], search.weights.round(_WEIGHT_DECIMALS).tolist())
+    weights = search.weights.round(_WEIGHT_DECIMALS)
+
+    rule = _best_threshold(frequencies)
+    if rule and rule.n_correct > count_correct(rows, weights):
+        scales, weights = _as_step(rule, columns[rule.feature_no - 1])
+    terms = zip([*scales, (None, None, None)], weights.tolist())
     model = [(no, *scale, weight) for no, (scale, weight) in enumerate(terms, 1)]
     return parameter_table(table.sparkSession, model, _MODEL_SCHEMA)
 
@@ -50,3 +64,25 @@ def probability(model: DataFrame) -> Column:
 
 def _inputs(scales: Sequence[Scale]) -> Column:
     return F.transform(standardized(scales, _FARTHEST_IQRS), lambda distance: F.asinh(distance))
+
+
+def _best_threshold(frequencies: Frequencies) -> Row | None:
+    """The best rule "positive from ``value`` upwards" (``sign`` 1) or "positive below ``value``" (-1)."""
+    totals = {"n_positive": (F.sum, F.col("positives")), "n_judged": (F.sum, F.col("frequency"))}
+    surplus = F.expr("2 * positives - frequency")
+    ranked = with_ranks(frequencies.table, frequencies.keys, frequencies.order, surplus, totals)
+    rules = (
+        ranked.where("frequency > 0")
+        .selectExpr("feature_no", "value", "n_judged", "n_positive - n_before AS upwards")
+        .selectExpr("*", "greatest(upwards, n_judged - upwards) AS n_correct")
+        .selectExpr("*", "if(n_correct = upwards, 1, -1) AS sign")
+    )
+    return rules.orderBy(F.desc("n_correct"), "feature_no", "value").first()
+
+
+def _as_step(rule: Row, column: str) -> tuple[list[Scale], np.ndarray]:
+    """One term with so small a unit that every value is at the limit on one side or the other."""
+    gap = max(math.ulp(rule.value), 1e-300)
+    log_odds = math.log((rule.n_correct + 1) / (rule.n_judged - rule.n_correct + 0.5))
+    weight = rule.sign * log_odds / math.asinh(_FARTHEST_IQRS)
+    return [Scale(column, rule.value - gap, gap / _FARTHEST_IQRS)], np.array([weight, 0.0])

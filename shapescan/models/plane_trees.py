@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from shapescan.models.linear import fold_of, training_rows
 from shapescan.models.parameters import parameter_table
 from shapescan.models.scaling import robust_scales, standardized
+from shapescan.operators.features import Features
+from shapescan.operators.frequencies import Frequencies
 from shapescan.plans.arrays import ship_with_tasks, sum_over_rows
 from shapescan.plans.staging import Staged, stage
 
@@ -69,7 +71,8 @@ def search_plane_trees(
         raise ValueError(f"{n_trees} trees are too many to fit at once; use fewer columns or folds")
     labelled = table.withColumns({"fold": fold_of(id_column, folds), "is_positive": is_positive})
     labelled = labelled.where("is_positive IS NOT NULL")
-    inputs = F.concat(standardized(robust_scales(labelled, columns), _FARTHEST_IQRS), F.lit([0.0, 1.0]))
+    scales = robust_scales(Frequencies.of(Features.wide(labelled, columns)), columns)
+    inputs = F.concat(standardized(scales, _FARTHEST_IQRS), F.lit([0.0, 1.0]))
     rows = stage(training_rows(labelled, inputs).sortWithinPartitions("fold", "class"))
 
     subsets = _subsets(len(columns), max_features)

@@ -6,12 +6,11 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shapescan.functions.literals import double, quoted
 from shapescan.functions.missing import is_finite
-from shapescan.operators.features import Features
 from shapescan.operators.frequencies import QUARTILES, Frequencies
 
 
@@ -23,9 +22,9 @@ class Scale(NamedTuple):
     unit: float
 
 
-def robust_scales(table: DataFrame, columns: Sequence[str]) -> list[Scale]:
+def robust_scales(frequencies: Frequencies, columns: Sequence[str]) -> list[Scale]:
     """Each column's median and interquartile range (or else its standard deviation, or else 1)."""
-    described = Frequencies.of(Features.wide(table, columns)).describe(QUARTILES)
+    described = frequencies.describe(QUARTILES)
     rows = sorted(described.selectExpr("feature_no", "median", "q3 - q1", "std").collect())
     return [Scale(name, median or 0.0, iqr or std or 1.0) for name, (_, median, iqr, std) in zip(columns, rows)]
 

@@ -120,6 +120,14 @@ def test_logistic_model_holds_up_on_unseen_and_broken_rows(spark):
     assert all(0 <= row.p <= 1 for row in unseen.values()) and unseen[-1].p == unseen[-3].p
 
 
+@pytest.mark.parametrize("sign", [1, -1])
+def test_logistic_model_is_never_worse_than_one_threshold(spark, any_size, sign):
+    inputs = np.random.default_rng(6).normal(size=(300, 3)).round(2)
+    rows = labelled(spark, inputs, sign * inputs[:, 1] >= 0.7)
+    scored = rows.withColumn("p", probability(fit_logistic(rows, F.col("label"), INPUTS))).collect()
+    assert all(row.p > 0.99 if row.label else row.p < 0.01 for row in scored)
+
+
 def discriminant(inputs, labels):
     if labels.all() or not labels.any():
         return lambda rows: np.full(len(rows), labels.any())

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shapescan.operators.category_counts import CategoryCounts, category_values, mode_category
+from shapescan.operators.category_counts import mode_category, with_codes
 from shapescan.operators.columns import name_at
 from shapescan.operators.features import Features
 from shapescan.operators.frequencies import Frequencies
@@ -27,12 +27,14 @@ from shapescan.operators.shape import (
     report_of,
 )
 from shapescan.plans.concurrency import side_by_side
-from shapescan.plans.staging import scratch_scope, stage
+from shapescan.plans.staging import Staged, measure, scratch_scope, stage
 from shapescan.sources.csv import write_csv, write_small_csv
 from shapescan.sources.layout import FIELDS, STATISTIC_FIRST_FEATURES, STATISTIC_FIRST_FIELDS
 from shapescan.sources.records import malformed_lines, parse_records, read_lines
 from shapescan.sources.stores import replace_table
 
+_IS_DIAGNOSIS = f"field_no = {FIELDS.index('diagnosis') + 1}"
+
 _log = logging.getLogger(__name__)
 
 
@@ -44,19 +46,18 @@ def describe_records(spark: SparkSession, input_path: str, output_dir: str, line
     """
     lines = read_lines(spark, input_path, line_end)
     with scratch_scope(spark):
-        records, _ = side_by_side(
+        counts, _ = side_by_side(
             spark,
-            lambda: stage(parse_records(lines.select("line_text"))).frame,
+            lambda: _count_fields(parse_records(lines)),
             lambda: replace_table(malformed_lines(lines), f"{output_dir}/quarantine"),
         )
         numeric, diagnosis = side_by_side(
             spark,
-            lambda: _summarize_numbers(records),
-            lambda: _summarize_diagnosis(records, f"{output_dir}/diagnosis_codes"),
-        )
-        fields = numeric.unionByName(diagnosis, allowMissingColumns=True).select(
-            name_at(FIELDS, "field_no").alias("feature"), "field_no", *PROFILE_COLUMNS, "mode_category"
+            lambda: _summarize_numbers(counts),
+            lambda: _summarize_diagnosis(counts, f"{output_dir}/diagnosis_codes"),
         )
+        both = numeric.unionByName(diagnosis, allowMissingColumns=True)
+        fields = both.select(name_at(FIELDS, "field_no").alias("feature"), "*")
         summary = replace_table(fields, f"{output_dir}/field_summary")
 
     def publish(name: str, condition: str, *hidden: str) -> None:
@@ -122,19 +123,25 @@ def publish_table_profiles(tables: Mapping[str, DataFrame], output_dir: str) ->
         return replace_table(profile_tables(tables), f"{output_dir}/profiles")
 
 
-def _summarize_numbers(records: DataFrame) -> DataFrame:
-    features = Features.wide(records)
-    places = F.lit([FIELDS.index(name) + 1 for name in features.names])
-    described = Frequencies.of(features).describe(PROFILE_QUANTILES)
-    return described.select(F.element_at(places, F.col("feature_no")).alias("field_no"), *PROFILE_COLUMNS)
+def _count_fields(records: DataFrame) -> Staged:
+    """One frequency table for all fields, so that lines are parsed once: by ``value``, or by ``category``."""
+    numbers = records.withColumns({"text": F.col("diagnosis"), "diagnosis": F.lit(None).cast("double")})
+    values = Features.wide(numbers, FIELDS).values(carry=["text"]).withColumnRenamed("feature_no", "field_no")
+    entries = values.groupBy("field_no", "value", F.expr(f"if({_IS_DIAGNOSIS}, text, NULL)").alias("category"))
+    return stage(entries.agg(F.expr(f"count(value) + count_if({_IS_DIAGNOSIS} AND text IS NOT NULL) AS frequency")))
+
+
+def _summarize_numbers(counts: Staged) -> DataFrame:
+    numbers = counts.projected(counts.frame.where(f"NOT {_IS_DIAGNOSIS}"))
+    return Frequencies(numbers, ("field_no",)).describe(PROFILE_QUANTILES).select("field_no", *PROFILE_COLUMNS)
 
 
-def _summarize_diagnosis(records: DataFrame, codes_path: str) -> DataFrame:
-    codes = CategoryCounts.counted(category_values(records, ["diagnosis"]), ["feature_no"]).code_frequencies()
-    dictionary = codes.frame.where("frequency > 0").selectExpr("bigint(value) AS code", "category", "frequency")
-    write_csv(dictionary.orderBy("code"), codes_path)
-    field_no = F.lit(FIELDS.index("diagnosis") + 1).alias("field_no")
-    return codes.describe(PROFILE_QUANTILES, mode_category()).select(field_no, *PROFILE_COLUMNS, "mode_category")
+def _summarize_diagnosis(counts: Staged, codes_path: str) -> DataFrame:
+    categories = measure(counts.frame.where(_IS_DIAGNOSIS))
+    coded = with_codes(categories, ["field_no"], ["category"]).withColumn("value", F.expr("double(code)"))
+    codes = Frequencies(categories.reworked(coded), ("field_no",))
+    write_csv(codes.frame.where("frequency > 0").select("code", "category", "frequency").orderBy("code"), codes_path)
+    return codes.describe(PROFILE_QUANTILES, mode_category()).select("field_no", *PROFILE_COLUMNS, "mode_category")
 
 
 def _report_size(counts: DataFrame, path: str) -> None:

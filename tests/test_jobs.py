@@ -9,8 +9,9 @@ import pytest
 from shapescan import Features
 from shapescan.cli import main
 from shapescan.jobs import deliveries
+from shapescan.jobs.diagnosis import predict_diagnoses, score_records
 from shapescan.jobs.dictionaries import DictionaryStore
-from shapescan.jobs.readings import DailyProfiles
+from shapescan.jobs.readings import DailyProfiles, store_daily_summaries, weekly_quartiles
 from shapescan.jobs.reports import export_group_summaries
 from shapescan.jobs.revisions import RecordStore, refresh_profile_history
 from shapescan.jobs.specimens import publish_specimen_features
@@ -259,6 +260,27 @@ def test_late_readings_correct_only_their_own_day(spark, tmp_path):
     assert file_listing(tmp_path) == before
 
 
+def test_weeks_start_on_monday_and_need_only_the_stored_sketches(spark, tmp_path):
+    sunday, monday = datetime(2025, 1, 12, 23, 59), datetime(2025, 1, 13)
+    measured = [(1.0, sunday), (2.0, monday), (3.0, monday), (3.0, monday), (INF, monday), (9.0, None)]
+    store_daily_summaries(table(spark, READING_SCHEMA, [(0, 1, "f", *row, monday) for row in measured]), str(tmp_path))
+    weeks = weekly_quartiles(spark.read.parquet(str(tmp_path / "daily_summaries")))
+    assert_same_rows(
+        weeks.select("week_start", "n", "minimum", "q3").collect(),
+        [(date(2025, 1, 6), 1, 1.0, 1.0), (date(2025, 1, 13), 3, 2.0, 3.0), (None, 4, 1.0, 3.0)],
+    )
+
+
+def test_unreadable_diagnoses_are_scored_but_not_trained_on(spark, tmp_path):
+    known = [("B", float(size)) for size in range(10)] + [("M", float(size)) for size in range(20, 30)]
+    unreadable = [("m", 1.0)] * 30 + [(" B", 28.0), (None, NAN)]
+    records = table(spark, "id long, diagnosis string, x double", [(i, *r) for i, r in enumerate(known + unreadable)])
+    scores = sorted(predict_diagnoses(records, str(tmp_path), ["x"]).collect())
+    assert "".join(row.predicted for row in scores[:-1]) == "B" * 10 + "M" * 10 + "B" * 30 + "M"
+    assert [row.is_labelled for row in scores] == [True] * 20 + [False] * 32
+    assert sorted(score_records(records, spark.read.parquet(str(tmp_path / "model"))).collect()) == scores
+
+
 def test_new_categories_move_only_later_codes(spark, tmp_path):
     store = DictionaryStore(spark, str(tmp_path), ["side"])
     for load_no, sides in [(0, ["a", "c", "c", None]), (1, ["b", "c"]), (1, ["b", "c"])]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import shapescan
 from shapescan import Features
 from shapescan.operators.frequencies import Frequencies
+from shapescan.operators.normality import label_agreement
 from shapescan.operators.sampling import DIGEST_COLUMNS, capped_frequencies, digest_sample, with_digest
 from shapescan.plans.staging import stage
 from tests import brute_force
@@ -42,6 +43,18 @@ def test_shapiro_wilk_on_odd_groups(spark, any_size):
         assert_fields(tested[name], {"n": len(finite(values)), **brute_force.shapiro_wilk(values)})
 
 
+def test_label_agreement_counts_only_testable_groups(spark, any_size):
+    specimens = {1: ODD_COLUMNS["normal"], 2: ODD_COLUMNS["skewed with.gaps"], 3: [1.0, 2.0, 4.0], None: [1.0, 2.0]}
+    specimens[5] = ODD_COLUMNS["constant"]
+    rows = [(specimen, i, x, None) for specimen, values in specimens.items() for i, x in enumerate(values)]
+    with_copies = table(spark, "specimen long, id long, x double, empty double", rows + rows[::2])
+    agreement = label_agreement(Features.wide(with_copies, ["x", "empty"], by=["specimen"]), "id")
+    counts = {key: tuple(row[3:]) for key, row in by(agreement, "feature", "normality_description").items()}
+    assert counts.pop(("x", "close to normal")) == (1, 1, 1.0)
+    assert counts.pop(("x", "differs from normal")) == (2, 1, 0.5)
+    assert list(counts.values()) == [(0, 0, None)] * 4
+
+
 def test_significance_is_not_given_beyond_its_calibration(spark):
     columns = {str(n): np.random.default_rng(n).normal(size=n) for n in (5000, 5001)}
     tested = by(shapescan.shapiro_wilk(long_features(spark, columns), "id"), "feature")

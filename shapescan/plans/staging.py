@@ -21,7 +21,7 @@ from typing import Any
 from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, StringType, StructField, StructType
 
 from shapescan.functions.literals import quoted
 from shapescan.plans.settings import broadcast_bytes, task_rows
@@ -123,6 +123,6 @@ def _as_declared(column: StructField) -> str:
 
 
 def _size(schema: StructType) -> list[Column]:
-    texts = [quoted(column.name) for column in schema if isinstance(column.dataType, StringType)]
+    texts = [quoted(column.name) for column in schema if isinstance(column.dataType, (StringType, BinaryType))]
     widths = [f"{8 * (len(schema) + 1)}L", *(f"coalesce(octet_length({text}), 0)" for text in texts)]
     return [F.expr("count(1) AS n_rows"), F.expr(f"coalesce(sum({' + '.join(widths)}), 0) AS n_bytes")]

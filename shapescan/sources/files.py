@@ -21,6 +21,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def uri(self) -> str:
+        """The path with its scheme and authority, as other libraries need it."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def matches_anything(self) -> bool:
         """Whether the path, which may be a glob pattern, names at least one file or folder."""
         return len(self._files.globStatus(self._path) or ()) > 0

@@ -21,12 +21,11 @@ from shapescan.operators.category_counts import (
     mode_category,
     with_codes,
 )
-from shapescan.operators.columns import CATEGORICAL, columns_of_kind, name_at, require_group_columns
+from shapescan.operators.columns import CATEGORICAL, columns_of_kind, name_at, with_given_names, with_working_names
 from shapescan.plans.lookup import attach
 from shapescan.plans.ranking import with_ranks
 from shapescan.plans.staging import Staged, stage
 
-_MAX_LISTED_BYTES = 256 << 20
 _CODE_QUANTILES = {"median_code": 0.5, "q25_code": 0.25, "q50_code": 0.5, "q75_code": 0.75}
 _CODE_COLUMNS = ("mean_code", "median_code", "variance_code", "q25_code", "q50_code", "q75_code")
 
@@ -92,9 +91,8 @@ def code_statistics(
     With ``by``, the codes still come from the whole table, so that groups can be compared.
     """
     names, counts = _count(table, columns, exclude, by)
-    return _describe_codes(counts).select(
-        *by, *_feature(names), "n", "n_categories", "mode", "mode_code", "mode_count", *_CODE_COLUMNS
-    )
+    statistics = "n", "n_categories", "mode", "mode_code", "mode_count", *_CODE_COLUMNS
+    return with_given_names(_describe_codes(counts).select(*counts.keys[:-1], *_feature(names), *statistics))
 
 
 def categorical_profile(
@@ -102,15 +100,10 @@ def categorical_profile(
 ) -> DataFrame:
     """The code statistics, with the whole dictionary and its counts as two arrays in code order.
 
-    Dictionaries too large for one row are refused; ``category_dictionary`` and ``code_statistics``
-    give the same facts for those.
+    For a column whose categories would not fit one row, ``category_dictionary`` and ``code_statistics``
+    give the same facts.
     """
     names, counts = _count(table, columns, exclude)
-    if counts.table.n_bytes > _MAX_LISTED_BYTES:
-        raise ValueError(
-            f"{names} have {counts.table.n_rows} categories, too many to list in one row each; "
-            "use category_dictionary and code_statistics"
-        )
     entries = "sort_array(collect_list(if(frequency > 0, struct(value, category, frequency), NULL)))"
     return _describe_codes(counts, F.expr(entries).alias("entries")).select(
         *_feature(names),
@@ -126,6 +119,10 @@ def ordinal_encode(
     table: DataFrame, columns: Sequence[str] | None = None, exclude: Sequence[str] = ()
 ) -> DataFrame:
     """The table with a column ``<name>_code`` added for each categorical column; null stays null."""
+    chosen, taken = columns_of_kind(table, CATEGORICAL, columns, exclude), {name.lower() for name in table.columns}
+    clashing = [name for name in chosen if f"{name}_code".lower() in taken]
+    if clashing:
+        raise ValueError(f"The table already has a <name>_code column for {clashing}; rename or drop it")
     names, counts = _count(table, columns, exclude)
     text_bytes = f"coalesce(octet_length({SLOT_PREFIX}string), 0)"
     entry_bytes = f"32L + {text_bytes}" if f"{SLOT_PREFIX}string" in counts.slots else "32L"
@@ -161,8 +158,8 @@ def _look_up_codes(rows: DataFrame, lookups: Sequence[tuple[str, Staged]]) -> Da
 def _count(
     table: DataFrame, columns: Sequence[str] | None, exclude: Sequence[str], by: Sequence[str] = ()
 ) -> tuple[tuple[str, ...], CategoryCounts]:
-    require_group_columns(table, by)
     names = columns_of_kind(table, CATEGORICAL, columns, [*exclude, *by])
+    table, by = with_working_names(table, by)
     return names, CategoryCounts.counted(category_values(table, names, by), [*by, "feature_no"])
 
 

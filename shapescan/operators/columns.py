@@ -15,10 +15,15 @@ CATEGORICAL = "categorical"
 OTHER = "other"
 
 _CATEGORICAL_TYPES = (T.StringType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
-_WORKING_NAMES = frozenset(
+_NAMES_BESIDE_VALUES = frozenset(
     "feature feature_no value frequency category code bin n n_before n_rows centre rank score z "
     "minimum maximum mode mean median variance std low high width share statistic".split()
 )
+_NAMES_BESIDE_GROUPS = _NAMES_BESIDE_VALUES | frozenset(
+    "skewness kurtosis iqr q1 q3 d m2 m3 m4 s1 s2 s3 s4 age depth direction pct verdict conclusion "
+    "fate squares power total whole".split()
+)
+_STAND_IN = "_by_"
 
 
 def kind_of(data_type: T.DataType) -> str:
@@ -34,12 +39,33 @@ def require_columns(table: DataFrame, names: Sequence[str]) -> None:
         raise ValueError(f"Unknown columns {unknown}; the table has {table.columns}")
 
 
-def require_group_columns(table: DataFrame, names: Sequence[str]) -> None:
-    """Columns that travel beside the statistics need plain names that differ from theirs."""
+def require_plain_columns(table: DataFrame, names: Sequence[str]) -> None:
+    """Columns that travel beside single values, such as ids, need plain names that no statistic has."""
     require_columns(table, names)
-    unfit = [n for n in names if not (n.isidentifier() and n.isascii()) or n.lower() in _WORKING_NAMES]
+    unfit = [name for name in names if not _is_plain(name, _NAMES_BESIDE_VALUES)]
     if unfit:
-        raise ValueError(f"Rename {unfit} to plain identifiers other than {sorted(_WORKING_NAMES)}")
+        raise ValueError(f"Rename {unfit} to plain identifiers other than {sorted(_NAMES_BESIDE_VALUES)}")
+
+
+def working_name(name: str) -> str:
+    """What a group column is called while statistics are computed: its own name, unless that could clash."""
+    return name if _is_plain(name, _NAMES_BESIDE_GROUPS) else _STAND_IN + name.encode().hex()
+
+
+def with_working_names(table: DataFrame, by: Sequence[str]) -> tuple[DataFrame, tuple[str, ...]]:
+    """The table with each column of ``by`` also under its working name, and those names."""
+    require_columns(table, by)
+    stand_ins = {working_name(name): F.col(quoted(name)) for name in by if working_name(name) != name}
+    return table.withColumns(stand_ins) if stand_ins else table, tuple(map(working_name, by))
+
+
+def with_given_names(result: DataFrame) -> DataFrame:
+    """Give group columns their own names back. Where a statistic has that name, the group's is ``by_<name>``."""
+    taken = {name.lower() for name in result.columns}
+    stand_ins = [name for name in result.columns if name.startswith(_STAND_IN)]
+    names = {name: bytes.fromhex(name.removeprefix(_STAND_IN)).decode() for name in stand_ins}
+    renamed = {name: f"by_{given}" if given.lower() in taken else given for name, given in names.items()}
+    return result.withColumnsRenamed(renamed) if renamed else result
 
 
 def columns_of_kind(
@@ -86,3 +112,7 @@ def select_categorical(table: DataFrame) -> DataFrame:
 def name_at(names: Sequence[str], position: str) -> Column:
     """The entry of ``names`` that column ``position`` points to, counting from 1."""
     return F.element_at(F.lit(list(names)).cast("array<string>"), F.col(position))
+
+
+def _is_plain(name: str, taken: frozenset[str]) -> bool:
+    return name.isidentifier() and name.isascii() and name.lower() not in taken

@@ -19,7 +19,9 @@ from shapescan.operators.columns import (
     columns_of_kind,
     name_at,
     require_columns,
-    require_group_columns,
+    require_plain_columns,
+    with_given_names,
+    with_working_names,
 )
 
 
@@ -28,7 +30,8 @@ class Features:
     """Numeric features of ``table``, analysed separately for each combination of ``by``.
 
     Results have one row per group and feature, led by the ``by`` columns and ``feature``. For a
-    wide table they also carry ``feature_no``, the feature's position from 1.
+    wide table they also carry ``feature_no``, the feature's position from 1. Group columns may have
+    any name; one that a result also uses, such as ``mean``, comes back as ``by_mean``.
     """
 
     table: DataFrame
@@ -44,19 +47,18 @@ class Features:
         by: Sequence[str] = (),
     ) -> Features:
         """One feature per column: those named, or else every numeric one."""
-        require_group_columns(table, by)
-        return cls(table, tuple(by), columns_of_kind(table, NUMERIC, columns, [*exclude, *by]))
+        return cls(*with_working_names(table, by), columns_of_kind(table, NUMERIC, columns, [*exclude, *by]))
 
     @classmethod
     def long(
         cls, table: DataFrame, feature: str = "feature", value: str = "value", by: Sequence[str] = ()
     ) -> Features:
         """One feature per distinct entry of column ``feature``; there may be millions."""
-        require_group_columns(table, by)
+        table, groups = with_working_names(table, by)
         require_columns(table, [feature])
         columns_of_kind(table, NUMERIC, [value])
         standard = {"feature": F.col(quoted(feature)), "value": F.col(quoted(value)).cast("double")}
-        return cls(table.withColumns(standard), tuple(by), None)
+        return cls(table.withColumns(standard), groups, None)
 
     @classmethod
     def of(cls, source: Features | DataFrame) -> Features:
@@ -115,10 +117,12 @@ class Features:
         """The SQL ``columns`` (by default all) of a result keyed by ``keys``, led by the feature's name."""
         columns = columns or tuple(name for name in result.columns if name not in self.keys)
         groups = [name for name in self.by if name in result.columns]
-        if self.names is None:
-            return result.selectExpr(*groups, "feature", *columns)
-        result = result.withColumn("feature", name_at(self.names, "feature_no"))
-        return result.selectExpr(*groups, "feature", "feature_no", *columns)
+        named = self.with_feature(result).selectExpr(*groups, *dict.fromkeys(["feature", self.feature_key]), *columns)
+        return with_given_names(named) if groups else named
+
+    def with_feature(self, rows: DataFrame) -> DataFrame:
+        """Rows that hold the ``feature_key``, with the feature's name as ``feature``."""
+        return rows if self.names is None else rows.withColumn("feature", name_at(self.names, "feature_no"))
 
 
 def with_blank_row(table: DataFrame, *filled: str) -> DataFrame:
@@ -133,7 +137,7 @@ def with_blank_row(table: DataFrame, *filled: str) -> DataFrame:
 def unpivot_features(source: Features | DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per input row and feature, with its ``value`` unchanged and the ``carry`` columns."""
     features = Features.of(source)
-    require_group_columns(features.table, carry)
+    require_plain_columns(features.table, carry)
     return features.named(features.raw_values(carry))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shapescan.operators.features import Features
 from shapescan.operators.frequencies import EXTREMES, QUARTILES, Frequencies, describe_ranked
@@ -32,10 +33,20 @@ def small_group_profile(features: Features) -> DataFrame:
 
 
 def numeric_mode(source: Features | DataFrame) -> DataFrame:
-    """The most frequent value, how often it occurs and how many values are as frequent."""
+    """The most frequent value, how often it occurs and how many values are as frequent. Nothing is sorted."""
     features = Features.of(source)
-    described = Frequencies.of(features).moments()
-    return features.named(described, "n", "n_distinct", "mode", "mode_count", "n_modes")
+    counts = features.values().groupBy(*features.keys, "value").agg(F.expr("count(value) AS frequency"))
+    equally_frequent = counts.groupBy(*features.keys, "frequency").agg(
+        F.expr("count(value) AS n_values"), F.expr("min(value) AS minimum")
+    )
+    modes = equally_frequent.groupBy(*features.keys).agg(
+        F.expr("sum(frequency * n_values) AS n"),
+        F.expr("sum(n_values) AS n_distinct"),
+        F.expr("max_by(minimum, frequency) AS mode"),
+        F.expr("max(frequency) AS mode_count"),
+        F.expr("max_by(n_values, frequency) AS n_modes"),
+    )
+    return features.named(modes)
 
 
 def quantiles(source: Features | DataFrame, probabilities: Mapping[str, float]) -> DataFrame:

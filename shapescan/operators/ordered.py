@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shapescan.functions.literals import quoted
 from shapescan.functions.missing import finite_or_null
-from shapescan.operators.columns import require_group_columns
+from shapescan.operators.columns import require_plain_columns
 from shapescan.operators.features import Features
 from shapescan.operators.frequencies import Frequencies
 from shapescan.plans.groups import split_by_size
@@ -33,7 +33,7 @@ def aggregate_in_order(features: Features, id_column: str, aggregate: Callable[[
     values before it as ``n_before``, and the group's ``n`` and a ``centre`` among its values.
     Rows that share an ``id_column`` must be copies, and count once.
     """
-    require_group_columns(features.table, [id_column])
+    require_plain_columns(features.table, [id_column])
     groups = features.record_keys
     table = features.table.selectExpr(*map(quoted, dict.fromkeys([*groups, id_column, *features.value_columns])))
     limit = small_group_limit(table.sparkSession, len(features.value_columns))

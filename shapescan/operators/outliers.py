@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shapescan.functions.missing import is_finite
-from shapescan.operators.columns import require_group_columns
+from shapescan.operators.columns import require_plain_columns, with_given_names
 from shapescan.operators.features import Features
 from shapescan.operators.frequencies import QUARTILES, Frequencies
 from shapescan.plans.lookup import attach
@@ -53,12 +53,12 @@ def outlier_records(features: Features, identity: Sequence[str]) -> DataFrame:
     ``outlying_features`` and ``max_distance``, the largest distance to the nearer quartile in
     interquartile ranges. Only the outlying values are shuffled.
     """
-    require_group_columns(features.table, identity)
+    require_plain_columns(features.table, identity)
     boxes = stage(Frequencies.of(features).quantiles(QUARTILES))
     values = features.raw_values(identity).where(is_finite("value"))
     outlying = attach(values, boxes, features.keys, "n").where(F.expr("q1 < q3") & outlier_direction().isNotNull())
-    return (
-        features.named(outlying)
+    return with_given_names(
+        features.with_feature(outlying)
         .groupBy(*features.by, *identity)
         .agg(
             F.expr("int(count(1)) AS n_outlying"),

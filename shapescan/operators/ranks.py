@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shapescan.functions.missing import is_finite
 from shapescan.functions.normal import with_normal_quantile
-from shapescan.operators.columns import require_group_columns
+from shapescan.operators.columns import require_plain_columns
 from shapescan.operators.features import Features
 from shapescan.operators.frequencies import Frequencies, quantile_at
 from shapescan.plans.lookup import attach, join_on
@@ -20,7 +20,7 @@ _PERCENTILES = 100
 def percentile_ranks(source: Features | DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Every finite value with its exact percentile; equal values share the middle of their run."""
     features = Features.of(source)
-    require_group_columns(features.table, carry)
+    require_plain_columns(features.table, carry)
     frequencies = Frequencies.of(features)
     entry = [*features.keys, "value"]
     ranks = frequencies.ranked().selectExpr(
@@ -37,18 +37,20 @@ def normal_qq_points(source: Features | DataFrame) -> DataFrame:
     """Each feature's percentiles 1 to 99 beside those of a normal with the same mean and spread."""
     features = Features.of(source)
     frequencies, keys = Frequencies.of(features), features.keys
-    first, last = _percentiles_near(F.col("n_before"), F.col("frequency"))
-    observed = (
-        frequencies.ranked(_is_near_a_percentile)
-        .withColumn("pct", F.explode(F.when(first <= last, F.sequence(first, last))))
-        .groupBy(*keys, "pct")
-        .agg(quantile_at(f"(pct / {_PERCENTILES})").alias("observed"))
-    )
+    nearby = values_near_percentiles(frequencies)
+    observed = nearby.groupBy(*keys, "pct").agg(quantile_at(f"(pct / {_PERCENTILES})").alias("observed"))
     points = join_on(observed, frequencies.moments().select(*keys, "mean", "std"), keys)
     points = with_normal_quantile(points, "z", F.col("pct") / _PERCENTILES)
     return features.named(points, "pct", "z", "observed", "mean + z * std AS expected")
 
 
+def values_near_percentiles(frequencies: Frequencies) -> DataFrame:
+    """The few ranked rows that each percentile ``pct`` can fall on or between."""
+    first, last = _percentiles_near(F.col("n_before"), F.col("frequency"))
+    ranked = frequencies.ranked(_is_near_a_percentile).where("n_before IS NOT NULL")
+    return ranked.withColumn("pct", F.explode(F.when(first <= last, F.sequence(first, last))))
+
+
 def _percentiles_near(n_before: Column, weight: Column) -> tuple[Column, Column]:
     """The first and last percentile that can fall on or next to this run of ranks."""
     per_rank = F.try_divide(F.lit(_PERCENTILES), F.greatest(F.col("n") - 1, F.lit(0)))

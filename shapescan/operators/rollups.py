@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shapescan.operators.columns import working_name
 from shapescan.operators.features import Features
 from shapescan.operators.frequencies import QUARTILES, Frequencies
 from shapescan.operators.numeric import PROFILE_COLUMNS, PROFILE_QUANTILES
@@ -36,6 +37,7 @@ def rolling_profile(features: Features, day: str, days: int = 7) -> DataFrame:
     """
     if days < 1:
         raise ValueError(f"A window needs at least one day, got {days}")
+    day = working_name(day)
     windows = (
         _finest_counts(features)
         .where(f"value IS NOT NULL AND {day} IS NOT NULL")
@@ -53,6 +55,7 @@ def monthly_trend(features: Features, month: str) -> DataFrame:
 
     ``month`` is a column among ``features.by`` that holds first days of months.
     """
+    month = working_name(month)
     by_month = Window.partitionBy(*(key for key in features.keys if key != month)).orderBy(month)
     follows_on = F.add_months(F.lag(month).over(by_month), 1) == F.col(month)
     change = F.when(follows_on, F.col("median") - F.lag("median").over(by_month))

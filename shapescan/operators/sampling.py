@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shapescan.functions.literals import double, quoted
-from shapescan.operators.columns import require_group_columns
+from shapescan.operators.columns import require_plain_columns
 from shapescan.operators.features import Features
 from shapescan.operators.frequencies import Frequencies
 from shapescan.plans.lookup import attach
@@ -27,6 +28,8 @@ SAMPLE_CAP = 5000
 SEED = 42
 DIGEST_COLUMNS = ("digest", "digest_share")
 
+_MASK_BITS = 62
+
 
 def capped_sample(
     source: Features | DataFrame, id_column: str | None = None, cap: int = SAMPLE_CAP, seed: int = SEED
@@ -34,17 +37,19 @@ def capped_sample(
     """All of a feature's finite values if there are at most ``cap``, otherwise exactly ``cap``.
 
     With ``id_column`` each value comes with its row's id. Rows that share an id must be copies of
-    each other; each copy is a candidate of its own.
+    each other; each copy is a candidate of its own. Ids are drawn first, and then their values fetched.
     """
     features = Features.of(source)
     if id_column is None:
         drawn = capped_frequencies(Frequencies.of(features), cap, seed).frame
         return features.named(drawn, "explode(array_repeat(value, int(frequency))) AS value")
 
-    draw = _Draw.plan(features.values(), features.keys, F.count("value"), cap)
-    candidates = _with_copies_counted(features, id_column).values([id_column, "_copies"])
-    candidates = candidates.where("value IS NOT NULL").withColumnRenamed("_copies", "frequency")
-    return features.named(draw.among_copies(candidates, [id_column], seed).frame, id_column, "value")
+    entry = [*features.keys, id_column]
+    candidates = _candidate_ids(features, id_column)
+    drawn = _Draw.plan(candidates, features.keys, F.sum("frequency"), cap).among_copies(candidates, [id_column], seed)
+    wanted = drawn.projected(drawn.frame.groupBy(*entry).agg(F.expr("int(count(1)) AS _times")))
+    fetched = attach(features.raw_values([id_column]), wanted, entry).dropDuplicates(entry)
+    return features.named(fetched, id_column, "explode(array_repeat(value, _times)) AS value")
 
 
 def capped_frequencies(frequencies: Frequencies, cap: int = SAMPLE_CAP, seed: int = SEED) -> Frequencies:
@@ -170,11 +175,22 @@ class _Draw:
             expected *= 2
 
 
-def _with_copies_counted(features: Features, id_column: str) -> Features:
-    """One row per id, with the number of its ``_copies``."""
-    require_group_columns(features.table, [id_column])
-    measured = [quoted(name) for name in features.value_columns if name != id_column]
-    counted = features.table.groupBy(*features.record_keys, id_column).agg(
-        F.expr("count(1) AS _copies"), *(F.expr(f"first({name}) AS {name}") for name in measured)
+def _candidate_ids(features: Features, id_column: str) -> DataFrame:
+    """Per feature, the ids with a finite value and the ``frequency`` of their rows.
+
+    Copies are counted on the id and a bit mask of the finite features, so no value is shuffled.
+    """
+    require_plain_columns(features.table, [id_column])
+    flags = [f"if(abs(double({quoted(name)})) < double('Infinity'), 1L, 0L)" for name in features.value_columns]
+    masks = {
+        f"_finite_{no}": F.expr(" + ".join(f"({flag} << {bit})" for bit, flag in enumerate(some)))
+        for no, some in enumerate(batched(flags or ["0L"], _MASK_BITS))
+    }
+    keys = [*features.record_keys, id_column]
+    counted = stage(features.table.withColumns(masks).groupBy(*keys, *masks).agg(F.expr("count(1) AS frequency")))
+    mask = f"array({', '.join(masks)})[int((feature_no - 1) div {_MASK_BITS})]"
+    return (
+        counted.frame.selectExpr("*", f"explode(sequence(1, {max(1, len(flags))})) AS feature_no")
+        .where(f"bit_get({mask}, (feature_no - 1) % {_MASK_BITS}) = 1")
+        .select(*features.keys, id_column, "frequency")
     )
-    return replace(features, table=counted)

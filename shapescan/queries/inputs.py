@@ -25,8 +25,8 @@ def biopsy_features_by_specimen_detail(spark: SparkSession, data_dir: str, detai
     return Features.wide(read_table(spark, data_dir, "biopsies").join(details, "id", "left"), FEATURES, by=[name])
 
 
-def nucleus_measures(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> Features:
-    return Features.wide(read_table(spark, data_dir, "nuclei"), MEASURES, by=by)
+def nucleus_measures(spark: SparkSession, data_dir: str, by: Sequence[str] = (), spread: bool = True) -> Features:
+    return Features.wide(read_table(spark, data_dir, "nuclei", spread), MEASURES, by=by)
 
 
 def specimen_measures(spark: SparkSession, data_dir: str) -> Features:

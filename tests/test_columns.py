@@ -39,7 +39,7 @@ def test_wrong_names_and_types_are_refused(mixed):
     with pytest.raises(ValueError, match="different names"):
         columns.name_columns(mixed, ["a", "b"])
     with pytest.raises(ValueError, match="Rename"):
-        Features.wide(mixed.withColumnRenamed("text", "mode"), by=["mode"])
+        unpivot_features(mixed.withColumnRenamed("text", "mode"), carry=["mode"])
 
 
 def test_a_gap_removes_only_its_own_value(mixed):

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shapescan.functions.literals import double
@@ -15,6 +15,7 @@ from shapescan.operators.frequencies import Frequencies
 from shapescan.plans.arrays import ship_with_tasks
 from shapescan.plans.groups import split_by_size
 from shapescan.plans.lookup import attach
+from shapescan.plans.ranking import with_slices
 from shapescan.plans.settings import n_tasks, task_rows
 from shapescan.plans.staging import Staged, stage
 
@@ -36,7 +37,7 @@ def sigma_clipped_profile(source: Features | DataFrame, sigmas: float = 3.0) ->
     """Remove values over ``sigmas`` standard deviations from the mean until none is left to remove.
 
     A group with few enough distinct values for one task makes all its passes inside it. The
-    larger groups make theirs together, as Spark aggregates over the frequency table.
+    larger groups make theirs together, on summaries of their ordered slices.
     """
     if sigmas <= 1:
         raise ValueError(f"Clipping at {sigmas} standard deviations could remove every value")
@@ -48,7 +49,7 @@ def sigma_clipped_profile(source: Features | DataFrame, sigmas: float = 3.0) ->
         small, large = split_by_size(frequencies.frame, keys, task_rows(spark))
     clipped = _clip_in_tasks(small.repartition(n_tasks(spark, frequencies.table.n_rows), *keys), keys, sigmas)
     if large is not None:
-        clipped = clipped.unionByName(_clip_on_cluster(stage(large.where("frequency > 0")).frame, keys, sigmas))
+        clipped = clipped.unionByName(_clip_on_cluster(stage(large.where("frequency > 0")), keys, sigmas))
     return features.named(clipped)
 
 
@@ -78,51 +79,69 @@ def _clip(values: np.ndarray, frequencies: np.ndarray, sigmas: float) -> tuple:
         values, frequencies, n_passes = values[~is_far], frequencies[~is_far], n_passes + 1
 
 
-def _clip_on_cluster(rows: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
-    """The kept values always form an interval, so a group's state is a single row."""
-    start = rows.groupBy(*keys).agg(
-        F.expr("sum(frequency) AS n"),
-        F.expr("0L AS n_kept"),
-        F.expr("-1 AS n_rounds"),
-        F.expr("sum(frequency * value) / sum(frequency) AS mean"),
-        F.expr("double('Infinity') AS std"),
-        F.expr("min(value) AS minimum"),
-        F.expr("max(value) AS maximum"),
-        F.expr("true AS is_active"),
+def _clip_on_cluster(table: Staged, keys: Sequence[str], sigmas: float) -> DataFrame:
+    """The kept values always form an interval, so a round rereads at most the two slices at its ends."""
+    slice_keys = [*keys, "_slice"]
+    sliced = with_slices(table, keys, ["value"]).withColumn("_slice_key", F.xxhash64(*slice_keys))
+    by_slice = sliced.repartition(n_tasks(sliced.sparkSession, table.n_rows), "_slice_key")
+    rows = stage(by_slice.sortWithinPartitions("_slice_key")).frame
+    slices = _summarized(rows, slice_keys).withColumns(
+        {"n": F.sum("n_in_slice").over(Window.partitionBy(*keys)), "n_rounds": F.lit(0)}
+    )
+    while True:
+        judged = stage(
+            _judged(slices, keys, sigmas),
+            edges=F.collect_list(F.expr("if(fate = 'cut', _slice_key, NULL)")),
+            n_changing=F.expr("count_if(fate != 'kept')"),
+        )
+        if not judged.observed["n_changing"]:
+            return judged.frame.select(*keys, *_RESULT_TYPES).distinct()
+        edges = judged.projected(judged.frame.where("fate = 'cut'").drop("_slice_key"))
+        at_edges = attach(rows.where(F.col("_slice_key").isin(judged.observed["edges"])), edges, slice_keys)
+        left = at_edges.where(f"value BETWEEN low AND high AND NOT {_is_far('value', sigmas)}")
+        whole = judged.frame.where("fate = 'kept'").select(*slices.columns)
+        slices = whole.unionByName(_summarized(left, [*slice_keys, "n", "n_rounds"]))
+
+
+def _summarized(rows: DataFrame, slice_keys: Sequence[str]) -> DataFrame:
+    """Per slice: its size, its range from ``low`` to ``high``, its ``centre`` and the squares around that."""
+    own = Window.partitionBy(*slice_keys, "_slice_key")
+    pivot = F.sum(F.expr("frequency * value")).over(own) / F.sum("frequency").over(own)
+    shift = "(sum(frequency * (value - _pivot)) / sum(frequency))"
+    return rows.withColumn("_pivot", pivot).groupBy(*slice_keys, "_slice_key").agg(
+        F.expr("sum(frequency) AS n_in_slice"),
+        F.expr("min(value) AS low"),
+        F.expr("max(value) AS high"),
+        F.expr(f"max(_pivot) + {shift} AS centre"),
+        F.expr(f"abs(sum(frequency * pow(value - _pivot, 2)) - sum(frequency) * pow({shift}, 2)) AS squares"),
     )
-    state = stage(start, n_active=F.count_if("is_active"))
-    while state.observed["n_active"]:
-        state = stage(_next_state(rows, state, keys, sigmas), n_active=F.count_if("is_active"))
-    return state.frame.drop("is_active")
 
 
-def _next_state(rows: DataFrame, state: Staged, keys: Sequence[str], sigmas: float) -> DataFrame:
-    """One pass. Deviations are summed around the previous mean; where the mean moved too far for
-    that to be precise, the spread is left infinite, and the next pass only measures it again.
-    """
-    is_kept = f"""is_active AND value BETWEEN minimum AND maximum
-        AND NOT abs(value - mean) - {double(sigmas)} * std > {double(_ON_THE_LIMIT)}"""
-    sums = attach(rows, state, keys, "n").where(is_kept).groupBy(*keys).agg(
-        *(F.expr(f"max({name}) AS old_{name}") for name in ("n", "n_kept", "n_rounds", "mean", "std")),
-        F.expr("sum(frequency) AS n_kept"),
-        F.expr("sum(frequency * (value - mean)) / sum(frequency) AS shift"),
-        F.expr("sum(frequency * (value - mean) * (value - mean)) / sum(frequency) AS square"),
-        F.expr("min(value) AS minimum"),
-        F.expr("max(value) AS maximum"),
+def _judged(slices: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
+    """The slices with their group's statistics, and whether this round has them kept, cut or removed."""
+    group = f"OVER (PARTITION BY {', '.join(keys)})"
+    low_is_far, high_is_far = _is_far("low", sigmas), _is_far("high", sigmas)
+    fate = f"""CASE
+        WHEN NOT {low_is_far} AND NOT {high_is_far} THEN 'kept'
+        WHEN (low > mean AND {low_is_far}) OR (high < mean AND {high_is_far}) THEN 'removed'
+        ELSE 'cut'
+    END"""
+    shift = f"sum(n_in_slice * (centre - _pivot)) {group} / n_kept"
+    spread = f"sqrt(sum(squares + n_in_slice * pow(centre - mean, 2)) {group} / n_kept)"
+    return (
+        slices.selectExpr(
+            "*",
+            f"sum(n_in_slice) {group} AS n_kept",
+            f"min(low) {group} AS minimum",
+            f"max(high) {group} AS maximum",
+            f"sum(n_in_slice * centre) {group} / sum(n_in_slice) {group} AS _pivot",
+        )
+        .selectExpr("*", f"if(minimum = maximum, minimum, _pivot + {shift}) AS mean")
+        .selectExpr("*", f"if(minimum = maximum, 0, {spread}) AS std")
+        .selectExpr("*", f"{fate} AS fate")
+        .withColumn("n_rounds", F.expr(f"n_rounds + max(int(fate != 'kept')) {group}"))
     )
-    advanced = sums.selectExpr(
-        *keys,
-        "old_n AS n",
-        "n_kept",
-        "old_n_rounds + int(n_kept != old_n_kept) AS n_rounds",
-        "if(minimum = maximum, minimum, old_mean + shift) AS mean",
-        """CASE
-            WHEN minimum = maximum THEN 0
-            WHEN n_kept != old_n_kept AND shift * shift > square / 2 THEN double('Infinity')
-            ELSE sqrt(abs(square - shift * shift))
-        END AS std""",
-        "minimum",
-        "maximum",
-        "n_kept != old_n_kept OR (old_std = double('Infinity') AND square < old_std) AS is_active",
-    )
-    return advanced.unionByName(state.frame.where("NOT is_active"))
+
+
+def _is_far(value: str, sigmas: float) -> str:
+    return f"(nanvl(abs({value} - mean) - {double(sigmas)} * std, 0) > {double(_ON_THE_LIMIT)})"

@@ -74,6 +74,14 @@ def with_ranks(
     return ranked(selected.drop("_whole")).unionByName(skipped.drop("_whole"), allowMissingColumns=True)
 
 
+def with_slices(table: Staged, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_slice``, which cuts each oversized group into runs that one task can hold."""
+    cuts = cut_points(table, keys, order)
+    if cuts is None:
+        return table.frame.withColumn("_slice", F.lit(0))
+    return _sliced(table.frame, cuts, keys, order, "left")
+
+
 def cut_points(table: Staged, keys: Sequence[str], order: Sequence[str]) -> CutPoints | None:
     """Where to cut the oversized groups; None if there is no such group.
 

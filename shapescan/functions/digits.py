@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _HALF_WIDTH_SPLITTER = float((1 << 27) + 1)
@@ -30,22 +30,18 @@ def percentage(share: Column, places: int = 2) -> Column:
     return F.concat(fixed_point(share * 100, places), F.lit("%"))
 
 
-def with_significant_digits(rows: DataFrame, name: str, number: str, digits: int) -> DataFrame:
-    """Add column ``name``: the double nearest to column ``number`` written with ``digits`` significant digits.
+def significant_digits(number: str, digits: int) -> str:
+    """SQL for the double nearest to ``number`` written with ``digits`` significant digits.
 
     Scaling by a power of ten is exact up to 1e22. Only beyond that is the slow way through text taken.
     """
     powers = ", ".join(f"1e{power}D" for power in range(_LARGEST_EXACT_POWER_OF_TEN + 1))
     shift = f"if(abs({number}) < double('Infinity'), {digits - 1} - int(floor(log10(abs({number})))), NULL)"
+    scale = f"array({powers})[abs(_shift)]"
     rounded = f"""CASE
         WHEN _shift IS NULL THEN {number}
-        WHEN _scale IS NULL THEN double(format_string('%.{digits - 1}e', {number}))
-        WHEN _shift >= 0 THEN rint({number} * _scale) / _scale
-        ELSE rint({number} / _scale) * _scale
+        WHEN abs(_shift) > {_LARGEST_EXACT_POWER_OF_TEN} THEN double(format_string('%.{digits - 1}e', {number}))
+        WHEN _shift >= 0 THEN rint({number} * {scale}) / {scale}
+        ELSE rint({number} / {scale}) * {scale}
     END"""
-    return (
-        rows.selectExpr("*", f"{shift} AS _shift")
-        .selectExpr("*", f"get(array({powers}), abs(_shift)) AS _scale")
-        .withColumn(name, F.expr(rounded))
-        .drop("_shift", "_scale")
-    )
+    return f"transform(array({shift}), _shift -> {rounded})[0]"

@@ -5,50 +5,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shapescan.functions.digits import with_significant_digits
-from shapescan.operators.columns import name_at
+from shapescan.functions.digits import significant_digits
 from shapescan.plans.concurrency import side_by_side
 from shapescan.plans.projections import with_settled_column
 from shapescan.sources.layout import BENIGN, FEATURES, MALIGNANT, SIGNIFICANT_DIGITS
 from shapescan.sources.stores import replace_table
 
 _WORST_OFFSET = FEATURES.index("radius_worst") - FEATURES.index("radius_mean")
+_OWN_MEAN = f"get(_values, position - {_WORST_OFFSET})"
 _FEATURE_RULES = {
     "missing": "value IS NULL OR isnan(value)",
     "out_of_range": "value < 0 OR value = double('Infinity')",
-    "too_precise": "rounded != value",
-    "worst_below_mean": "double('-Infinity') < value AND value < own_mean AND own_mean < double('Infinity')",
+    "too_precise": f"{significant_digits('value', SIGNIFICANT_DIGITS)} != value",
+    "worst_below_mean": f"double('-Infinity') < value AND value < {_OWN_MEAN} AND {_OWN_MEAN} < double('Infinity')",
 }
+_RULES = (*_FEATURE_RULES, "unknown_diagnosis")
 
 
 def broken_rules(records: DataFrame) -> DataFrame:
     """One row per record id, field (``feature``) and rule that it breaks. No shuffle."""
-    diagnosis = F.col("diagnosis")
-    diagnosis_rule = F.when(diagnosis.isNull(), "missing").when(~diagnosis.isin(BENIGN, MALIGNANT), "unknown_diagnosis")
-    of_diagnosis = records.select("id", F.lit("diagnosis").alias("feature"), diagnosis_rule.alias("broken_rule"))
-
-    values = records.selectExpr("id", f"array({', '.join(FEATURES)}) AS features").selectExpr(
-        "*", "posexplode(features) AS (position, value)"
-    )
-    values = with_significant_digits(values, "rounded", "value", SIGNIFICANT_DIGITS).selectExpr(
-        "id", "position + 1 AS feature_no", "value", "rounded", f"get(features, position - {_WORST_OFFSET}) AS own_mean"
-    )
-    flags = " + ".join(f"if({is_broken}, {1 << bit}, 0)" for bit, is_broken in enumerate(_FEATURE_RULES.values()))
-    names = ", ".join(f"if(flags & {1 << bit} > 0, '{rule}', NULL)" for bit, rule in enumerate(_FEATURE_RULES))
-    of_features = (
-        with_settled_column(values, "flags", F.expr(flags))
+    names = ", ".join(f"if(flags & {1 << bit} > 0, '{rule}', NULL)" for bit, rule in enumerate(_RULES))
+    feature = F.get(F.lit(["diagnosis", *FEATURES]), "position").alias("feature")
+    return (
+        _with_flags(records)
+        .selectExpr("id", "posexplode(_flags) AS (position, flags)")
         .where("flags > 0")
-        .select("id", name_at(FEATURES, "feature_no"), F.expr(f"explode(array({names}))"))
+        .select("id", feature, F.expr(f"explode(array_compact(array({names}))) AS broken_rule"))
     )
-    return of_diagnosis.union(of_features).where("broken_rule IS NOT NULL")
+
+
+def split_by_validity(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records that break no rule, and the others. Rules are local to a row, so nothing is joined."""
+    judged = with_settled_column(_with_flags(records), "_is_clean", F.array_max("_flags") == 0)
+    clean, faulty = judged.where("_is_clean"), judged.where("NOT _is_clean")
+    return clean.drop("_flags", "_is_clean"), faulty.drop("_flags", "_is_clean")
 
 
 def validate_records(records: DataFrame, output_dir: str) -> DataFrame:
     """Split records, unchanged, into the tables ``clean`` and ``quarantine``; return the ``findings``."""
-    findings = replace_table(broken_rules(records), f"{output_dir}/findings")
-    side_by_side(
-        records.sparkSession,
-        lambda: replace_table(records.join(findings, "id", "left_anti"), f"{output_dir}/clean"),
-        lambda: replace_table(records.join(findings, "id", "left_semi"), f"{output_dir}/quarantine"),
-    )
-    return findings
+    clean, faulty = split_by_validity(records)
+
+    def explain_faulty() -> DataFrame:
+        return replace_table(broken_rules(replace_table(faulty, f"{output_dir}/quarantine")), f"{output_dir}/findings")
+
+    return side_by_side(records.sparkSession, explain_faulty, lambda: replace_table(clean, f"{output_dir}/clean"))[0]
+
+
+def _with_flags(records: DataFrame) -> DataFrame:
+    """Add ``_flags``: for the diagnosis and each feature, a bit for every rule that it breaks."""
+    of_diagnosis = f"""CASE
+        WHEN diagnosis IS NULL THEN {1 << _RULES.index("missing")}
+        WHEN diagnosis IN ('{BENIGN}', '{MALIGNANT}') THEN 0
+        ELSE {1 << _RULES.index("unknown_diagnosis")}
+    END"""
+    of_feature = " + ".join(f"if({is_broken}, {1 << bit}, 0)" for bit, is_broken in enumerate(_FEATURE_RULES.values()))
+    flags = f"array_prepend(transform(_values, (value, position) -> {of_feature}), {of_diagnosis}) AS _flags"
+    return records.withColumn("_values", F.array(*FEATURES)).selectExpr("*", flags).drop("_values")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shapescan.functions import labels
-from shapescan.functions.digits import fixed_point, percentage, with_significant_digits
+from shapescan.functions.digits import fixed_point, percentage, significant_digits
 from shapescan.functions.fields import MISSING_MARKERS, field_class
 from shapescan.functions.normal import upper_tail, with_normal_quantile
 from tests.support import table
@@ -75,7 +75,7 @@ def test_significant_digits_agree_with_printing(spark):
     short = [float(f"{digits}e{power}") for digits in (1000, 1234, 9999) for power in range(-320, 305, 7)]
     neighbours = [math.nextafter(10.0**power, side) for power in range(-9, 9) for side in (0, math.inf)]
     numbers = [0.0, -17.99, 5e-324, math.inf, *short, *neighbours, *random.lognormal(0, 9, 200).tolist()]
-    rounded = with_significant_digits(table(spark, "x double", zip(numbers)), "rounded", "x", 4)
+    rounded = table(spark, "x double", zip(numbers)).selectExpr("x", f"{significant_digits('x', 4)} AS rounded")
     assert all((row.rounded == row.x) == (float(f"{row.x:.3e}") == row.x) for row in rounded.collect())
 
 

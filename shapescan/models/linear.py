@@ -93,9 +93,9 @@ def class_counts(folds: int) -> Column:
     return F.expr(f"array({', '.join(pairs)})")
 
 
-def training_rows(rows: DataFrame, inputs: Column) -> DataFrame:
-    """Fold, class (0 or 1) and the array ``inputs``, as the passes expect them."""
-    return rows.select("fold", F.expr("int(is_positive) AS class"), inputs.alias("inputs"))
+def training_rows(rows: DataFrame, inputs: Column, *others: Column) -> DataFrame:
+    """Fold, class (0 or 1) and the array ``inputs``, as the passes expect them, and then any ``others``."""
+    return rows.select("fold", F.expr("int(is_positive) AS class"), inputs.alias("inputs"), *others)
 
 
 def train(rows: Staged, searches: Sequence[Newton]) -> None:

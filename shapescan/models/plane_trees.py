@@ -1,54 +1,45 @@
 """Exhaustive search for the few columns, and the small tree of planes, that classify best.
 
-A tree's first plane splits all rows. A second splits the side on which the first makes more
-training errors, and a third the other side. Each plane is the linear discriminant of the rows that
-reach it, which depends only on their sums and cross products. Those add up over partitions, so
-three passes over the rows fit and cross-validate the trees of all column subsets together.
+A tree's first plane splits all rows. A second splits the side on which the first leaves more training
+errors, and a third the other side (Bennett, 1992). Each is the least-violation plane of the rows that
+reach it, and each leaf predicts its majority.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from itertools import combinations
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shapescan.models.least_violation import least_violation_planes
 from shapescan.models.linear import fold_of, training_rows
 from shapescan.models.parameters import parameter_table
 from shapescan.models.scaling import robust_scales, standardized
 from shapescan.operators.features import Features
 from shapescan.operators.frequencies import Frequencies
-from shapescan.plans.arrays import ship_with_tasks, sum_over_rows
+from shapescan.plans.arrays import as_matrix, ship_with_tasks, sum_over_rows
+from shapescan.plans.ranking import with_ranks
 from shapescan.plans.staging import Staged, stage
 
 ship_with_tasks(__name__)
 
-_SCHEMA = (
-    "search_rank int, features string, n_features int, n_planes int, "
-    "n_records bigint, n_correct bigint, accuracy double"
-)
-_MAX_TREES = 500_000
-_FARTHEST_IQRS = 6.0
-_NEIGHBOURS = 3
-_SUBSETS_PER_BAND = 81
+_SUBSETS_AT_ONCE = 8
+_SUBSETS_PER_TASK = 1024
+_SINGLE_PRECISION_UP_TO = 1e4
+_SCORES = "subset bigint, places array<bigint>, correct array<bigint>"
 
 
-class _Band(NamedTuple):
-    """Subsets that share most of their columns, and so one small matrix product.
+class _Trees(NamedTuple):
+    """By subset and held-out fold: the planes of the root, of its lower and of its upper side, and what
+    the trees of one, two and three planes predict in each of the four cells that those make."""
 
-    ``places`` points from each subset into ``columns``, and ``products`` into ``left * right``.
-    """
-
-    subsets: slice
-    columns: np.ndarray
-    places: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    products: np.ndarray
+    planes: np.ndarray
+    predictions: np.ndarray
 
 
 def search_plane_trees(
@@ -57,148 +48,141 @@ def search_plane_trees(
     columns: Sequence[str],
     id_column: str,
     max_features: int = 4,
-    folds: int = 5,
-    top: int = 10,
+    folds: int = 10,
+    max_training_rows: int = 600,
+    n_finalists: int = 20,
 ) -> DataFrame:
-    """The ``top`` subsets for each number of columns and of planes, by cross-validated accuracy.
+    """Every subset of up to ``max_features`` columns under one, two and three planes, ranked by accuracy.
 
-    ``search_rank`` is the place among all candidates; simpler ones win ties. Every row with a class
-    takes part, so that all candidates are judged on the same rows: a missing value stands at its
-    column's median, and a wild one is pulled in to six interquartile ranges.
+    Tasks share out the subsets and cross-validate each on the same sample of ``max_training_rows`` rows.
+    For each number of columns and of planes, the best ``n_finalists`` are then scored on all rows that
+    have a class, every row by the tree that did not see its fold. ``n_records``, ``n_correct`` and
+    ``accuracy`` refer to all rows for a finalist and else to the sample. ``search_rank`` puts finalists
+    first, and simpler candidates win ties. A missing value stands at its column's median.
     """
-    n_trees = folds * sum(math.comb(len(columns), size) for size in range(1, max_features + 1))
-    if n_trees > _MAX_TREES:
-        raise ValueError(f"{n_trees} trees are too many to fit at once; use fewer columns or folds")
     labelled = table.withColumns({"fold": fold_of(id_column, folds), "is_positive": is_positive})
     labelled = labelled.where("is_positive IS NOT NULL")
     scales = robust_scales(Frequencies.of(Features.wide(labelled, columns)), columns)
-    inputs = F.concat(standardized(scales, _FARTHEST_IQRS), F.lit([0.0, 1.0]))
-    rows = stage(training_rows(labelled, inputs).sortWithinPartitions("fold", "class"))
-
-    subsets = _subsets(len(columns), max_features)
-    n_correct = _cross_validate(rows, subsets, folds)
-    return parameter_table(table.sparkSession, _best(subsets, columns, n_correct, rows.n_rows, top), _SCHEMA)
-
-
-def _subsets(n_columns: int, max_features: int) -> np.ndarray:
-    """One row of input positions per subset, padded with the zero input and ending in the constant."""
-    padded = [
-        (*subset, *[n_columns] * (max_features - size), n_columns + 1)
-        for size in range(1, max_features + 1)
-        for subset in combinations(range(n_columns), size)
-    ]
-    return np.array(sorted(padded, key=lambda subset: [place // _NEIGHBOURS for place in subset]))
-
-
-def _bands(subsets: np.ndarray) -> list[_Band]:
-    first, second = np.triu_indices(subsets.shape[1])
-    bands = []
-    for start in range(0, len(subsets), _SUBSETS_PER_BAND):
-        members = slice(start, start + _SUBSETS_PER_BAND)
-        columns, places = np.unique(subsets[members], return_inverse=True)
-        pairs, products = np.unique(places[:, first] * len(columns) + places[:, second], return_inverse=True)
-        bands.append(_Band(members, columns, places, *np.divmod(pairs, len(columns)), products))
-    return bands
-
-
-def _cross_validate(rows: Staged, subsets: np.ndarray, folds: int) -> np.ndarray:
-    """Held-out rows classed rightly, by number of planes and subset.
-
-    Cross products are indexed by class, held-out fold, subset and pair of the subset's inputs.
-    """
-    bands, width = _bands(subsets), subsets.max() + 1
-    first, second = np.triu_indices(subsets.shape[1])
-    by_fold = _one_pass(rows, (2, folds, width, width), _add_products)
-    training = (by_fold.sum(axis=1, keepdims=True) - by_fold)[:, :, subsets[:, first], subsets[:, second]]
-    roots = _discriminants(training)
-
-    above = _one_pass(rows, training.shape, _add_products_above, bands, roots)
-    below = training - above
-    splits_above_first = above[0, ..., -1] >= below[1, ..., -1]
-    trees = np.stack([roots, _discriminants(above), _discriminants(below)], axis=1)
-    return _one_pass(rows, (3, len(subsets)), _add_correct, bands, trees, splits_above_first)
-
-
-def _one_pass(rows: Staged, shape: tuple[int, ...], add: Callable[..., None], *model: object) -> np.ndarray:
-    """Sum ``add(total, fold, label, inputs, *model)`` over runs of rows; ``_MAX_TREES`` bounds the model."""
-
-    def term(block: np.ndarray) -> np.ndarray:
-        total, cells = np.zeros(shape), (2 * block[:, 0] + block[:, 1]).astype(int)
-        for cell in np.unique(cells):
-            members = block[cells == cell, 2:]
-            for run in np.array_split(members, math.ceil(len(members) / 1024)):
-                add(total, *divmod(cell, 2), np.ascontiguousarray(run.T, dtype=np.float32), *model)
-        return total
-
-    return sum_over_rows(rows, shape, term)
-
-
-def _discriminants(products: np.ndarray) -> np.ndarray:
-    """Linear discriminants with pooled covariance. Where a class is absent, the other always wins."""
-    size = math.isqrt(2 * products.shape[-1])
-    square = np.zeros((size, size), dtype=int)
-    square[np.triu_indices(size)] = np.arange(products.shape[-1])
-    square = np.maximum(square, square.T)
-    counts, sums = products[..., -1], products[..., square[-1, :-1]]
-    means = sums / np.maximum(counts, 1)[..., None]
-    scatter = products.sum(axis=0)[..., square[:-1, :-1]] - np.einsum("c...i,c...j->...ij", sums, means)
-    covariance = scatter / np.maximum(counts.sum(axis=0), 1)[..., None, None] + 1e-4 * np.eye(size - 1)
-    slopes = np.linalg.solve(covariance, (means[1] - means[0])[..., None])[..., 0]
-    slopes *= (counts.min(axis=0) > 0)[..., None]
-    intercepts = np.log((counts[1] + 0.5) / (counts[0] + 0.5)) - (slopes * means.mean(axis=0)).sum(axis=-1)
-    return np.concatenate([slopes, intercepts[..., None]], axis=-1).astype(np.float32)
-
-
-def _scores(band: _Band, planes: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    """Scores by plane, subset of the band and row."""
-    dense = np.zeros((len(planes), len(band.places), len(band.columns)), dtype=np.float32)
-    dense[:, np.arange(len(band.places))[:, None], band.places] = planes
-    return (dense.reshape(-1, len(band.columns)) @ inputs).reshape(*dense.shape[:2], -1)
-
-
-def _add_products(total: np.ndarray, fold: int, label: int, inputs: np.ndarray) -> None:
-    total[label, fold] += inputs.astype(float) @ inputs.T
-
-
-def _add_products_above(
-    total: np.ndarray, fold: int, label: int, inputs: np.ndarray, bands: list[_Band], roots: np.ndarray
-) -> None:
-    trained = np.arange(len(roots)) != fold
-    for band in bands:
-        local = inputs[band.columns]
-        scores = _scores(band, roots[trained, band.subsets], local)
-        is_above = np.greater(scores, 0, out=scores).reshape(-1, local.shape[1])
-        sums = (is_above @ (local[band.left] * local[band.right]).T).reshape(*scores.shape[:2], -1)
-        total[label, trained, band.subsets] += sums[:, np.arange(len(band.places))[:, None], band.products]
-
-
-def _add_correct(
-    total: np.ndarray,
-    fold: int,
-    label: int,
-    inputs: np.ndarray,
-    bands: list[_Band],
-    trees: np.ndarray,
-    splits_above_first: np.ndarray,
-) -> None:
-    for band in bands:
-        root, above, below = np.packbits(_scores(band, trees[fold, :, band.subsets], inputs[band.columns]) > 0, axis=-1)
-        by_root, kept, gained = np.bitwise_count([root, root & above, ~root & below]).sum(axis=-1, dtype=int)
-        two_planes = np.where(splits_above_first[fold, band.subsets], kept, by_root + gained)
-        called_positive = np.stack([by_root, two_planes, kept + gained])
-        total[:, band.subsets] += called_positive if label else inputs.shape[1] - called_positive
-
-
-def _best(
-    subsets: np.ndarray, columns: Sequence[str], n_correct: np.ndarray, n_records: int, top: int
-) -> Iterator[tuple]:
-    planes, members = np.divmod(np.arange(n_correct.size), len(subsets))
-    sizes = (subsets < len(columns)).sum(axis=1)[members]
-    order = np.lexsort((members, sizes, planes, -n_correct.ravel()))
-    kinds = (sizes * 3 + planes)[order]
-    for place in sorted(place for kind in np.unique(kinds) for place in np.flatnonzero(kinds == kind)[:top]):
-        candidate = order[place]
-        names = [columns[i] for i in subsets[members[candidate]] if i < len(columns)]
-        correct = int(n_correct.flat[candidate])
-        accuracy = correct / n_records if n_records else None
-        yield int(place) + 1, ",".join(names), len(names), int(planes[candidate]) + 1, n_records, correct, accuracy
+    inputs = F.concat(standardized(scales), F.lit([0.0, 1.0]))
+    rows = stage(training_rows(labelled, inputs, F.xxhash64(id_column).alias("priority")))
+    sample = _sample(rows, max_training_rows)
+    candidates = stage(_cross_validated(table, sample, len(columns), max_features, folds))
+
+    best_first = Window.partitionBy("n_features", "n_planes").orderBy(F.desc("sample_correct"), "subset")
+    finalists = candidates.frame.withColumn("place", F.row_number().over(best_first)).where(f"place <= {n_finalists}")
+    final = _scored_on_all(rows.projected(rows.frame.drop("priority")), sample, finalists, folds)
+    scored = candidates.frame.join(F.broadcast(final), ["subset", "n_planes"], "left").selectExpr(
+        "*", "0 AS search", "all_correct IS NULL AS is_out", "-coalesce(all_correct, sample_correct) AS rarity"
+    )
+    order = ["is_out", "rarity", "n_planes", "n_features", "subset"]
+    places = F.slice("places", 1, F.col("n_features")).cast("array<int>")
+    names = F.transform(places, lambda place: F.get(F.lit(list(columns)), place))
+    ranked = with_ranks(candidates.reworked(scored), ["search"], order, F.lit(1)).withColumn("names", names)
+    return ranked.selectExpr(
+        "n_before + 1 AS search_rank",
+        "array_join(names, ',') AS features",
+        "n_features",
+        "n_planes",
+        "NOT is_out AS is_finalist",
+        f"if(is_out, {len(sample)}L, {rows.n_rows}L) AS n_records",
+        "-rarity AS n_correct",
+        "try_divide(n_correct, n_records) AS accuracy",
+        f"try_divide(sample_correct, {len(sample)}) AS sample_accuracy",
+    )
+
+
+def _sample(rows: Staged, max_rows: int) -> np.ndarray:
+    """The rows with the lowest priorities. Only a few more than wanted pass the filter and are sorted."""
+    share = min(1.0, (max_rows + 8 * math.sqrt(max_rows) + 16) / max(1, rows.n_rows))
+    likely = rows.frame.where(F.col("priority") / 2.0**64 + 0.5 <= share)
+    batches = likely.orderBy("priority", "inputs").limit(max_rows).drop("priority").toArrow().combine_chunks()
+    return as_matrix(batches.to_batches()[0]) if len(batches) else np.empty((0, 0))
+
+
+def _cross_validated(table: DataFrame, sample: np.ndarray, n_columns: int, max_features: int, folds: int) -> DataFrame:
+    """A row per subset and number of planes. Subsets are numbered, so no one place ever lists them all."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            subsets = np.array([_subset(no, n_columns, max_features) for no in batch["id"].to_pylist()])
+            correct = np.zeros((len(subsets), 3), np.int64)
+            if len(sample):
+                lots = _in_lots(subsets)
+                correct = np.vstack([_count_correct(sample, few, _fit(sample, few, folds)) for few in lots])
+            yield pa.record_batch({"subset": batch["id"], "places": subsets.tolist(), "correct": correct.tolist()})
+
+    spark = table.sparkSession
+    n_subsets = sum(math.comb(n_columns, size) for size in range(1, max_features + 1))
+    numbers = spark.range(n_subsets, numPartitions=1 + n_subsets // _SUBSETS_PER_TASK)
+    return (
+        numbers.mapInArrow(score, _SCORES)
+        .selectExpr("*", f"size(filter(places, no -> no < {n_columns})) AS n_features", "posexplode(correct)")
+        .selectExpr("subset", "places", "n_features", "pos + 1 AS n_planes", "col AS sample_correct")
+    )
+
+
+def _scored_on_all(rows: Staged, sample: np.ndarray, finalists: DataFrame, folds: int) -> DataFrame:
+    """``all_correct`` of each finalist, from one pass over the rows."""
+    chosen, scores = finalists.collect() if len(sample) else [], []
+    if chosen:
+        lots = _in_lots(np.array([row.places for row in chosen]))
+        fitted = [(few, _fit(sample, few, folds)) for few in lots]
+        correct = sum_over_rows(
+            rows, (len(chosen), 3), lambda block: np.vstack([_count_correct(block, *each) for each in fitted])
+        )
+        scores = [(row.subset, row.n_planes, int(own[row.n_planes - 1])) for row, own in zip(chosen, correct)]
+    return parameter_table(finalists.sparkSession, scores, "subset bigint, n_planes int, all_correct bigint")
+
+
+def _subset(number: int, n_columns: int, max_features: int) -> list[int]:
+    """The input positions of a numbered subset, padded with the zero input and ending in the constant."""
+    size = 1
+    while number >= (of_this_size := math.comb(n_columns, size)):
+        number, size = number - of_this_size, size + 1
+    places = []
+    for place in range(n_columns):
+        with_it = math.comb(n_columns - place - 1, size - len(places) - 1) if len(places) < size else 0
+        if number < with_it:
+            places.append(place)
+        else:
+            number -= with_it
+    return [*places, *[n_columns] * (max_features - size), n_columns + 1]
+
+
+def _in_lots(subsets: np.ndarray) -> list[np.ndarray]:
+    return np.split(subsets, range(_SUBSETS_AT_ONCE, len(subsets), _SUBSETS_AT_ONCE))
+
+
+def _fit(sample: np.ndarray, subsets: np.ndarray, folds: int) -> _Trees:
+    """``sample`` has a row of fold, class and inputs for each record."""
+    labels, inputs = sample[:, 1] > 0, sample[:, 2:].T[subsets]
+    if np.abs(sample).max() < _SINGLE_PRECISION_UP_TO:
+        inputs = inputs.astype(np.float32)
+    trained = (sample[:, 0] != np.arange(folds)[:, None])[None, :, None]
+    root = least_violation_planes(inputs, labels, trained)
+    above = root @ inputs[:, None] > 0
+    sides = np.concatenate([~above, above], axis=2) & trained
+    planes = np.concatenate([root, least_violation_planes(inputs, labels, sides)], axis=2)
+
+    in_cell = (_cells(planes @ inputs[:, None])[:, :, None] == np.arange(4)[:, None]) & trained
+    by_cell = np.stack([np.count_nonzero(in_cell & (labels == label), axis=-1) for label in (False, True)])
+    by_side = by_cell[..., ::2] + by_cell[..., 1::2]
+    one, three = np.repeat(by_side[1] > by_side[0], 2, axis=-1), by_cell[1] > by_cell[0]
+    is_split_first = by_side.min(axis=0).argmax(axis=-1)[..., None] == np.arange(4) // 2
+    return _Trees(planes, np.stack([one, np.where(is_split_first, three, one), three], axis=2))
+
+
+def _cells(scores: np.ndarray) -> np.ndarray:
+    root, lower, upper = np.moveaxis(scores > 0, -2, 0)
+    return 2 * root + np.where(root, upper, lower)
+
+
+def _count_correct(block: np.ndarray, subsets: np.ndarray, trees: _Trees) -> np.ndarray:
+    """By subset and number of planes: the rows that the tree without their fold classes rightly."""
+    correct = np.zeros((len(subsets), 3), np.int64)
+    for fold in range(trees.planes.shape[1]):
+        held_out = block[block[:, 0] == fold]
+        cells = _cells(trees.planes[:, fold] @ held_out[:, 2:].T[subsets])
+        predicted = np.take_along_axis(trees.predictions[:, fold], cells[:, None], axis=-1)
+        correct += np.count_nonzero(predicted == (held_out[:, 1] > 0), axis=-1)
+    return correct

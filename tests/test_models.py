@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shapescan.models.box_cox import box_cox_normalization
 from shapescan.models.families import distribution_family_fit
+from shapescan.models.least_violation import least_violation_planes
 from shapescan.models.linear import fold_of
 from shapescan.models.logistic import fit_logistic, probability
 from shapescan.models.mixture import two_normal_mixture
@@ -128,40 +129,41 @@ def test_logistic_model_is_never_worse_than_one_threshold(spark, any_size, sign)
     assert all(row.p > 0.99 if row.label else row.p < 0.01 for row in scored)
 
 
-def discriminant(inputs, labels):
-    if labels.all() or not labels.any():
-        return lambda rows: np.full(len(rows), labels.any())
-    low, high = inputs[~labels].mean(axis=0), inputs[labels].mean(axis=0)
-    deviations = inputs - np.where(labels[:, None], high, low)
-    slopes = np.linalg.solve(deviations.T @ deviations / len(inputs) + 1e-4 * np.eye(len(low)), high - low)
-    odds = np.log((labels.sum() + 0.5) / ((~labels).sum() + 0.5))
-    return lambda rows: (rows - (low + high) / 2) @ slopes + odds > 0
+def violation(plane, inputs, labels):
+    scores = inputs @ plane
+    return np.maximum(0, 1 - scores[labels]).mean(axis=0) + np.maximum(0, 1 + scores[~labels]).mean(axis=0)
 
 
-def tree_predictions(inputs, labels, unseen):
-    root = discriminant(inputs, labels)
-    side, unseen_side = root(inputs), root(unseen)
-    above, below = (discriminant(inputs[part], labels[part])(unseen) for part in (side, ~side))
-    splits_above = (side & ~labels).sum() >= (~side & labels).sum()
-    two_planes = unseen_side & above if splits_above else unseen_side | below
-    return np.array([unseen_side, two_planes, np.where(unseen_side, above, below)])
+@pytest.mark.parametrize("precision", [np.float32, np.float64])
+@pytest.mark.parametrize("distance", [0, 2, 20])
+def test_small_planes_reach_the_best_vertex_of_their_linear_program(distance, precision):
+    inputs, labels = classes(60, distance)
+    inputs[:, 2] = 1
+    halves = np.arange(60) % 2 == np.arange(2)[:, None]
+    planes = least_violation_planes(inputs.T[None].astype(precision), labels, halves[None, None])
+    for plane, half in zip(planes[0, 0], halves):
+        own, own_labels, triples = inputs[half], labels[half], np.array(list(combinations(range(30), 3)))
+        vertices = np.linalg.solve(own[triples], np.where(own_labels, 1.0, -1.0)[triples][..., None])[..., 0]
+        least = violation(vertices.T, own, own_labels).min()
+        assert violation(plane, own, own_labels) == pytest.approx(least, abs=0.005)
 
 
-def test_tree_search_agrees_with_fitting_every_tree_alone(spark):
-    inputs = np.random.default_rng(4).normal(size=(900, 3))
-    labels = (inputs[:, 0] > 0.8) | (inputs[:, 1] > 1.2) | (inputs[:, 0] < -1.9)
-    rows = labelled(spark, inputs, labels, [(-1, None, NAN, None, 0.0)])
-    folds = np.array([row[1] for row in sorted(rows.where("id >= 0").select("id", fold_of("id", 5)).collect())])
-    found = by(search_plane_trees(rows, F.col("label"), INPUTS, "id", max_features=2), "features", "n_planes")
+def test_tree_search_finds_the_columns_and_planes_that_a_shape_needs(spark):
+    inputs = np.random.default_rng(4).normal(size=(3000, 3))
+    labels = np.abs(inputs[:, 0] + inputs[:, 2] + 0.75) > 1.25
+    rows = labelled(spark, inputs, labels, [(-1, None, NAN, None, 0.0), (-2, False, NAN, None, -1e300)])
+    found = search_plane_trees(rows, F.col("label"), INPUTS, "id", max_features=2, n_finalists=1)
+    found = by(found, "features", "n_planes")
     assert sorted(row.search_rank for row in found.values()) == list(range(1, 19))
-    assert min(found.values()).accuracy == max(row.accuracy for row in found.values())
-
-    scaled = (inputs - np.median(inputs, axis=0)) / np.subtract(*np.percentile(inputs, [75, 25], axis=0))
-    for subset in [*combinations(range(3), 1), *combinations(range(3), 2)]:
-        x = scaled[:, subset]
-        correct = sum(
-            (tree_predictions(x[~held_out], labels[~held_out], x[held_out]) == labels[held_out]).sum(axis=1)
-            for held_out in (folds == fold for fold in range(5))
-        )
-        names = ",".join(INPUTS[i] for i in subset)
-        assert [found[names, planes].n_correct for planes in (1, 2, 3)] == correct.tolist()
+    assert found["a,c", 3].search_rank == 1 and found["a,c", 3].accuracy > 0.97 > found["a,c", 1].accuracy > 0.8
+    assert found["b", 1].accuracy == pytest.approx(1 - labels.mean(), abs=0.06)
+    assert sorted(row.n_records for row in found.values()) == [600] * 12 + [3001] * 6
+    assert all(row.is_finalist == (row.search_rank <= 6) for row in found.values())
+
+
+def test_tree_search_takes_any_number_of_columns_and_no_rows(spark):
+    names = [f"c{no}" for no in range(40)]
+    rows = spark.range(0).selectExpr("id", *(f"double(id) AS {name}" for name in names))
+    found = search_plane_trees(rows, F.col("id") > 3, names, "id")
+    sizes = found.agg(F.count("*"), F.count_distinct("features"), F.max("accuracy")).first()
+    assert tuple(sizes) == (3 * 102_090, 102_090, None)

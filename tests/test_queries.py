@@ -240,8 +240,13 @@ def test_predictions_beat_the_best_single_threshold(spark, medium):
         assert (labelled.predicted == labelled.diagnosis).sum() >= max(right.max(), len(right) - right.min())
 
 
-def test_plane_tree_feature_search(spark, small):
-    found = fits.plane_tree_feature_search(spark, small).toPandas().sort_values("search_rank")
-    assert found.groupby(["n_features", "n_planes"]).size().tolist() == [10] * 12
-    assert found.accuracy.is_monotonic_decreasing and found.search_rank.iloc[0] == 1
-    assert found.accuracy.iloc[0] > found[found.n_features == 1].accuracy.max() > 0.85
+def test_plane_tree_feature_search(spark, medium):
+    found = fits.plane_tree_feature_search(spark, medium).toPandas().sort_values("search_rank")
+    finalists = found[found.is_finalist]
+    assert found.search_rank.tolist() == list(range(1, 3 * 31_930 + 1))
+    assert finalists.groupby(["n_features", "n_planes"]).size().tolist() == [20] * 12
+    assert finalists.accuracy.is_monotonic_decreasing
+    assert (finalists.n_records == load(medium, "biopsies").diagnosis.isin(["B", "M"]).sum()).all()
+    assert found.accuracy.iloc[0] > finalists[finalists.n_features == 1].accuracy.max() > 0.85
+    known_plane = fits.separating_plane_cross_validation(spark, medium).toPandas()
+    assert found.accuracy.iloc[0] >= (known_plane.predicted == known_plane.diagnosis).mean() - 0.005

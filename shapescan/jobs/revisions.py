@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from shapescan.operators.features import Features, with_blank_row
 from shapescan.operators.moments import merge_summaries, moment_summaries, with_moment_statistics
-from shapescan.plans.staging import scratch_scope, stage
+from shapescan.plans.lookup import attach
+from shapescan.plans.staging import Staged, scratch_scope, stage
 from shapescan.sources.stores import VersionedTable, replace_partitions
 
+_MAX_LISTED_IDS = 256
 _STAMP = ("revised_at", "revision_id")
 _BLOCK = ("level", "block")
 _REVISION_TYPES = {"revised_at": "timestamp_ntz", "revision_id": "bigint", "revision_kind": "string"}
@@ -33,9 +35,9 @@ class RecordStore:
     Withdrawals are remembered, so an older revision that arrives late cannot revive a record.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, cluster_by: Sequence[str] = ()) -> None:
+    def __init__(self, spark: SparkSession, folder: str, sorted_by_id: bool = False) -> None:
         self._spark = spark
-        self._cluster_by = cluster_by
+        self._sorted_by_id = sorted_by_id
         self._base = VersionedTable(spark, f"{folder}/base")
         self._changes = VersionedTable(spark, f"{folder}/changes", lambda rows: deciding_revisions(rows, ["id"]))
 
@@ -46,27 +48,52 @@ class RecordStore:
 
     def apply(self, revisions: DataFrame) -> None:
         """Insert, update and delete. Revisions that are repeated or superseded change nothing."""
+        with scratch_scope(self._spark):
+            self.commit(self.decisive(revisions))
+
+    def decisive(self, revisions: DataFrame) -> Staged:
+        """Those of the revisions that would change the table, at most one per id."""
         base = self._base.read()
         typed = revisions.withColumns({name: F.col(name).cast(kind) for name, kind in _REVISION_TYPES.items()})
         latest = deciding_revisions(typed, ["id"])
         applied = base.where("revision_id IS NOT NULL").unionByName(self._all_changes(base))
         applied = applied.select(F.col("id").alias("applied_id"), F.struct(*_STAMP).alias("applied_stamp"))
         is_superseded = (F.col("id") == F.col("applied_id")) & (F.struct(*_STAMP) <= F.col("applied_stamp"))
-        with scratch_scope(self._spark):
-            decisive = stage(latest.join(applied, is_superseded, "left_anti").select(*base.columns))
-            if decisive.n_rows:
-                self._changes.append(decisive.frame)
+        return stage(latest.join(applied, is_superseded, "left_anti").select(*base.columns))
+
+    def difference(self, decisive: Staged) -> DataFrame:
+        """The records that ``commit`` would add, with a ``_sign`` of 1, and those it would take away, with -1.
+
+        The ids of a small batch are pushed into the scan, where a sorted table skips all other pages.
+        """
+        ids = Staged(decisive.frame.select("id"), decisive.n_rows, 16 * decisive.n_rows)
+        if decisive.n_rows <= _MAX_LISTED_IDS:
+            replaced = self.read().where(F.col("id").isin([row.id for row in ids.frame.collect()]))
+        else:
+            replaced = attach(self.read(), ids, ["id"], how="left_semi")
+        added = decisive.frame.where(_IS_PRESENT).select(*replaced.columns)
+        return added.withColumn("_sign", F.lit(1)).union(replaced.withColumn("_sign", F.lit(-1)))
+
+    def commit(self, decisive: Staged) -> None:
+        """Store the result of ``decisive``."""
+        if decisive.n_rows:
+            self._changes.append(decisive.frame)
 
     def read(self) -> DataFrame:
         """The current records, with the deciding ``revision_id``; null for untouched ones."""
         return self._resolved().where(_IS_PRESENT).drop("revised_at", "revision_kind")
 
     def compact(self) -> None:
-        """Rewrite the base table with the changes in it. Worth doing once they are a good part of it."""
+        """Rewrite the base table with the changes in it."""
         resolved = self._resolved()
         self._base.replace(self._clustered(resolved))
         self._changes.replace(resolved.limit(0))
 
+    def compact_if_worthwhile(self) -> None:
+        """Compact once the stored changes number a quarter of the base table."""
+        if self._changes.exists() and 4 * self._changes.read().count() > self._base.read().count():
+            self.compact()
+
     def _resolved(self) -> DataFrame:
         base = self._base.read()
         changes = self._all_changes(base)
@@ -76,9 +103,7 @@ class RecordStore:
         return self._changes.read() if self._changes.exists() else base.limit(0)
 
     def _clustered(self, records: DataFrame) -> DataFrame:
-        if not self._cluster_by:
-            return records
-        return records.repartition(*self._cluster_by).sortWithinPartitions(*self._cluster_by)
+        return records.orderBy("id") if self._sorted_by_id else records
 
 
 def deciding_revisions(revisions: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,77 +2,59 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shapescan.jobs.revisions import RecordStore
+from shapescan.operators.columns import working_name
+from shapescan.operators.exact_sums import exact_statistics, exact_sums, merge_exact_sums
 from shapescan.operators.features import Features
-from shapescan.operators.moments import merge_summaries, moment_summaries, with_moment_statistics
-from shapescan.plans.staging import scratch_scope, stage
 from shapescan.streaming.base import LiveJob
 
-_MAX_BUCKETS = 1 << 20
-_MAX_LISTED_BUCKETS = 10_000
-
 
 class LiveRevisedProfile(LiveJob):
     """n, mean and variance of ``columns`` for each value of ``by`` among the current records.
 
-    Records are stored in hash buckets of their ids, with moment summaries for each bucket. A batch
-    reads only the buckets that it revises and summarises them afresh. Subtracting old values would
-    be cheaper still, but would leave their rounding errors in the profile for good.
+    A batch aggregates only the records that it revises: it subtracts their old values from stored sums
+    and adds the new ones. The sums are exact, so a replaced value leaves not even a rounding error.
     """
 
     def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str], by: str) -> None:
         super().__init__(spark, folder)
         self._columns = columns
         self._by = by
-        self._records = RecordStore(spark, f"{folder}/records", cluster_by=["bucket"])
-        self._layout = self._table("layout")
-        self._summaries = self._table("bucket_summaries")
+        self._keys = (working_name(by), "feature_no")
+        self._records = RecordStore(spark, f"{folder}/records", sorted_by_id=True)
+        self._sums = self._table("sums", fold=lambda sums: merge_exact_sums(sums, self._keys))
         self._profile = self._table("profile")
 
-    def create(self, records: DataFrame, bucket_rows: int = 16_384) -> None:
+    def create(self, records: DataFrame) -> None:
         """Store the starting records and publish their profile, unless that has been done."""
-        if self._profile.exists():
-            return
-        n_buckets = min(_MAX_BUCKETS, max(1, math.ceil(records.count() / bucket_rows)))
-        self._layout.replace(self._spark.sql(f"SELECT {n_buckets} AS n_buckets"), version=0)
-        self._records.create(records.withColumn("bucket", self._bucket))
-        with scratch_scope(self._spark):
-            self._refresh(None)
+        if not self._profile.exists():
+            self._records.create(records)
+            self._publish(self._add_to_sums(self._records.read().withColumn("_sign", F.lit(1)), step=0))
 
     def current(self) -> DataFrame:
         return self._profile.read()
 
-    @cached_property
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(self._layout.read().first().n_buckets)).cast("int")
-
     def _writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"profile": self._each_batch(feed.withColumn("bucket", self._bucket), self._add_batch)}
-
-    def _add_batch(self, revisions: DataFrame, _: int) -> None:
-        """Every step gives the same result when repeated, so a batch can be replayed after a stop."""
-        batch = stage(revisions, buckets=F.collect_set("bucket"))
-        if batch.n_rows:
-            self._records.apply(batch.frame)
-            buckets = batch.observed["buckets"]
-            self._refresh(buckets if len(buckets) <= _MAX_LISTED_BUCKETS else None)
-
-    def _refresh(self, buckets: Sequence[int] | None) -> None:
-        """Summarise these buckets again, or all for None, and publish the merged profile."""
-        is_stale = "true" if buckets is None else f"bucket IN ({', '.join(map(str, buckets))})"
-        features = Features.wide(self._records.read().where(is_stale), self._columns, by=["bucket", self._by])
-        summaries = moment_summaries(features.values(), features.keys, F.expr("count(1) AS n_records"))
-        if buckets is not None:
-            summaries = summaries.unionByName(self._summaries.read().where(f"NOT {is_stale}"))
-        self._summaries.replace(summaries)
-        n_records = F.expr("sum(n_records) AS n_records")
-        merged = merge_summaries(self._summaries.read(), [self._by, "feature_no"], n_records)
-        self._profile.replace(features.named(with_moment_statistics(merged), "n_records", "n", "mean", "variance"))
+        return {"profile": self._each_batch(feed, self._add_batch)}
+
+    def _add_batch(self, revisions: DataFrame, batch_no: int) -> None:
+        """The sums are stored before the records change, and once per batch, so a replay cannot spoil them."""
+        decisive = self._records.decisive(revisions)
+        features = self._add_to_sums(self._records.difference(decisive), step=batch_no + 1)
+        self._records.commit(decisive)
+        self._publish(features)
+        self._records.compact_if_worthwhile()
+
+    def _add_to_sums(self, signed_records: DataFrame, step: int) -> Features:
+        features = Features.wide(signed_records, self._columns, by=[self._by])
+        self._sums.append(exact_sums(features.values(carry=["_sign"]), self._keys, "_sign"), step)
+        return features
+
+    def _publish(self, features: Features) -> None:
+        self._profile.replace(features.named(exact_statistics(self._sums.read(), self._keys)))

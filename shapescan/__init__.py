@@ -23,7 +23,7 @@ from shapescan.operators.shape import (
     format_statistics,
 )
 from shapescan.plans.staging import scratch_scope
-from shapescan.sources.csv import read_csv, write_csv
+from shapescan.sources.csv import read_csv, scan_csv, write_csv
 
 __all__ = [
     "Features",
@@ -50,6 +50,7 @@ __all__ = [
     "quantile_spread",
     "quantiles",
     "read_csv",
+    "scan_csv",
     "scratch_scope",
     "shapiro_wilk",
     "table_overview",

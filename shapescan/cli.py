@@ -9,19 +9,25 @@ from collections.abc import Callable, Sequence
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shapescan.functions.literals import quoted
+from shapescan.jobs.csv_profile import profile_csv
 from shapescan.jobs.deliveries import DeliveryLoader
 from shapescan.jobs.reports import analyze_distributions, describe_records, publish_table_profiles
+from shapescan.plans.staging import scratch_scope
 from shapescan.queries import categorical, columns, distributions, estimates, files, fits, normality, numeric, upkeep
 from shapescan.session import create_session
 from shapescan.sources.files import require_input
+from shapescan.sources.layout import FIELDS, MEASURES
 from shapescan.sources.records import read_deliveries, read_lines
 from shapescan.sources.stores import replace_table
 from shapescan.streaming.deliveries import LiveDeliveryProfile
 
 _REPORT_MODULES = (columns, numeric, categorical, distributions, normality, files, upkeep, estimates, fits)
 _ROWS_SHOWN = 40
-_CRLF_HELP = "lines end in a carriage return and a line feed, as on Windows"
+_EITHER_LINE_END = None
+_COLUMN_ORDER = (*FIELDS, *MEASURES, *files.EXPORTED_COLUMNS)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -51,9 +57,12 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, run in {"describe": _describe, "distributions": _distributions, "load": _load, "follow": _follow}.items():
         job = command(name, run)
-        job.add_argument("--crlf", dest="line_end", action="store_const", const="\r\n", default="\n", help=_CRLF_HELP)
         job.add_argument("input", help="a headerless CSV file of records, or a folder or pattern of them")
         job.add_argument("output_dir")
+    sheet = command("profile-csv", _profile_csv)
+    sheet.add_argument("input", help="a headerless CSV file, or a folder or pattern of them")
+    sheet.add_argument("output_dir")
+    sheet.add_argument("names", nargs="+", help="the names of the fields, in order")
     profile = command("profile", _profile)
     profile.add_argument("tables", nargs="+", help="Parquet files or folders")
     profile.add_argument("output_dir")
@@ -67,28 +76,33 @@ def _parser() -> argparse.ArgumentParser:
 
 def _describe(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Mode, median, mean, variance and quartiles of every field of CSV records."""
-    return describe_records(spark, options.input, options.output_dir, options.line_end).orderBy("field_no")
+    return describe_records(spark, options.input, options.output_dir, _EITHER_LINE_END).orderBy("field_no")
 
 
 def _distributions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Histograms, shape and normality test of every feature of CSV records."""
-    return analyze_distributions(spark, options.input, options.output_dir, options.line_end).orderBy("feature_no")
+    return analyze_distributions(spark, options.input, options.output_dir, _EITHER_LINE_END).orderBy("feature_no")
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Add CSV records to a typed table. Lines that are already stored are not added again."""
     loader = DeliveryLoader(spark, f"{options.output_dir}/loaded")
-    loader.load(read_deliveries(spark, options.input, options.line_end))
+    loader.load(read_deliveries(spark, options.input, _EITHER_LINE_END))
     return loader.records.read().groupBy("file_path").count()
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Add the CSV files that arrived in a folder since the last run to each feature's range and moments."""
     job = LiveDeliveryProfile(spark, f"{options.output_dir}/live_profile")
-    job.catch_up(read_lines(spark, options.input, options.line_end, streaming=True))
+    job.catch_up(read_lines(spark, options.input, _EITHER_LINE_END, streaming=True))
     return job.current().orderBy("feature_no")
 
 
+def _profile_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Summaries, histograms, shapes and normality tests of CSV files of any layout."""
+    return profile_csv(spark, options.input, options.names, options.output_dir).orderBy("field_no")
+
+
 def _profile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Profile every column of any Parquet tables."""
     paths = {PurePosixPath(path).stem: path for path in options.tables}
@@ -97,12 +111,26 @@ def _profile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     for path in paths.values():
         require_input(spark, path)
     tables = {name: spark.read.parquet(path) for name, path in paths.items()}
-    return publish_table_profiles(tables, options.output_dir).orderBy("table_name", "feature")
+    places = F.lit([[name, column] for name, table in tables.items() for column in table.columns])
+    profiles = publish_table_profiles(tables, options.output_dir)
+    return profiles.orderBy(F.array_position(places, F.array("table_name", "feature")))
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run a ready-made report and store it as Parquet."""
-    return replace_table(_reports()[options.name](spark, options.data_dir), f"{options.output_dir}/{options.name}")
+    """Run a ready-made report. It is stored as Parquet in <name>, and what it publishes in <name>_outputs."""
+    report, path = _reports()[options.name], f"{options.output_dir}/{options.name}"
+    outputs = {"output_dir": f"{path}_outputs"} if "output_dir" in inspect.signature(report).parameters else {}
+    with scratch_scope(spark):
+        return _in_column_order(replace_table(report(spark, options.data_dir, **outputs), path))
+
+
+def _in_column_order(result: DataFrame) -> DataFrame:
+    """Sort by the columns before ``feature``, then by the feature's place in its table, then by the rest."""
+    if "feature" not in result.columns:
+        return result
+    order = [F.col(quoted(name)) for name in result.columns]
+    order.insert(result.columns.index("feature"), F.array_position(F.lit(list(_COLUMN_ORDER)), F.col("feature")))
+    return result.orderBy(*order)
 
 
 def _reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shapescan.functions.literals import quoted
 from shapescan.operators.category_counts import mode_category, with_codes
 from shapescan.operators.columns import name_at
 from shapescan.operators.features import Features
@@ -20,17 +21,17 @@ from shapescan.operators.histograms import annotated_histogram_of
 from shapescan.operators.numeric import PROFILE_COLUMNS, PROFILE_QUANTILES
 from shapescan.operators.overview import profile_tables
 from shapescan.operators.shape import (
-    SUMMARY_HEADINGS,
     distribution_report,
     distribution_summary,
     format_statistics,
     report_of,
+    with_headings,
 )
 from shapescan.plans.concurrency import side_by_side
 from shapescan.plans.staging import Staged, measure, scratch_scope, stage
 from shapescan.sources.csv import write_csv, write_small_csv
 from shapescan.sources.layout import FIELDS, STATISTIC_FIRST_FEATURES, STATISTIC_FIRST_FIELDS
-from shapescan.sources.records import malformed_lines, parse_records, read_lines
+from shapescan.sources.records import read_lines, sort_lines
 from shapescan.sources.stores import replace_table
 
 _IS_DIAGNOSIS = f"field_no = {FIELDS.index('diagnosis') + 1}"
@@ -38,18 +39,18 @@ _IS_DIAGNOSIS = f"field_no = {FIELDS.index('diagnosis') + 1}"
 _log = logging.getLogger(__name__)
 
 
-def describe_records(spark: SparkSession, input_path: str, output_dir: str, line_end: str = "\n") -> DataFrame:
+def describe_records(spark: SparkSession, input_path: str, output_dir: str, line_end: str | None = "\n") -> DataFrame:
     """Mode, median, mean, variance and quartiles of every field of headerless CSV records.
 
     Writes ``numeric_summary``, ``diagnosis_summary`` and ``diagnosis_codes`` as CSV, the malformed
     lines as ``quarantine``, and all 32 fields as the table ``field_summary``, which it returns.
     """
-    lines = read_lines(spark, input_path, line_end)
     with scratch_scope(spark):
+        lines = sort_lines(read_lines(spark, input_path, line_end))
         counts, _ = side_by_side(
             spark,
-            lambda: _count_fields(parse_records(lines)),
-            lambda: replace_table(malformed_lines(lines), f"{output_dir}/quarantine"),
+            lambda: _count_fields(lines.records),
+            lambda: replace_table(lines.malformed, f"{output_dir}/quarantine"),
         )
         numeric, diagnosis = side_by_side(
             spark,
@@ -71,37 +72,38 @@ def describe_records(spark: SparkSession, input_path: str, output_dir: str, line
     return summary
 
 
-def analyze_distributions(spark: SparkSession, input_path: str, output_dir: str, line_end: str = "\n") -> DataFrame:
+def analyze_distributions(
+    spark: SparkSession, input_path: str, output_dir: str, line_end: str | None = "\n"
+) -> DataFrame:
     """Bin, describe and test the 30 features of headerless CSV records; return the summary.
 
     Writes ``histograms``, ``report``, ``distribution_summary`` and ``input_size`` as CSV, the
     malformed lines as ``quarantine``, and the unrounded report as the table ``statistics``. The
     records are parsed once, into the frequency table that all of these are computed from.
     """
-    lines = read_lines(spark, input_path, line_end)
-    features = Features.wide(parse_records(lines, STATISTIC_FIRST_FIELDS), STATISTIC_FIRST_FEATURES)
-    values = features.values(carry=["file_path"])
 
     def publish(table: DataFrame, name: str, *order: str) -> None:
         write_small_csv(table, f"{output_dir}/{name}", ["feature_no", *order], ["feature_no"])
 
     with scratch_scope(spark):
-        frequencies, _ = side_by_side(
+        lines = sort_lines(read_lines(spark, input_path, line_end), STATISTIC_FIRST_FIELDS)
+        features = Features.wide(lines.records, STATISTIC_FIRST_FEATURES)
+        frequencies, *_ = side_by_side(
             spark,
-            lambda: Frequencies.counted(values, features.keys, F.expr("count(file_path) AS n_records")),
-            lambda: replace_table(malformed_lines(lines), f"{output_dir}/quarantine"),
+            lambda: Frequencies.of(features),
+            lambda: _report_size(spark, lines.n_records, f"{output_dir}/input_size"),
+            lambda: replace_table(lines.malformed, f"{output_dir}/quarantine"),
         )
-        report, *_ = side_by_side(
+        report, _ = side_by_side(
             spark,
             lambda: replace_table(features.named(report_of(frequencies)), f"{output_dir}/statistics"),
             lambda: publish(features.named(annotated_histogram_of(frequencies)), "histograms", "bin"),
-            lambda: _report_size(frequencies.frame, f"{output_dir}/input_size"),
         )
     summary = distribution_summary(report)
     side_by_side(
         spark,
         lambda: publish(format_statistics(report), "report"),
-        lambda: publish(_with_headings(summary), "distribution_summary"),
+        lambda: publish(with_headings(summary), "distribution_summary"),
     )
     return summary
 
@@ -111,9 +113,11 @@ def export_group_summaries(features: Features, output_dir: str) -> DataFrame:
     spark = features.table.sparkSession
     with scratch_scope(spark):
         report = replace_table(distribution_report(features), f"{output_dir}/statistics")
-    by_group = distribution_summary(report).repartition(spark.sparkContext.defaultParallelism, *features.by)
-    in_order = _with_headings(by_group.sortWithinPartitions(*features.keys)).drop("feature_no")
-    write_csv(in_order, f"{output_dir}/summaries", partition_by=features.by)
+    names = report.columns[: len(features.by)]
+    groups = list(map(quoted, names))
+    by_group = distribution_summary(report).repartition(spark.sparkContext.defaultParallelism, *groups)
+    in_order = with_headings(by_group.sortWithinPartitions(*groups, features.feature_key)).drop("feature_no")
+    write_csv(in_order, f"{output_dir}/summaries", partition_by=names)
     return report
 
 
@@ -124,7 +128,7 @@ def publish_table_profiles(tables: Mapping[str, DataFrame], output_dir: str) ->
 
 
 def _count_fields(records: DataFrame) -> Staged:
-    """One frequency table for all fields, so that lines are parsed once: by ``value``, or by ``category``."""
+    """One frequency table for all fields: by ``value``, or by ``category``."""
     numbers = records.withColumns({"text": F.col("diagnosis"), "diagnosis": F.lit(None).cast("double")})
     values = Features.wide(numbers, FIELDS).values(carry=["text"]).withColumnRenamed("feature_no", "field_no")
     entries = values.groupBy("field_no", "value", F.expr(f"if({_IS_DIAGNOSIS}, text, NULL)").alias("category"))
@@ -144,13 +148,7 @@ def _summarize_diagnosis(counts: Staged, codes_path: str) -> DataFrame:
     return codes.describe(PROFILE_QUANTILES, mode_category()).select("field_no", *PROFILE_COLUMNS, "mode_category")
 
 
-def _report_size(counts: DataFrame, path: str) -> None:
-    """Every record counts once under each feature, with or without a value."""
+def _report_size(spark: SparkSession, n_records: int, path: str) -> None:
     n_features = len(STATISTIC_FIRST_FEATURES)
-    n_records = counts.agg(F.sum("n_records")).first()[0] // n_features
     _log.info("Analysing %d features of %d records", n_features, n_records)
-    write_csv(counts.sparkSession.sql(f"SELECT {n_records} AS n_records, {n_features} AS n_features"), path)
-
-
-def _with_headings(summary: DataFrame) -> DataFrame:
-    return summary.drop("n").withColumnsRenamed(SUMMARY_HEADINGS)
+    write_csv(spark.sql(f"SELECT {n_records} AS n_records, {n_features} AS n_features"), path)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shapescan.functions import labels
 from shapescan.functions.digits import fixed_point, percentage
+from shapescan.functions.literals import quoted
 from shapescan.operators.features import Features
 from shapescan.operators.frequencies import Frequencies
 from shapescan.operators.normality import sampled_test
@@ -50,8 +53,8 @@ def distribution_report(
     return features.named(report_of(Frequencies.of(features), cap, seed, significance))
 
 
-def shape_of(frequencies: Frequencies) -> DataFrame:
-    """``distribution_shape`` from a frequency table that other results share."""
+def shape_of(frequencies: Frequencies, also: Sequence[str] = ()) -> DataFrame:
+    """``distribution_shape`` from a frequency table that other results share, and ``also`` these statistics."""
     skewness, kurtosis = F.col("skewness"), F.col("kurtosis")
     described = with_spread(frequencies.describe(SPREAD_QUANTILES)).withColumns(
         {
@@ -60,7 +63,7 @@ def shape_of(frequencies: Frequencies) -> DataFrame:
             "normality_description": labels.normality_class(skewness, kurtosis),
         }
     )
-    return described.selectExpr(*frequencies.keys, *SHAPE_COLUMNS)
+    return described.selectExpr(*frequencies.keys, *SHAPE_COLUMNS, *also)
 
 
 def report_of(
@@ -68,6 +71,7 @@ def report_of(
     cap: int = SAMPLE_CAP,
     seed: int = SEED,
     significance: float = labels.SIGNIFICANCE,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """``distribution_report`` from a frequency table that other results share."""
     tested = sampled_test(frequencies, cap, seed, significance).withColumns(
@@ -76,7 +80,7 @@ def report_of(
             "conclusion": labels.conclusion(F.col("is_normal"), significance),
         }
     )
-    return join_on(shape_of(frequencies), tested, frequencies.keys)
+    return join_on(shape_of(frequencies, also), tested, frequencies.keys)
 
 
 def format_statistics(report: DataFrame) -> DataFrame:
@@ -88,7 +92,7 @@ def format_statistics(report: DataFrame) -> DataFrame:
 
 def distribution_summary(report: DataFrame) -> DataFrame:
     """The short form of a distribution report: its keys, ``n`` and the summary CSV's values as text."""
-    keys = [name for name in report.columns if name not in (*SHAPE_COLUMNS, *TEST_COLUMNS)]
+    keys = [quoted(name) for name in report.columns if name not in (*SHAPE_COLUMNS, *TEST_COLUMNS)]
     return report.select(
         *keys,
         "n",
@@ -100,6 +104,11 @@ def distribution_summary(report: DataFrame) -> DataFrame:
     )
 
 
+def with_headings(summary: DataFrame) -> DataFrame:
+    """A ``distribution_summary`` under the headings of the summary CSV."""
+    return summary.drop("n").withColumnsRenamed(SUMMARY_HEADINGS)
+
+
 def compare_transformations(source: Features | DataFrame) -> DataFrame:
     """The shape of each feature's positive values as they are, as square roots and as logarithms.
 

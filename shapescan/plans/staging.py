@@ -78,6 +78,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder.path}/{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """The folder that the caller chose for a job's outputs, or else an unused one in scratch space."""
+    return output_dir or scratch_path(spark, "output")
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free what is staged inside the block on leaving it; write or collect results before then."""

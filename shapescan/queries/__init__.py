@@ -1,6 +1,7 @@
 """Ready-made reports over the tables of a network of cytology labs.
 
 Every report is a function of ``(spark, data_dir)``, where ``data_dir`` holds one
-``<table>.parquet`` per table. The ``*_sql`` modules state the same results in plain DuckDB SQL,
-and the tests compare the two.
+``<table>.parquet`` per table. Reports that publish files or tables also take an ``output_dir``, without
+which these go to scratch space. The ``*_sql`` modules state the same results in plain DuckDB SQL, and
+the tests compare the two.
 """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shapescan.jobs.readings import store_daily_summaries, weekly_quartiles
 from shapescan.operators import bootstrap, clipping, density, sketches
-from shapescan.plans.staging import scratch_path
+from shapescan.plans.staging import output_folder
 from shapescan.queries.inputs import biopsy_features, nucleus_measures, scanner_features
 from shapescan.sources.tables import read_table
 
@@ -26,10 +26,10 @@ def approx_frequent_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_frequent_categories(read_table(spark, data_dir, "specimens", spread=False))
 
 
-def merged_quantile_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_quantile_summaries(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Weekly and all-time quartiles of the scanner features, answered from stored daily sketches."""
     readings = read_table(spark, data_dir, "scanner_readings", spread=False)
-    return weekly_quartiles(store_daily_summaries(readings, scratch_path(spark, "quantile-summaries")))
+    return weekly_quartiles(store_daily_summaries(readings, output_folder(spark, output_dir)))
 
 
 def bootstrap_shape_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from shapescan.jobs import deliveries
 from shapescan.jobs.specimens import publish_specimen_features
 from shapescan.operators.columns import select_columns
 from shapescan.operators.numeric import numeric_profile
-from shapescan.plans.staging import scratch_path
+from shapescan.plans.staging import output_folder
 from shapescan.queries.inputs import scanner_features
 from shapescan.sources.csv import read_written_csv, write_csv
 from shapescan.sources.records import malformed_lines
@@ -21,16 +21,16 @@ EXPORTED_COLUMNS = (
 )
 
 
-def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The delivered lines loaded into a typed table; malformed ones are quarantined."""
-    loader = deliveries.DeliveryLoader(spark, scratch_path(spark, "loaded-deliveries"))
+    loader = deliveries.DeliveryLoader(spark, output_folder(spark, output_dir))
     loader.load(_lines(spark, data_dir))
     return loader.records.read()
 
 
-def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_quarantine(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Every delivered line that is no record, with the reason and the offending field."""
-    return replace_table(malformed_lines(_lines(spark, data_dir)), scratch_path(spark, "quarantine"))
+    return replace_table(malformed_lines(_lines(spark, data_dir)), f"{output_folder(spark, output_dir)}/quarantine")
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,36 +48,36 @@ def repeated_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.repeated_ids(read_table(spark, data_dir, "biopsy_lines", spread=False))
 
 
-def resumable_delivery_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def resumable_delivery_profiles(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The numeric summary of every delivery, backfilled in two runs of about half the files each."""
-    lines, folder = _lines(spark, data_dir), scratch_path(spark, "delivery-profiles")
+    lines, folder = _lines(spark, data_dir), output_folder(spark, output_dir)
     deliveries.DeliveryProfiles(spark, folder).backfill(lines, steps=2, stop_after=1)
     resumed = deliveries.DeliveryProfiles(spark, folder)
     resumed.backfill(lines)
     return resumed.read().select("delivery_id", "feature", "n", "mode", "mean", "variance", "q25", "median", "q75")
 
 
-def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The specimen register written as CSV with a header, and read back."""
     specimens = select_columns(read_table(spark, data_dir, "specimens"), EXPORTED_COLUMNS)
-    return _exported(specimens, scratch_path(spark, "specimen-export"))
+    return _exported(specimens, output_folder(spark, output_dir))
 
 
-def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_sink(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The numeric summary of every scanner feature published as CSV, and read back."""
-    return _exported(numeric_profile(scanner_features(spark, data_dir)), scratch_path(spark, "scanner-summary"))
+    return _exported(numeric_profile(scanner_features(spark, data_dir)), output_folder(spark, output_dir))
 
 
-def specimen_features_from_nuclei(spark: SparkSession, data_dir: str) -> DataFrame:
+def specimen_features_from_nuclei(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Each specimen's 30 features derived from its nuclei, also written as CSV records."""
     nuclei = read_table(spark, data_dir, "nuclei", spread=False)
-    return publish_specimen_features(nuclei, scratch_path(spark, "specimen-features"))
+    return publish_specimen_features(nuclei, output_folder(spark, output_dir))
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "biopsy_lines")
 
 
-def _exported(table: DataFrame, path: str) -> DataFrame:
-    write_csv(table, path)
-    return read_written_csv(table.sparkSession, path, table.schema)
+def _exported(table: DataFrame, folder: str) -> DataFrame:
+    write_csv(table, f"{folder}/export")
+    return read_written_csv(table.sparkSession, f"{folder}/export", table.schema)

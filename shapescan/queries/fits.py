@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shapescan.jobs import diagnosis
 from shapescan.models import box_cox, families, mixture
 from shapescan.models.plane_trees import search_plane_trees
-from shapescan.plans.staging import scratch_path
+from shapescan.plans.staging import output_folder
 from shapescan.queries.inputs import biopsy_features
 from shapescan.sources.layout import FEATURES, MEASURES
 from shapescan.sources.tables import read_table
@@ -28,21 +28,23 @@ def two_normal_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixture.two_normal_mixture(biopsy_features(spark, data_dir)).drop("feature_no")
 
 
-def separating_plane_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def separating_plane_fit(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The plane in worst area, worst smoothness and mean texture between malignant and benign."""
     biopsies = read_table(spark, data_dir, "biopsies", spread=False)
-    return diagnosis.fit_separating_plane(biopsies, scratch_path(spark, "plane"))
+    return diagnosis.fit_separating_plane(biopsies, output_folder(spark, output_dir))
 
 
-def separating_plane_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def separating_plane_cross_validation(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Each biopsy diagnosed by a plane that was fitted to the other nine of ten folds."""
     biopsies = read_table(spark, data_dir, "biopsies")
-    return diagnosis.cross_validate_separating_plane(biopsies, scratch_path(spark, "cross-validation"))
+    return diagnosis.cross_validate_separating_plane(biopsies, output_folder(spark, output_dir))
 
 
-def predict_pending_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_pending_diagnoses(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The probability of malignancy for every biopsy, including those without a readable diagnosis."""
-    return diagnosis.predict_diagnoses(read_table(spark, data_dir, "biopsies"), scratch_path(spark, "predictions"))
+    return diagnosis.predict_diagnoses(read_table(spark, data_dir, "biopsies"), output_folder(spark, output_dir))
 
 
 def plane_tree_feature_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shapescan.functions.labels import conclusion
 from shapescan.jobs.reports import export_group_summaries
 from shapescan.operators import normality, sampling, shape
-from shapescan.plans.staging import scratch_path
+from shapescan.plans.staging import output_folder
 from shapescan.queries.inputs import (
     biopsy_features,
     biopsy_features_by_specimen_detail,
@@ -20,7 +20,7 @@ from shapescan.queries.inputs import (
 
 def capped_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable uniform sample of at most 5000 values of each nucleus measure."""
-    sample = sampling.capped_sample(nucleus_measures(spark, data_dir), "nucleus_id")
+    sample = sampling.capped_sample(nucleus_measures(spark, data_dir, spread=False), "nucleus_id")
     return sample.selectExpr("feature", "nucleus_id", "value AS measurement")
 
 
@@ -72,9 +72,9 @@ def distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.orderBy("feature_no").select(*shape.SUMMARY_HEADINGS).toDF(*shape.SUMMARY_HEADINGS.values())
 
 
-def lab_summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def lab_summary_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The distribution summary of every lab's biopsies, published as one CSV file per lab."""
     by_lab = biopsy_features_by_specimen_detail(spark, data_dir, "lab_id", "lab_id")
-    return export_group_summaries(by_lab, scratch_path(spark, "lab-summaries")).select(
+    return export_group_summaries(by_lab, output_folder(spark, output_dir)).select(
         "lab_id", "feature", "n", "n_tested", "skewness", "kurtosis", "iqr_ratio", "p_value", "verdict"
     )

@@ -30,10 +30,10 @@ def numeric_profile_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFram
     return profile.select("diagnosis", "feature", "n", "mode", "mean", "variance", "q25", "median", "q75")
 
 
-def multi_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_table_profile(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Every column of six unrelated tables, treated as numeric or categorical by its type alone."""
     tables = {name: read_table(spark, data_dir, name) for name in SALES_TABLES}
-    return publish_table_profiles(tables, scratch_path(spark, "table-profiles"))
+    return publish_table_profiles(tables, output_folder(spark, output_dir))
 
 
 def numeric_mode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from shapescan.jobs.dictionaries import DictionaryStore
 from shapescan.jobs.readings import DailyProfiles
 from shapescan.jobs.revisions import RecordStore, refresh_profile_history
 from shapescan.jobs.validation import validate_records
-from shapescan.plans.staging import scratch_path
+from shapescan.plans.staging import output_folder
 from shapescan.queries.categorical import TEXT_COLUMNS
 from shapescan.sources.arrivals import successive_loads
 from shapescan.sources.layout import FEATURES
@@ -17,43 +17,43 @@ from shapescan.sources.tables import read_table
 DICTIONARY_CUTOFF = "2024-07-01 00:00:00"
 
 
-def record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_validation(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Every rule of the data dictionary that a biopsy breaks; clean and faulty records are stored apart."""
-    return validate_records(read_table(spark, data_dir, "biopsies"), scratch_path(spark, "validation"))
+    return validate_records(read_table(spark, data_dir, "biopsies"), output_folder(spark, output_dir))
 
 
-def revision_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def revision_merge(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The stored biopsies after all revisions, applied month by month as they were received."""
-    store = RecordStore(spark, scratch_path(spark, "records"))
+    store = RecordStore(spark, output_folder(spark, output_dir))
     store.create(read_table(spark, data_dir, "biopsies"))
     for batch in successive_loads(read_table(spark, data_dir, "biopsy_revisions", spread=False), "month"):
         store.apply(batch)
     return store.read()
 
 
-def profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_refresh(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The profile of the biopsies as of each day on which revisions came in."""
     history = refresh_profile_history(
         read_table(spark, data_dir, "biopsies"),
         read_table(spark, data_dir, "biopsy_revisions", spread=False),
         FEATURES,
-        scratch_path(spark, "profile-history"),
+        output_folder(spark, output_dir),
     )
     return history.select("as_of", "feature", "n", "mean", "variance")
 
 
-def incremental_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_daily_profile(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Exact daily profiles of the scanner features, built up from monthly loads."""
-    profiles = DailyProfiles(spark, scratch_path(spark, "daily-profiles"))
+    profiles = DailyProfiles(spark, output_folder(spark, output_dir))
     profiles.catch_up(read_table(spark, data_dir, "scanner_readings", spread=False), "month")
     return profiles.read().select("feature", "measured_on", "n", "mean", "variance", "q25", "median", "q75")
 
 
-def dictionary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def dictionary_refresh(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The map from the codes stored in mid-2024 to those after the later specimens are merged in."""
     specimens = read_table(spark, data_dir, "specimens", spread=False)
     is_old = f"registered_at < TIMESTAMP_NTZ '{DICTIONARY_CUTOFF}'"
-    store = DictionaryStore(spark, scratch_path(spark, "dictionaries"), TEXT_COLUMNS)
-    store.merge(specimens.where(is_old))
-    store.merge(specimens.where(f"NOT {is_old}"))
+    store = DictionaryStore(spark, output_folder(spark, output_dir), TEXT_COLUMNS)
+    store.merge(specimens.where(is_old), load_no=0)
+    store.merge(specimens.where(f"NOT {is_old}"), load_no=1)
     return store.read().selectExpr("feature", "code AS new_code", "category", "old_code", "n_rows_to_recode")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,10 +17,16 @@ def received_between(feed: DataFrame, after: datetime | None, until: datetime |
     return feed
 
 
+def period_start(day: Column, period: str) -> Column:
+    """The first day of the calendar ``period`` (day, week, month or year) that holds ``day``."""
+    if period not in ("day", "week", "month", "year"):
+        raise ValueError(f"Unknown period {period!r}; use day, week, month or year")
+    return day if period == "day" else F.trunc(day, period)
+
+
 def load_ends(feed: DataFrame, period: str) -> list[datetime]:
-    """The last arrival of each calendar ``period`` (day, week, month or year) that has any."""
-    day = F.to_date("received_at")
-    ends = feed.groupBy(day if period == "day" else F.trunc(day, period)).agg(
+    """The last arrival of each calendar ``period`` that has any."""
+    ends = feed.groupBy(period_start(F.to_date("received_at"), period)).agg(
         F.max("received_at").cast("timestamp_ntz").alias("last_arrival")
     )
     return sorted(row.last_arrival for row in ends.collect())

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from shapescan.functions.fields import FIELD_CLASSES, field_class, unless_missing
+from shapescan.functions.fields import FIELD_CLASSES, field_class, is_integer, is_number, unless_missing
 from shapescan.functions.literals import quoted
 from shapescan.functions.missing import nan_as_null
-from shapescan.sources.files import require_input, require_replaceable
+from shapescan.plans.staging import stage
+from shapescan.sources.csv_rows import read_rows
+from shapescan.sources.files import replacing_own_output
 
 # RFC 4180 quoting, with text kept exactly and timestamps to the microsecond.
 _DIALECT = {
@@ -23,29 +26,75 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-_INFINITIES = ("inf", "+inf", "-inf", "infinity", "+infinity", "-infinity")
 _ROWS_PER_FILE = 1_000_000
+_INTEGER, _NUMBER, _BOOLEAN, _TEXT = 1, 2, 4, 8
+_TYPE_OF_CLASSES = {_INTEGER: "bigint", _BOOLEAN: "boolean"} | dict.fromkeys([0, _NUMBER, _INTEGER | _NUMBER], "double")
 
 
-def read_csv(spark: SparkSession, path: str, names: Sequence[str], multi_line: bool = False) -> DataFrame:
-    """Headerless CSV files, with fields named by position and typed as bigint, double or string.
+class CsvScan(NamedTuple):
+    """The typed records of CSV files, and the ``file_path``, ``row_text`` and ``reason`` of the other rows."""
 
-    Spark's own inference knows one missing marker, so a stray ``NA`` would turn a numeric column
-    into text. Here all ``MISSING_MARKERS`` are null. Inference reads every value once.
-    ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
+    records: DataFrame
+    malformed: DataFrame
+    n_malformed: int
+
+
+def scan_csv(
+    spark: SparkSession,
+    path: str,
+    names: Sequence[str] | None = None,
+    schema: StructType | str | None = None,
+    multi_line: bool = True,
+) -> CsvScan:
+    """Headerless CSV files, with fields named by position. Give either their ``names`` or a ``schema``.
+
+    Short rows are padded with nulls, and all ``MISSING_MARKERS`` are null. Rows with too many fields or
+    an open quote are set aside. Without a schema, every value decides whether its field is a bigint,
+    double, boolean or string. With one, a value that does not fit its type is an error.
     """
-    require_input(spark, path)
-    schema = StructType([StructField(name, StringType()) for name in names])
-    raw = spark.read.csv(path, schema, escape='"', multiLine=multi_line, recursiveFileLookup=True)
-    texts = raw.selectExpr(f"array({', '.join(map(quoted, names))}) AS fields")
-    as_numbers = F.transform("fields", lambda text: F.when(F.lower(text).isin(*_INFINITIES), "0.0").otherwise(text))
-    inferred = infer_field_types(texts.select(as_numbers.alias("fields")), len(names))
-    types = dict(inferred.select("field_no", "inferred_type").collect())
-    typed = (
-        f"cast(fields[{place}] AS {types.get(place + 1, 'double')}) AS {quoted(name)}"
-        for place, name in enumerate(names)
+    if (names is None) == (schema is None):
+        raise ValueError("Give either the names of the fields or their schema")
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    names = list(schema.names if schema else names)
+    if not names or len({name.lower() for name in names}) < len(names):
+        raise ValueError(f"The fields need different names, got {names}")
+    rows = read_rows(spark, path, len(names), multi_line).withColumn("fields", F.transform("fields", unless_missing))
+    staged = stage(rows, n_malformed=F.count("reason"))
+    texts = staged.frame.where("reason IS NULL")
+    types = [field.dataType.simpleString() for field in schema] if schema else _inferred_types(texts, len(names))
+    typed = (f"cast(get(fields, {no}) AS {types[no]}) AS {quoted(name)}" for no, name in enumerate(names))
+    malformed = staged.frame.where("reason IS NOT NULL").drop("fields")
+    return CsvScan(texts.selectExpr(*typed), malformed, staged.observed["n_malformed"])
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    names: Sequence[str] | None = None,
+    schema: StructType | str | None = None,
+    multi_line: bool = True,
+) -> DataFrame:
+    """The records of ``scan_csv``, for files that must not hold any malformed row."""
+    scan = scan_csv(spark, path, names, schema, multi_line)
+    if scan.n_malformed:
+        row = scan.malformed.first()
+        raise ValueError(f"{scan.n_malformed} malformed rows; {row.file_path} has {row.reason}: {row.row_text[:200]!r}")
+    return scan.records
+
+
+def _inferred_types(rows: DataFrame, n_fields: int) -> list[str]:
+    values = rows.select(F.posexplode("fields").alias("no", "text")).dropna()
+    classes = dict(values.groupBy("no").agg(F.bit_or(_class_of(F.col("text")))).collect())
+    return [_TYPE_OF_CLASSES.get(classes.get(no, 0), "string") for no in range(n_fields)]
+
+
+def _class_of(text: Column) -> Column:
+    return (
+        F.when(is_integer(text), _INTEGER)
+        .when(is_number(text) | text.rlike(r"(?i)\A[+-]?inf(?:inity)?\z"), _NUMBER)
+        .when(text.rlike(r"(?i)\A(?:true|false)\z"), _BOOLEAN)
+        .otherwise(_TEXT)
     )
-    return texts.select(F.transform("fields", unless_missing).alias("fields")).selectExpr(*typed)
 
 
 def infer_field_types(rows: DataFrame, n_fields: int, by: Sequence[str] = ()) -> DataFrame:
@@ -71,10 +120,10 @@ def write_csv(table: DataFrame, path: str, header: bool = True, partition_by: Se
 
     Files are kept moderate in size, because one that may hold line breaks is read by a single task.
     """
-    require_replaceable(table.sparkSession, path)
     cleaned = table.select(*(nan_as_null(field).alias(field.name) for field in table.schema))
     writer = cleaned.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.partitionBy(*partition_by).csv(path, mode="overwrite", header=header)
+    with replacing_own_output(table.sparkSession, path):
+        writer.partitionBy(*partition_by).csv(path, mode="overwrite", header=header)
 
 
 def write_small_csv(table: DataFrame, path: str, order: Sequence[str], hidden: Sequence[str] = ()) -> None:

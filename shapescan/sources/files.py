@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
-_SPARK_OUTPUT = re.compile(r"\.?(part-\d+-.+|_SUCCESS.*)|_temporary|\.spark-staging-.+|\w+=.*")
+_OWN_NAMES = "_SHAPESCAN"
 
 
 class Location:
@@ -48,6 +49,15 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def read_text(self, name: str) -> str:
+        """The content of a small file in this folder."""
+        with closing(self._files.open(self._new_path(self._path, name))) as stream:
+            return self._apache.commons.io.IOUtils.toString(stream, "UTF-8")
+
+    def write_text(self, name: str, text: str) -> None:
+        with closing(self._files.create(self._new_path(self._path, name))) as stream:
+            stream.write(text.encode())
+
 
 class OwnFolder(Location):
     """A folder that this process creates. It is the only kind that the library can remove."""
@@ -68,8 +78,19 @@ def require_input(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"No input found at {path}")
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to let Spark overwrite a path that holds anything but the output of an earlier write."""
-    foreign = [name for name in Location(spark, path).names() if not _SPARK_OUTPUT.fullmatch(name)]
-    if foreign:
+@contextmanager
+def replacing_own_output(spark: SparkSession, path: str) -> Iterator[None]:
+    """Guard a write that overwrites ``path``.
+
+    The folder gets a marker file that lists what the write left in it. A folder with anything that its
+    marker does not list is refused, even if Spark wrote it.
+    """
+    location = Location(spark, path)
+    names = set(location.names())
+    own = {_OWN_NAMES, *location.read_text(_OWN_NAMES).split("/")} if _OWN_NAMES in names else set()
+    if foreign := sorted(names - own):
         raise FileExistsError(f"{path} holds {foreign[:3]}, which is not earlier output; choose another folder")
+    try:
+        yield
+    finally:
+        location.write_text(_OWN_NAMES, "/".join(location.names()))

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shapescan.functions.fields import MISSING_MARKERS, is_integer, is_missing, is_number, unless_missing
+from shapescan.plans.lookup import attach
 from shapescan.plans.projections import with_settled_column
 from shapescan.plans.ranking import with_ranks
 from shapescan.plans.staging import stage
@@ -29,23 +31,40 @@ _PLAIN_RECORD = (
 )
 
 
-def read_lines(spark: SparkSession, path: str, line_end: str = "\n", streaming: bool = False) -> DataFrame:
-    """The ``file_path`` and ``line_text`` of every line in a file, a folder or a pattern of files."""
+class SortedLines(NamedTuple):
+    records: DataFrame
+    malformed: DataFrame
+    n_records: int
+
+
+def read_lines(spark: SparkSession, path: str, line_end: str | None = "\n", streaming: bool = False) -> DataFrame:
+    """The ``file_path`` and ``line_text`` of every line in a file, a folder or a pattern of files.
+
+    With a ``line_end`` of None, each line may end in LF or in CRLF.
+    """
     require_input(spark, path)
-    lines = (spark.readStream if streaming else spark.read).text(path, lineSep=line_end, recursiveFileLookup=True)
-    return lines.selectExpr("_metadata.file_path", "value AS line_text")
+    reader = spark.readStream if streaming else spark.read
+    lines = reader.text(path, lineSep=line_end or "\n", recursiveFileLookup=True)
+    text = "value" if line_end else r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
+    return lines.selectExpr("_metadata.file_path", f"{text} AS line_text")
 
 
-def read_deliveries(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
-    """``read_lines`` with a ``delivery_id``, hashed from the file's path, and ``line_no``, counted from 1.
+def read_deliveries(spark: SparkSession, path: str, line_end: str | None = "\n") -> DataFrame:
+    """``read_lines`` with ``line_no``, counted from 1, and a ``delivery_id`` hashed from path and content.
 
-    A large file is still read in parts, which are put in order by where they start.
+    So other content under an old name is a new delivery. A large file is still read in parts, which are
+    put in order by where they start.
     """
     placed = read_lines(spark, path, line_end).selectExpr(
-        "*", "xxhash64(file_path) AS delivery_id", "_metadata.file_block_start", "monotonically_increasing_id() AS seen"
+        "*", "_metadata.file_block_start", "monotonically_increasing_id() AS seen"
+    )
+    ranked = with_ranks(stage(placed), ["file_path"], ["file_block_start", "seen"], F.lit(1))
+    lines = stage(ranked.selectExpr("n_before + 1 AS line_no", "file_path", "line_text")).frame
+    deliveries = lines.groupBy("file_path").agg(
+        F.expr("xxhash64(file_path, bit_xor(xxhash64(line_no, line_text))) AS delivery_id"),
+        F.expr("count(1) AS n_lines"),
     )
-    ranked = with_ranks(stage(placed), ["delivery_id"], ["file_block_start", "seen"], F.lit(1))
-    return ranked.selectExpr("delivery_id", "n_before + 1 AS line_no", "file_path", "line_text")
+    return attach(lines, stage(deliveries), ["file_path"], "n_lines").select("delivery_id", *lines.columns)
 
 
 def is_blank() -> Column:
@@ -69,16 +88,22 @@ def field_texts() -> Column:
 
 def parse_records(lines: DataFrame, names: Sequence[str] = FIELDS) -> DataFrame:
     """One typed row per record in column ``line_text``, after the other columns of ``lines``."""
-    kept = [name for name in lines.columns if name != "line_text"]
-    numbers = F.transform(F.slice("_fields", 3, len(FEATURES)), lambda text: unless_missing(text).try_cast("double"))
-    typed = ["try_cast(_fields[0] AS bigint)", "_diagnosis", *(f"get(_numbers, {i})" for i in range(len(FEATURES)))]
-    return (
-        _in_place(lines)
-        .where(~is_blank() & ~is_malformed())
-        .withColumn("_fields", _split())
-        .withColumns({"_diagnosis": unless_missing(F.get("_fields", 1)), "_numbers": numbers})
-        .selectExpr(*kept, *(f"{field} AS {name}" for field, name in zip(typed, names, strict=True)))
+    return _typed(_in_place(lines).where(~is_blank() & ~is_malformed()), names)
+
+
+def sort_lines(lines: DataFrame, names: Sequence[str] = FIELDS) -> SortedLines:
+    """The typed records and the ``malformed_lines``, from a single pass over the text."""
+    flagged = with_settled_column(_in_place(lines).where(~is_blank()), "_is_malformed", is_malformed())
+    parted = flagged.withColumns(
+        {
+            "_malformed_text": F.expr("if(_is_malformed, line_text, NULL)"),
+            "line_text": F.expr("if(_is_malformed, NULL, line_text)"),
+        }
     )
+    staged = stage(_typed(parted, names), n_records=F.count_if(~F.col("_is_malformed")))
+    set_aside = staged.frame.where("_is_malformed").withColumnRenamed("_malformed_text", "line_text")
+    records = staged.frame.where("NOT _is_malformed").select(*names)
+    return SortedLines(records, malformed_lines(set_aside.select(*lines.columns)), staged.observed["n_records"])
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -100,6 +125,17 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _typed(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    kept = [name for name in lines.columns if name != "line_text"]
+    numbers = F.transform(F.slice("_fields", 3, len(FEATURES)), lambda text: unless_missing(text).try_cast("double"))
+    typed = ["try_cast(_fields[0] AS bigint)", "_diagnosis", *(f"get(_numbers, {i})" for i in range(len(FEATURES)))]
+    return (
+        lines.withColumn("_fields", _split())
+        .withColumns({"_diagnosis": unless_missing(F.get("_fields", 1)), "_numbers": numbers})
+        .selectExpr(*kept, *(f"{field} AS {name}" for field, name in zip(typed, names, strict=True)))
+    )
+
+
 def _in_place(lines: DataFrame) -> DataFrame:
     """Checking lines is costly, so it must not move below a join that drops them or a shuffle that spreads them."""
     return with_settled_column(lines, "line_text", F.col("line_text"))

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shapescan.sources.files import Location, OwnFolder, require_replaceable
+from shapescan.sources.files import Location, OwnFolder, replacing_own_output
 
 _VERSION_FOLDER = re.compile(r"stored_version=(\d+)-(all|add)-[0-9a-f]+")
 
 
 def replace_table(table: DataFrame, path: str) -> DataFrame:
     """Write ``table`` in place of earlier output, and return the stored copy."""
-    require_replaceable(table.sparkSession, path)
-    table.write.parquet(path, mode="overwrite")
+    with replacing_own_output(table.sparkSession, path):
+        table.write.parquet(path, mode="overwrite")
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
@@ -28,6 +28,27 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
     writer.parquet(path, mode="overwrite", partitionBy=column)
 
 
+class DayFolders:
+    """Rows that are only ever added, in one folder for each value of the date column ``day``.
+
+    A stopped ``add`` may leave some of its rows, so callers must tell by a key what is still missing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, day: str) -> None:
+        self._spark = spark
+        self._path = path
+        self._day = day
+
+    def read(self, days: Iterable[str], schema: StructType) -> DataFrame:
+        """The rows of these days. The folders of other days are not even listed."""
+        root = Location(self._spark, self._path)
+        folders = [f"{self._path}/{self._day}={day}" for day in days if root.holds(f"{self._day}={day}")]
+        return self._spark.read.schema(schema).options(**{"basePath": self._path} if folders else {}).parquet(*folders)
+
+    def add(self, rows: DataFrame) -> None:
+        rows.hint("rebalance", self._day).write.parquet(self._path, mode="append", partitionBy=self._day)
+
+
 class _Version(NamedTuple):
     number: int
     is_complete: bool

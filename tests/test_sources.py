@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import csv
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -8,12 +9,14 @@ import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 
-from shapescan.sources.csv import read_csv, read_written_csv, write_csv
+from shapescan.sources.csv import read_csv, read_written_csv, scan_csv, write_csv
+from shapescan.sources.csv_rows import read_rows
 from shapescan.sources.layout import FIELDS
 from shapescan.sources.records import malformed_lines, parse_records, read_deliveries, read_lines
 from shapescan.sources.stores import VersionedTable, replace_table
+from tests.brute_force import csv_rows
 from tests.samples import record_line
-from tests.support import INF, NAN, assert_fields, assert_same_rows, by, session_settings, table
+from tests.support import INF, NAN, assert_fields, assert_same_rows, by, file_listing, session_settings, table
 
 
 def test_lines_are_blank_malformed_or_records(spark):
@@ -69,6 +72,42 @@ def test_types_are_inferred_as_pandas_infers_them(spark, tmp_path):
     assert_same_rows(read.collect(), expected.where(expected.notna(), None).values.tolist())
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_overlong_rows_are_never_cut_and_blank_ones_are_skipped(spark, tmp_path, multi_line):
+    path, names = tmp_path / "input.csv", ["id", "diagnosis", "a", "ok"]
+    path.write_bytes(b"\xef\xbb\xbf1,B,1.5,True\r\n  \t\n2,M,17,99,10,38\n3,M\r4,B,2,FALSE")
+    with pytest.raises(ValueError, match="too_many_fields"):
+        read_csv(spark, str(path), names, multi_line=multi_line)
+    scan = scan_csv(spark, str(path), names, multi_line=multi_line)
+    assert [kind for _, kind in scan.records.dtypes] == ["bigint", "string", "double", "boolean"]
+    assert_same_rows(scan.records.collect(), [(1, "B", 1.5, True), (3, "M", None, None), (4, "B", 2.0, False)])
+    assert [row.row_text for row in scan.malformed.collect()] == ["2,M,17,99,10,38"]
+
+
+def test_a_schema_replaces_inference(spark, tmp_path):
+    (tmp_path / "input.csv").write_text("007,2024-02-29\nNA,NA\n")
+    read = read_csv(spark, str(tmp_path), schema="code string, day date")
+    assert_same_rows(read.collect(), [("007", date(2024, 2, 29)), (None, None)])
+
+
+def test_quoted_line_breaks_are_followed_across_the_parts_of_a_file(spark, tmp_path):
+    # Made-up files of random quotes, commas and line ends.
+    chance, signs = random.Random(3), ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", "b ", " ", "\\"]
+    files = {f"{no}.csv": "".join(chance.choices(signs, k=chance.randrange(300))) for no in range(25)}
+    files["long.csv"] = 'x,"' + "line\n" * 90 + '",y\nz,"never\nclosed\n'
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content.encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "120", "spark.sql.files.openCostInBytes": "1"}):
+        rows = read_rows(spark, str(tmp_path), n_fields=3)
+    rows = rows.collect()
+    for name, content in files.items():
+        expected, ends_inside_quotes = csv_rows(content)
+        own = [row for row in rows if row.file_path.endswith(f"/{name}")]
+        assert sorted(row.fields for row in own if not row.reason) == sorted(row for row in expected if len(row) <= 3)
+        assert sum(row.reason == "too_many_fields" for row in own) == sum(len(row) > 3 for row in expected)
+        assert any(row.reason == "open_quote" for row in own) == ends_inside_quotes
+
+
 def test_a_missing_input_is_an_error(spark, tmp_path):
     for path in (tmp_path / "absent.csv", tmp_path / "*.csv"):
         with pytest.raises(FileNotFoundError, match="No input found"):
@@ -103,6 +142,21 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path, write):
     assert (tmp_path / "thesis.txt").read_text() == "keep me"
 
 
+@pytest.mark.parametrize("write", [write_csv, replace_table])
+def test_only_output_that_the_library_marked_is_replaced(spark, tmp_path, write):
+    (tmp_path / "by_year" / "year=2024").mkdir(parents=True)
+    (tmp_path / "by_year" / "year=2024" / "mine.txt").write_text("keep me")
+    spark.range(3).write.parquet(str(tmp_path / "other_table"))
+    for _ in range(2):
+        write(spark.range(1), str(tmp_path / "added_to"))
+    (tmp_path / "added_to" / "part-00099-mine.csv").write_text("keep me")
+    before = file_listing(tmp_path)
+    for name in ("by_year", "other_table", "added_to"):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(tmp_path / name))
+    assert file_listing(tmp_path) == before
+
+
 def ids(stored):
     return sorted(row.id for row in stored.read().collect())
 

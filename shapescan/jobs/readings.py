@@ -14,8 +14,9 @@ from shapescan.operators.frequencies import Frequencies
 from shapescan.operators.numeric import PROFILE_QUANTILES
 from shapescan.operators.sketches import merge_quantile_summaries, quantile_summaries
 from shapescan.plans.staging import scratch_scope, stage
-from shapescan.sources.arrivals import load_ends, received_between
-from shapescan.sources.stores import VersionedTable, replace_partitions, replace_table
+from shapescan.sources.arrivals import period_start, received_between
+from shapescan.sources.files import Location
+from shapescan.sources.stores import DayFolders, VersionedTable, replace_partitions, replace_table
 
 _DAY_KEYS = ("measured_on", "feature")
 _STATISTICS = ("n", "mean", "variance", "q25", "median", "q75")
@@ -49,43 +50,63 @@ def is_among(days: Iterable[str]) -> Column:
 class DailyProfiles:
     """Exact profiles per feature and day of measurement, corrected when late readings come in.
 
-    Each load adds its value counts to a stored table and recomputes only the days that it touches.
-    The counts are stored last, numbered by the load's final arrival time. That one step records the
-    progress, and everything before it can safely be done again after a stop.
+    Readings are stored by day of measurement. A load opens only the days that it touches, skips the ids
+    that they hold, and recomputes those that gain a reading. Progress is a tally of the rows of each day
+    of arrival, so a row that turns up for an earlier moment is noticed. Profiles are written first, then
+    readings, then progress, and each step can safely be done again after a stop.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._counts = VersionedTable(spark, f"{folder}/value_counts")
+        self._readings = DayFolders(spark, f"{folder}/readings", "measured_on")
+        self._progress = VersionedTable(spark, f"{folder}/progress", fold=DataFrame.distinct)
         self._profiles_path = f"{folder}/daily_profiles"
 
     def loaded_until(self) -> datetime | None:
-        """The arrival time up to which all readings are loaded; None before the first load."""
-        version = self._counts.last_version()
-        return None if version is None else datetime.min + version * _TICK
+        """The latest arrival time among the finished loads; None before the first."""
+        return self._progress.read().agg(F.max("last_arrival")).first()[0] if self._progress.exists() else None
 
     def catch_up(self, readings: DataFrame, period: str = "day") -> None:
-        """Load all that was received since the last load, one calendar ``period`` at a time."""
-        for until in load_ends(received_between(readings, self.loaded_until(), None), period):
-            self.load(readings, until)
-
-    def load(self, readings: DataFrame, until: datetime) -> None:
-        """Load the readings received up to ``until``. Copies share that time, so they meet in one load."""
-        after = self.loaded_until()
-        if after is not None and until <= after:
+        """Load all that is new in ``readings``, one calendar ``period`` of arrival at a time."""
+        with scratch_scope(self._spark):
+            pending = self._pending(readings).withColumn("period", period_start(F.col("received_on"), period))
+            for load in pending.select("period").distinct().orderBy("period").collect():
+                self._load(readings, pending.where(F.col("period") == load.period).drop("period"))
+
+    def load(self, readings: DataFrame, until: datetime | None = None) -> None:
+        """Load what is new in one batch of ``readings``, or in its part received up to ``until``."""
+        batch = received_between(readings, None, until)
+        with scratch_scope(self._spark):
+            self._load(batch, self._pending(batch))
+
+    def _pending(self, readings: DataFrame) -> DataFrame:
+        """The tallies of those days of arrival that have not been loaded as they are now."""
+        tallies = readings.groupBy(F.to_date("received_at").alias("received_on")).agg(
+            F.expr("count(1) AS n_rows"),
+            F.expr("sum(cast(xxhash64(reading_id) AS decimal(28))) AS id_sum"),
+            F.expr("cast(min(received_at) AS timestamp_ntz) AS first_arrival"),
+            F.expr("cast(max(received_at) AS timestamp_ntz) AS last_arrival"),
+        )
+        return stage(tallies.subtract(self._progress.read()) if self._progress.exists() else tallies).frame
+
+    def _load(self, readings: DataFrame, tallies: DataFrame) -> None:
+        first, last = tallies.agg(F.min("first_arrival"), F.max("last_arrival")).first()
+        if first is None:
             return
-        values = by_feature_and_day(dated_readings(received_between(readings, after, until)).distinct()).values()
         with scratch_scope(self._spark):
-            new = stage(values.groupBy(*_DAY_KEYS, "value").agg(F.expr("count(1) AS frequency")), days=measured_days())
-            counts = new.frame
-            if after is not None:
-                counts = counts.unionByName(self._counts.read().where(is_among(new.observed["days"])))
-            profiles = Frequencies.summed(counts, _DAY_KEYS).describe(PROFILE_QUANTILES)
-            replace_partitions(profiles.select(*_DAY_KEYS, *_STATISTICS), self._profiles_path, "measured_on")
-            self._counts.append(new.frame.sortWithinPartitions("measured_on"), (until - datetime.min) // _TICK)
+            usable = dated_readings(received_between(readings, first - _TICK, last))
+            arrived = stage(usable.distinct(), days=measured_days())
+            known = self._readings.read(arrived.observed["days"], arrived.frame.schema)
+            new = stage(arrived.frame.join(known, "reading_id", "left_anti"), days=measured_days())
+            if new.n_rows:
+                whole_days = new.frame.unionByName(self._readings.read(new.observed["days"], new.frame.schema))
+                profiles = Frequencies.of(by_feature_and_day(whole_days)).describe(PROFILE_QUANTILES)
+                replace_partitions(profiles.select(*_DAY_KEYS, *_STATISTICS), self._profiles_path, "measured_on")
+                self._readings.add(new.frame)
+        self._progress.append(tallies)
 
     def read(self) -> DataFrame:
-        if not self._counts.exists():
+        if not Location(self._spark, self._profiles_path).exists():
             return self._spark.createDataFrame([], _PROFILE_SCHEMA)
         return self._spark.read.schema(_PROFILE_SCHEMA).parquet(self._profiles_path)
 

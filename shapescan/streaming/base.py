@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,6 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from shapescan.plans.staging import scratch_scope
 from shapescan.sources.stores import VersionedTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_HEAP, _ON_DISK = "HDFSBackedStateStoreProvider", "RocksDBStateStoreProvider"
+
 
 class LiveJob(ABC):
     """A job over a streaming DataFrame. Started again on the same folder, it resumes where it stopped."""
@@ -29,12 +33,13 @@ class LiveJob(ABC):
 
     def start(self, feed: DataFrame, **trigger: object) -> list[StreamingQuery]:
         """Follow ``feed`` in the background. ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        return [
-            writer.trigger(**(trigger or {"processingTime": "1 minute"}))
-            .option("checkpointLocation", f"{self._folder}/checkpoints/{name}")
-            .start()
-            for name, writer in self._writers(feed).items()
-        ]
+        with _state_on_disk(feed.sparkSession):
+            return [
+                writer.trigger(**(trigger or {"processingTime": "1 minute"}))
+                .option("checkpointLocation", f"{self._folder}/checkpoints/{name}")
+                .start()
+                for name, writer in self._writers(feed).items()
+            ]
 
     def catch_up(self, feed: DataFrame) -> None:
         """Process what has arrived so far, then stop."""
@@ -62,3 +67,17 @@ class LiveJob(ABC):
 
     def _appended(self, name: str) -> DataFrame:
         return self._spark.read.parquet(f"{self._folder}/{name}")
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started in the block keep their state in RocksDB instead of Spark's default, the heap.
+
+    A query copies the session's settings when it starts, so the session gets its own value back.
+    """
+    configured = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, configured.replace(_ON_HEAP, _ON_DISK))
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, configured)

@@ -18,7 +18,7 @@ from shapescan.operators.outliers import outlier_direction
 from shapescan.plans.arrays import thin_copies
 from shapescan.plans.lookup import attach
 from shapescan.plans.staging import measure, scratch_scope, stage
-from shapescan.sources.stores import replace_partitions
+from shapescan.sources.stores import DayFolders, replace_partitions
 from shapescan.streaming.base import LiveJob
 
 _DAY_KEYS = ("feature", "measured_on")
@@ -31,16 +31,15 @@ _DAY_SCHEMA = (
 class LiveDailyProfile(LiveJob):
     """Moments per feature and day of measurement. Undated and late rows go to a side table.
 
-    Lateness is a property of the row, and the watermark follows the time of arrival, so a reading
-    dated far ahead cannot push others out. The watermark only bounds how long ids are remembered:
-    the feed may be out of arrival order by up to ``disorder``. Each batch rewrites the days that it
-    touches, so the latest days are published without waiting for them to close.
+    Lateness is a property of the row, and there is no watermark, so rows may come in any order. Copies are
+    found among the stored ids of the days that a batch touches. Each batch rewrites those days, so the
+    latest ones are published without waiting for them to close.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = 48, disorder: str = "1 day") -> None:
+    def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = 48) -> None:
         super().__init__(spark, folder)
         self._late_after_hours = late_after_hours
-        self._disorder = disorder
+        self._ids = DayFolders(spark, f"{folder}/reading_ids", "measured_on")
         self._summaries = self._table("batch_summaries", fold=_merge_days)
 
     def current(self) -> DataFrame:
@@ -57,22 +56,23 @@ class LiveDailyProfile(LiveJob):
             "feature",
             F.to_date("measured_at").alias("measured_on"),
             finite_or_null(F.col("reading")).alias("value"),
-            F.col("received_at").cast("timestamp").alias("arrival"),
         )
-        arriving = thin_copies(timely, "reading_id").withWatermark("arrival", self._disorder)
-        once = arriving.dropDuplicates(["reading_id", "arrival"])
         return {
-            "daily_profiles": self._each_batch(once, self._add_batch),
+            "daily_profiles": self._each_batch(timely, self._add_batch),
             "set_aside": self._appending(feed.where(~is_timely), "set_aside"),
         }
 
     def _add_batch(self, readings: DataFrame, batch_no: int) -> None:
-        summaries = moment_summaries(readings, _DAY_KEYS, F.expr("count(1) - count(value) AS n_missing"))
-        new = stage(summaries, days=measured_days())
-        if batch_no > 0 and not new.n_rows:
-            return
-        self._summaries.append(new.frame, batch_no)
-        days = with_moment_statistics(_merge_days(self._summaries.read().where(is_among(new.observed["days"]))))
+        """A batch's summaries are stored once and before its ids, so a replay neither loses nor repeats rows."""
+        arrived = stage(readings.distinct(), days=measured_days(), low=F.min("reading_id"), high=F.max("reading_id"))
+        ids, touched = arrived.frame.select("reading_id", "measured_on"), arrived.observed["days"]
+        in_range = F.col("reading_id").between(arrived.observed["low"], arrived.observed["high"])
+        known = self._ids.read(touched, ids.schema).where(in_range)
+        new = stage(arrived.frame.join(known, "reading_id", "left_anti")).frame
+        n_missing = F.expr("count_if(value IS NULL) AS n_missing")
+        self._summaries.append(moment_summaries(new, _DAY_KEYS, n_missing), batch_no)
+        self._ids.add(new.select(*ids.columns))
+        days = with_moment_statistics(_merge_days(self._summaries.read().where(is_among(touched))))
         published = days.drop("m2", "m3", "m4", "variance", "kurtosis")
         replace_partitions(published, f"{self._folder}/daily_profiles", "measured_on")
 
@@ -81,7 +81,7 @@ class LiveHistogram(LiveJob):
     """Counts per feature and bin over the working ranges in ``limits``.
 
     Bin -1 takes readings below the range, and the bin after the last those above it. Because a copy
-    may come however late, every id is remembered; use the RocksDB state store for a long feed.
+    may come however late, every id is remembered, on disk.
     """
 
     def __init__(self, spark: SparkSession, folder: str, limits: DataFrame, bins: int = BINS) -> None:

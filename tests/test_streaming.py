@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -67,6 +68,18 @@ def test_daily_profile_loses_nothing_to_a_reading_dated_far_ahead(spark, folder,
     assert sorted(row.reading_id for row in job.set_aside().collect()) == [6, 7]
 
 
+def test_daily_profile_counts_readings_fed_days_out_of_order_once(spark, folder, deliver):
+    rows = [(no, 1, "f", float(no), at(24 * days), at(24 * days + 1)) for no, days in enumerate([3, 4, 0])]
+    for batch in ([rows[0]], [rows[1]], [rows[2]], [rows[2], rows[0]]):
+        job = deliver(LiveDailyProfile(spark, folder), READING_SCHEMA, batch)
+    assert sorted((row.mean, row.n) for row in job.current().collect()) == [(0.0, 1), (1.0, 1), (2.0, 1)]
+
+
+def keeps_state_on_disk(folder):
+    (settings,) = Path(folder).glob("checkpoints/*/offsets/0")
+    return "RocksDB" in settings.read_text()
+
+
 def test_histogram_counts_a_late_copy_once(spark, folder, deliver):
     ranges = [("f", 0.0, 3.0), ("equal", 1.0, 1.0), ("open", 0.0, INF), ("unset", None, 1.0)]
     limits = table(spark, "feature string, lower_limit double, upper_limit double", ranges)
@@ -76,6 +89,8 @@ def test_histogram_counts_a_late_copy_once(spark, folder, deliver):
     deliver(LiveHistogram(spark, folder, limits), READING_SCHEMA, [*rows[:3], (99, 1, "f", 0.05, at(9000), at(9000))])
     job = deliver(LiveHistogram(spark, folder, limits), READING_SCHEMA, rows, stop_at="counts")
     assert {row.bin: row.frequency for row in job.current().collect()} == {-1: 1, 0: 2, 1: 1, 29: 1, 30: 1}
+    assert keeps_state_on_disk(folder)
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_alerts_are_raised_once_against_a_fixed_baseline(spark, folder, deliver):
@@ -91,6 +106,7 @@ def test_alerts_are_raised_once_against_a_fixed_baseline(spark, folder, deliver)
         job.current().drop("lab_id").collect(),
         [(11, "f", 7.1, 2.0, 4.0, "high"), (12, "f", -2.0, 2.0, 4.0, "low"), (14, "flat", 1.1, 1.0, 1.0, "high")],
     )
+    assert keeps_state_on_disk(folder)
 
 
 def test_a_new_category_moves_later_codes(spark, folder, deliver):
@@ -112,15 +128,16 @@ def test_normality_sample_stays_bounded_and_can_be_redrawn(spark, folder, delive
     assert job.sample().count() == 20 + 17
 
 
-def test_replaced_values_leave_no_trace(spark, folder, deliver):
+@pytest.mark.parametrize("stop_at", ["sums", "changes", "profile"])
+def test_replaced_values_leave_no_trace(spark, folder, deliver, stop_at):
     base = [(1, "B", 1e18), (2, "B", 0.1), (3, "B", 0.2), (4, "U", 1.0), (5, None, NAN), (6, "M", 3.0)]
     first = [(1, 1, "upsert", at(5), at(5), "M", 5.0), (2, 4, "withdraw", at(5), at(5), None, None)]
     second = [first[0], (3, 4, "upsert", at(1), at(9), "U", 1.0), (4, 7, "upsert", at(1), at(9), "B", 0.4)]
     job = LiveRevisedProfile(spark, folder, ["x"], by="diagnosis")
-    job.create(table(spark, "id long, diagnosis string, x double", base), bucket_rows=2)
+    job.create(table(spark, "id long, diagnosis string, x double", base))
     deliver(job, REVISION_SCHEMA, first)
     job = LiveRevisedProfile(spark, folder, ["x"], by="diagnosis")
-    deliver(job, REVISION_SCHEMA, second, stop_at="bucket_summaries")
+    deliver(job, REVISION_SCHEMA, second, stop_at=stop_at)
     profile = by(job.current(), "diagnosis")
     expected = {"B": [0.1, 0.2, 0.4], "M": [3.0, 5.0], None: [NAN]}
     assert set(profile) == set(expected)

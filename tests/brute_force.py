@@ -10,6 +10,8 @@ from statistics import NormalDist
 import numpy as np
 import pandas as pd
 
+from tests.support import optional
+
 _UNDEFINED = (
     "mode minimum maximum mean variance std skewness kurtosis p05 q1 median q3 p95 q25 q50 q75 iqr iqr_ratio"
 )
@@ -23,7 +25,7 @@ def finite(values: Iterable[float | None]) -> np.ndarray:
 @np.errstate(over="ignore")
 def describe(values: Iterable[float | None]) -> dict[str, object]:
     x = finite(values)
-    result = dict.fromkeys(_UNDEFINED.split()) | {"n": len(x), "n_distinct": 0, "mode_count": 0, "n_modes": 0}
+    result = optional(dict.fromkeys(_UNDEFINED.split()) | {"n": len(x), "n_distinct": 0, "mode_count": 0, "n_modes": 0})
     if not len(x):
         return result
     modes = pd.Series(x + 0.0).mode()
@@ -123,3 +125,21 @@ def revised(records: Iterable[tuple], revisions: Iterable[tuple]) -> list[tuple]
     for revision_id, record_id, kind, _, _, *content in sorted(revisions, key=lambda row: (row[3], row[0])):
         current[record_id] = None if kind == "withdraw" else (record_id, *content, revision_id)
     return [record for record in current.values() if record]
+
+
+def csv_rows(content: str) -> tuple[list[list[str]], bool]:
+    """The fields of a file's rows that are not blank, and whether it ends inside quotes."""
+    content, rows, fields, state, start = content.removeprefix("\ufeff") + "\n", [], [""], "start", 0
+    for at, sign in enumerate(content):
+        if state == "inside":
+            state, fields[-1] = ("closed", fields[-1]) if sign == '"' else ("inside", fields[-1] + sign)
+        elif sign == '"' and state != "plain":
+            state, fields[-1] = "inside", fields[-1] + '"' * (state == "closed")
+        elif sign == ",":
+            state, fields = "start", [*fields, ""]
+        elif sign in "\r\n":
+            rows += [fields] if content[start:at].strip(" \t") else []
+            state, fields, start = "start", [""], at + 1
+        else:
+            state, fields[-1] = "plain", fields[-1] + sign
+    return rows, state == "inside"

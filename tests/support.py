@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import zip_longest
@@ -11,7 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -70,6 +71,30 @@ def stop_before_writing(table_name: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The physical plans of all DataFrames that the block writes as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record)
+        yield plans
+
+
+def physical_plan(result: DataFrame) -> str:
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+def shuffled_columns(plan: str) -> set[str]:
+    """The names of all columns that pass through a shuffle in a ``physical_plan``."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    return {name for columns in inputs for name in re.findall(r"(\w+)#", columns)}
+
+
 def file_listing(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
@@ -83,8 +108,19 @@ def is_close(actual: object, expected: object, tolerance: float = 1e-9) -> bool:
     return actual == expected
 
 
+class _Optional(str):
+    """The name of a field that a row need not have."""
+
+
+def optional(statistics: Mapping[str, object]) -> dict[str, object]:
+    """Mark a catalogue of statistics, of which each result holds only some, for ``assert_fields``."""
+    return {_Optional(name): value for name, value in statistics.items()}
+
+
 def assert_fields(row: Row, expected: Mapping[str, object], tolerance: float = 1e-9) -> None:
-    """Every field of ``row`` that ``expected`` names has that value."""
+    """``row`` has every ``expected`` field with that value. Only the ``optional`` ones may be absent."""
+    absent = [name for name in expected if name not in row.asDict() and not isinstance(name, _Optional)]
+    assert not absent, f"{row} lacks {absent}"
     shared = [name for name in row.asDict() if name in expected]
     wrong = {name: (row[name], expected[name]) for name in shared if not is_close(row[name], expected[name], tolerance)}
     assert shared and not wrong, f"{wrong} in {row}"

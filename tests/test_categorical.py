@@ -8,7 +8,7 @@ import pytest
 
 import shapescan
 from tests.brute_force import describe
-from tests.support import assert_fields, assert_same_rows, by, table
+from tests.support import assert_fields, assert_same_rows, by, optional, table
 
 SCHEMA = "`odd text` string, name string, alias string, flag boolean, day date, moment timestamp_ntz, nothing string"
 COLUMNS = {
@@ -45,7 +45,7 @@ def code_statistics(name, values):
     described = describe(codes(name)[value] for value in values)
     expected = {f"{key}_code": value for key, value in described.items()}
     expected |= {"n": len(values), "n_categories": len(set(values)), "mode_count": described["mode_count"]}
-    return expected | {"mode": shown(by_frequency(values)[0][0]) if values else None}
+    return optional(expected) | {"mode": shown(by_frequency(values)[0][0]) if values else None}
 
 
 def test_categories_ascend_in_their_own_type(register, any_size):

@@ -21,7 +21,17 @@ from shapescan.sources.records import parse_records, read_lines
 from tests import brute_force
 from tests.brute_force import describe
 from tests.samples import READING_SCHEMA, REVISION_SCHEMA, record_line
-from tests.support import INF, NAN, assert_fields, assert_same_rows, by, file_listing, stop_before_writing, table
+from tests.support import (
+    INF,
+    NAN,
+    assert_fields,
+    assert_same_rows,
+    by,
+    file_listing,
+    stop_before_writing,
+    table,
+    written_plans,
+)
 
 
 def only_part(folder):
@@ -81,11 +91,59 @@ def test_distributions_command_writes_the_summary_csv(spark, records_file, tmp_p
 
 def test_load_command_reads_windows_line_ends(spark, tmp_path):
     (tmp_path / "records.csv").write_bytes(f"{record_line(7)}\r\n{record_line(8)}\r\n".encode())
-    main(["load", "--crlf", str(tmp_path / "records.csv"), str(tmp_path)], spark)
+    main(["load", str(tmp_path / "records.csv"), str(tmp_path)], spark)
     records = deliveries.DeliveryLoader(spark, str(tmp_path / "loaded")).records.read()
     assert_same_rows(records.select("line_no", "id", FEATURES[-1]).collect(), [(1, 7, 30.0), (2, 8, 30.0)])
 
 
+def test_other_content_under_an_old_name_is_a_new_delivery(spark, tmp_path):
+    for ids in ([1, 2], [7, 8, 9], [7, 8, 9]):
+        (tmp_path / "records.csv").write_text("".join(f"{record_line(record_id)}\n" for record_id in ids))
+        main(["load", str(tmp_path / "records.csv"), str(tmp_path)], spark)
+    records = deliveries.DeliveryLoader(spark, str(tmp_path / "loaded")).records.read()
+    assert sorted(row.id for row in records.collect()) == [1, 2, 7, 8, 9]
+
+
+@pytest.mark.parametrize("command", ["describe", "distributions"])
+def test_whole_jobs_read_mixed_line_ends_in_one_pass(spark, tmp_path, command):
+    (tmp_path / "records.csv").write_bytes(f"{record_line(7)}\r\n{record_line(8)}\njunk\r\n".encode())
+    with written_plans() as plans:
+        main([command, str(tmp_path / "records.csv"), str(tmp_path / "out")], spark)
+    assert sum("Scan text" in plan for plan in plans) == 1
+    assert [row.line_text for row in spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()] == ["junk"]
+
+
+def test_a_csv_of_any_layout_is_profiled_in_column_order(spark, tmp_path):
+    random = np.random.default_rng(2)
+    frame = pd.DataFrame(
+        {
+            "temp. (°C)": random.normal(20, 2, 60).round(1),
+            "lab name": random.choice(["north, upper", 'the "old" one', "two\nlines"], 60),
+            "count": random.integers(0, 9, 60),
+            "category": random.random(60) < 0.3,
+        }
+    )
+    with_overlong_row = frame.to_csv(header=False, index=False, lineterminator="\r\n") + ",,,,"
+    (tmp_path / "sheet.csv").write_bytes(with_overlong_row.encode())
+    out = tmp_path / "out"
+    for _ in range(2):
+        main(["profile-csv", str(tmp_path / "sheet.csv"), str(out), *frame.columns], spark)
+    numeric = pd.read_csv(only_part(out / "numeric_summary"), index_col="feature")
+    assert list(numeric.index) == ["temp. (°C)", "count"]
+    for name, row in numeric.iterrows():
+        assert row.to_dict() == pytest.approx({key: describe(frame[name])[key] for key in numeric.columns})
+    categorical = pd.read_csv(only_part(out / "categorical_summary"), index_col="feature")
+    assert list(categorical.index) == ["lab name", "category"]
+    for name, row in categorical.iterrows():
+        assert row["mean"] == pytest.approx(frame[name].astype("category").cat.codes.mean())
+    codes = pd.concat(map(pd.read_csv, sorted((out / "category_codes").glob("part-*"))))
+    assert codes.frequency.tolist()[:3] == frame["lab name"].value_counts().sort_index().tolist()
+    bins = pd.read_csv(only_part(out / "histograms")).frequency.tolist()
+    assert bins == [n for name in numeric.index for n in np.histogram(frame[name], 30)[0]]
+    assert pd.read_csv(only_part(out / "distribution_summary")).Feature.tolist() == list(numeric.index)
+    assert [row.reason for row in spark.read.parquet(str(out / "quarantine")).collect()] == ["too_many_fields"]
+
+
 def test_follow_command_reads_each_file_once(spark, tmp_path, capsys):
     (tmp_path / "inbox").mkdir()
     for name, radius in [("monday.csv", 100), ("tuesday.csv", 301)]:
@@ -109,6 +167,24 @@ def test_command_line_lists_and_stores_reports(spark, data_root, tmp_path, capsy
     assert spark.read.parquet(str(tmp_path / "profiles")).count() == 3
 
 
+@pytest.mark.parametrize(
+    ("name", "pattern"),
+    [
+        ("lab_summary_export", "summaries/*/*.csv"),
+        ("csv_export", "export/*.csv"),
+        ("record_validation", "clean/part-*"),
+    ],
+)
+def test_what_a_report_publishes_stays_in_the_output_folder(spark, data_root, tmp_path, name, pattern):
+    main(["report", name, f"{data_root}/sf0.001", str(tmp_path)], spark)
+    assert list((tmp_path / f"{name}_outputs").glob(pattern))
+
+
+def test_a_report_is_shown_in_column_order(spark, data_root, tmp_path, capsys):
+    main(["report", "mean", f"{data_root}/sf0.001", str(tmp_path)], spark)
+    assert [word for word in capsys.readouterr().out.replace("|", " ").split() if word in FEATURES] == list(FEATURES)
+
+
 def test_each_group_gets_one_summary_file_in_feature_order(spark, tmp_path):
     names = list("zyxwvutsrqpo")
     rows = [(lab, *[float(value)] * 12) for lab in (1, 2, None) for value in (1, 2, 3, 4, 10)]
@@ -168,7 +244,9 @@ def test_validation_lists_every_broken_rule(spark, tmp_path):
         record(3, "В", area_worst=-1.2345, radius_mean=INF),
     ]
     schema = ", ".join(["id long", "diagnosis string", *(f"{name} double" for name in FEATURES)])
-    findings = validate_records(table(spark, schema, rows), str(tmp_path))
+    with written_plans() as plans:
+        findings = validate_records(table(spark, schema, rows), str(tmp_path))
+    assert len(plans) == 3 and not any("Join" in plan for plan in plans)
     expected = [(2, name, "missing") for name in ("diagnosis", "radius_mean", "texture_mean")]
     expected += [(3, "area_worst", rule) for rule in ("out_of_range", "too_precise", "worst_below_mean")]
     expected += [(3, "diagnosis", "unknown_diagnosis"), (3, "radius_mean", "out_of_range")]
@@ -230,6 +308,16 @@ def test_revisions_give_the_same_table_in_any_order(spark, tmp_path):
     assert file_listing(tmp_path) == before
 
 
+@pytest.mark.parametrize("n_revised", [3, 300])
+def test_the_difference_of_a_batch_holds_only_revised_records(spark, tmp_path, n_revised):
+    store = RecordStore(spark, str(tmp_path), sorted_by_id=True)
+    store.create(spark.range(5000).selectExpr("id", "'B' AS diagnosis", "double(id) AS x"))
+    revisions = [(no, 7 * no, "upsert" if no else "withdraw", day(0), day(0), "M", -1.0) for no in range(n_revised)]
+    difference = store.difference(store.decisive(table(spark, REVISION_SCHEMA, revisions)))
+    expected = [(7 * no, 7.0 * no, -1) for no in range(n_revised)] + [(7 * no, -1.0, 1) for no in range(1, n_revised)]
+    assert_same_rows(difference.select("id", "x", "_sign").collect(), expected)
+
+
 def test_history_equals_a_fresh_profile_of_every_day(spark, tmp_path):
     revisions = random_revisions(45)
     inputs = table(spark, "id long, diagnosis string, x double", BASE), table(spark, REVISION_SCHEMA, revisions), ["x"]
@@ -247,7 +335,7 @@ def test_late_readings_correct_only_their_own_day(spark, tmp_path):
     readings = table(spark, READING_SCHEMA, rows)
     DailyProfiles(spark, str(tmp_path)).load(readings, until=day(2))
     untouched = file_listing(tmp_path / "daily_profiles" / "measured_on=2025-01-02")
-    with stop_before_writing("value_counts"):
+    with stop_before_writing("progress"):
         DailyProfiles(spark, str(tmp_path)).catch_up(readings)
     profiles = DailyProfiles(spark, str(tmp_path))
     assert profiles.loaded_until() == day(2)
@@ -260,6 +348,25 @@ def test_late_readings_correct_only_their_own_day(spark, tmp_path):
     assert file_listing(tmp_path) == before
 
 
+def test_no_reading_is_lost_wherever_the_loads_are_cut(spark, tmp_path):
+    first, same_moment, earlier = [(no, 1, "f", float(no), day(0), day(at)) for no, at in enumerate([3, 3, 1])]
+    profiles = DailyProfiles(spark, str(tmp_path))
+    profiles.load(table(spark, READING_SCHEMA, [first]), until=day(3))
+    profiles.load(table(spark, READING_SCHEMA, [same_moment]), until=day(3))
+    assert profiles.read().first().n == 2
+    profiles.catch_up(table(spark, READING_SCHEMA, [first, same_moment, earlier, first]))
+    assert_fields(profiles.read().first(), describe([0, 1, 2]))
+
+
+def test_a_load_opens_only_the_days_that_it_touches(spark, tmp_path):
+    rows = [(no, 1, "f", float(no), day(measured), day(no)) for no, measured in enumerate([0, 1, 1])]
+    profiles = DailyProfiles(spark, str(tmp_path))
+    profiles.load(table(spark, READING_SCHEMA, rows[:2]))
+    only_part(tmp_path / "readings" / "measured_on=2025-01-01").write_text("deliberately made unreadable")
+    profiles.catch_up(table(spark, READING_SCHEMA, rows))
+    assert sorted(row.n for row in profiles.read().collect()) == [1, 2]
+
+
 def test_weeks_start_on_monday_and_need_only_the_stored_sketches(spark, tmp_path):
     sunday, monday = datetime(2025, 1, 12, 23, 59), datetime(2025, 1, 13)
     measured = [(1.0, sunday), (2.0, monday), (3.0, monday), (3.0, monday), (INF, monday), (9.0, None)]

@@ -53,7 +53,8 @@ def block_of(row):
 
 
 def test_both_records_refer_to_the_response_and_keep_its_headers(spark):
-    source = response(PAGE.encode(), "Content-Type: text/html\r\nSet-Cookie: a\r\nSet-Cookie: b,\r\n c", WARC_IP_Address="::1")
+    headers = "Content-Type: text/html\r\nSet-Cookie: a\r\nSet-Cookie: b,\r\n c"
+    source = response(PAGE.encode(), headers, WARC_IP_Address="::1")
     derived, stated = derive(spark, [source]), dict(split_message(source)[1])
     metadata, conversion = derived[0, "metadata"], derived[0, "conversion"]
     for row in (metadata, conversion):

@@ -34,7 +34,8 @@ def test_dictionaries_end_in_the_commonest_words(spark, dictionaries, any_size):
 
 def test_the_smallest_wins_unless_the_margin_is_narrow(spark, dictionaries):
     mostly_at_the_end = text_in("aa", 3, 2000) + " " + text_in("oo", 4, 9000)
-    texts = [text_in("aa", 100), text_in("oo", 101).upper().replace(" ", "!! "), mostly_at_the_end, "привет мир " * 9, "q"]
+    shouted = text_in("oo", 101).upper().replace(" ", "!! ")
+    texts = [text_in("aa", 100), shouted, mostly_at_the_end, "привет мир " * 9, "q"]
     found = sorted(identify_language(documents(spark, enumerate(texts)), dictionaries).collect())
     assert [row.language for row in found] == ["aa", "oo", "oo", "und", "und"]
     assert [row.rejected for row in found] == [False, False, False, True, True]
@@ -49,7 +50,8 @@ def test_odd_rows(spark):
 
 
 def test_no_rows_and_few_languages(spark, dictionaries):
-    assert fit_dictionaries(no_documents(spark)) == {} and identify_language(no_documents(spark), dictionaries).isEmpty()
+    assert fit_dictionaries(no_documents(spark)) == {}
+    assert identify_language(no_documents(spark), dictionaries).isEmpty()
     docs = documents(spark, [(1, "word")])
     assert identify_language(docs, {}).first().language == "und"
     assert identify_language(docs, {"aa": b" a "}).first().language == "aa"

@@ -26,7 +26,8 @@ def capped_shares(sizes, weights):
     targets, budget = {}, sum(sizes.values())
     while True:
         left = {source: weight for source, weight in weights.items() if source not in targets}
-        shares = {source: (budget - sum(targets.values())) * weight / sum(left.values()) for source, weight in left.items()}
+        level = (budget - sum(targets.values())) / sum(left.values())
+        shares = {source: level * weight for source, weight in left.items()}
         over = {source: 3.0 * sizes[source] for source in left if shares[source] > 3 * sizes[source]}
         if not over:
             return targets | shares
@@ -34,7 +35,8 @@ def capped_shares(sizes, weights):
 
 
 def test_permutations_cover_any_size_and_differ_by_key(spark):
-    places = spark.range(1, 70).selectExpr("id AS n", "explode(sequence(0, id - 1)) AS i").selectExpr("*", "explode(array(1, 2)) AS key")
+    sizes = spark.range(1, 70).selectExpr("id AS n", "explode(array(1, 2)) AS key")
+    places = sizes.selectExpr("*", "explode(sequence(0, n - 1)) AS i")
     moved = places.withColumn("to", permuted(F.col("i"), F.col("n"), F.col("key"))).toPandas().sort_values("i")
     orders = moved.groupby(["n", "key"]).to.agg(list)
     assert all(sorted(order) == list(range(n)) for (n, _), order in orders.items())
@@ -46,7 +48,8 @@ def test_usage_blocks_and_documents_hold_the_same_words(spark, any_size):
         mixture = mix_sources(numbered_documents(spark), cycling_weights([5, 2, 1]), block_words=8, shard_blocks=10)
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", "".join([*plans, physical_plan(mixture.documents())]))
     usage = by(mixture.usage(), "doc_id")
-    targets = capped_shares({source: sum(sizes) for source, sizes in SIZES.items()}, {"B": 5, "a": 2, "empty": 1, "é": 5, None: 2})
+    weights = {"B": 5, "a": 2, "empty": 1, "é": 5, None: 2}
+    targets = capped_shares({source: sum(sizes) for source, sizes in SIZES.items()}, weights)
     for source, target in targets.items():
         own = [row for row in usage.values() if row.source == source]
         assert own[0].target == pytest.approx(target) and sum(row.taken for row in own) == round(target)
@@ -64,7 +67,8 @@ def test_usage_blocks_and_documents_hold_the_same_words(spark, any_size):
 def test_only_the_seed_changes_the_mixture(spark):
     def usage(partitions, seed):
         weights = named_weights({"B": 1, None: 1})
-        return sorted(mix_sources(numbered_documents(spark, partitions), weights, 0.5, block_words=8, seed=seed).usage().collect())
+        mixture = mix_sources(numbered_documents(spark, partitions), weights, share=0.5, block_words=8, seed=seed)
+        return sorted(mixture.usage().collect())
 
     first = usage(1, seed=0)
     assert first == usage(5, seed=0) != usage(1, seed=1)
@@ -83,7 +87,7 @@ def test_odd_rows(spark):
     docs = odd_documents(spark)
     mixture = mix_sources(docs, cycling_weights([1]))
     usage, mixed = mixture.usage().collect(), mixture.documents()
-    assert Counter((row.doc_id, row.size) for row in usage) == Counter((no, len(words_of(text))) for no, text in ODD_ROWS)
+    assert Counter(row[:2] for row in usage) == Counter((no, len(words_of(text))) for no, text in ODD_ROWS)
     assert mixed.dtypes == docs.dtypes
     n_words = sum(len(words_of(row.text)) for row in mixed.collect())
     assert n_words == sum(row.taken for row in usage) == sum(row.size for row in usage)

@@ -43,9 +43,10 @@ def scan(spark, texts, **options):
 
 
 def test_core_spans_match_plain_regular_expressions(spark):
-    parts = [*"@@..-- +()_aé😀\n", "0", "12", "255.", "256.", "0000001.", "1.2.3.4", "+49 30 1234567", "x@y.z", "4111 1111 "]
+    parts = [*"@@..-- +()_aé😀\n", "0", "12", "255.", "256.", "0000001.", "1.2.3.4", "+49 30 1234567", "x@y.z"]
+    parts += ["4111 1111 ", "1111 1111", "30569309025904"]
     chance = random.Random(0)
-    texts = ["".join(chance.choices([*parts, "1111 1111", "30569309025904"], k=40)) for _ in range(1500)]
+    texts = ["".join(chance.choices(parts, k=40)) for _ in range(1500)]
     found = [[span[:3] for span in row.spans] for row in scan(spark, texts, recognizers=CORE_RECOGNIZERS)]
     assert found == [core_spans(text) for text in texts]
     assert {span[0] for spans in found for span in spans} == set(KINDS)
@@ -76,7 +77,8 @@ def test_nearby_words_move_the_score(spark):
 
 
 def test_very_long_runs_and_very_many_spans(spark):
-    runs = ["1" * 300_000, "1 " * 150_000, "a" * 300_000 + "@", "a@" + "b." * 150_000, "+1" + "(" * 300_000, "1:" * 150_000]
+    n = 150_000
+    runs = ["11" * n, "1 " * n, "aa" * n + "@", "a@" + "b." * n, "+1" + "((" * n, "1:" * n]
     *long_runs, crowded = scan(spark, [*runs, "é a@example.org " * 30_000])
     assert [len(row.spans) for row in long_runs] == [0, 0, 0, 1, 0, 0]
     assert [span.start for span in crowded.spans] == list(range(2, 480_000, 16))
@@ -84,7 +86,8 @@ def test_very_long_runs_and_very_many_spans(spark):
 
 
 def test_odd_rows_are_left_alone(spark):
-    assert_same_rows(find_personal_data(odd_documents(spark)).collect(), [(no, [], text or "") for no, text in ODD_ROWS])
+    found = find_personal_data(odd_documents(spark)).collect()
+    assert_same_rows(found, [(no, [], text or "") for no, text in ODD_ROWS])
     assert find_personal_data(no_documents(spark)).isEmpty()
 
 

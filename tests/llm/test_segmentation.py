@@ -51,7 +51,8 @@ def all_segmentations(text):
             if (piece := processor().piece_to_id(rest[:end])) != processor().unk_id():
                 yield from ((piece, *others) for others in spellings(rest[end:]))
 
-    weights = {ids: math.exp(ALPHA * vocabulary().scores[list(ids)].sum()) for ids in spellings(processor().normalize(text))}
+    scores = ALPHA * vocabulary().scores
+    weights = {ids: math.exp(scores[list(ids)].sum()) for ids in spellings(processor().normalize(text))}
     return {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
 
 
@@ -105,7 +106,7 @@ def test_samples_depend_on_the_seed_and_the_id_alone(spark):
 
 def test_odd_rows_round_trip(spark):
     found = sample_segmentations(odd_documents(spark), model_path())
-    rows = found.select("doc_id", "round_trips", decode_pieces(F.col("piece_ids"), model_path()).alias("text")).collect()
+    rows = found.withColumn("text", decode_pieces(F.col("piece_ids"), model_path())).drop("piece_ids").collect()
     assert {(row.doc_id, row.text) for row in rows} == {(no, text or "") for no, text in ODD_ROWS}
     sizes = Counter(row.doc_id for row in rows)
     assert all(row.round_trips for row in rows) and (sizes[0], sizes[1], sizes[8], sizes[20]) == (1, 1, 3, 6)
@@ -114,8 +115,9 @@ def test_odd_rows_round_trip(spark):
 
 def test_decoding_copes_with_any_ids(spark):
     lists = [None, [], [1, *processor().encode("hi"), 2], [0, 99_999, None], [processor().piece_to_id("<0xF0>")]]
-    rows = table(spark, "no int, ids array<long>", enumerate(lists)).select("no", decode_pieces(F.col("ids"), model_path()))
-    assert [row[1] for row in sorted(rows.collect())] == [None, "", "hi", "⁇  ⁇  ⁇ ", "�"]
+    rows = table(spark, "no int, ids array<long>", enumerate(lists))
+    decoded = rows.select("no", decode_pieces(F.col("ids"), model_path()))
+    assert [row[1] for row in sorted(decoded.collect())] == [None, "", "hi", "⁇  ⁇  ⁇ ", "�"]
 
 
 def test_the_stored_corpus(spark, data_dir):

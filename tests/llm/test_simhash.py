@@ -67,7 +67,8 @@ def test_components_of_a_long_chain_and_a_hub(spark, any_size):
 
 def test_the_smallest_id_of_each_group_stays(spark, any_size):
     text = prose(1, 3000)
-    rows = [(9, text), (4, text + " more"), (7, text.upper()), (5, prose(2)), *((no, prose(3)) for no in range(100, 200))]
+    rows = [(9, text), (4, text + " more"), (7, text.upper()), (5, prose(2))]
+    rows += [(no, prose(3)) for no in range(100, 200)]
     assert sorted(row.doc_id for row in drop_near_duplicates(documents(spark, rows)).collect()) == [4, 5, 100]
 
 

@@ -30,7 +30,8 @@ def test_voters_match_whole_words_stems_and_patterns():
         "": set(),
     }
     ballots = cast_votes(pa.array(expected), voters)
-    assert [{v.name for bit, v in enumerate(voters) if ballot >> bit & 1} for ballot in ballots] == list(expected.values())
+    voted = [{voter.name for bit, voter in enumerate(voters) if ballot >> bit & 1} for ballot in ballots]
+    assert voted == list(expected.values())
 
 
 def test_the_label_model_finds_accuracies_and_echoes_without_any_label():
@@ -52,12 +53,14 @@ def test_unlisted_words_are_learned_from_the_company_they_keep(spark):
     chance = random.Random(1)
 
     def abusive(seed):
-        return " ".join([prose(seed, 60), *chance.sample(["idiot", "scum", "stupid", "loser"], 2), "zorgle", "zorgling"])
+        listed = chance.sample(["idiot", "scum", "stupid", "loser"], 2)
+        return " ".join([prose(seed, 60), *listed, "zorgle", "zorgling"])
 
     model = fit_toxicity(documents(spark, [(no, abusive(no) if no % 8 == 0 else prose(no, 60)) for no in range(800)]))
     assert any(term.startswith("zorg") for term in model.classifier.terms)
     unseen = [prose(900, 60), prose(901, 60) + " zorgled zorgles zorgle", prose(902, 60) + " you vile imbecile bastard"]
-    scores = [row.score for row in sorted(score_toxicity(documents(spark, enumerate(unseen)), model.classifier).collect())]
+    scored = score_toxicity(documents(spark, enumerate(unseen)), model.classifier)
+    scores = [row.score for row in sorted(scored.collect())]
     assert scores[0] < 0.05 and min(scores[1:]) > 0.7
 
 
@@ -71,7 +74,8 @@ def test_odd_rows(spark):
 def test_without_rows_only_the_listed_words_are_known(spark):
     classifier = fit_toxicity(no_documents(spark)).classifier
     assert score_toxicity(no_documents(spark), classifier).isEmpty()
-    assert (classifier.scores(pa.array(["", "good morning", "you stupid idiot"])) > 0.7).tolist() == [False, False, True]
+    empty, polite, rude = classifier.scores(pa.array(["", "good morning", "you stupid idiot"]))
+    assert empty == polite < 0.1 and rude > 0.7
 
 
 def test_a_sample_is_bounded_repeatable_and_free_of_copies(spark, any_size):
@@ -91,6 +95,7 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, data_root, tmp
 
     (tmp_path / "documents.parquet").symlink_to(f"{data_dir}/documents.parquet")
     flipped = F.expr("if(crc32(string(doc_id)) % 3 = 1, 1 - toxic, toxic)")
-    spark.read.parquet(f"{data_dir}/labels.parquet").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    labels.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     again = queries.toxicity_scores(spark, str(tmp_path)).toPandas().sort_values("doc_id")
     assert again.score.tolist() == pytest.approx(scored.score.tolist(), abs=1e-4)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ class ToxicityClassifier:
     weights: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        text_nos, features, values = _features(texts, self.terms)
+        text_nos, features, values = _features(Words.of(texts), self.terms)
         return sigmoid(np.bincount(text_nos, self.weights[features] * values, len(texts)) + self.weights[-1])
 
 
@@ -112,16 +113,9 @@ def _posterior_labels(ballots: DataFrame, n_voters: int) -> tuple[LabelModel, Da
 def _fit_classifier(examples: DataFrame, max_terms: int) -> ToxicityClassifier:
     """Tasks reduce the sample to its few matching terms, and only these sparse rows are collected."""
     terms = tuple(dict.fromkeys([*LISTED_TERMS, *telling_terms(examples, max_terms)]))
-
-    def sparse_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches):
-            text_nos, *entries = _features(batch["text"], terms)
-            offsets = offsets_of(np.bincount(text_nos, minlength=len(batch)))
-            features, values = (pa.ListArray.from_arrays(offsets, part) for part in entries)
-            yield batch.drop_columns("text").append_column("features", features).append_column("values", values)
-
-    schema = "doc_id long, target double, features array<long>, values array<double>"
-    rows = _collect_in_order(examples.mapInArrow(sparse_rows, schema), "doc_id", "target")
+    schema = "doc_id long, target double, is_masked boolean, features array<long>, values array<double>"
+    sparse = examples.select("doc_id", "target", "text").mapInArrow(partial(_training_rows, terms), schema)
+    rows = _collect_in_order(sparse, "doc_id", "target", "is_masked")
     lists = [rows[name].combine_chunks() for name in ("features", "values")]
     features, values = (part.flatten().to_numpy() for part in lists)
     row_nos, targets = owners(offsets_of(lists[0].value_lengths().to_numpy())), rows["target"].to_numpy()
@@ -137,24 +131,38 @@ def _fit_classifier(examples: DataFrame, max_terms: int) -> ToxicityClassifier:
     return ToxicityClassifier(terms, minimize(cross_entropy, prior))
 
 
+def _training_rows(terms: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A text with both listed and other terms comes twice, the second time without its listed words.
+
+    Otherwise the classifier could just copy the voters, and would learn little from the rest.
+    """
+    for batch in in_portions(batches):
+        words, sizes = Words.of(batch["text"]), {}
+        for is_masked in (False, True):
+            text_nos, *entries = _features(words, terms, is_masked)
+            sizes[is_masked] = np.bincount(text_nos, minlength=len(batch))
+            features, values = (pa.ListArray.from_arrays(offsets_of(sizes[is_masked]), part) for part in entries)
+            columns = {"is_masked": np.full(len(batch), is_masked), "features": features, "values": values}
+            rows = pa.record_batch({"doc_id": batch["doc_id"], "target": batch["target"], **columns})
+            yield rows.filter((0 < sizes[True]) & (sizes[True] < sizes[False])) if is_masked else rows
+
+
 def _collect_in_order(rows: DataFrame, *columns: str) -> pa.Table:
     """A fixed order makes the sums of a fit, and so the model, the same in every run."""
     return rows.toArrow().sort_by([(name, "ascending") for name in columns])
 
 
-def _features(texts: pa.Array, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _features(words: Words, terms: Sequence[str], is_masked: bool = False) -> tuple[np.ndarray, ...]:
     """Text, feature and value, ordered by text. ``terms`` starts with the listed terms.
 
     Each distinct word adds the square root of its count per 100 words to its terms. So neither one word
     repeated endlessly nor a stray word in a very long text weighs much.
     """
-    words = Words.of(texts)
     places = words.lookup(terms)
-    text_nos, word_nos, counts = words.counted((places >= 0).any(axis=1))
+    is_listed = ((places >= 0) & (places < len(LISTED_TERMS))).any(axis=1)
+    text_nos, word_nos, counts = words.counted((places >= 0).any(axis=1) & ~(is_masked & is_listed))
     values = np.sqrt(counts * _SHORT_TEXT_WORDS / np.maximum(words.n_words[text_nos], _SHORT_TEXT_WORDS))
-    matched = places[word_nos]
-    is_listed = ((matched >= 0) & (matched < len(LISTED_TERMS))).any(axis=1)
-    matched = np.column_stack([matched, np.where(is_listed, len(terms), -1)])
+    matched = np.column_stack([places[word_nos], np.where(is_listed[word_nos], len(terms), -1)])
     entries, width = np.nonzero(matched >= 0), len(terms) + 1
     cells, cell_nos = np.unique(text_nos[entries[0]] * width + matched[entries], return_inverse=True)
     return *np.divmod(cells, width), np.bincount(cell_nos, values[entries[0]]).astype(float)

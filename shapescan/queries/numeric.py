@@ -11,7 +11,7 @@ from shapescan.operators.correlations import correlations
 from shapescan.operators.features import Features
 from shapescan.operators.moments import moments
 from shapescan.plans.lookup import attach
-from shapescan.plans.staging import measure, scratch_path
+from shapescan.plans.staging import measure, output_folder
 from shapescan.queries.inputs import biopsy_features, nucleus_measures, per_table, scanner_features
 from shapescan.sources.layout import FEATURES, MEASURES
 from shapescan.sources.tables import read_table

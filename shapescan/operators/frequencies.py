@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from shapescan.functions.literals import double
 from shapescan.operators.features import Features
 from shapescan.operators.moments import power_sums, summaries_from_sums, with_moment_statistics
+from shapescan.plans.lookup import attach
 from shapescan.plans.ranking import with_ranks
 from shapescan.plans.staging import Staged, stage
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 EXTREMES = {"minimum": 0.0, "maximum": 1.0}
 
+_SPLITTABLE = 2.0**960
+
 
 @dataclass(frozen=True)
 class Frequencies:
@@ -52,6 +55,27 @@ class Frequencies:
         totals = counts.groupBy(*keys, "value").agg(F.expr("sum(frequency) AS frequency"))
         return cls(stage(totals), tuple(keys))
 
+    @classmethod
+    def for_quantiles(cls, features: Features, probabilities: Mapping[str, float]) -> Frequencies:
+        """A small table that gives these quantiles exactly, from two scans that shuffle only counts.
+
+        The first counts values in cells about 1% wide, which tells in which cells the quantiles lie. The
+        second counts the distinct values of just those; any other cell stands as its smallest value.
+        """
+        keys, frequency = features.keys, F.col("frequency")
+        values = features.values().withColumn("_cell", _leading_bits(F.col("value")))
+        cells = stage(
+            values.groupBy(*keys, "_cell").agg(
+                F.expr("min(value) AS value"), F.expr("max(value) AS _last"), F.expr("count(value) AS frequency")
+            )
+        )
+        is_opened = _holds_any(probabilities)(F.col("n_before"), frequency) & F.expr("(value < _last) <=> true")
+        marked = cells.reworked(with_ranks(cells, keys, ["value"], frequency).withColumn("_is_opened", is_opened))
+        opened = marked.projected(marked.frame.where("_is_opened").selectExpr(*keys, "_cell", "frequency AS _size"))
+        inside = attach(values, opened, [*keys, "_cell"], "_size").groupBy(*keys, "value")
+        pooled = marked.frame.where("NOT _is_opened").select(*keys, "value", "frequency")
+        return cls(stage(inside.agg(F.expr("count(1) AS frequency")).union(pooled)), keys)
+
     @property
     def frame(self) -> DataFrame:
         return self.table.frame
@@ -111,6 +135,13 @@ def quantile_at(probability: str) -> Column:
     return F.expr(f"{below} + ({position} - floor({position})) * ({above} - {below})")
 
 
+def _leading_bits(value: Column) -> Column:
+    """The value rounded to eight significant bits, which never reverses an order (Veltkamp's splitting)."""
+    limited = F.when(value > _SPLITTABLE, _SPLITTABLE).when(value < -_SPLITTABLE, -_SPLITTABLE).otherwise(value)
+    widened = limited * float((1 << 45) + 1)
+    return widened - (widened - limited)
+
+
 def _quantile_columns(probabilities: Mapping[str, float]) -> list[Column]:
     return [quantile_at(double(p)).alias(name) for name, p in probabilities.items()]
 

@@ -52,13 +52,15 @@ def numeric_mode(source: Features | DataFrame) -> DataFrame:
 def quantiles(source: Features | DataFrame, probabilities: Mapping[str, float]) -> DataFrame:
     """Exact, linearly interpolated quantiles, one column for each name in ``probabilities``."""
     features = Features.of(source)
-    return features.named(Frequencies.of(features).quantiles(probabilities), "n", *probabilities)
+    found = Frequencies.for_quantiles(features, probabilities).quantiles(probabilities)
+    return features.named(found, "n", *probabilities)
 
 
 def quantile_spread(source: Features | DataFrame) -> DataFrame:
     """The range, five quantiles, the interquartile range and its share of the central 90% range."""
     features = Features.of(source)
-    described = with_spread(Frequencies.of(features).quantiles(SPREAD_QUANTILES | EXTREMES))
+    wanted = SPREAD_QUANTILES | EXTREMES
+    described = with_spread(Frequencies.for_quantiles(features, wanted).quantiles(wanted))
     return features.named(described, "n", "minimum", *SPREAD_QUANTILES, "maximum", "iqr", "iqr_ratio")
 
 

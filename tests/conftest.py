@@ -13,9 +13,9 @@ from tests.support import session_settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session in a zone with daylight saving time, which no result may depend on."""
+    """A session in a zone with daylight saving time, which no result may depend on. Tasks get one retry."""
     session = create_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

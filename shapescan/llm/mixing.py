@@ -77,7 +77,7 @@ class Mixture:
         keys = ["shard", "order_key", "source", "draw", "epoch"]
         fields = F.struct("shard", "order_key", "draw", "epoch", "position", "first_word", "n_words")
         runs = self._with_rows(self.spans.select(*_ROW_KEY, "row_no", fields.alias("span")))
-        cut = runs.select("source", F.inline(_cut(F.col("spans"), words(F.col("row.text")))))
+        cut = runs.select("source", F.inline_outer(_cut(F.col("spans"), words(F.col("row.text")))))
         in_order = F.sort_array(F.collect_list(F.struct("position", "tokens")))["tokens"]
         return cut.select("source", "span.*", "tokens").groupBy(*keys).agg(F.flatten(in_order).alias("tokens"))
 
@@ -93,18 +93,21 @@ class Mixture:
         )
         partial_runs = F.when(F.col("taken") < F.col("size"), F.col("runs"))
         spans = visits.select(*_ROW_KEY, "row_no", F.inline_outer(partial_runs))
-        rows = self._with_rows(spans.select(*_ROW_KEY, "row_no", run.alias("span"))).select("row", F.inline("spans"))
-        spaced_words = F.regexp_extract_all("row.text", F.lit(f"{WORD}{SPACE}*"), 0)
-        excerpt = F.array_join(F.slice(spaced_words, F.col("first_word") + 1, F.col("n_words")), "")
-        text = F.when(F.col("n_words").isNotNull(), excerpt).otherwise(F.col("row.text"))
+        listed = self._with_rows(spans.select(*_ROW_KEY, "row_no", run.alias("span")))
+        is_cut = F.array_max("spans.n_words").isNotNull()
+        spaced_words = F.when(is_cut, F.regexp_extract_all("row.text", F.lit(f"{WORD}{SPACE}*"), 0))
+        rows = listed.select("row", F.inline_outer(_cut(F.col("spans"), spaced_words)))
+        text = F.coalesce(F.array_join("tokens", ""), "row.text")
         return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
     def _with_rows(self, spans: DataFrame) -> DataFrame:
         """Each input row beside the list of its spans, so that a text is shuffled once however often it is used."""
         listed = stage(spans.groupBy(*_ROW_KEY, "row_no").agg(F.collect_list("span").alias("spans"))).frame
         rows = self.docs.select(_source(), document_id(), text_key(), whole_row())
-        if not self.sizes.frame.groupBy(*_ROW_KEY).count().where("count > 1").isEmpty():
-            rows = stage(rows.dropDuplicates(list(_ROW_KEY))).frame
+        repeated = stage(self.sizes.frame.groupBy(*_ROW_KEY).count().where("count > 1"))
+        if repeated.n_rows:
+            single, copies = (attach(rows, repeated, _ROW_KEY, how=how) for how in ("left_anti", "left_semi"))
+            rows = single.union(copies.dropDuplicates(list(_ROW_KEY)))
         return join_on(rows, listed.hint("shuffle_hash"), _ROW_KEY)
 
 
@@ -258,7 +261,10 @@ def _packed(sizes: Staged, block_words: int, seed: int) -> DataFrame:
 
 
 def _cut(spans: Column, tokens: Column) -> Column:
-    """Each span beside its ``tokens``. The text is split once for all of them."""
+    """Each span beside its ``tokens``. The text is split once for all of them.
+
+    Expand it with an outer generator: Spark guards an inner one with a filter that would split again.
+    """
 
     def slices(split: Column) -> Column:
         def with_tokens(span: Column) -> Column:

@@ -18,12 +18,13 @@ def lowest_hashes(rows: DataFrame, max_rows: int, by: Sequence[str] = ()) -> Dat
 
     Groups are counted first, so that only a few more rows than are wanted get shuffled and ranked.
     """
-    rows, keys = rows.withColumn("_all", F.lit(0)), ["_all", *by]
-    counted = attach(rows, stage(rows.groupBy(*keys).agg(F.count("*").alias("_n"))), keys, "_n")
-    chance = unit_hash("doc_id")
-    drawn = counted.where(chance * F.col("_n") < 1.1 * max_rows + 100).distinct()
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(chance, *rows.columns))
-    return drawn.withColumn("_rank", rank).where(F.col("_rank") <= max_rows).drop("_all", "_n", "_rank")
+    chance, enough = unit_hash("doc_id"), 1.1 * max_rows + 100
+    if not by:
+        return rows.where(chance * rows.count() < enough).distinct().orderBy(chance, *rows.columns).limit(max_rows)
+    counted = attach(rows, stage(rows.groupBy(*by).agg(F.count("*").alias("_n"))), by, "_n")
+    drawn = counted.where(chance * F.col("_n") < enough).distinct()
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(chance, *rows.columns))
+    return drawn.withColumn("_rank", rank).where(F.col("_rank") <= max_rows).drop("_n", "_rank")
 
 
 def label_per_document(labels: DataFrame, column: str) -> DataFrame:

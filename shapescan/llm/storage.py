@@ -7,6 +7,7 @@ the successful attempts. What a lost or duplicate attempt leaves behind is there
 from __future__ import annotations
 
 import os
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -40,12 +41,12 @@ def attempt_file_name(number: int, suffix: str) -> str:
 
 
 def create_file(uri: str) -> pa.NativeFile:
-    files, path = FileSystem.from_uri(uri)
+    files, path = _resolve(uri)
     return files.open_output_stream(path, compression=None, buffer_size=1 << 20)
 
 
 def open_file(uri: str) -> pa.NativeFile:
-    files, path = FileSystem.from_uri(uri)
+    files, path = _resolve(uri)
     return files.open_input_file(path)
 
 
@@ -67,3 +68,8 @@ def has_manifest(spark: SparkSession, path: str) -> bool:
 def task_per_file(listing: DataFrame) -> DataFrame:
     """Deal out a listing, whose few bytes stand for much work, to about as many tasks as it has files."""
     return listing.repartitionByRange(min(_MAX_TASKS, max(1, listing.count())), "file")
+
+
+def _resolve(uri: str) -> tuple[FileSystem, str]:
+    """Hadoop's ``s3a`` and ``s3n`` schemes are PyArrow's ``s3``."""
+    return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))

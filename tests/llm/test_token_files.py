@@ -13,6 +13,7 @@ import xxhash
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
@@ -96,6 +97,21 @@ def test_only_requested_frames_are_read_and_damage_is_noticed(spark, tmp_path):
         read_token_files(spark, str(tmp_path / "tokens"), doc_ids=[0]).collect()
 
 
+def test_a_task_that_dies_while_writing_is_replaced(spark, tmp_path, monkeypatch):
+    finish = SeekableWriter.finish
+
+    def fail_first_attempt(writer, note):
+        if not TaskContext.get().attemptNumber():
+            raise OSError("stopped on purpose")
+        finish(writer, note)
+
+    monkeypatch.setattr(SeekableWriter, "finish", fail_first_attempt)
+    manifest = write(documents(spark, [(no, prose(no)) for no in range(6)]), tmp_path / "tokens")
+    assert len(list((tmp_path / "tokens").glob("*.zst"))) == 2 * manifest.count()
+    rows = read_token_files(spark, str(tmp_path / "tokens")).select("doc_id", "ids").collect()
+    assert_same_rows(rows, [(no, [*ids_of(prose(no)), 0]) for no in range(6)])
+
+
 def test_other_tokenizers_and_wide_ids(spark, tmp_path):
     definition = json.loads(tokenizer("word_bpe_49k.json").to_str())
     definition["model"]["vocab"]["hello</w>"] = 70_000

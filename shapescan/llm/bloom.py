@@ -27,9 +27,10 @@ _WORD_BYTES = 24
 def split_by_repeats(rows: DataFrame, key: Column, n_rows: int) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` is certainly unique, and the suspects. Neither result shuffles ``rows``.
 
-    The first pass fills a filter with one block for each of about ``n_rows`` keys, and the second probes
-    it. Every row with a repeated key is a suspect, and so are about 2% of the others. What is broadcast
-    never exceeds the session's limit: with too many repeats for it, more unique rows become suspects.
+    The first pass fills a filter with one block for each of about ``n_rows`` keys; tasks exchange only
+    the blocks that they touched. The second pass probes it. Every row with a repeated key is a suspect,
+    and so are about 2% of the others. What is broadcast never exceeds the session's limit: with too many
+    repeats for it, more unique rows become suspects.
     """
     n_words = max(1, broadcast_bytes(rows.sparkSession) // _WORD_BYTES)
     block = F.pmod(F.col("_hash"), F.lit(max(1, n_rows)))

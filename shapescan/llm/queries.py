@@ -43,14 +43,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and read back each document's place, length and CRC-32."""
     path = scratch_path(spark, "tokens")
-    write_token_files(_documents(spark, data_dir), path, tokenizer_file(BYTE_TOKENIZER), _END_ID)
+    write_token_files(_documents(spark, data_dir, spread=False), path, tokenizer_file(BYTE_TOKENIZER), _END_ID)
     stored = read_token_files(spark, path, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and which of them stays."""
-    return exact_duplicates(_documents(spark, data_dir))
+    return exact_duplicates(_documents(spark, data_dir, spread=False))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +105,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(_documents(spark, data_dir), SOURCE_WEIGHTS, share=1.0, max_epochs=3).usage()
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents")
+def _documents(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+    return read_table(spark, data_dir, "documents", spread)
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame | None:

@@ -21,7 +21,7 @@ from shapescan.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, quality_rules
 from shapescan.llm.segmentation import sample_segmentations
 from shapescan.llm.simhash import drop_near_duplicates
 from shapescan.llm.storage import tokenizer_file
-from shapescan.plans.staging import scratch_path
+from shapescan.plans.staging import scratch_path, scratch_scope
 from shapescan.session import create_session
 from shapescan.sources.tables import read_table
 
@@ -72,7 +72,8 @@ def run_into(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
     """Write each stage to a new subfolder of ``output_dir``, from which the next one reads."""
     docs = read_table(spark, sf_dir, "documents")
     for name, step in STAGES:
-        step(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
+        with scratch_scope(spark):
+            step(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
         docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs
 

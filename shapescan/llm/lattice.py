@@ -18,11 +18,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from shapescan.llm.buffers import cut_at, distinct, flat_bytes, offsets_of
-from shapescan.llm.pieces import NO_TEXT, PieceVocabulary
+from shapescan.llm.buffers import cut_at, distinct, flat_bytes, offsets_of, portions_by_size
+from shapescan.llm.pieces import PieceVocabulary
 
 # Gumbel noise made from doubles spans about 40 nats, so a hypothesis this far behind cannot win.
 _HOPELESS = 100.0
+_WALK_BYTES = 1 << 17
 
 
 class Segmentation(NamedTuple):
@@ -48,73 +49,56 @@ class _Hypothesis(NamedTuple):
 
 
 class Lattice:
-    """Texts are cut wherever no piece can span two bytes, and equal *segments* share their nodes and edges.
+    """Texts are cut into *segments* wherever no piece can span two bytes. What can follow a position then
+    depends only on the rest of its segment, so there is one node for each distinct rest; node 0 is the end.
 
-    The edges of node ``v`` are ``first[v]`` up to ``first[v + 1]``. ``log_p`` is the chance of an edge given
-    its node when a whole path is drawn in proportion to its probability to the power ``alpha``.
+    The edges of node ``v`` are ``first[v]`` up to ``first[v + 1]``. ``surprise`` is minus the log of an edge's
+    chance given its node, when a whole path is drawn in proportion to its probability to the power ``alpha``.
     """
 
     def __init__(self, vocabulary: PieceVocabulary, texts: pa.Array, alpha: float) -> None:
         data, self._text_offsets = flat_bytes(vocabulary.normalize(texts))
         is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~vocabulary.joinable.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[1:-1] = ~vocabulary.joinable.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[self._text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        segments, segment_nos = distinct(cut_at(data, cuts))
-        nodes, offsets = flat_bytes(segments, bytes([NO_TEXT]))
-
-        matches = vocabulary.matches(nodes)
-        by_node = np.argsort(matches[0], kind="stable")
-        self._source, self._length, self._piece = (part.take(by_node) for part in matches)
-        self._first = offsets_of(np.bincount(self._source, minlength=len(nodes)))
-        self._target = self._source + self._length
-        first_or_none = np.where(np.diff(self._first) > 0, self._first[:-1], -1).astype(np.int32)
-        self._onward = first_or_none.take(self._target)
-        self._segment_starts, self._entry_edges = cuts[:-1], self._first.take(offsets).take(segment_nos)
-        self._log_p = self._edge_chances(alpha * vocabulary.scores.take(self._piece), offsets)
-        running = np.cumsum(np.exp(self._log_p))
-        earlier = np.repeat(np.append(0.0, running).take(self._first[:-1]), np.diff(self._first))
-        self._threshold = (running - earlier).astype(np.float32)
-        self._threshold[self._first[1:] - 1] = np.inf
+        self._cuts = np.flatnonzero(is_cut)
+        segments, self._segment_nos = distinct(cut_at(data, self._cuts))
+        entries, n_edges, self._length, self._piece, targets, self._surprise = _edges(vocabulary, segments, alpha)
+
+        self._first = offsets_of(np.append(0, n_edges))
+        first_or_none = np.append(-1, self._first[1:])
+        self._entry_edge, self._onward = first_or_none.take(entries), first_or_none.take(targets)
+        running = np.cumsum(np.exp(-self._surprise))
+        self._threshold = (running - np.repeat(np.append(0.0, running)[self._first[1:-1]], n_edges)).astype(np.float32)
+        self._threshold[self._first[2:] - 1] = np.inf
 
     def sample(self, seeds: Sequence[int], n_samples: int) -> Iterator[list[Segmentation]]:
         """For each text, ``n_samples`` distinct segmentations, or all if it has fewer, given its seed alone."""
-        generators = [np.random.default_rng(seed) for seed in seeds]
-        walks = [self._walks(generators) for _ in range(n_samples)]
-        for generator, own_walks in zip(generators, zip(*walks)):
-            yield self._search(generator, own_walks)
-
-    def _edge_chances(self, scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Backward sums, for all nodes that lie equally far from their segment's end at once."""
-        bytes_left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(offsets[-1])
-        levels = bytes_left.astype(np.min_scalar_type(bytes_left.max(initial=0))).take(self._source)
-        by_level, log_sums = np.argsort(levels, kind="stable"), np.zeros(offsets[-1])
-        for start, end in pairwise(np.unique(offsets_of(np.bincount(levels))).tolist()):
-            edges = by_level[start:end]
-            sources, totals = self._source.take(edges), scores.take(edges) + log_sums.take(self._target.take(edges))
-            firsts = np.flatnonzero(self._first.take(sources) == edges)
-            log_sums[sources.take(firsts)] = np.logaddexp.reduceat(totals, firsts)
-        return scores + log_sums.take(self._target) - log_sums.take(self._source)
-
-    def _walks(self, generators: Sequence[np.random.Generator]) -> Iterator[_Walk]:
-        """One random path through every text. All segments advance together, an edge at a time."""
-        bounds = self._text_offsets.tolist()
+        for few in portions_by_size(np.diff(self._text_offsets), _WALK_BYTES):
+            generators = [np.random.default_rng(seed) for seed in seeds[few]]
+            offsets = self._text_offsets[few.start : few.stop + 1]
+            walks = [self._walks(generators, offsets) for _ in range(n_samples)]
+            yield from map(self._search, generators, zip(*walks))
+
+    def _walks(self, generators: Sequence[np.random.Generator], offsets: np.ndarray) -> Iterator[_Walk]:
+        """One random path through each of some neighbouring texts. All segments advance together."""
+        bounds, segments = (offsets - offsets[0]).tolist(), slice(*self._cuts.searchsorted(offsets[[0, -1]]))
         chances, taken = np.empty(bounds[-1], np.float32), np.full(bounds[-1], -1, np.int32)
         for generator, (start, end) in zip(generators, pairwise(bounds)):
             generator.random(dtype=np.float32, out=chances[start:end])
-        starts, edges = self._segment_starts, self._entry_edges.copy()
+        starts, edges = self._cuts[segments] - offsets[0], self._entry_edge.take(self._segment_nos[segments])
         while len(starts):
             drawn = chances.take(starts)
-            passing = np.flatnonzero(drawn >= self._threshold.take(edges))
+            (passing,) = (drawn >= self._threshold.take(edges)).nonzero()
             while len(passing):
                 edges[passing] = later = edges.take(passing) + 1
-                passing = passing[drawn.take(passing) >= self._threshold.take(later)]
+                passing = passing.compress(drawn.take(passing) >= self._threshold.take(later))
             taken[starts] = edges
             starts, edges = starts + self._length.take(edges), self._onward.take(edges)
-            unfinished = np.flatnonzero(edges >= 0)
-            starts, edges = starts.take(unfinished), edges.take(unfinished).astype(np.intp)
-        starts = np.flatnonzero(taken >= 0)
-        edges, ranges = taken.take(starts), pairwise(np.searchsorted(starts, bounds).tolist())
+            (unfinished,) = (edges >= 0).nonzero()
+            starts, edges = starts.take(unfinished), edges.take(unfinished)
+        (starts,) = (taken >= 0).nonzero()
+        edges, ranges = taken.take(starts).astype(np.intp), pairwise(starts.searchsorted(bounds).tolist())
         return (_Walk(edges[a:b], starts[a:b] - base) for base, (a, b) in zip(bounds, ranges))
 
     def _search(self, generator: np.random.Generator, walks: Sequence[_Walk]) -> list[Segmentation]:
@@ -123,7 +107,7 @@ class Lattice:
             best = heapq.heappop(agenda)
             path = self._complete(best, generator, walks[len(found)])
             surprise = np.zeros(len(path) + 1)
-            np.cumsum(-self._log_p.take(path), out=surprise[1:])
+            self._surprise.take(path).cumsum(out=surprise[1:])
             found.append((self._piece.take(path), -surprise[-1]))
             for step, score, barred in self._siblings(best, path, surprise, generator, len(walks) + 1 - len(found)):
                 cost = float(np.logaddexp(best.cost, -score))
@@ -136,13 +120,13 @@ class Lattice:
         if not hypothesis.barred:
             return walk.edges
         choices = self._other_edges(hypothesis.barred)
-        turn = [choices[np.argmax(self._log_p.take(choices) + generator.gumbel(size=len(choices)))]]
-        while (edge := self._first[node := self._target[turn[-1]]]) < self._first[node + 1]:
+        turn = [max(choices, key=lambda edge: generator.gumbel() - self._surprise.item(edge))]
+        while (edge := self._onward.item(turn[-1])) >= 0:
             drawn = generator.random()
-            while drawn >= self._threshold[edge]:
+            while drawn >= self._threshold.item(edge):
                 edge += 1
             turn.append(edge)
-        head = np.concatenate([hypothesis.prefix, turn], dtype=np.int32)
+        head = np.concatenate([hypothesis.prefix, turn])
         return np.concatenate([head, walk.edges[walk.starts.searchsorted(self._length.take(head).sum()) :]])
 
     def _siblings(
@@ -153,18 +137,41 @@ class Lattice:
         if start == len(path):
             return
         end = min(len(path), surprise.searchsorted(surprise[start + 1] + _HOPELESS))
-        first_barred = (*parent.barred, path[start])
-        shares = -np.expm1(self._log_p.take(path[start:end]))
-        shares[0] = sum(math.exp(self._log_p[edge]) for edge in self._other_edges(first_barred))
+        first_barred = (*parent.barred, path.item(start))
+        shares = -np.expm1(-self._surprise.take(path[start:end]))
+        shares[0] = sum(math.exp(-self._surprise.item(edge)) for edge in self._other_edges(first_barred))
         forks = np.flatnonzero(shares > 0)
         scores = np.log(shares.take(forks)) - surprise[start:].take(forks) + generator.gumbel(size=len(forks))
         for no in scores.argsort()[-n_best:].tolist():
-            step = start + int(forks[no])
-            yield step, scores[no], first_barred if step == start else (path[step],)
+            step = start + forks.item(no)
+            yield step, scores[no], first_barred if step == start else (path.item(step),)
 
     def _other_edges(self, barred: tuple[int, ...]) -> list[int]:
-        node = self._source[barred[0]]
-        return [edge for edge in range(self._first[node], self._first[node + 1]) if edge not in barred]
+        next_node = self._first.searchsorted(barred[0], "right")
+        return [edge for edge in range(*self._first[next_node - 1 : next_node + 1].tolist()) if edge not in barred]
+
+
+def _edges(vocabulary: PieceVocabulary, segments: pa.Array, alpha: float) -> tuple[np.ndarray, ...]:
+    """Each segment's first node; each node's number of edges; each edge's length, piece, target and surprise.
+
+    All segments are read backwards together, so the backward sums of an edge's target are always known.
+    """
+    data, offsets = flat_bytes(segments, terminator=b" ")
+    node_at, states, log_sums = (np.zeros(len(data) + 1, kind) for kind in (np.int32, np.int32, float))
+    starts, at, n_nodes, levels = offsets[:-1], offsets[1:] - 2, 1, []
+    while len(at) or not levels:
+        rests, rest_nos = distinct(pa.array(node_at.take(at + 1).astype(np.int64) << 8 | data.take(at)))
+        rests, new, examples = rests.to_numpy(), slice(n_nodes, n_nodes + len(rests)), np.empty(len(rests), np.intp)
+        node_at[at], examples[rest_nos] = n_nodes + rest_nos, at
+        states[new] = vocabulary.states_before(states.take(rests >> 8), rests & 0xFF)
+        n_edges, lengths, pieces = vocabulary.matches(states[new])
+        targets = node_at.take(examples.repeat(n_edges) + lengths)
+        totals = alpha * vocabulary.scores.take(pieces) + log_sums.take(targets)
+        log_sums[new] = np.logaddexp.reduceat(totals, offsets_of(n_edges)[:-1])
+        levels.append((n_edges, lengths, pieces, targets, log_sums[new].repeat(n_edges) - totals))
+        (longer,) = (at > starts).nonzero()
+        starts, at, n_nodes = starts.take(longer), at.take(longer) - 1, new.stop
+    return node_at.take(offsets[:-1]), *map(np.concatenate, zip(*levels))
 
 
 def _log_inclusion(lead: float) -> float:

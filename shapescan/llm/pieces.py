@@ -1,9 +1,9 @@
-"""A SentencePiece vocabulary as arrays: its pieces, their log-probabilities and a trie to find them."""
+"""A SentencePiece vocabulary as arrays: its pieces, their log-probabilities and an automaton to find them."""
 
 from __future__ import annotations
 
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +12,9 @@ from sentencepiece import SentencePieceProcessor
 
 from shapescan.llm.buffers import cut_at, flat_bytes, offsets_of
 
-NO_TEXT = 0xFF
-
 _SPACE_MARK = "▁".encode()
 _ZIPF_SHIFT = 2.7
-_CHARACTER_BYTES = np.repeat([1, 2, 3, 4], [0xC0, 0x20, 0x10, 0x10]).astype(np.uint16)
+_CHARACTER_BYTES = np.repeat([1, 2, 3, 4], [0xC0, 0x20, 0x10, 0x10]).tolist()
 
 
 class PieceVocabulary:
@@ -24,13 +22,16 @@ class PieceVocabulary:
 
     A unigram model's scores are log-probabilities already. A BPE model only ranks its pieces, which then
     get the probabilities of the Zipf-Mandelbrot law. Byte and unknown pieces score below all others.
+
+    Pieces are found by an Aho-Corasick automaton that reads a text backwards, from state 0. Its state is
+    the longest ending of a piece with which the rest of the text begins, and fixes all pieces that start there.
     """
 
     def __init__(self, model: bytes) -> None:
         self._processor = processor = SentencePieceProcessor(model_proto=model)
         self.unknown_id = processor.unk_id()
         self._adds_space = processor.normalize(b"a").startswith(_SPACE_MARK)
-        self._byte_ids = np.full(256, -1, np.int32)
+        self._byte_ids: dict[int, int] = {}
         surfaces, ordinary = [], {}
         for no in range(processor.get_piece_size()):
             piece = processor.id_to_piece(no)
@@ -48,36 +49,23 @@ class PieceVocabulary:
         self.joinable = np.zeros((256, 256), bool)
         self.joinable[tuple(zip(*{pair for surface in ordinary for pair in pairwise(surface)})) or ([], [])] = True
         self.joinable[:, 0x80:0xC0] = True
-        self._build_trie(ordinary)
+        self._build_automaton(ordinary)
 
     def normalize(self, texts: pa.Array) -> pa.Array:
         """The texts as the model sees them."""
         normalized = map(self._processor.normalize, texts.cast(pa.large_binary()).to_pylist())
         return pa.array([text.replace(_SPACE_MARK, b" ") for text in normalized], pa.large_binary())
 
-    def matches(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, length and id of every piece in ``data``, whose texts end in ``NO_TEXT``; longest first.
-
-        A character without a piece of its own gets its byte pieces, or else the unknown piece.
-        """
-        starts = everywhere = np.flatnonzero(data != NO_TEXT)
-        widths, spelled = _CHARACTER_BYTES[data], np.zeros(len(data), bool)
-        rows, found = np.full(len(starts), self._row_of_state[1]), []
-        while len(starts):
-            length = len(found) + 1
-            states = self._next_state.take(rows + data[length - 1 :].take(starts))
-            ids = self._piece_of_state.take(states)
-            complete = np.flatnonzero(ids >= 0)
-            at = starts.take(complete)
-            found.append((at, np.full(len(at), length, np.uint16), ids.take(complete)))
-            spelled[at[widths.take(at) == length]] = True
-            rows = self._row_of_state.take(states)
-            going_on = np.flatnonzero(rows)
-            starts, rows = starts.take(going_on), rows.take(going_on)
-        at = everywhere[~spelled[everywhere]]
-        ids = self._byte_ids[data[at]]
-        found.insert(0, (at, np.where(ids < 0, widths[at], 1), np.where(ids < 0, self.unknown_id, ids)))
-        return tuple(np.concatenate(parts) for parts in zip(*reversed(found)))
+    def states_before(self, states: np.ndarray, earlier_bytes: np.ndarray) -> np.ndarray:
+        """The states one byte further to the left."""
+        return self._steps.take(states.astype(np.intp) << 8 | earlier_bytes)
+
+    def matches(self, states: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many pieces start in each state, and the lengths and ids of them all, a state's longest first."""
+        counts = self._n_matches.take(states)
+        bounds = offsets_of(counts)
+        places = np.repeat(self._first_match.take(states) - bounds[:-1], counts) + np.arange(bounds[-1])
+        return counts, self._match_lengths.take(places), self._match_ids.take(places)
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The bytes that each list spells. A null list is empty, and an id that is no piece is unknown."""
@@ -98,17 +86,33 @@ class PieceVocabulary:
         log_probabilities[ordinary] = scores
         return log_probabilities
 
-    def _build_trie(self, ordinary: dict[bytes, int]) -> None:
-        """A state is a prefix of a piece, with 0 for none. Only states that can go on have a row of 256 steps."""
-        prefixes = sorted({surface[:end] for surface in ordinary for end in range(len(surface) + 1)})
-        rows = {prefix: 256 * no for no, prefix in enumerate(sorted({prefix[:-1] for prefix in prefixes}), 1)}
-        self._row_of_state = np.array([0, *(rows.get(prefix, 0) for prefix in prefixes)])
-        self._piece_of_state = np.array([-1, *(ordinary.get(prefix, -1) for prefix in prefixes)], np.int32)
-        self._step_to_state = np.array([rows[prefix[:-1]] + prefix[-1] for prefix in prefixes[1:]])
+    def _build_automaton(self, ordinary: dict[bytes, int]) -> None:
+        endings = {surface[start:] for surface in ordinary for start in range(len(surface))}
+        endings = sorted(endings | {bytes([byte]) for byte in range(256)}, key=lambda ending: (len(ending), ending))
+        states = {ending: state for state, ending in enumerate([b"", *endings])}
+        self._arrivals = np.array([0, *(states[ending[1:]] << 8 | ending[0] for ending in endings)])
+        self._depth_bounds = offsets_of(np.bincount(list(map(len, states))))
+        matches = [[], *(self._starting_pieces(ending, ordinary) for ending in endings)]
+        self._n_matches = np.array(list(map(len, matches)))
+        self._first_match = offsets_of(self._n_matches)
+        lengths, ids = zip(*chain.from_iterable(matches))
+        self._match_lengths, self._match_ids = np.array(lengths, np.uint16), np.array(ids, np.int32)
+
+    def _starting_pieces(self, text: bytes, ordinary: dict[bytes, int]) -> list[tuple[int, int]]:
+        """A character without a piece of its own gets its byte pieces, or else the unknown piece."""
+        found = [(length, ordinary[text[:length]]) for length in range(len(text), 0, -1) if text[:length] in ordinary]
+        width, byte_id = _CHARACTER_BYTES[text[0]], self._byte_ids.get(text[0])
+        if found and found[-1][0] == width:
+            return found
+        return [*found, (width, self.unknown_id) if byte_id is None else (1, byte_id)]
 
     @cached_property
-    def _next_state(self) -> np.ndarray:
-        """The mostly empty table of steps, which is filled where it is used rather than sent there."""
-        table = np.zeros(self._row_of_state.max() + 256, np.min_scalar_type(len(self._row_of_state)))
-        table[self._step_to_state] = np.arange(2, len(self._row_of_state))
-        return table
+    def _steps(self) -> np.ndarray:
+        """The next state by state and byte. It is large, so it is filled where it is used rather than sent there."""
+        steps = np.zeros((len(self._arrivals), 256), np.min_scalar_type(len(self._arrivals)))
+        for start, end in pairwise(self._depth_bounds[1:]):
+            arrivals = self._arrivals[start:end]
+            fallbacks = steps.take(arrivals)
+            steps.put(arrivals, np.arange(start, end))
+            steps[start:end] = steps[fallbacks]
+        return steps.ravel()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import string
 
 import numpy as np
@@ -76,8 +77,13 @@ class TokenEncoder:
         return np.flatnonzero(cuts)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        ids = self._ids(words.cast(pa.large_string()).to_pylist(), is_pretokenized=True)
-        first_tokens = np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(words)[1])
+        """The library is quicker on long strings, so a word that it will split off anyway stays joined."""
+        data, offsets = flat_bytes(words)
+        second_bytes = data.take(offsets[1:-1] + 1, mode="clip")
+        splits_off = (data[offsets[1:-1]] == ord(" ")) & _NEVER_STARTS_SPACE[second_bytes] & (np.diff(offsets[1:]) > 1)
+        joined = cut_at(data, offsets[~np.pad(splits_off, 1)])
+        ids = self._ids(joined.cast(pa.large_string()).to_pylist(), is_pretokenized=True)
+        first_tokens = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
         return cut_at(ids.view(np.uint8), first_tokens * self.dtype.itemsize)
 
     def _ids(self, sequence: str | list[str], is_pretokenized: bool) -> np.ndarray:
@@ -95,4 +101,10 @@ def _is_plain_byte_bpe(definition: dict) -> bool:
         and model.get("type") == "BPE"
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and all(character in model["vocab"] for character in ByteLevel.alphabet())
+        and all(map(_is_plain_token, definition.get("added_tokens", ())))
     )
+
+
+def _is_plain_token(added: dict) -> bool:
+    """Whether an added token stands for exactly as many bytes as it has characters, none of them a space."""
+    return bool(re.fullmatch("[!-~]+", added["content"])) and not (added.get("lstrip") or added.get("rstrip"))

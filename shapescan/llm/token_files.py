@@ -31,6 +31,7 @@ from shapescan.llm.storage import (
 from shapescan.llm.texts import document_id, document_text, text_key
 from shapescan.llm.token_encoder import TokenEncoder
 
+_ENCODED_AT_ONCE = 4 << 20
 _FILE_DOCUMENTS = 1 << 20
 _LISTING = pa.schema(
     [("file", pa.string()), *((name, pa.int64()) for name in ("first_id", "last_id", "n_documents", "n_tokens"))]
@@ -59,7 +60,7 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = (
             (doc_id, ids + end)
-            for batch in in_portions(batches)
+            for batch in in_portions(batches, size=_ENCODED_AT_ONCE)
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]).to_pylist())
         )
         for number, first in enumerate(documents):

@@ -18,6 +18,7 @@ from shapescan.llm.offsets import unit_hash, with_offsets
 from shapescan.llm.texts import SPACE, WORD, document_id, document_text, text_key, whole_row, words
 from shapescan.operators.categorical import category_dictionary
 from shapescan.plans.lookup import attach, join_on
+from shapescan.plans.settings import n_tasks
 from shapescan.plans.staging import Staged, stage
 
 Weigh = Callable[[DataFrame], DataFrame]
@@ -225,7 +226,8 @@ def _slots(counts: DataFrame, sources: Staged, block_words: int, seed: int) -> D
 
     A source's short last block keeps its place, so the words before any draw follow from its number.
     """
-    ranges = attach(counts.where("end_draw > first_draw"), sources, ["source"], "n_draws")
+    tasks = n_tasks(counts.sparkSession, sources.observed["n_draws"] or 0)
+    ranges = attach(counts.where("end_draw > first_draw"), sources, ["source"], "n_draws").repartition(tasks, "shard")
     draws = ranges.selectExpr("*", "explode(sequence(first_draw, end_draw - 1)) AS draw").selectExpr(
         "*", "draw div n_blocks AS epoch", "draw % n_blocks AS turn", f"source_size div {block_words} AS n_full"
     )

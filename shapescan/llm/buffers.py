@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_PORTION_BYTES = 2 << 20
+_PORTION_BYTES = 1 << 19
 
 
 def portions(texts: pa.Array, size: int = _PORTION_BYTES) -> Iterator[slice]:
@@ -29,6 +29,7 @@ def in_portions(
     for batch in batches:
         for portion in portions(batch[column], size):
             yield batch[portion]
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:

@@ -23,6 +23,7 @@ from shapescan.llm.pieces import PieceVocabulary
 
 # Gumbel noise made from doubles spans about 40 nats, so a hypothesis this far behind cannot win.
 _HOPELESS = 100.0
+_SEGMENT_CHARACTERS = 1024
 _WALK_BYTES = 1 << 17
 
 
@@ -58,10 +59,7 @@ class Lattice:
 
     def __init__(self, vocabulary: PieceVocabulary, texts: pa.Array, alpha: float) -> None:
         data, self._text_offsets = flat_bytes(vocabulary.normalize(texts))
-        is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~vocabulary.joinable.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        is_cut[self._text_offsets] = True
-        self._cuts = np.flatnonzero(is_cut)
+        self._cuts = _segment_offsets(vocabulary, data, self._text_offsets)
         segments, self._segment_nos = distinct(cut_at(data, self._cuts))
         entries, n_edges, self._length, self._piece, targets, self._surprise = _edges(vocabulary, segments, alpha)
 
@@ -151,6 +149,17 @@ class Lattice:
         return [edge for edge in range(*self._first[next_node - 1 : next_node + 1].tolist()) if edge not in barred]
 
 
+def _segment_offsets(vocabulary: PieceVocabulary, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    is_cut = np.ones(len(data) + 1, bool)
+    is_cut[1:-1] = ~vocabulary.joinable.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    is_cut[text_offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    for no in np.flatnonzero(np.diff(cuts) > _SEGMENT_CHARACTERS):
+        characters = cuts[no] + np.flatnonzero(data[cuts[no] : cuts[no + 1]] & 0xC0 != 0x80)
+        is_cut[characters[::_SEGMENT_CHARACTERS]] = True
+    return np.flatnonzero(is_cut)
+
+
 def _edges(vocabulary: PieceVocabulary, segments: pa.Array, alpha: float) -> tuple[np.ndarray, ...]:
     """Each segment's first node; each node's number of edges; each edge's length, piece, target and surprise.
 

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import math
+import struct
+import time
 from collections import Counter
 from functools import cache
 
@@ -93,6 +95,26 @@ def test_any_text_decodes_as_its_standard_encoding_does(texts):
         assert vocabulary().decode(pa.array(id_lists, pa.list_(pa.int32()))).cast(pa.string()).to_pylist() == expected
 
 
+def test_a_unigram_model_keeps_its_own_scores_and_unknown_piece():
+    # A made-up model, written out as the protocol buffer that a model file holds: text, score and type.
+    pieces = [("<unk>", 0.0, 2), ("▁", -1.5, 1), ("a", -2.0, 1), ("b", -2.5, 1), ("▁a", -3.0, 1), ("ab", -3.25, 1)]
+    entries = [
+        b"\n%c%b\x15%b\x18%c" % (len(text.encode()), text.encode(), struct.pack("<f", score), kind)
+        for text, score, kind in pieces
+    ]
+    model = PieceVocabulary(b"".join(b"\n%c%b" % (len(entry), entry) for entry in entries))
+    (found,) = Lattice(model, pa.array([" abé"]), alpha=1.0).sample([0], 9)
+    weights = {(1, 2, 3, 0): math.exp(-6), (4, 3, 0): math.exp(-5.5), (1, 5, 0): math.exp(-4.75)}
+    expected = {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
+    assert {tuple(each.piece_ids): math.exp(each.log_probability) for each in found} == pytest.approx(expected)
+
+
+def test_one_endless_word_takes_little_time():
+    start, text = time.process_time(), "aé" * 500_000 + "a" * 2_000_000
+    (found,) = sample([text], 2)
+    assert time.process_time() - start < 10 and processor().decode(found[1].piece_ids.tolist()) == text
+
+
 def test_samples_depend_on_the_seed_and_the_id_alone(spark):
     def drawn(rows, partitions, seed=0):
         found = sample_segmentations(documents(spark, rows, partitions=partitions), model_path(), seed=seed)

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from shapescan.llm.offsets import unit_hash
 from shapescan.llm.texts import document_id, ids_and_texts, words
-from shapescan.plans.lookup import attach
+from shapescan.plans.lookup import attach, join_on
 from shapescan.plans.staging import stage
 
+_MIN_HASHES = 3
+
 
 def lowest_hashes(rows: DataFrame, max_rows: int, by: Sequence[str] = ()) -> DataFrame:
     """Of each group of narrow rows, the up to ``max_rows`` distinct ids with the lowest hashes.
@@ -37,14 +39,17 @@ def label_per_document(labels: DataFrame, column: str) -> DataFrame:
 def with_texts(chosen: DataFrame, docs: DataFrame) -> DataFrame:
     """The ``chosen`` rows with the text of their ``doc_id``, stored for repeated reading.
 
-    Texts with the same MinHash of word triples are thinned to one, or else a large group of copies
-    and near copies would pass for many independent examples.
+    Of rows that share any of three MinHashes only the first stays, or else a large group of copies and
+    near copies would pass for many independent examples.
     """
     rows = attach(ids_and_texts(docs), stage(chosen), ["doc_id"])
-    others = [name for name in chosen.columns if name != "doc_id"]
     one_per_id = rows.groupBy(*chosen.columns).agg(F.min("text").alias("text"))
-    thinned = one_per_id.groupBy(_min_hash(F.col("text")).alias("_min_hash"), *others)
-    return stage(thinned.agg(F.min(F.struct("doc_id", "text")).alias("first")).select("first.*", *others)).frame
+    sample = stage(one_per_id.withColumn("_min_hashes", _min_hashes(F.col("text")))).frame
+    others = [name for name in chosen.columns if name != "doc_id"]
+    hashes = sample.select(*chosen.columns, F.explode("_min_hashes").alias("_min_hash"))
+    firsts = hashes.groupBy("_min_hash", *others).agg(F.min("doc_id").alias("doc_id"))
+    always_first = firsts.groupBy(*chosen.columns).count().where(F.col("count") == _MIN_HASHES)
+    return join_on(sample.drop("_min_hashes"), F.broadcast(always_first), chosen.columns, "left_semi")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: int) -> DataFrame:
@@ -53,8 +58,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: i
     return with_texts(lowest_hashes(stage(present).frame, max_rows), docs)
 
 
-def _min_hash(text: Column) -> Column:
-    def least_triple(hashes: Column) -> Column:
-        return F.array_min(F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2))))
+def _min_hashes(text: Column) -> Column:
+    """The least hash of the text's word triples, under each of a few seeds."""
+
+    def of_words(hashes: Column) -> Column:
+        def least(seed: Column) -> Column:
+            triples = F.transform(hashes, lambda h, i: F.xxhash64(seed, h, F.get(hashes, i + 1), F.get(hashes, i + 2)))
+            return F.coalesce(F.array_min(triples), seed)
+
+        return F.transform(F.sequence(F.lit(1), F.lit(_MIN_HASHES)), least)
 
-    return F.transform(F.array(F.transform(words(text), lambda word: F.xxhash64(word))), least_triple)[0]
+    return F.transform(F.array(F.transform(words(text), lambda word: F.xxhash64(word))), of_words)[0]

@@ -26,6 +26,7 @@ from shapescan.llm.voters import LISTED_TERMS, Voter, cast_votes, default_voters
 from shapescan.plans.lookup import join_on
 from shapescan.plans.staging import stage
 
+_BALLOT_BITS = 63
 _SHORT_TEXT_WORDS = 100
 _RIDGE = 0.1
 _PRIOR_BIAS, _PRIOR_LISTED_WEIGHT = -3.0, 2.5
@@ -58,6 +59,7 @@ def fit_toxicity(
     column: str = "toxic",
     max_rows: int = 20_000,
     max_terms: int = 5000,
+    more_voters: Sequence[Voter] = (),
 ) -> ToxicityModel:
     """Learn from ``docs``. Optional ``labels`` of some of them add learned voters and anchor the label model.
 
@@ -69,7 +71,7 @@ def fit_toxicity(
     if labels is None:
         labels = docs.sparkSession.range(0).select(F.col("id").alias("doc_id"), F.lit(0).alias(column))
     examples = labelled_sample(docs, labels, column, max_rows).withColumn("target", F.col("label").cast("double"))
-    voters = default_voters(telling_terms(examples, max_terms))
+    voters = (*default_voters(telling_terms(examples, max_terms)), *more_voters)
     ballots = stage(vote(docs, voters).join(label_per_document(labels, column), "doc_id", "left")).frame
     label_model, targets = _posterior_labels(ballots, len(voters))
     chosen = join_on(lowest_hashes(ballots, max_rows), F.broadcast(targets), ["ballot", "label"])
@@ -79,6 +81,8 @@ def fit_toxicity(
 
 def vote(docs: DataFrame, voters: Sequence[Voter]) -> DataFrame:
     """For every row: ``doc_id`` and ``ballot``, whose bit ``i`` is set if voter ``i`` finds the text toxic."""
+    if len(voters) > _BALLOT_BITS:
+        raise ValueError(f"A ballot has room for {_BALLOT_BITS} voters, not {len(voters)}")
 
     def ballots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches):

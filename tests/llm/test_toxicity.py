@@ -84,6 +84,8 @@ def test_a_sample_is_bounded_repeatable_and_free_of_copies(spark, any_size):
     assert len(drawn) == 45 and drawn == set(lowest_hashes(rows.repartition(5), 40, ["kind"]).collect())
     docs = documents(spark, [(no, prose(min(no, 3))) for no in range(30)])
     assert sorted(row.doc_id for row in with_texts(docs.select("doc_id"), docs).collect()) == [0, 1, 2, 3]
+    near_copies = documents(spark, [(no, f"{prose(0, 300)} {prose(no, 10)}") for no in range(500)])
+    assert with_texts(near_copies.select("doc_id"), near_copies).count() <= 2
 
 
 def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, data_root, tmp_path):

@@ -15,7 +15,7 @@ FEATURES = (
     "bias",
     "length",
     "fragment",
-    "symbols_per_word",
+    "symbol_density",
     "exclamations_per_word",
     "capital_share",
     "digit_share",
@@ -82,7 +82,8 @@ def measure_lines(texts: pa.Array) -> tuple[Lines, pa.Array]:
 
 
 def _features(lines: pa.Array, counts: dict[str, np.ndarray], has_twin: np.ndarray) -> np.ndarray:
-    """A line that recurs whole counts only against its later copies, not as repeated words."""
+    """Features lie between 0 and 1. A line's first symbol, capital and punctuation mark are free, and a line
+    that recurs whole counts only against its later copies, not as repeated words."""
 
     def holds(pattern: str) -> np.ndarray:
         return pc.match_substring_regex(lines, pattern).to_numpy(zero_copy_only=False)
@@ -92,7 +93,7 @@ def _features(lines: pa.Array, counts: dict[str, np.ndarray], has_twin: np.ndarr
         "bias": np.ones(len(lines)),
         "length": np.log(np.minimum(n_words, _PARAGRAPH_WORDS)) / np.log(_PARAGRAPH_WORDS),
         "fragment": ~holds(_SENTENCE_END) * np.maximum(1 - n_words / _FRAGMENT_WORDS, 0),
-        "symbols_per_word": np.minimum(counts["symbol"] / n_words, 1),
+        "symbol_density": np.clip(2 * (counts["symbol"] - 1) / n_words, 0, 1),
         "exclamations_per_word": np.minimum(counts["exclamation"] / (n_words + 1), 1),
         "capital_share": np.maximum(counts["capital"] - 1, 0) / n_chars,
         "digit_share": counts["digit"] / n_chars,

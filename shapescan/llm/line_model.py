@@ -35,7 +35,7 @@ _PRIOR_WEIGHTS = {
     "bias": 0.0,
     "length": 3.5,
     "fragment": -3.5,
-    "symbols_per_word": -10.0,
+    "symbol_density": -10.0,
     "exclamations_per_word": -4.0,
     "capital_share": -5.0,
     "digit_share": -3.0,

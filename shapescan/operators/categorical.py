@@ -24,7 +24,7 @@ from shapescan.operators.category_counts import (
 from shapescan.operators.columns import CATEGORICAL, columns_of_kind, name_at, with_given_names, with_working_names
 from shapescan.plans.lookup import attach
 from shapescan.plans.ranking import with_ranks
-from shapescan.plans.staging import Staged, stage
+from shapescan.plans.staging import Staged, frees_scratch, stage
 
 _CODE_QUANTILES = {"median_code": 0.5, "q25_code": 0.25, "q50_code": 0.5, "q75_code": 0.75}
 _CODE_COLUMNS = ("mean_code", "median_code", "variance_code", "q25_code", "q50_code", "q75_code")
@@ -70,6 +70,7 @@ def value_counts(
     )
 
 
+@frees_scratch
 def categorical_mode(
     table: DataFrame, columns: Sequence[str] | None = None, exclude: Sequence[str] = ()
 ) -> DataFrame:
@@ -80,6 +81,7 @@ def categorical_mode(
     return modes.select(*_feature(names), category_text(counts.slots).alias("mode"), F.expr("-rarity AS mode_count"))
 
 
+@frees_scratch
 def code_statistics(
     table: DataFrame,
     columns: Sequence[str] | None = None,

@@ -17,7 +17,7 @@ from shapescan.plans.groups import split_by_size
 from shapescan.plans.lookup import attach
 from shapescan.plans.ranking import with_slices
 from shapescan.plans.settings import n_tasks, task_rows
-from shapescan.plans.staging import Staged, stage
+from shapescan.plans.staging import Staged, frees_scratch, stage
 
 ship_with_tasks(__name__)
 
@@ -33,6 +33,7 @@ _RESULT_TYPES = {
 }
 
 
+@frees_scratch
 def sigma_clipped_profile(source: Features | DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Remove values over ``sigmas`` standard deviations from the mean until none is left to remove.
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from shapescan.operators.features import Features
 from shapescan.operators.frequencies import Frequencies
 from shapescan.plans.lookup import attach, join_on
+from shapescan.plans.staging import frees_scratch
 
 
+@frees_scratch
 def distribution_drift(features: Features) -> DataFrame:
     """Compare each group's values with those of all other groups together.
 
@@ -42,6 +44,7 @@ def distribution_drift(features: Features) -> DataFrame:
     return features.named(drift)
 
 
+@frees_scratch
 def class_separation(table: DataFrame, is_positive: Column, columns: Sequence[str]) -> DataFrame:
     """Rank features by how well each alone tells two classes apart. Rows of neither are ignored.
 

@@ -15,7 +15,7 @@ from shapescan.operators.features import Features
 from shapescan.operators.frequencies import EXTREMES, QUARTILES, Frequencies
 from shapescan.plans.lookup import attach
 from shapescan.plans.projections import with_bucket
-from shapescan.plans.staging import stage
+from shapescan.plans.staging import frees_scratch, stage
 
 BINS = 30
 
@@ -23,6 +23,7 @@ _BIN_COLUMNS = ("bin", "bin_lower", "bin_upper", "frequency")
 _MARKERS = ("q1", "median", "q3", "iqr")
 
 
+@frees_scratch
 def histogram(source: Features | DataFrame, bins: int = BINS) -> DataFrame:
     """Each feature's frequency and share per bin, between its minimum and maximum.
 
@@ -39,6 +40,7 @@ def histogram(source: Features | DataFrame, bins: int = BINS) -> DataFrame:
     return features.named(_count_bins(rows, features.keys, bins), *_BIN_COLUMNS, "share")
 
 
+@frees_scratch
 def annotated_histogram(source: Features | DataFrame, bins: int = BINS) -> DataFrame:
     """The data of a plot per feature and group: its own bins, quartiles and interquartile range."""
     features = Features.of(source)

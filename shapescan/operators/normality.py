@@ -25,7 +25,7 @@ from shapescan.operators.sampling import (
 )
 from shapescan.plans.lookup import attach, join_on
 from shapescan.plans.projections import with_settled_column
-from shapescan.plans.staging import Staged
+from shapescan.plans.staging import Staged, frees_scratch
 
 LARGEST_CALIBRATED_SAMPLE = 5000
 
@@ -40,6 +40,7 @@ _LARGE_MEAN = (-1.5861, -0.31082, -0.083751, 0.0038915)
 _LARGE_LOG_STD = (-0.4803, -0.082676, 0.0030302)
 
 
+@frees_scratch
 def normality_test(
     source: Features | DataFrame,
     id_column: str | None = None,
@@ -66,6 +67,7 @@ def normality_test(
     return features.named(tested, "n", "n_tested", "statistic", "p_value", "is_normal", "verdict")
 
 
+@frees_scratch
 def shapiro_wilk(features: Features, id_column: str, significance: float = SIGNIFICANCE) -> DataFrame:
     """The Shapiro-Wilk test on all values of every group, however many and however large.
 
@@ -95,6 +97,7 @@ def label_agreement(features: Features, id_column: str, significance: float = SI
     return features.named(counts.withColumn("pass_rate", F.try_divide("n_passed", "n_groups")))
 
 
+@frees_scratch
 def full_data_normality(source: Features | DataFrame, significance: float = SIGNIFICANCE) -> DataFrame:
     """The Jarque-Bera test and the Kolmogorov-Smirnov distance to the fitted normal, on all values."""
     features = Features.of(source)

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from shapescan.operators.features import Features
 from shapescan.operators.frequencies import EXTREMES, QUARTILES, Frequencies, describe_ranked
 from shapescan.operators.ordered import rank_small_groups
+from shapescan.plans.staging import frees_scratch
 
 PROFILE_QUANTILES = {"median": 0.5, "q25": 0.25, "q50": 0.5, "q75": 0.75}
 PROFILE_COLUMNS = ("n", "mode", "median", "mean", "variance", "q25", "q50", "q75")
 SPREAD_QUANTILES = {"p05": 0.05, **QUARTILES, "p95": 0.95}
 
 
+@frees_scratch
 def numeric_profile(source: Features | DataFrame) -> DataFrame:
     """Mode (the smallest on ties), median, mean, sample variance and quartiles of each feature."""
     features = Features.of(source)

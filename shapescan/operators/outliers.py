@@ -12,7 +12,7 @@ from shapescan.operators.columns import require_plain_columns, with_given_names
 from shapescan.operators.features import Features
 from shapescan.operators.frequencies import QUARTILES, Frequencies
 from shapescan.plans.lookup import attach
-from shapescan.plans.staging import stage
+from shapescan.plans.staging import frees_scratch, stage
 
 _FENCE_IQRS = 1.5
 _ON_THE_FENCE = 1e-9
@@ -26,6 +26,7 @@ def outlier_direction(value: str = "value") -> Column:
     return F.when(is_low, "low").when(is_high, "high")
 
 
+@frees_scratch
 def box_plot_summary(source: Features | DataFrame) -> DataFrame:
     """Quartiles, whiskers (the outermost values inside the fences) and the counts beyond them."""
     features = Features.of(source)

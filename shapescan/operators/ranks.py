@@ -13,6 +13,7 @@ from shapescan.operators.columns import require_plain_columns
 from shapescan.operators.features import Features
 from shapescan.operators.frequencies import Frequencies, quantile_at
 from shapescan.plans.lookup import attach, join_on
+from shapescan.plans.staging import frees_scratch
 
 _PERCENTILES = 100
 
@@ -33,6 +34,7 @@ def percentile_ranks(source: Features | DataFrame, carry: Sequence[str] = ()) ->
     return features.named(attach(values, frequencies.table.reworked(ranks), entry, "n_equal"))
 
 
+@frees_scratch
 def normal_qq_points(source: Features | DataFrame) -> DataFrame:
     """Each feature's percentiles 1 to 99 beside those of a normal with the same mean and spread."""
     features = Features.of(source)

@@ -12,9 +12,10 @@ from shapescan.operators.columns import working_name
 from shapescan.operators.features import Features
 from shapescan.operators.frequencies import QUARTILES, Frequencies
 from shapescan.operators.numeric import PROFILE_COLUMNS, PROFILE_QUANTILES
-from shapescan.plans.staging import stage
+from shapescan.plans.staging import frees_scratch, stage
 
 
+@frees_scratch
 def rollup_profile(features: Features) -> DataFrame:
     """The numeric profile at every level of the hierarchy that ``features.by`` lists, coarsest first.
 
@@ -30,6 +31,7 @@ def rollup_profile(features: Features) -> DataFrame:
     return features.named(described, "depth", *PROFILE_COLUMNS)
 
 
+@frees_scratch
 def rolling_profile(features: Features, day: str, days: int = 7) -> DataFrame:
     """n, mean, std, median and iqr over the trailing ``days``, for each day that has a finite value.
 
@@ -50,6 +52,7 @@ def rolling_profile(features: Features, day: str, days: int = 7) -> DataFrame:
     return features.named(described.where("age = 0"), "n", "mean", "std", "median", "q3 - q1 AS iqr")
 
 
+@frees_scratch
 def monthly_trend(features: Features, month: str) -> DataFrame:
     """Centre, spread and shape per month, and the median's change since the calendar month before.
 

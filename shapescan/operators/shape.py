@@ -16,6 +16,7 @@ from shapescan.operators.normality import sampled_test
 from shapescan.operators.numeric import SPREAD_QUANTILES, with_spread
 from shapescan.operators.sampling import SAMPLE_CAP, SEED
 from shapescan.plans.lookup import join_on
+from shapescan.plans.staging import frees_scratch
 
 _STATISTICS = ("q1", "q3", "iqr", "median", "mean", "std", "skewness", "kurtosis")
 _LABELS = ("tail_description", "iqr_description", "normality_description")
@@ -36,12 +37,14 @@ _TRANSFORMATIONS = {"identity": "value", "sqrt": "sqrt(value)", "log": "ln(value
 _SKEWNESS_TIE = 1e-9
 
 
+@frees_scratch
 def distribution_shape(source: Features | DataFrame) -> DataFrame:
     """Quartiles, population moments, and labels for tail, spread and closeness to normal."""
     features = Features.of(source)
     return features.named(shape_of(Frequencies.of(features)))
 
 
+@frees_scratch
 def distribution_report(
     source: Features | DataFrame,
     cap: int = SAMPLE_CAP,

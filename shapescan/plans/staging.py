@@ -11,10 +11,12 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from dataclasses import dataclass, field
+from functools import wraps
+from inspect import signature
 from pathlib import Path
 from typing import Any
 
@@ -86,13 +88,32 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free what is staged inside the block on leaving it; write or collect results before then."""
-    folder = OwnFolder(spark, scratch_path(spark, "scope"))
-    token = _scope_folder.set(folder)
-    try:
-        yield
-    finally:
-        _scope_folder.reset(token)
-        folder.remove()
+    with _new_scope(spark) as folder:
+        try:
+            yield
+        finally:
+            folder.remove()
+
+
+def frees_scratch[**P](summarize: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """For an operator on a DataFrame or ``Features`` whose result is far smaller than what it stages.
+
+    If it staged more than the broadcast limit, the result is stored at once and the rest removed, so that
+    repeated calls outside a ``scratch_scope`` do not fill the shared folder.
+    """
+
+    @wraps(summarize)
+    def run(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        source = signature(summarize).bind(*arguments, **options).args[0]
+        spark = (source if isinstance(source, DataFrame) else source.table).sparkSession
+        with _new_scope(spark) as folder:
+            result = summarize(*arguments, **options)
+        if folder.total_size() > broadcast_bytes(spark):
+            result = stage(result).frame
+            folder.remove()
+        return result
+
+    return run
 
 
 def shared_folder(checkpoint_dir: str | None, master: str) -> str:
@@ -104,6 +125,16 @@ def shared_folder(checkpoint_dir: str | None, master: str) -> str:
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
 
 
+@contextmanager
+def _new_scope(spark: SparkSession) -> Iterator[OwnFolder]:
+    folder = OwnFolder(spark, scratch_path(spark, "scope"))
+    token = _scope_folder.set(folder)
+    try:
+        yield folder
+    finally:
+        _scope_folder.reset(token)
+
+
 def _process_folder(spark: SparkSession) -> OwnFolder:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

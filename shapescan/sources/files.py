@@ -38,6 +38,10 @@ class Location:
         status = self._files.getFileStatus(self._path)
         return status.getLen() if status.isFile() else 0
 
+    def total_size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def row_groups(self) -> int:
         """The number of parts in which this Parquet file can be read side by side."""
         footer = self._apache.parquet.hadoop.ParquetFileReader.readFooter(self._files.getConf(), self._path)

@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from shapescan import Features, distribution_report, moments
+from shapescan import Features, distribution_report, moments, numeric_profile
 from shapescan.plans.arrays import thin_copies
 from shapescan.plans.concurrency import side_by_side
 from shapescan.plans.lookup import attach
@@ -46,6 +46,16 @@ def test_a_scope_frees_only_what_was_staged_inside_it(spark):
     assert outside.frame.count() == 2
 
 
+def test_a_summary_leaves_no_large_table_behind(spark):
+    def used():
+        return sum(path.stat().st_size for path in Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*"))
+
+    before = used()
+    with session_settings(spark, {BROADCAST_BYTES: "50000"}):
+        profile = numeric_profile(source=spark.range(100_001))
+    assert used() - before < 50_000 and profile.first().median == 50_000
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     assert shared_folder("hdfs:///scratch/", master) == "hdfs:///scratch"

@@ -27,7 +27,11 @@ def least_violation_planes(inputs: np.ndarray, labels: np.ndarray, members: np.n
     n_subsets, size, _ = inputs.shape
     shape = (n_subsets, *members.shape[1:3], size)
     signed = inputs * np.where(labels, 1, -1).astype(inputs.dtype)
-    products = (signed[:, :, None] * signed[:, None]).reshape(n_subsets, size * size, -1).transpose(0, 2, 1)
+    first, second = np.triu_indices(size)
+    pair_nos = np.zeros((size, size), int)
+    pair_nos[first, second] = pair_nos[second, first] = range(len(first))
+    by_row = np.ascontiguousarray(signed.transpose(0, 2, 1))
+    products = np.ascontiguousarray(by_row[..., first] * by_row[..., second])
     weights = np.broadcast_to(_class_weights(labels, members).astype(inputs.dtype), (*shape[:3], len(labels)))
     squared_weights, row_weights = weights * weights, weights.sum(axis=2)
 
@@ -47,9 +51,9 @@ def least_violation_planes(inputs: np.ndarray, labels: np.ndarray, members: np.n
         per_room, per_pull = 1 / room, 1 / pull
         ease = 1 / (violation * per_room + slack * per_pull)
         residual = violation - slack - target * (per_room - per_pull)
-        gram = times(squared_weights * ease[:, :, None], products).reshape(*shape, size).astype(float)
+        gram = times(squared_weights * ease[:, :, None], products)[..., pair_nos].astype(float)
         gram[..., range(size), range(size)] = gram.diagonal(axis1=-2, axis2=-1) * (1 + 1e-6) + 1e-12
-        wanted = times(weights * (pull + ease * residual)[:, :, None], signed.transpose(0, 2, 1))
+        wanted = times(weights * (pull + ease * residual)[:, :, None], by_row)
         move = np.linalg.solve(gram, wanted[..., None])[..., 0].astype(inputs.dtype)
         shift = (times(move, signed) * weights).sum(axis=2)
         pull_move = ease * (residual - shift)

@@ -43,7 +43,7 @@ def numeric_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range, quantiles and spread of every nucleus measure."""
-    return numeric.quantile_spread(nucleus_measures(spark, data_dir)).drop("feature_no")
+    return numeric.quantile_spread(nucleus_measures(spark, data_dir, spread=False)).drop("feature_no")
 
 
 def quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,19 +30,23 @@ def profile_csv(spark: SparkSession, input_path: str, names: Sequence[str], outp
     and ``distribution_summary``. Malformed rows go to ``quarantine`` and the result to ``field_summary``.
     """
     with scratch_scope(spark):
-        scan = scan_csv(spark, input_path, names)
+        scan = scan_csv(spark, input_path, [str(no) for no in range(1, len(names) + 1)])
         numeric, categorical, _ = side_by_side(
             spark,
-            lambda: _publish_numeric(scan.records, output_dir),
-            lambda: _publish_categorical(scan.records, output_dir),
+            lambda: _publish_numeric(scan.records, names, output_dir),
+            lambda: _publish_categorical(scan.records, names, output_dir),
             lambda: replace_table(scan.malformed, f"{output_dir}/quarantine"),
         )
-        fields = numeric.unionByName(categorical, allowMissingColumns=True)
-        field_no = F.array_position(F.lit(list(names)), F.col("feature")).cast("int").alias("field_no")
-        return replace_table(fields.select(field_no, "*"), f"{output_dir}/field_summary")
+        fields = numeric.unionByName(categorical, allowMissingColumns=True).selectExpr("int(feature) AS field_no", "*")
+        return replace_table(_named(fields, names), f"{output_dir}/field_summary")
 
 
-def _publish_numeric(records: DataFrame, output_dir: str) -> DataFrame:
+def _named(result: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Fields go by their position until they are published, so their names may be anything, even equal."""
+    return result.withColumn("feature", F.col("feature").cast("int")).withColumn("feature", name_at(names, "feature"))
+
+
+def _publish_numeric(records: DataFrame, names: Sequence[str], output_dir: str) -> DataFrame:
     spark, features = records.sparkSession, Features.wide(records)
     frequencies = Frequencies.of(features)
 
@@ -52,29 +56,30 @@ def _publish_numeric(records: DataFrame, output_dir: str) -> DataFrame:
     report, _ = side_by_side(
         spark,
         lambda: stage(features.named(report_of(frequencies, also=("mode", "variance")))).frame,
-        lambda: publish(features.named(annotated_histogram_of(frequencies)), "histograms", "bin"),
+        lambda: publish(_named(features.named(annotated_histogram_of(frequencies)), names), "histograms", "bin"),
     )
-    shapes = report.drop("mode", "variance")
+    shown = _named(report, names)
+    shapes = shown.drop("mode", "variance")
     side_by_side(
         spark,
-        lambda: publish(report.selectExpr("feature", "feature_no", *_SUMMARY), "numeric_summary"),
+        lambda: publish(shown.selectExpr("feature", "feature_no", *_SUMMARY), "numeric_summary"),
         lambda: publish(format_statistics(shapes), "report"),
         lambda: publish(with_headings(distribution_summary(shapes)), "distribution_summary"),
     )
     return report.selectExpr("feature", f"'{NUMERIC}' AS kind", *_SUMMARY, *_SHAPE)
 
 
-def _publish_categorical(records: DataFrame, output_dir: str) -> DataFrame:
-    names = columns_of_kind(records, CATEGORICAL)
-    feature = name_at(names, "feature_no").alias("feature")
-    codes = CategoryCounts.counted(category_values(records, names), ["feature_no"]).code_frequencies()
+def _publish_categorical(records: DataFrame, names: Sequence[str], output_dir: str) -> DataFrame:
+    columns = columns_of_kind(records, CATEGORICAL)
+    feature = name_at(columns, "feature_no").alias("feature")
+    codes = CategoryCounts.counted(category_values(records, columns), ["feature_no"]).code_frequencies()
     listed = codes.frame.where("frequency > 0").orderBy("feature_no", "value")
     entries = listed.select(feature, F.expr("bigint(value) AS code"), "category", "frequency")
     described, _ = side_by_side(
         records.sparkSession,
         lambda: stage(codes.describe(QUARTILES, mode_category()).select(feature, "*")).frame,
-        lambda: write_csv(entries, f"{output_dir}/category_codes"),
+        lambda: write_csv(_named(entries, names), f"{output_dir}/category_codes"),
     )
-    summary = described.selectExpr("feature", "feature_no", "mode_category", *_SUMMARY)
+    summary = _named(described, names).selectExpr("feature", "feature_no", "mode_category", *_SUMMARY)
     write_small_csv(summary, f"{output_dir}/categorical_summary", ["feature_no"], ["feature_no"])
     return described.selectExpr("feature", f"'{CATEGORICAL}' AS kind", *_SUMMARY)

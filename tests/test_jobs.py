@@ -9,6 +9,7 @@ import pytest
 from shapescan import Features
 from shapescan.cli import main
 from shapescan.jobs import deliveries
+from shapescan.jobs.csv_profile import profile_csv
 from shapescan.jobs.diagnosis import predict_diagnoses, score_records
 from shapescan.jobs.dictionaries import DictionaryStore
 from shapescan.jobs.readings import DailyProfiles, store_daily_summaries, weekly_quartiles
@@ -144,6 +145,13 @@ def test_a_csv_of_any_layout_is_profiled_in_column_order(spark, tmp_path):
     assert [row.reason for row in spark.read.parquet(str(out / "quarantine")).collect()] == ["too_many_fields"]
 
 
+def test_fields_may_share_a_name_and_hold_extreme_values(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_text("1e308,9223372036854775807,x\n-1e308,1,\ninf,2,y\n")
+    fields = profile_csv(spark, str(tmp_path / "sheet.csv"), ["km", "KM", "km"], str(tmp_path / "out"))
+    expected = [(1, "km", "numeric", 2, -1e308), (2, "KM", "numeric", 3, 1.0), (3, "km", "categorical", 2, 0.0)]
+    assert_same_rows(fields.select("field_no", "feature", "kind", "n", "mode").collect(), expected)
+
+
 def test_follow_command_reads_each_file_once(spark, tmp_path, capsys):
     (tmp_path / "inbox").mkdir()
     for name, radius in [("monday.csv", 100), ("tuesday.csv", 301)]:

@@ -65,6 +65,11 @@ def load(data_dir, name):
     return pd.read_parquet(f"{data_dir}/{name}.parquet")
 
 
+def shapiro_wilk_fields(values, *names):
+    tested = brute_force.shapiro_wilk(values)
+    return {name: tested[name] for name in names}
+
+
 def biopsy_columns(data_dir):
     return dict(load(data_dir, "biopsies")[list(FEATURES)].items())
 
@@ -104,7 +109,7 @@ def test_shapiro_wilk_of_scanner_features(spark, small):
     verdicts = by(normality.normality_verdict(spark, small), "feature")
     for name, readings in load(small, "scanner_readings").groupby("feature"):
         assert_fields(tested[name], brute_force.shapiro_wilk(readings.drop_duplicates("reading_id").reading))
-        assert_fields(verdicts[name], brute_force.shapiro_wilk(readings.reading))
+        assert_fields(verdicts[name], shapiro_wilk_fields(readings.reading, "p_value", "is_normal"))
 
 
 def test_shapiro_wilk_by_specimen(spark, medium):
@@ -145,7 +150,7 @@ def test_distribution_report_as_numbers_and_as_text(spark, small):
     texts = by(normality.format_statistics(spark, small), "feature")
     summary = normality.distribution_summary(spark, small).collect()
     for (name, values), line in zip(biopsy_columns(small).items(), summary, strict=True):
-        expected = describe(values) | brute_force.shapiro_wilk(values)
+        expected = describe(values) | shapiro_wilk_fields(values, "statistic", "p_value")
         assert_fields(numbers[name], expected)
         assert texts[name].skewness == f"{expected['skewness']:.4f}"
         assert texts[name].statistic == f"{expected['statistic']:.6f}"
@@ -160,7 +165,7 @@ def test_lab_summary_export(spark, small):
     for lab, records in labs:
         for name in FEATURES:
             row = summaries[None if pd.isna(lab) else lab, name]
-            assert_fields(row, describe(records[name]) | brute_force.shapiro_wilk(records[name]))
+            assert_fields(row, describe(records[name]) | shapiro_wilk_fields(records[name], "p_value"))
 
 
 @pytest.mark.parametrize(

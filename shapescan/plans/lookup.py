@@ -35,15 +35,15 @@ def attach(
     if table.fits_broadcast():
         return join_on(rows, F.broadcast(table.frame), keys, how)
     if weight is None:
-        return join_on(rows, _for_shuffle(table), keys, how)
+        return join_on(rows, for_shuffle(table), keys, how)
     total = table.frame.agg(F.sum(weight)).first()[0] or 0
     hot = table.frame.where(F.col(weight) > max(1, total / _MAX_HOT_KEYS))
     frequent = join_on(rows, F.broadcast(hot), keys)
     others = join_on(rows, F.broadcast(hot.select(*keys)), keys, "left_anti")
-    return join_on(others, _for_shuffle(table), keys, how).unionByName(frequent)
+    return join_on(others, for_shuffle(table), keys, how).unionByName(frequent)
 
 
-def _for_shuffle(table: Staged) -> DataFrame:
+def for_shuffle(table: Staged) -> DataFrame:
     """Pin the join: Spark takes unpivoted rows to be as few as their source, and might broadcast them.
 
     A hash join saves sorting the rows, but needs each task's share of the table to fit in memory.

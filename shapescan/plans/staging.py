@@ -23,7 +23,7 @@ from typing import Any
 from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, MapType, StringType, StructField, StructType
 
 from shapescan.functions.literals import quoted
 from shapescan.plans.settings import broadcast_bytes, task_rows
@@ -159,6 +159,27 @@ def _as_declared(column: StructField) -> str:
 
 
 def _size(schema: StructType) -> list[Column]:
-    texts = [quoted(column.name) for column in schema if isinstance(column.dataType, (StringType, BinaryType))]
-    widths = [f"{8 * (len(schema) + 1)}L", *(f"coalesce(octet_length({text}), 0)" for text in texts)]
-    return [F.expr("count(1) AS n_rows"), F.expr(f"coalesce(sum({' + '.join(widths)}), 0) AS n_bytes")]
+    return [F.expr("count(1) AS n_rows"), F.expr(f"coalesce(sum({_row_bytes(schema)}), 0) AS n_bytes")]
+
+
+def _row_bytes(schema: StructType, prefix: str = "") -> str:
+    """SQL for the size of a row or struct: eight bytes for each field and for its null flags, plus contents."""
+    contents = (_content_bytes(prefix + quoted(column.name), column.dataType) for column in schema)
+    return " + ".join([f"{8 * (len(schema) + 1)}L", *filter(None, contents)])
+
+
+def _content_bytes(value: str, kind: DataType) -> str | None:
+    """SQL for what a value takes beyond its eight bytes; None for types that need no more."""
+    match kind:
+        case StringType() | BinaryType():
+            return f"coalesce(octet_length({value}), 0)"
+        case StructType():
+            return _row_bytes(kind, f"{value}.")
+        case MapType():
+            keys = _content_bytes(f"map_keys({value})", ArrayType(kind.keyType))
+            return f"{keys} + {_content_bytes(f'map_values({value})', ArrayType(kind.valueType))}"
+        case ArrayType() if each := _content_bytes("item", kind.elementType):
+            return f"coalesce(aggregate({value}, 0L, (total, item) -> total + 8 + {each}), 0)"
+        case ArrayType():
+            return f"8L * coalesce(array_size({value}), 0)"
+    return None

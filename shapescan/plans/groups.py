@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from shapescan.plans.lookup import attach
 from shapescan.plans.staging import stage
@@ -14,10 +15,16 @@ from shapescan.plans.staging import stage
 def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups with at most ``limit`` rows, and those of the others; None if there are none.
 
-    Finding out reads only the keys.
+    Finding out reads only the keys. The range of the large groups' integer keys is pushed into their scan,
+    which in a table clustered by such a key skips what lies outside it.
     """
-    large = stage(rows.groupBy(*keys).agg(F.expr("count(1) AS _size")).where(f"_size > {limit}"))
+    integer_keys = [key for key in keys if isinstance(rows.schema[key].dataType, IntegralType)]
+    ends = {f"{end}_{key}": F.expr(f"{end}({key})") for key in integer_keys for end in ("min", "max")}
+    large = stage(rows.groupBy(*keys).agg(F.expr("count(1) AS _size")).where(f"_size > {limit}"), **ends)
     if not large.n_rows:
         return rows, None
     small = attach(rows, large, keys, "_size", "left").where("_size IS NULL")
+    for key in integer_keys:
+        in_range = F.col(key).between(large.observed[f"min_{key}"], large.observed[f"max_{key}"])
+        rows = rows.where(in_range | F.col(key).isNull())
     return small.drop("_size"), attach(rows, large, keys, "_size").drop("_size")

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from shapescan import Features, distribution_report, moments, numeric_profile
 from shapescan.plans.arrays import thin_copies
 from shapescan.plans.concurrency import side_by_side
+from shapescan.plans.groups import split_by_size
 from shapescan.plans.lookup import attach
 from shapescan.plans.ranking import cut_points, with_ranks
 from shapescan.plans.settings import BROADCAST_BYTES, SLICE_ROWS
-from shapescan.plans.staging import scratch_scope, shared_folder, stage
+from shapescan.plans.staging import measure, scratch_scope, shared_folder, stage
 from tests.support import assert_same_rows, session_settings, table
 
 
@@ -37,6 +38,33 @@ def test_staging_measures_rows_and_uses_the_shared_folder(spark):
     assert folder_of(staged).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+@pytest.mark.parametrize(
+    ("value", "n_bytes"),
+    [
+        ("sequence(1, 1000)", 8000),
+        ("named_struct('a.b', repeat('x', 3000), 'n', 1)", 3000 + 2 * 24),
+        ("array(array(repeat('x', 3000), NULL), NULL)", 3000 + 4 * 8),
+        ("map('key', named_struct('item', sequence(1, 500)))", 11 + 8 + 16 + 4000),
+    ],
+)
+def test_nested_values_count_against_the_broadcast_limit(spark, value, n_bytes):
+    staged = stage(spark.range(2).selectExpr(f"if(id = 0, {value}, NULL) AS item"))
+    assert staged.n_bytes == measure(staged.frame).n_bytes == 2 * 16 + n_bytes
+    with session_settings(spark, {BROADCAST_BYTES: "2000"}):
+        assert not staged.fits_broadcast()
+
+
+@pytest.mark.parametrize("large_keys", [[7], [None], [3, None, 9]])
+def test_the_scan_for_large_groups_is_narrowed_to_their_keys(spark, plan_of, large_keys):
+    small_keys = [1, 5, 5, 12]
+    rows = stage(table(spark, "key long", zip(small_keys + 3 * large_keys))).frame
+    small, large = split_by_size(rows, ["key"], 2)
+    assert re.search(r"PushedFilters: .*IsNull\(key\)", plan_of(large))
+    assert ("LessThanOrEqual(key,7)" in plan_of(large)) == (large_keys == [7])
+    assert_same_rows(small.collect(), zip(small_keys))
+    assert_same_rows(large.collect(), zip(3 * large_keys))
+
+
 def test_a_scope_frees_only_what_was_staged_inside_it(spark):
     outside = stage(spark.range(2))
     with scratch_scope(spark):

@@ -1,38 +1,24 @@
-"""The segmentation lattices of a batch of texts, and distinct random paths through them.
-
-The search is A* under Gumbel noise (Maddison, Tarlow and Minka, 2014; Kool, van Hoof and Welling, 2019).
-A hypothesis is a set of paths with a common prefix, and its priority is the largest perturbed
-log-probability in that set. Backward sums give a set's exact mass, so this maximum can be drawn without
-looking at its paths. The best child inherits it, so every hypothesis taken from the agenda runs straight
-to a whole path. Paths thus come out in the order of their perturbed scores: a sample without replacement.
-"""
+"""The segmentation lattices of a batch of texts, which share the nodes of equal word endings."""
 
 from __future__ import annotations
 
-import heapq
-import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from shapescan.llm.buffers import cut_at, distinct, flat_bytes, offsets_of, portions_by_size
+from shapescan.llm.gumbel_search import Paths, Segmentation, distinct_paths
+from shapescan.llm.lean_lattice import LeanLattice
 from shapescan.llm.pieces import PieceVocabulary
 
-# Gumbel noise made from doubles spans about 40 nats, so a hypothesis this far behind cannot win.
-_HOPELESS = 100.0
-_SEGMENT_CHARACTERS = 1024
 _WALK_BYTES = 1 << 17
 
 
-class Segmentation(NamedTuple):
-    piece_ids: np.ndarray
-    log_probability: float
-    log_inclusion: float
-
-
 class _Walk(NamedTuple):
     """A random path through one text: its edges, and the byte of the text at which each starts."""
 
@@ -40,26 +26,24 @@ class _Walk(NamedTuple):
     starts: np.ndarray
 
 
-class _Hypothesis(NamedTuple):
-    """The paths that follow ``prefix`` and then take none of the ``barred`` edges."""
-
-    cost: float
-    order: tuple[int, int]
-    prefix: np.ndarray
-    barred: tuple[int, ...]
-
-
 class Lattice:
     """Texts are cut into *segments* wherever no piece can span two bytes. What can follow a position then
     depends only on the rest of its segment, so there is one node for each distinct rest; node 0 is the end.
 
     The edges of node ``v`` are ``first[v]`` up to ``first[v + 1]``. ``surprise`` is minus the log of an edge's
     chance given its node, when a whole path is drawn in proportion to its probability to the power ``alpha``.
+
+    A text with a segment of over ``shared_bytes`` bytes stays out of these tables and gets a ``LeanLattice``,
+    which has the same paths and probabilities.
     """
 
-    def __init__(self, vocabulary: PieceVocabulary, texts: pa.Array, alpha: float) -> None:
-        data, self._text_offsets = flat_bytes(vocabulary.normalize(texts))
-        self._cuts = _segment_offsets(vocabulary, data, self._text_offsets)
+    def __init__(self, vocabulary: PieceVocabulary, texts: pa.Array, alpha: float, shared_bytes: int = 1024) -> None:
+        self._vocabulary, self._alpha, self._texts = vocabulary, alpha, vocabulary.normalize(texts)
+        data, self._text_offsets, self._cuts = _segmented(vocabulary, self._texts)
+        long_starts = self._cuts[:-1][np.diff(self._cuts) > shared_bytes]
+        self._is_lean = np.diff(long_starts.searchsorted(self._text_offsets)) > 0
+        if len(long_starts):
+            data, self._text_offsets, self._cuts = _segmented(vocabulary, pc.if_else(self._is_lean, b"", self._texts))
         segments, self._segment_nos = distinct(cut_at(data, self._cuts))
         entries, n_edges, self._length, self._piece, targets, self._surprise = _edges(vocabulary, segments, alpha)
 
@@ -76,7 +60,13 @@ class Lattice:
             generators = [np.random.default_rng(seed) for seed in seeds[few]]
             offsets = self._text_offsets[few.start : few.stop + 1]
             walks = [self._walks(generators, offsets) for _ in range(n_samples)]
-            yield from map(self._search, generators, zip(*walks))
+            for no, (generator, *own) in enumerate(zip(generators, *walks), few.start):
+                yield distinct_paths(self._paths(no, iter(own)), generator, n_samples)
+
+    def _paths(self, text_no: int, walks: Iterator[_Walk]) -> Paths:
+        if self._is_lean[text_no]:
+            return LeanLattice(self._vocabulary, self._texts[text_no].as_py(), self._alpha).paths()
+        return Paths(self._piece.take, self._surprise.take, self._rivals, partial(self._extend, walks))
 
     def _walks(self, generators: Sequence[np.random.Generator], offsets: np.ndarray) -> Iterator[_Walk]:
         """One random path through each of some neighbouring texts. All segments advance together."""
@@ -99,65 +89,32 @@ class Lattice:
         edges, ranges = taken.take(starts).astype(np.intp), pairwise(starts.searchsorted(bounds).tolist())
         return (_Walk(edges[a:b], starts[a:b] - base) for base, (a, b) in zip(bounds, ranges))
 
-    def _search(self, generator: np.random.Generator, walks: Sequence[_Walk]) -> list[Segmentation]:
-        agenda, found = [_Hypothesis(-generator.gumbel(), (0, 0), walks[0].edges[:0], ())], []
-        while agenda and len(found) < len(walks):
-            best = heapq.heappop(agenda)
-            path = self._complete(best, generator, walks[len(found)])
-            surprise = np.zeros(len(path) + 1)
-            self._surprise.take(path).cumsum(out=surprise[1:])
-            found.append((self._piece.take(path), -surprise[-1]))
-            for step, score, barred in self._siblings(best, path, surprise, generator, len(walks) + 1 - len(found)):
-                cost = float(np.logaddexp(best.cost, -score))
-                heapq.heappush(agenda, _Hypothesis(cost, (len(found), step), path[:step], barred))
-        bar = -agenda[0].cost if agenda else -math.inf
-        return [Segmentation(ids, log_p, _log_inclusion(log_p - bar)) for ids, log_p in found]
-
-    def _complete(self, hypothesis: _Hypothesis, generator: np.random.Generator, walk: _Walk) -> np.ndarray:
-        """The hypothesis' best path, which is a random one of them. Beyond the open segment it is ``walk``."""
-        if not hypothesis.barred:
+    def _extend(self, walks: Iterator[_Walk], prefix: np.ndarray, generator: np.random.Generator) -> np.ndarray:
+        """A random path that begins with ``prefix``. Beyond the open segment it is the next of ``walks``."""
+        walk = next(walks)
+        if not len(prefix):
             return walk.edges
-        choices = self._other_edges(hypothesis.barred)
-        turn = [max(choices, key=lambda edge: generator.gumbel() - self._surprise.item(edge))]
+        turn = [prefix.item(-1)]
         while (edge := self._onward.item(turn[-1])) >= 0:
             drawn = generator.random()
             while drawn >= self._threshold.item(edge):
                 edge += 1
             turn.append(edge)
-        head = np.concatenate([hypothesis.prefix, turn])
+        head = np.concatenate([prefix[:-1], turn])
         return np.concatenate([head, walk.edges[walk.starts.searchsorted(self._length.take(head).sum()) :]])
 
-    def _siblings(
-        self, parent: _Hypothesis, path: np.ndarray, surprise: np.ndarray, generator: np.random.Generator, n_best: int
-    ) -> Iterator[tuple[int, float, tuple[int, ...]]]:
-        """The best ways of leaving ``path`` within ``parent``: step, perturbed log mass and barred edges."""
-        start = len(parent.prefix)
-        if start == len(path):
-            return
-        end = min(len(path), surprise.searchsorted(surprise[start + 1] + _HOPELESS))
-        first_barred = (*parent.barred, path.item(start))
-        shares = -np.expm1(-self._surprise.take(path[start:end]))
-        shares[0] = sum(math.exp(-self._surprise.item(edge)) for edge in self._other_edges(first_barred))
-        forks = np.flatnonzero(shares > 0)
-        scores = np.log(shares.take(forks)) - surprise[start:].take(forks) + generator.gumbel(size=len(forks))
-        for no in scores.argsort()[-n_best:].tolist():
-            step = start + forks.item(no)
-            yield step, scores[no], first_barred if step == start else (path.item(step),)
-
-    def _other_edges(self, barred: tuple[int, ...]) -> list[int]:
-        next_node = self._first.searchsorted(barred[0], "right")
-        return [edge for edge in range(*self._first[next_node - 1 : next_node + 1].tolist()) if edge not in barred]
-
-
-def _segment_offsets(vocabulary: PieceVocabulary, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    def _rivals(self, edge: int) -> range:
+        next_node = self._first.searchsorted(edge, "right")
+        return range(*self._first[next_node - 1 : next_node + 1].tolist())
+
+
+def _segmented(vocabulary: PieceVocabulary, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, and the offsets of the texts and of the segments in them."""
+    data, text_offsets = flat_bytes(texts)
     is_cut = np.ones(len(data) + 1, bool)
     is_cut[1:-1] = ~vocabulary.joinable.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
     is_cut[text_offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    for no in np.flatnonzero(np.diff(cuts) > _SEGMENT_CHARACTERS):
-        characters = cuts[no] + np.flatnonzero(data[cuts[no] : cuts[no + 1]] & 0xC0 != 0x80)
-        is_cut[characters[::_SEGMENT_CHARACTERS]] = True
-    return np.flatnonzero(is_cut)
+    return data, text_offsets, np.flatnonzero(is_cut)
 
 
 def _edges(vocabulary: PieceVocabulary, segments: pa.Array, alpha: float) -> tuple[np.ndarray, ...]:
@@ -181,8 +138,3 @@ def _edges(vocabulary: PieceVocabulary, segments: pa.Array, alpha: float) -> tup
         (longer,) = (at > starts).nonzero()
         starts, at, n_nodes = starts.take(longer), at.take(longer) - 1, new.stop
     return node_at.take(offsets[:-1]), *map(np.concatenate, zip(*levels))
-
-
-def _log_inclusion(lead: float) -> float:
-    """The log of the chance that Gumbel noise lifts a score over a bar that it leads by ``lead``."""
-    return lead if lead < -36 else math.log(-math.expm1(-math.exp(min(lead, 36.0))))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from array import array
 from functools import cached_property
-from itertools import chain, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ class PieceVocabulary:
 
     Pieces are found by an Aho-Corasick automaton that reads a text backwards, from state 0. Its state is
     the longest ending of a piece with which the rest of the text begins, and fixes all pieces that start there.
+    These *matches* are numbered state by state, and ``match_lengths`` and ``match_ids`` describe them.
     """
 
     def __init__(self, model: bytes) -> None:
@@ -60,12 +62,21 @@ class PieceVocabulary:
         """The states one byte further to the left."""
         return self._steps.take(states.astype(np.intp) << 8 | earlier_bytes)
 
+    def states_of(self, normalized: bytes) -> array[int]:
+        """The state at every byte of one text."""
+        steps = memoryview(self._steps)
+        backwards = accumulate(reversed(normalized), lambda state, byte: steps[state << 8 | byte], initial=0)
+        return array("i", backwards)[:0:-1]
+
+    def match_range(self, state: int) -> range:
+        return range(*self._first_match[state : state + 2].tolist())
+
     def matches(self, states: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """How many pieces start in each state, and the lengths and ids of them all, a state's longest first."""
         counts = self._n_matches.take(states)
         bounds = offsets_of(counts)
         places = np.repeat(self._first_match.take(states) - bounds[:-1], counts) + np.arange(bounds[-1])
-        return counts, self._match_lengths.take(places), self._match_ids.take(places)
+        return counts, self.match_lengths.take(places), self.match_ids.take(places)
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The bytes that each list spells. A null list is empty, and an id that is no piece is unknown."""
@@ -96,7 +107,7 @@ class PieceVocabulary:
         self._n_matches = np.array(list(map(len, matches)))
         self._first_match = offsets_of(self._n_matches)
         lengths, ids = zip(*chain.from_iterable(matches))
-        self._match_lengths, self._match_ids = np.array(lengths, np.uint16), np.array(ids, np.int32)
+        self.match_lengths, self.match_ids = np.array(lengths, np.uint16), np.array(ids, np.int32)
 
     def _starting_pieces(self, text: bytes, ordinary: dict[bytes, int]) -> list[tuple[int, int]]:
         """A character without a piece of its own gets its byte pieces, or else the unknown piece."""

@@ -33,8 +33,8 @@ def sample_segmentations(
     So ``exp(log_probability - log_inclusion)`` weighs the samples into an unbiased estimate.
 
     ``round_trips`` says whether the ids decode to the very text; it is false only where the model's own
-    normalisation or an unknown piece changes it. A null or empty text has one, empty, segmentation. In
-    an unbroken run of over 1024 characters, such as one letter repeated, a piece ends after every 1024.
+    normalisation or an unknown piece changes it. A null or empty text has one, empty, segmentation. Texts
+    and unbroken runs of any length are sampled from their whole lattice, in time and memory linear in them.
     The noise depends only on ``seed`` and ``doc_id``, so reruns, retried tasks and repeated rows agree.
     Nothing is shuffled.
     """

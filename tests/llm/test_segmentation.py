@@ -24,6 +24,8 @@ from tests.support import table
 
 ALPHA = 0.3
 
+either_lattice = pytest.mark.parametrize("options", [{}, {"shared_bytes": 2}], ids=["shared", "lean"])
+
 
 def model_path():
     return tokenizer_file(queries.PIECE_MODEL)
@@ -39,8 +41,8 @@ def vocabulary():
     return PieceVocabulary(model_path().read_bytes())
 
 
-def sample(texts, n_samples):
-    return list(Lattice(vocabulary(), pa.array(texts), ALPHA).sample(range(len(texts)), n_samples))
+def sample(texts, n_samples, **options):
+    return list(Lattice(vocabulary(), pa.array(texts), ALPHA, **options).sample(range(len(texts)), n_samples))
 
 
 def all_segmentations(text):
@@ -58,16 +60,18 @@ def all_segmentations(text):
     return {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
 
 
-def test_a_large_sample_lists_every_segmentation_once():
+@either_lattice
+def test_a_large_sample_lists_every_segmentation_once(options):
     expected = all_segmentations("the café, ok")
-    (found,) = sample(["the café, ok"], len(expected) + 5)
+    (found,) = sample(["the café, ok"], len(expected) + 5, **options)
     assert len(found) == len(expected) > 100 and all(each.log_inclusion == 0 for each in found)
     assert {tuple(each.piece_ids): math.exp(each.log_probability) for each in found} == pytest.approx(expected)
 
 
-def test_draws_follow_sampling_without_replacement():
+@either_lattice
+def test_draws_follow_sampling_without_replacement(options):
     chances, n_draws = all_segmentations("to it"), 20_000
-    draws = sample(["to it"] * n_draws, 2)
+    draws = sample(["to it"] * n_draws, 2, **options)
     pairs = Counter(tuple(tuple(each.piece_ids) for each in drawn) for drawn in draws)
     for first, p in chances.items():
         for second, q in chances.items():
@@ -85,17 +89,19 @@ def test_inclusion_scores_give_unbiased_estimates():
     assert np.mean(estimates) == pytest.approx(expected, abs=4 * np.std(estimates) / math.sqrt(5000))
 
 
+@either_lattice
 @settings(deadline=None)
 @given(st.lists(st.text(max_size=30) | st.text(" \n\r▁<s>aeé字𝔘", max_size=30), min_size=1, max_size=4))
-def test_any_text_decodes_as_its_standard_encoding_does(texts):
-    for text, drawn in zip(texts, sample(texts, 3)):
+def test_any_text_decodes_as_its_standard_encoding_does(options, texts):
+    for text, drawn in zip(texts, sample(texts, 3, **options)):
         id_lists = [each.piece_ids.tolist() for each in drawn]
         expected = [processor().decode(processor().encode(text))] * len(drawn)
         assert len(set(map(tuple, id_lists))) == len(drawn) and list(map(processor().decode, id_lists)) == expected
         assert vocabulary().decode(pa.array(id_lists, pa.list_(pa.int32()))).cast(pa.string()).to_pylist() == expected
 
 
-def test_a_unigram_model_keeps_its_own_scores_and_unknown_piece():
+@either_lattice
+def test_a_unigram_model_keeps_its_own_scores_and_unknown_piece(options):
     # A made-up model, written out as the protocol buffer that a model file holds: text, score and type.
     pieces = [("<unk>", 0.0, 2), ("▁", -1.5, 1), ("a", -2.0, 1), ("b", -2.5, 1), ("▁a", -3.0, 1), ("ab", -3.25, 1)]
     entries = [
@@ -103,12 +109,28 @@ def test_a_unigram_model_keeps_its_own_scores_and_unknown_piece():
         for text, score, kind in pieces
     ]
     model = PieceVocabulary(b"".join(b"\n%c%b" % (len(entry), entry) for entry in entries))
-    (found,) = Lattice(model, pa.array([" abé"]), alpha=1.0).sample([0], 9)
+    (found,) = Lattice(model, pa.array([" abé"]), alpha=1.0, **options).sample([0], 9)
     weights = {(1, 2, 3, 0): math.exp(-6), (4, 3, 0): math.exp(-5.5), (1, 5, 0): math.exp(-4.75)}
     expected = {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
     assert {tuple(each.piece_ids): math.exp(each.log_probability) for each in found} == pytest.approx(expected)
 
 
+def test_a_long_unbroken_run_keeps_all_its_segmentations():
+    text, scores = "-" * 2500, ALPHA * vocabulary().scores
+    spelled = processor().normalize(text)
+    log_sums = [0.0]
+    for end in range(1, len(spelled) + 1):
+        pieces = {start: processor().piece_to_id(spelled[start:end]) for start in range(max(0, end - 20), end)}
+        totals = [log_sums[start] + scores[no] for start, no in pieces.items() if no != processor().unk_id()]
+        log_sums.append(np.logaddexp.reduce(totals))
+    before, found, after = sample(["so it is", text, "to it"], 12)
+    expected = [scores[each.piece_ids].sum() - log_sums[-1] for each in found]
+    assert len(found) == 12 and [each.log_probability for each in found] == pytest.approx(expected, abs=1e-6)
+    ends = [set(np.cumsum(list(map(len, processor().id_to_piece(each.piece_ids.tolist()))))) for each in found]
+    assert set.intersection(*ends) == {len(spelled)}
+    assert processor().decode([before[5].piece_ids.tolist(), after[5].piece_ids.tolist()]) == ["so it is", "to it"]
+
+
 def test_one_endless_word_takes_little_time():
     start, text = time.process_time(), "aé" * 500_000 + "a" * 2_000_000
     (found,) = sample([text], 2)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shapescan.llm.offsets import unit_hash, with_offsets
 from shapescan.llm.texts import SPACE, WORD, document_id, document_text, text_key, whole_row, words
 from shapescan.operators.categorical import category_dictionary
-from shapescan.plans.lookup import attach, join_on
+from shapescan.plans.lookup import attach, for_shuffle, join_on
 from shapescan.plans.settings import n_tasks
 from shapescan.plans.staging import Staged, stage
 
@@ -103,13 +103,13 @@ class Mixture:
 
     def _with_rows(self, spans: DataFrame) -> DataFrame:
         """Each input row beside the list of its spans, so that a text is shuffled once however often it is used."""
-        listed = stage(spans.groupBy(*_ROW_KEY, "row_no").agg(F.collect_list("span").alias("spans"))).frame
+        listed = stage(spans.groupBy(*_ROW_KEY, "row_no").agg(F.collect_list("span").alias("spans")))
         rows = self.docs.select(_source(), document_id(), text_key(), whole_row())
         repeated = stage(self.sizes.frame.groupBy(*_ROW_KEY).count().where("count > 1"))
         if repeated.n_rows:
             single, copies = (attach(rows, repeated, _ROW_KEY, how=how) for how in ("left_anti", "left_semi"))
             rows = single.union(copies.dropDuplicates(list(_ROW_KEY)))
-        return join_on(rows, listed.hint("shuffle_hash"), _ROW_KEY)
+        return join_on(rows, for_shuffle(listed), _ROW_KEY)
 
 
 def mix_sources(

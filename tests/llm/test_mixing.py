@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from shapescan.llm import queries
 from shapescan.llm.mixing import cycling_weights, mix_sources, named_weights, permuted
+from shapescan.plans.settings import BROADCAST_BYTES
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, stored, words_of
-from tests.support import by, physical_plan, written_plans
+from tests.support import by, physical_plan, session_settings, written_plans
 
 SIZES = {"a": [3, 0, 40, 7], "B": [25] * 20, "é": [1, 2], None: [11] * 9, "empty": [0]}
 
@@ -114,3 +115,12 @@ def test_the_stored_corpus(spark, data_dir):
     assert (found.source_size == found.source.map(sizes)).all()
     assert found.target.tolist() == pytest.approx(found.source.map(targets).tolist())
     assert found.groupby("source").taken.sum().to_dict() == pytest.approx(targets, abs=0.5)
+
+
+def test_spans_too_large_for_a_hash_table_meet_their_texts_in_a_merge_join(spark):
+    mixture = mix_sources(numbered_documents(spark), cycling_weights([5, 2, 1]), block_words=8)
+    in_memory = mixture.documents()
+    with session_settings(spark, {BROADCAST_BYTES: "16"}):
+        spilling = mixture.documents()
+    assert "ShuffledHashJoin" in physical_plan(in_memory) and "ShuffledHashJoin" not in physical_plan(spilling)
+    assert Counter(spilling.collect()) == Counter(in_memory.collect())

@@ -4,7 +4,7 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the f
 All but the last return the columns they were given. Null and empty texts leave at the first stage, and
 repeated rows at the second; the operators in ``shapescan.llm`` say what each stage makes of them alone.
 
-    spark-submit corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER [--resume]
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from shapescan.llm.simhash import drop_near_duplicates
 from shapescan.llm.storage import tokenizer_file
 from shapescan.plans.staging import scratch_path, scratch_scope
 from shapescan.session import create_session
+from shapescan.sources.files import Location
 from shapescan.sources.tables import read_table
 
 
@@ -68,13 +69,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_into(spark, sf_dir, scratch_path(spark, "pipeline"))
 
 
-def run_into(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
-    """Write each stage to a new subfolder of ``output_dir``, from which the next one reads."""
+def run_into(spark: SparkSession, sf_dir: str, output_dir: str, resume: bool = False) -> DataFrame:
+    """Write each stage to a new or empty subfolder of ``output_dir``, from which the next one reads.
+
+    With ``resume``, the leading stages that an earlier run finished are read instead; the tables must not
+    have changed since. Any other stage folder that holds something is refused and left as it is.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, step in STAGES:
-        with scratch_scope(spark):
-            step(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+        path = f"{output_dir}/{name}"
+        present = Location(spark, path).names()
+        resume = resume and "_SUCCESS" in present
+        if not resume:
+            if present:
+                raise FileExistsError(f"{path} is not empty; remove it or choose another output folder")
+            with scratch_scope(spark):
+                step(spark, docs, sf_dir).write.parquet(path, mode="append")
+        docs = spark.read.parquet(path)
     return docs
 
 
@@ -82,5 +93,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder that holds documents.parquet and, optionally, labels.parquet")
     parser.add_argument("output", help="the folder for the result of each stage")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that an earlier run finished")
     arguments = parser.parse_args()
-    run_into(create_session(), arguments.tables, arguments.output)
+    run_into(create_session(), arguments.tables, arguments.output, arguments.resume)

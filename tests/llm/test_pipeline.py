@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import documents, no_documents, odd_documents, prose, words_of
+from tests.support import file_listing
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
@@ -39,3 +40,20 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_odd_and_empty_tables_pass_through(spark, tmp_path, make, any_left):
     make(spark).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty() != any_left
+
+
+def test_a_stopped_run_resumes_after_its_finished_stages(spark, tmp_path, monkeypatch):
+    def run(second_condition, resume):
+        first = ("first", lambda spark, docs, folder: docs.where("doc_id > 0"))
+        second = ("second", lambda spark, docs, folder: docs.where(second_condition))
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [first, second])
+        return corpus_pipeline.run_into(spark, str(tmp_path), str(tmp_path / "out"), resume)
+
+    documents(spark, enumerate("abc"), partitions=1).write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        run("assert_true(doc_id < 2, 'stopped on purpose') IS NULL", resume=False)
+    finished = file_listing(tmp_path / "out" / "first")
+    with pytest.raises(FileExistsError):
+        run("doc_id < 2", resume=False)
+    assert run("doc_id < 2", resume=True).collect() == [(1, "b")]
+    assert file_listing(tmp_path / "out" / "first") == finished

@@ -27,7 +27,8 @@ class Recognizer:
 
     ``pattern`` proposes leftmost, non-overlapping matches; those that fail ``confirms`` are dropped and
     not tried again. Texts without ``needs`` cannot match and skip the search. A confirmed span has
-    ``score``, plus 0.35 near a ``supporting`` word, less 0.25 near a ``doubting`` one.
+    ``score``, plus 0.35 near a ``supporting`` word, less 0.25 near a ``doubting`` one. A word is near
+    if all of it lies in the 40 code points before the span or in the 20 after it.
     """
 
     kind: str
@@ -224,35 +225,51 @@ def redact(text: Column, spans: Column) -> Column:
     """The text with a tag such as ``<EMAIL>`` for each of its ordered spans. Overlapping ones share a tag."""
 
     def rebuild(code_points: Column, covered: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            piece = F.substr(code_points, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit("\ufeff".encode("utf-32-be")), piece), "UTF-32")
-
         def up_to_tag(span: Column, i: Column) -> Column:
             done = F.coalesce(F.get(covered, i - 1), F.lit(0))
             tag = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-            return F.when(span["start"] >= done, F.concat(between(done, span["start"]), tag))
+            return F.when(span["start"] >= done, F.concat(_between(code_points, done, span["start"]), tag))
 
-        rest = between(F.array_max(covered), F.length(text))
+        rest = _between(code_points, F.array_max(covered), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to_tag), ""), rest)
 
-    # In UTF-32 a code point is found by its offset, where UTF-8 would be walked from the start each time.
     rebuilt = _let(rebuild, F.encode(text, "UTF-32"), _running(spans["end"], F.greatest))
     return F.when(F.size(spans) > 0, rebuilt).otherwise(text)
 
 
+def _between(code_points: Column, start: Column, end: Column) -> Column:
+    """Part of a text in UTF-32, where a code point is found by its offset; UTF-8 would be walked from the start."""
+    piece = F.substr(code_points, 4 * start + 1, 4 * (end - start))
+    return F.decode(F.concat(F.lit("\ufeff".encode("utf-32-be")), piece), "UTF-32")
+
+
 def _spans(text: Column, recognizer: Recognizer) -> Column:
+    """The context takes one more code point on each side, which shows whether its outermost word is whole."""
+    lead, trail = _CHARS_BEFORE + 1, _CHARS_AFTER + 1
+    padded = F.encode(F.concat(F.lit(" " * lead), text, F.lit(" ")), "UTF-32")
+
+    def scored(code_points: Column, place: Column) -> Column:
+        start, end = place["start"], place["end"]
+        sides = _between(code_points, start, start + lead), _between(code_points, lead + end, lead + end + trail)
+        return F.struct(F.lit(recognizer.kind), start, end, _score(F.concat_ws(" ", *sides), recognizer)).cast(_SPAN)
+
+    def with_scores(places: Column) -> Column:
+        code_points = F.when(F.size(places) > 0, padded)
+        return _let(lambda once: F.transform(places, lambda place: scored(once, place)), code_points)
+
+    return _let(with_scores, _confirmed_places(text, recognizer))
+
+
+def _confirmed_places(text: Column, recognizer: Recognizer) -> Column:
     """Spark gives no positions of matches, so they are summed from the matches and the gaps between them."""
 
     def locate(matches: Column, gaps: Column) -> Column:
-        def span(end: Column, i: Column) -> Column:
-            before = F.concat_ws("", F.get(gaps, i - 1), F.get(matches, i - 1), gaps[i])
-            context = F.concat_ws(" ", F.right(before, F.lit(_CHARS_BEFORE)), F.left(gaps[i + 1], F.lit(_CHARS_AFTER)))
-            fields = F.lit(recognizer.kind), end - F.length(matches[i]), end, _score(context, recognizer)
-            return F.when(recognizer.confirms(matches[i]), F.struct(*fields).cast(_SPAN))
+        def place(end: Column, i: Column) -> Column:
+            ends = (end - F.length(matches[i])).alias("start"), end.alias("end")
+            return F.when(recognizer.confirms(matches[i]), F.struct(*ends))
 
         steps = F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
-        return F.array_compact(F.transform(_running(steps, lambda a, b: a + b), span))
+        return F.array_compact(F.transform(_running(steps, lambda a, b: a + b), place))
 
     def with_gaps(matches: Column) -> Column:
         return _let(lambda gaps: locate(matches, gaps), F.when(F.size(matches) > 0, F.split(text, recognizer.pattern)))
@@ -265,7 +282,7 @@ def _score(context: Column, recognizer: Recognizer) -> Column:
     for context_words, change in ((recognizer.supporting, _SUPPORT), (recognizer.doubting, -_DOUBT)):
         if context_words:
             choices = "|".join(rf"\Q{word}\E" for word in context_words)
-            score += F.when(context.rlike(rf"(?iu)(?<!\p{{L}})(?:{choices})(?!\p{{L}})"), change).otherwise(0.0)
+            score += F.when(context.rlike(rf"(?iu)\P{{L}}(?:{choices})\P{{L}}"), change).otherwise(0.0)
     return F.round(F.greatest(F.lit(0.0), F.least(F.lit(1.0), score)), 4)
 
 

@@ -76,6 +76,17 @@ def test_nearby_words_move_the_score(spark):
     assert [len(row.spans) for row in scan(spark, texts, min_score=0.7)] == [1, 1, 0, 1]
 
 
+def test_context_reaches_past_other_numbers(spark):
+    texts = ["card 12/25, 03/27, no. 4111111111111111", "4111111111111111, 12/25, card", "12/25, 4111111111111111"]
+    assert [row.spans[0].score for row in scan(spark, texts)] == [1.0, 1.0, 0.8]
+
+
+def test_a_word_cut_by_the_edge_of_the_context_does_not_count(spark):
+    before, after = "😀" * 36 + " 202-555-0143", "202-555-0143 " + "😀" * 16
+    texts = [f"tel{before}", f"hotel{before}", f"tel {before}", f"{after}tel", f"{after}telescope", f"{after} tel"]
+    assert [len(row.spans) for row in scan(spark, texts)] == [1, 0, 0, 1, 0, 0]
+
+
 def test_very_long_runs_and_very_many_spans(spark):
     n = 150_000
     runs = ["11" * n, "1 " * n, "aa" * n + "@", "a@" + "b." * n, "+1" + "((" * n, "1:" * n]

@@ -81,7 +81,8 @@ def read_token_files(
 ) -> DataFrame:
     """``doc_id``, ``start``, ``n_tokens`` and ``ids`` of all documents, or of those with these ids.
 
-    Only the wanted frames are fetched and decompressed, and a damaged one raises ``CorruptFileError``.
+    Only files whose range of ids holds a wanted one get a task. Only the wanted frames are fetched and
+    decompressed, and a damaged one raises ``CorruptFileError``.
     ``ids`` is an array or, if ``packed``, binary with four little-endian bytes for each id.
     """
     manifest, folder = read_manifest(spark, path)
@@ -90,9 +91,14 @@ def read_token_files(
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in chain.from_iterable(batch.to_pylist() for batch in batches):
             own = None if wanted is None else _between(wanted, file["first_id"], file["last_id"])
-            if own is None or own:
-                yield from _read_file(f"{folder}/{file['file']}", file["start"], own, packed)
+            yield from _read_file(f"{folder}/{file['file']}", file["start"], own, packed)
 
+    def is_needed(first_ids: pa.Array, last_ids: pa.Array) -> pa.Array:
+        ranges = zip(first_ids.to_pylist(), last_ids.to_pylist())
+        return pa.array([bool(_between(wanted, *ends)) for ends in ranges], pa.bool_())
+
+    if wanted is not None:
+        manifest = manifest.where(F.arrow_udf(is_needed, "boolean")("first_id", "last_id"))
     schema = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
     return task_per_file(manifest).mapInArrow(read, schema)
 

@@ -97,6 +97,14 @@ def test_only_requested_frames_are_read_and_damage_is_noticed(spark, tmp_path):
         read_token_files(spark, str(tmp_path / "tokens"), doc_ids=[0]).collect()
 
 
+def test_only_files_with_a_requested_document_get_a_task(spark, tmp_path):
+    path = str(tmp_path / "tokens")
+    assert write(documents(spark, [(no, "text") for no in (None, *range(30))]), path, file_tokens=1).count() == 31
+    found = read_token_files(spark, path, doc_ids=[3, 17, 99])
+    assert sorted(row.doc_id for row in found.collect()) == [3, 17] and found.rdd.getNumPartitions() <= 2
+    assert read_token_files(spark, path, doc_ids=[]).isEmpty()
+
+
 def test_a_task_that_dies_while_writing_is_replaced(spark, tmp_path, monkeypatch):
     finish = SeekableWriter.finish
 

@@ -102,7 +102,7 @@ class DailyProfiles:
                 whole_days = new.frame.unionByName(self._readings.read(new.observed["days"], new.frame.schema))
                 profiles = Frequencies.of(by_feature_and_day(whole_days)).describe(PROFILE_QUANTILES)
                 replace_partitions(profiles.select(*_DAY_KEYS, *_STATISTICS), self._profiles_path, "measured_on")
-                self._readings.add(new.frame)
+                self._readings.add(new.frame, new.observed["days"])
         self._progress.append(tallies)
 
     def read(self) -> DataFrame:

@@ -42,6 +42,10 @@ class Location:
         """The bytes of all files at or below this path."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def n_files(self) -> int:
+        """The number of files at or below this path."""
+        return self._files.getContentSummary(self._path).getFileCount()
+
     def row_groups(self) -> int:
         """The number of parts in which this Parquet file can be read side by side."""
         footer = self._apache.parquet.hadoop.ParquetFileReader.readFooter(self._files.getConf(), self._path)
@@ -82,6 +86,18 @@ def require_input(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"No input found at {path}")
 
 
+def claim_folder(spark: SparkSession, path: str) -> None:
+    """Mark a new or empty folder as one whose partitions a job replaces. Refuse one that is not so marked.
+
+    The mark comes before the first write, so a job that was stopped at any point can go on there.
+    """
+    location = Location(spark, path)
+    if not location.holds(_OWN_NAMES):
+        if foreign := sorted(location.names()):
+            raise FileExistsError(f"{path} holds {foreign[:3]}, which is not earlier output; choose another folder")
+        location.write_text(_OWN_NAMES, "")
+
+
 @contextmanager
 def replacing_own_output(spark: SparkSession, path: str) -> Iterator[None]:
     """Guard a write that overwrites ``path``.

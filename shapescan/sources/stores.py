@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shapescan.sources.files import Location, OwnFolder, replacing_own_output
+from shapescan.sources.files import Location, OwnFolder, claim_folder, replacing_own_output
 
 _VERSION_FOLDER = re.compile(r"stored_version=(\d+)-(all|add)-[0-9a-f]+")
+_FOLD = "stored_fold"
+_SMALL_FILE_BYTES, _FOLDED_FILE_BYTES = 8 << 20, 64 << 20
 
 
 def replace_table(table: DataFrame, path: str) -> DataFrame:
@@ -24,6 +28,7 @@ def replace_table(table: DataFrame, path: str) -> DataFrame:
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
     """Replace the partitions for the values of ``column`` in ``rows``; the others are not touched."""
+    claim_folder(rows.sparkSession, path)
     writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=column)
 
@@ -32,21 +37,62 @@ class DayFolders:
     """Rows that are only ever added, in one folder for each value of the date column ``day``.
 
     A stopped ``add`` may leave some of its rows, so callers must tell by a key what is still missing.
+    A day that has gathered over ``fold_after`` needlessly small files is copied into few large ones. The copy
+    is the day's next numbered *fold* and counts once it is complete. There must be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, day: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, day: str, fold_after: int = 16) -> None:
         self._spark = spark
         self._path = path
         self._day = day
+        self._fold_after = fold_after
+        self._written: dict[str, OwnFolder] = {}
 
     def read(self, days: Iterable[str], schema: StructType) -> DataFrame:
         """The rows of these days. The folders of other days are not even listed."""
-        root = Location(self._spark, self._path)
-        folders = [f"{self._path}/{self._day}={day}" for day in days if root.holds(f"{self._day}={day}")]
-        return self._spark.read.schema(schema).options(**{"basePath": self._path} if folders else {}).parquet(*folders)
-
-    def add(self, rows: DataFrame) -> None:
-        rows.hint("rebalance", self._day).write.parquet(self._path, mode="append", partitionBy=self._day)
+        paths = (self._folder(day, self._current_fold(day)) for day in days)
+        folders = [path for path in paths if Location(self._spark, path).exists()]
+        reader = self._spark.read.schema(schema).options(**{"basePath": self._path} if folders else {})
+        return reader.parquet(*folders).drop(_FOLD)
+
+    def add(self, rows: DataFrame, days: Iterable[str]) -> None:
+        """Add ``rows``, which all belong to one of ``days``."""
+        folds = {day: self._current_fold(day) for day in days}
+        fold_by_day = F.from_json(F.lit(json.dumps(folds)), "map<string,int>")
+        placed = rows.withColumn(_FOLD, fold_by_day[F.col(self._day).cast("string")])
+        placed.hint("rebalance", self._day).write.parquet(self._path, mode="append", partitionBy=[self._day, _FOLD])
+        for day, fold in folds.items():
+            self._fold_if_scattered(day, fold)
+
+    def _fold_if_scattered(self, day: str, fold: int) -> None:
+        path = self._folder(day, fold)
+        location = Location(self._spark, path)
+        if not location.exists() or (n_surplus := location.n_files() - self._fold_after) <= 0:
+            return
+        n_bytes = location.total_size()
+        if n_surplus <= n_bytes // _SMALL_FILE_BYTES:
+            return
+        folder = OwnFolder(self._spark, self._folder(day, max(self._folds(day)) + 1))
+        _write_marked(self._spark.read.parquet(path).coalesce(1 + n_bytes // _FOLDED_FILE_BYTES), folder)
+        if day in self._written:
+            self._written[day].remove()
+        self._written[day] = folder
+
+    def _folder(self, day: str, fold: int) -> str:
+        return f"{self._path}/{self._day}={day}/{_FOLD}={fold}"
+
+    def _folds(self, day: str) -> list[int]:
+        names = Location(self._spark, f"{self._path}/{self._day}={day}").names()
+        return [int(name.removeprefix(f"{_FOLD}=")) for name in names if not name.startswith(("_", "."))]
+
+    def _current_fold(self, day: str) -> int:
+        copies = sorted(filter(None, self._folds(day)), reverse=True)
+        return next((fold for fold in copies if Location(self._spark, self._folder(day, fold)).holds("_SUCCESS")), 0)
+
+
+def _write_marked(rows: DataFrame, folder: OwnFolder) -> None:
+    """Fill ``folder``, which gets the file ``_SUCCESS`` once all rows are in it."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder.path, mode="append")
 
 
 class _Version(NamedTuple):
@@ -114,8 +160,7 @@ class VersionedTable:
         if number < following:
             return False
         folder = OwnFolder(self._spark, f"{self._path}/stored_version={number}-{kind}-{uuid.uuid4().hex[:8]}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(folder.path, mode="append")
+        _write_marked(rows, folder)
         self._written.append((number, folder))
         self._schema = rows.schema
         return True

@@ -71,7 +71,7 @@ class LiveDailyProfile(LiveJob):
         new = stage(arrived.frame.join(known, "reading_id", "left_anti")).frame
         n_missing = F.expr("count_if(value IS NULL) AS n_missing")
         self._summaries.append(moment_summaries(new, _DAY_KEYS, n_missing), batch_no)
-        self._ids.add(new.select(*ids.columns))
+        self._ids.add(new.select(*ids.columns), touched)
         days = with_moment_statistics(_merge_days(self._summaries.read().where(is_among(touched))))
         published = days.drop("m2", "m3", "m4", "variance", "kurtosis")
         replace_partitions(published, f"{self._folder}/daily_profiles", "measured_on")

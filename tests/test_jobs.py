@@ -370,7 +370,8 @@ def test_a_load_opens_only_the_days_that_it_touches(spark, tmp_path):
     rows = [(no, 1, "f", float(no), day(measured), day(no)) for no, measured in enumerate([0, 1, 1])]
     profiles = DailyProfiles(spark, str(tmp_path))
     profiles.load(table(spark, READING_SCHEMA, rows[:2]))
-    only_part(tmp_path / "readings" / "measured_on=2025-01-01").write_text("deliberately made unreadable")
+    (untouched,) = (tmp_path / "readings" / "measured_on=2025-01-01").iterdir()
+    only_part(untouched).write_text("deliberately made unreadable")
     profiles.catch_up(table(spark, READING_SCHEMA, rows))
     assert sorted(row.n for row in profiles.read().collect()) == [1, 2]
 

@@ -13,7 +13,7 @@ from shapescan.sources.csv import read_csv, read_written_csv, scan_csv, write_cs
 from shapescan.sources.csv_rows import read_rows
 from shapescan.sources.layout import FIELDS
 from shapescan.sources.records import malformed_lines, parse_records, read_deliveries, read_lines
-from shapescan.sources.stores import VersionedTable, replace_table
+from shapescan.sources.stores import DayFolders, VersionedTable, replace_partitions, replace_table
 from tests.brute_force import csv_rows
 from tests.samples import record_line
 from tests.support import INF, NAN, assert_fields, assert_same_rows, by, file_listing, session_settings, table
@@ -157,6 +157,33 @@ def test_only_output_that_the_library_marked_is_replaced(spark, tmp_path, write)
     assert file_listing(tmp_path) == before
 
 
+def test_partitions_of_a_foreign_table_are_never_replaced(spark, tmp_path):
+    rows = spark.range(4).selectExpr("id", "id % 2 AS day")
+    rows.write.parquet(str(tmp_path / "foreign"), partitionBy="day")
+    before = file_listing(tmp_path)
+    with pytest.raises(FileExistsError):
+        replace_partitions(rows, str(tmp_path / "foreign"), "day")
+    assert file_listing(tmp_path) == before
+    for written in (rows, rows.where("id = 3")):
+        replace_partitions(written, str(tmp_path / "own"), "day")
+    assert sorted(row.id for row in spark.read.parquet(str(tmp_path / "own")).collect()) == [0, 2, 3]
+
+
+def test_a_day_is_read_from_few_files_however_often_it_was_added_to(spark, tmp_path):
+    days = ["2025-01-01", "2025-01-02"]
+    rows = table(spark, "id long, day date", [(no, date(2025, 1, 1 + (no == 0))) for no in range(10)])
+    busy_day = tmp_path / "day=2025-01-01"
+    (busy_day / "stored_fold=1").mkdir(parents=True)
+    (busy_day / "stored_fold=1" / "part-0.parquet").write_text("made up: left by a copy that was stopped")
+    stored = DayFolders(spark, str(tmp_path), "day", fold_after=2)
+    for no in range(10):
+        stored.add(rows.where(rows.id == no), days)
+    stored.add(rows.limit(0), [])
+    found = DayFolders(spark, str(tmp_path), "day").read(days, rows.schema)
+    assert_same_rows(found.collect(), rows.collect())
+    assert len(found.inputFiles()) <= 3 and len(list(busy_day.iterdir())) == 3
+
+
 def ids(stored):
     return sorted(row.id for row in stored.read().collect())
 

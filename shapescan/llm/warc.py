@@ -8,7 +8,7 @@ import hashlib
 import io
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Generator, Iterable, Iterator
 from itertools import chain
 from typing import BinaryIO
 
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shapescan.llm.gzip_members import MAGIC, Members, seek_member
 from shapescan.llm.storage import (
     attempt_file_name,
     create_file,
@@ -83,7 +84,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """``file`` and ``record`` for all records in the WARC files, plain or gzipped, at a path or glob pattern.
 
     Each file is streamed by one task. Bytes between records are skipped, and a last record that is cut
-    short is returned as far as it goes. Of a folder made by ``write_archives`` only committed files are read.
+    short is returned as far as it goes. A stretch of a gzipped file that does not inflate gives one row with
+    a null ``record``, and reading goes on at the next member that starts a record. Of a folder made by
+    ``write_archives`` only committed files are read.
     """
     require_input(spark, path)
     if has_manifest(spark, path):
@@ -95,9 +98,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
             with io.BufferedReader(open_file(uri), 1 << 20) as source:
-                records = _records(gzip.GzipFile(fileobj=source) if source.peek(2)[:2] == b"\x1f\x8b" else source)
+                records = _records(source)
                 while some := list(_up_to(records, _BATCH_BYTES)):
-                    yield pa.record_batch({"file": [uri] * len(some), "record": some})
+                    yield pa.record_batch({"file": [uri] * len(some), "record": pa.array(some, pa.binary())})
 
     return task_per_file(listing).mapInArrow(read, "file string, record binary")
 
@@ -130,27 +133,45 @@ def _one_line(value: str) -> str:
     return value.translate(_LINE_BREAKS) if "\r" in value or "\n" in value else value
 
 
-def _up_to(records: Iterator[bytes], n_bytes: int) -> Iterator[bytes]:
+def _up_to(records: Iterator[bytes | None], n_bytes: int) -> Iterator[bytes | None]:
     for record in records:
         yield record
-        n_bytes -= len(record)
+        n_bytes -= len(record or b"")
         if n_bytes <= 0:
             return
 
 
-def _records(source: BinaryIO) -> Iterator[bytes]:
+def _records(source: io.BufferedReader) -> Iterator[bytes | None]:
+    is_gzipped = source.peek(len(MAGIC)).startswith(MAGIC)
+    unfinished = yield from (_gzipped_records if is_gzipped else _whole_records)(source)
+    if unfinished:
+        yield unfinished
+
+
+def _gzipped_records(source: BinaryIO) -> Generator[bytes | None, None, bytes]:
+    """A damaged member may run on over its successors, so the search for the next goes back to its start."""
+    while True:
+        members = Members(source)
+        unfinished = yield from _whole_records(io.BufferedReader(members, 1 << 20))
+        goes_on = seek_member(source, members.last_start + 1, b"WARC/")
+        if goes_on or members.is_damaged:
+            yield None
+        if not goes_on:
+            return b"" if members.is_damaged else unfinished
+
+
+def _whole_records(source: BinaryIO) -> Generator[bytes, None, bytes]:
+    """Yields the complete records, and returns the beginning of one that the source ends in."""
     record = bytearray()
-    try:
-        while line := source.readline(_LINE_BYTES):
-            if record or line.startswith(b"WARC/"):
-                record += line
-            if record and not line.strip(b"\r\n"):
-                end = len(record) + (stated_length(by_name(split_message(bytes(record))[1])) or 0)
-                while len(record) < end and (more := source.read1(min(_BATCH_BYTES, end - len(record)))):
-                    record += more
-                yield bytes(record) + (b"\r\n\r\n" if len(record) == end else b"")
-                record.clear()
-    except EOFError:
-        pass
-    if record:
-        yield bytes(record)
+    while line := source.readline(_LINE_BYTES):
+        if record or line.startswith(b"WARC/"):
+            record += line
+        if record and not line.strip(b"\r\n"):
+            end = len(record) + (stated_length(by_name(split_message(bytes(record))[1])) or 0)
+            while len(record) < end and (more := source.read(min(_BATCH_BYTES, end - len(record)))):
+                record += more
+            if len(record) < end:
+                break
+            yield bytes(record) + b"\r\n\r\n"
+            record.clear()
+    return bytes(record)

@@ -6,6 +6,7 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 import time
 import zlib
 
@@ -145,3 +146,25 @@ def test_archives_round_trip(spark, tmp_path):
     assert write_archives(derived, str(tmp_path / "out"), file_bytes=3000).count() > 2
     again = read_archives(spark, str(tmp_path / "out"))
     assert sorted(row.record for row in again.collect()) == sorted(row.record for row in derived.collect())
+
+
+def test_a_damaged_member_costs_only_its_own_record(spark, tmp_path):
+    bodies = [b"first", random.Random(0).randbytes(200_000), b"third", b"long " * 600_000]
+    records = [response(body) for body in bodies]
+    first, second, *rest = (gzip.compress(record, mtime=0) for record in records)
+    damaged = {
+        "header": b"\0" + second[1:],
+        "content": second[:5000] + bytes(8) + second[5008:],
+        "checksum": second[:-8] + bytes(8),
+        "cut_in_the_header": second[:5],
+        "cut_in_half": second[:100_000],
+    }
+    for name, member in damaged.items():
+        (tmp_path / name).write_bytes(b"".join([first, member, *rest]))
+    (tmp_path / "at_the_end").write_bytes(b"".join([first, *rest, damaged["content"]]))
+    (tmp_path / "one_member").write_bytes(gzip.compress(b"".join(records)))
+    found = {}
+    for row in read_archives(spark, str(tmp_path)).collect():
+        found.setdefault(row.file.rpartition("/")[2], []).append(row.record and records.index(row.record))
+    expected = {"at_the_end": [0, 2, 3, None], "one_member": [0, 1, 2, 3]}
+    assert found == dict.fromkeys(damaged, [0, None, 2, 3]) | expected

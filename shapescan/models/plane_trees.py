@@ -13,25 +13,32 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shapescan.models.least_violation import least_violation_planes
 from shapescan.models.linear import fold_of, training_rows
-from shapescan.models.parameters import parameter_table
 from shapescan.models.scaling import robust_scales, standardized
 from shapescan.operators.features import Features
 from shapescan.operators.frequencies import Frequencies
-from shapescan.plans.arrays import as_matrix, ship_with_tasks, sum_over_rows
+from shapescan.plans.arrays import as_matrix, ship_with_tasks
 from shapescan.plans.ranking import with_ranks
-from shapescan.plans.staging import Staged, stage
+from shapescan.plans.settings import task_rows
+from shapescan.plans.staging import Staged, frees_scratch, stage
 
 ship_with_tasks(__name__)
 
 _SUBSETS_AT_ONCE = 8
 _SUBSETS_PER_TASK = 1024
+_SUBSETS_PER_BLOCK = 1 << 15
+_ROWS_AT_ONCE = 2048
+_TASKS_PER_CORE = 4
 _SINGLE_PRECISION_UP_TO = 1e4
-_SCORES = "subset bigint, places array<bigint>, correct array<bigint>"
+_TREES = (
+    "subset bigint, fold int, places array<bigint>, planes array<double>, predictions array<boolean>, "
+    "sample_correct array<bigint>"
+)
+_HITS = "subset bigint, correct array<bigint>"
 
 
 class _Trees(NamedTuple):
@@ -42,6 +49,7 @@ class _Trees(NamedTuple):
     predictions: np.ndarray
 
 
+@frees_scratch
 def search_plane_trees(
     table: DataFrame,
     is_positive: Column,
@@ -54,11 +62,12 @@ def search_plane_trees(
 ) -> DataFrame:
     """Every subset of up to ``max_features`` columns under one, two and three planes, ranked by accuracy.
 
-    Tasks share out the subsets and cross-validate each on the same sample of ``max_training_rows`` rows.
-    For each number of columns and of planes, the best ``n_finalists`` are then scored on all rows that
-    have a class, every row by the tree that did not see its fold. ``n_records``, ``n_correct`` and
-    ``accuracy`` refer to all rows for a finalist and else to the sample. ``search_rank`` puts finalists
-    first, and simpler candidates win ties. A missing value stands at its column's median.
+    Trees are fitted, once without each fold, to the same sample of ``max_training_rows`` rows. Every candidate
+    is then scored on all rows that have a class, each row by the tree that did not see its fold. ``n_records``,
+    ``n_correct``, ``accuracy`` and ``search_rank`` refer to all those rows, and simpler candidates win ties.
+    ``is_finalist`` marks the best ``n_finalists`` for each number of columns and of planes, and
+    ``sample_accuracy`` is the held-out accuracy within the sample; neither bears on the ranking.
+    A missing value stands at its column's median.
     """
     labelled = table.withColumns({"fold": fold_of(id_column, folds), "is_positive": is_positive})
     labelled = labelled.where("is_positive IS NOT NULL")
@@ -66,15 +75,21 @@ def search_plane_trees(
     inputs = F.concat(standardized(scales), F.lit([0.0, 1.0]))
     rows = stage(training_rows(labelled, inputs, F.xxhash64(id_column).alias("priority")))
     sample = _sample(rows, max_training_rows)
-    candidates = stage(_cross_validated(table, sample, len(columns), max_features, folds))
-
-    best_first = Window.partitionBy("n_features", "n_planes").orderBy(F.desc("sample_correct"), "subset")
-    finalists = candidates.frame.withColumn("place", F.row_number().over(best_first)).where(f"place <= {n_finalists}")
-    final = _scored_on_all(rows.projected(rows.frame.drop("priority")), sample, finalists, folds)
-    scored = candidates.frame.join(F.broadcast(final), ["subset", "n_planes"], "left").selectExpr(
-        "*", "0 AS search", "all_correct IS NULL AS is_out", "-coalesce(all_correct, sample_correct) AS rarity"
+    trees = stage(_fitted_trees(table, sample, len(columns), max_features, folds), last_subset=F.max("subset"))
+    subsets = trees.frame.where("fold = 0").selectExpr(
+        "subset", "places", f"size(filter(places, no -> no < {len(columns)})) AS n_features", "sample_correct"
+    )
+    candidates = stage(
+        subsets.join(_held_out_hits(rows, trees, folds), "subset")
+        .selectExpr("*", "posexplode(correct) AS (pos, n_correct)")
+        .withColumns({"n_planes": F.expr("pos + 1"), "sample_correct": F.expr("sample_correct[pos]")})
+        .drop("pos", "correct")
     )
-    order = ["is_out", "rarity", "n_planes", "n_features", "subset"]
+
+    best_first = Window.partitionBy("n_features", "n_planes").orderBy(F.desc("n_correct"), "subset")
+    scored = candidates.frame.withColumn("is_finalist", F.row_number().over(best_first) <= n_finalists)
+    scored = scored.selectExpr("*", "0 AS search", "-n_correct AS rarity")
+    order = ["rarity", "n_planes", "n_features", "subset"]
     places = F.slice("places", 1, F.col("n_features")).cast("array<int>")
     names = F.transform(places, lambda place: F.get(F.lit(list(columns)), place))
     ranked = with_ranks(candidates.reworked(scored), ["search"], order, F.lit(1)).withColumn("names", names)
@@ -83,9 +98,9 @@ def search_plane_trees(
         "array_join(names, ',') AS features",
         "n_features",
         "n_planes",
-        "NOT is_out AS is_finalist",
-        f"if(is_out, {len(sample)}L, {rows.n_rows}L) AS n_records",
-        "-rarity AS n_correct",
+        "is_finalist",
+        f"{rows.n_rows}L AS n_records",
+        "n_correct",
         "try_divide(n_correct, n_records) AS accuracy",
         f"try_divide(sample_correct, {len(sample)}) AS sample_accuracy",
     )
@@ -99,39 +114,82 @@ def _sample(rows: Staged, max_rows: int) -> np.ndarray:
     return as_matrix(batches.to_batches()[0]) if len(batches) else np.empty((0, 0))
 
 
-def _cross_validated(table: DataFrame, sample: np.ndarray, n_columns: int, max_features: int, folds: int) -> DataFrame:
-    """A row per subset and number of planes. Subsets are numbered, so no one place ever lists them all."""
+def _fitted_trees(table: DataFrame, sample: np.ndarray, n_columns: int, max_features: int, folds: int) -> DataFrame:
+    """A row per subset and held-out fold. Subsets are numbered, so no one place ever lists them all.
+
+    ``sample_correct`` is the subset's total over all folds. Without a sample, each subset gets one blank tree.
+    """
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             subsets = np.array([_subset(no, n_columns, max_features) for no in batch["id"].to_pylist()])
-            correct = np.zeros((len(subsets), 3), np.int64)
             if len(sample):
-                lots = _in_lots(subsets)
-                correct = np.vstack([_count_correct(sample, few, _fit(sample, few, folds)) for few in lots])
-            yield pa.record_batch({"subset": batch["id"], "places": subsets.tolist(), "correct": correct.tolist()})
+                planes, predictions = map(np.vstack, zip(*(_fit(sample, few, folds) for few in _in_lots(subsets))))
+                correct = sum(
+                    _count_correct(sample[sample[:, 0] == fold], subsets, planes[:, fold], predictions[:, fold])
+                    for fold in range(folds)
+                )
+            else:
+                planes = np.zeros((len(subsets), 1, 3, max_features + 1))
+                predictions, correct = np.zeros((len(subsets), 1, 3, 4), bool), np.zeros((len(subsets), 3), np.int64)
+            for fold in range(planes.shape[1]):
+                yield pa.record_batch(
+                    {
+                        "subset": batch["id"],
+                        "fold": np.full(len(subsets), fold, np.int32),
+                        "places": _as_lists(subsets),
+                        "planes": _as_lists(planes[:, fold]),
+                        "predictions": _as_lists(predictions[:, fold]),
+                        "sample_correct": _as_lists(correct),
+                    }
+                )
 
-    spark = table.sparkSession
     n_subsets = sum(math.comb(n_columns, size) for size in range(1, max_features + 1))
-    numbers = spark.range(n_subsets, numPartitions=1 + n_subsets // _SUBSETS_PER_TASK)
-    return (
-        numbers.mapInArrow(score, _SCORES)
-        .selectExpr("*", f"size(filter(places, no -> no < {n_columns})) AS n_features", "posexplode(correct)")
-        .selectExpr("subset", "places", "n_features", "pos + 1 AS n_planes", "col AS sample_correct")
+    numbers = table.sparkSession.range(n_subsets, numPartitions=1 + n_subsets // _SUBSETS_PER_TASK)
+    return numbers.mapInArrow(fit, _TREES)
+
+
+def _held_out_hits(rows: Staged, trees: Staged, folds: int) -> DataFrame:
+    """A row per subset with ``correct``: how many of all rows it classes rightly under one, two and three planes.
+
+    Within a fold, every block of rows meets every block of trees. Both have a bounded size, so more rows or
+    more subsets make more tasks and not larger ones. Rows are dealt by position, since ids may repeat.
+    """
+    spark = rows.frame.sparkSession
+    n_row_blocks = 1 + rows.n_rows // task_rows(spark)
+    to_fill_cores = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism // (folds * n_row_blocks)
+    n_tree_blocks = 1 + max(to_fill_cores, (trees.observed["last_subset"] or 0) // _SUBSETS_PER_BLOCK)
+    row_blocks = rows.frame.drop("priority").selectExpr(
+        "*", f"int(pmod(xxhash64(monotonically_increasing_id()), {n_row_blocks})) AS row_block"
     )
+    tree_blocks = trees.frame.drop("sample_correct").selectExpr("*", f"int(subset % {n_tree_blocks}) AS tree_block")
+    keys = ["fold", "row_block", "tree_block"]
+
+    def for_each(blocks: DataFrame, other: str, n_others: int) -> GroupedData:
+        copies = blocks.selectExpr("*", f"explode(sequence(0, {n_others - 1})) AS {other}")
+        return copies.repartition(folds * n_row_blocks * n_tree_blocks, *keys).groupBy(*keys)
+
+    pairs = for_each(row_blocks, "tree_block", n_tree_blocks).cogroup(for_each(tree_blocks, "row_block", n_row_blocks))
+    totals = F.array(*(F.sum(F.col("correct")[no]) for no in range(3)))
+    return pairs.applyInArrow(_block_hits, _HITS).groupBy("subset").agg(totals.alias("correct"))
+
 
+def _block_hits(rows: pa.Table, trees: pa.Table) -> pa.Table:
+    def numbers(name: str, *shape: int) -> np.ndarray:
+        return trees[name].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(trees), *shape)
 
-def _scored_on_all(rows: Staged, sample: np.ndarray, finalists: DataFrame, folds: int) -> DataFrame:
-    """``all_correct`` of each finalist, from one pass over the rows."""
-    chosen, scores = finalists.collect() if len(sample) else [], []
-    if chosen:
-        lots = _in_lots(np.array([row.places for row in chosen]))
-        fitted = [(few, _fit(sample, few, folds)) for few in lots]
-        correct = sum_over_rows(
-            rows, (len(chosen), 3), lambda block: np.vstack([_count_correct(block, *each) for each in fitted])
-        )
-        scores = [(row.subset, row.n_planes, int(own[row.n_planes - 1])) for row, own in zip(chosen, correct)]
-    return parameter_table(finalists.sparkSession, scores, "subset bigint, n_planes int, all_correct bigint")
+    correct = np.zeros((len(trees), 3), np.int64)
+    if len(rows) and len(trees):
+        held_out = as_matrix(rows.select(["fold", "class", "inputs"]).combine_chunks().to_batches()[0])
+        planes, predictions = numbers("planes", 3, -1), numbers("predictions", 3, 4)
+        correct = _count_correct(held_out, numbers("places", -1), planes, predictions)
+    return pa.table({"subset": trees["subset"], "correct": _as_lists(correct)})
+
+
+def _as_lists(values: np.ndarray) -> pa.ListArray:
+    """One flat list for each entry along the first axis."""
+    offsets = np.arange(len(values) + 1, dtype=np.int32) * math.prod(values.shape[1:])
+    return pa.ListArray.from_arrays(offsets, values.ravel())
 
 
 def _subset(number: int, n_columns: int, max_features: int) -> list[int]:
@@ -177,12 +235,20 @@ def _cells(scores: np.ndarray) -> np.ndarray:
     return 2 * root + np.where(root, upper, lower)
 
 
-def _count_correct(block: np.ndarray, subsets: np.ndarray, trees: _Trees) -> np.ndarray:
-    """By subset and number of planes: the rows that the tree without their fold classes rightly."""
-    correct = np.zeros((len(subsets), 3), np.int64)
-    for fold in range(trees.planes.shape[1]):
-        held_out = block[block[:, 0] == fold]
-        cells = _cells(trees.planes[:, fold] @ held_out[:, 2:].T[subsets])
-        predicted = np.take_along_axis(trees.predictions[:, fold], cells[:, None], axis=-1)
-        correct += np.count_nonzero(predicted == (held_out[:, 1] > 0), axis=-1)
-    return correct
+def _count_correct(held_out: np.ndarray, subsets: np.ndarray, planes: np.ndarray, predicted: np.ndarray) -> np.ndarray:
+    """By subset and number of planes: the rows of one fold that the trees without that fold class rightly."""
+    by_cell = np.zeros((2, len(subsets), 4), np.int64)
+    lots = list(zip(_in_lots(subsets), _in_lots(planes)))
+    for label in (0, 1):
+        of_class = held_out[held_out[:, 1] == label, 2:]
+        for start in range(0, len(of_class), _ROWS_AT_ONCE):
+            inputs = np.ascontiguousarray(of_class[start : start + _ROWS_AT_ONCE].T)
+            by_cell[label] += np.vstack([_cell_sizes(own @ inputs[few]) for few, own in lots])
+    return np.where(predicted, by_cell[1, :, None], by_cell[0, :, None]).sum(axis=-1)
+
+
+def _cell_sizes(scores: np.ndarray) -> np.ndarray:
+    """By subset: how many rows fall in each of the four ``_cells``, counted eight to a byte."""
+    root, lower, upper = np.packbits(scores > 0, axis=-1).swapaxes(0, 1)
+    later = np.bitwise_count(np.stack([~root & lower, root & ~upper, root & upper])).sum(axis=-1, dtype=np.int32)
+    return np.vstack([scores.shape[-1] - later.sum(axis=0), later]).T

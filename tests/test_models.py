@@ -157,8 +157,20 @@ def test_tree_search_finds_the_columns_and_planes_that_a_shape_needs(spark):
     assert sorted(row.search_rank for row in found.values()) == list(range(1, 19))
     assert found["a,c", 3].search_rank == 1 and found["a,c", 3].accuracy > 0.97 > found["a,c", 1].accuracy > 0.8
     assert found["b", 1].accuracy == pytest.approx(1 - labels.mean(), abs=0.06)
-    assert sorted(row.n_records for row in found.values()) == [600] * 12 + [3001] * 6
-    assert all(row.is_finalist == (row.search_rank <= 6) for row in found.values())
+    assert [row.n_records for row in found.values()] == [3001] * 18
+    worst_first = sorted(found.values(), key=lambda row: -row.search_rank)
+    best_of_kind = {(row.n_features, row.n_planes): row for row in worst_first}
+    assert len(best_of_kind) == 6 and all(row.is_finalist == (row in best_of_kind.values()) for row in worst_first)
+
+
+def test_tree_search_finds_a_winner_that_the_sample_cannot_tell_apart(spark):
+    ids = spark.range(2000)
+    unsampled = [row.id for row in ids.orderBy(F.xxhash64("id").desc()).take(300)]
+    rows = ids.selectExpr("id", "id % 2 = 1 AS label", "double(id % 2) AS b")
+    rows = rows.withColumn("a", F.when(F.col("id").isin(unsampled), 1 - F.col("b")).otherwise(F.col("b")))
+    found = search_plane_trees(rows, F.col("label"), ["a", "b"], "id", max_features=1, n_finalists=1)
+    found = found.orderBy("search_rank").select("features", "n_correct", "sample_accuracy").collect()
+    assert found == [("b", 2000, 1.0)] * 3 + [("a", 1700, 1.0)] * 3
 
 
 def test_tree_search_takes_any_number_of_columns_and_no_rows(spark):

@@ -1,11 +1,14 @@
 from __future__ import annotations
 
-from itertools import combinations
+import os
+from collections import Counter
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shapescan.models import plane_trees
 from shapescan.models.box_cox import box_cox_normalization
 from shapescan.models.families import distribution_family_fit
 from shapescan.models.least_violation import least_violation_planes
@@ -173,6 +176,36 @@ def test_tree_search_finds_a_winner_that_the_sample_cannot_tell_apart(spark):
     assert found == [("b", 2000, 1.0)] * 3 + [("a", 1700, 1.0)] * 3
 
 
+def test_tree_search_counts_the_hits_of_its_stored_trees_without_refitting(spark, any_size, monkeypatch):
+    stored, stage, fit, caller = [], plane_trees.stage, plane_trees._fit, os.getpid()
+
+    def recording_stage(frame, **metrics):
+        staged = stage(frame, **metrics)
+        stored.append(staged.frame.collect())
+        return staged
+
+    def fit_in_tasks_only(*arguments):
+        if os.getpid() == caller:
+            raise AssertionError("A tree was fitted outside the tasks")
+        return fit(*arguments)
+
+    monkeypatch.setattr(plane_trees, "stage", recording_stage)
+    monkeypatch.setattr(plane_trees, "_fit", fit_in_tasks_only)
+    monkeypatch.setattr(plane_trees, "_SUBSETS_PER_BLOCK", 4, raising=False)
+    monkeypatch.setattr(plane_trees, "_ROWS_AT_ONCE", 11, raising=False)
+    source = labelled(spark, *classes(100, 1))
+    found = search_plane_trees(source, F.col("label"), INPUTS, "id", max_features=2, folds=3, max_training_rows=60)
+    rows, trees, expected = stored[0], stored[1], Counter()
+    for tree, row in product(trees, rows):
+        if tree.fold == row.fold:
+            root, lower, upper = np.reshape(tree.planes, (3, -1)) @ np.take(row.inputs, tree.places) > 0
+            names = ",".join(INPUTS[place] for place in tree.places if place < len(INPUTS))
+            for n_planes, leaves in enumerate(np.reshape(tree.predictions, (3, 4)), 1):
+                expected[names, n_planes] += int(leaves[2 + int(upper) if root else int(lower)] == row["class"])
+    assert (len(rows), len(trees)) == (100, 6 * 3)
+    assert {key: row.n_correct for key, row in by(found, "features", "n_planes").items()} == expected
+
+
 def test_tree_search_takes_any_number_of_columns_and_no_rows(spark):
     names = [f"c{no}" for no in range(40)]
     rows = spark.range(0).selectExpr("id", *(f"double(id) AS {name}" for name in names))

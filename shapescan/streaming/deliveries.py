@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shapescan.operators.features import Features
 from shapescan.operators.moments import moment_summaries, with_moment_statistics
+from shapescan.plans.staging import stage
 from shapescan.sources.layout import FEATURES
 from shapescan.sources.records import malformed_lines, parse_records
 from shapescan.streaming.base import LiveJob
@@ -32,7 +33,9 @@ class LiveDeliveryProfile(LiveJob):
         features = Features.wide(parse_records(feed), FEATURES)
 
         def publish(summaries: DataFrame, _: int) -> None:
-            listed = with_moment_statistics(features.listing().join(summaries, "feature_no", "left"))
+            # A partition commits its state only once it is read to the end, and a join may skip partitions.
+            stored = stage(summaries).frame
+            listed = with_moment_statistics(features.listing().join(stored, "feature_no", "left"))
             self._profile.replace(features.named(listed, "coalesce(n, 0) AS n", *_STATISTICS))
 
         running = moment_summaries(features.values(), features.keys)

@@ -56,6 +56,18 @@ def test_delivery_profile(spark, folder, deliver):
     assert sorted(row.line_text for row in job.quarantine().collect()) == ["3,M,?", "junk"]
 
 
+@pytest.mark.parametrize("partitions", ["12", "40"])
+def test_delivery_profile_with_state_partitions_that_hold_no_feature(spark, folder, deliver, partitions):
+    settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        deliver(LiveDeliveryProfile(spark, folder), "line_text string", zip(["1,B,1,7", "2,B,4"]))
+        job = deliver(LiveDeliveryProfile(spark, folder), "line_text string", zip(["3,M,10,9"]))
+    profile = by(job.current(), "feature")
+    assert len(profile) == 30
+    for name, values in {"radius_mean": [1, 4, 10], "texture_mean": [7, 9], "area_se": []}.items():
+        assert_fields(profile[name], describe(values))
+
+
 def test_daily_profile_loses_nothing_to_a_reading_dated_far_ahead(spark, folder, deliver):
     first = [(1, 1, "f", 1.0, at(1), at(1)), (2, 1, "f", 5.0, at(9000), at(2)), (3, 1, "f", NAN, at(2), at(30))]
     second = [first[2], (4, 1, "f", 2.0, at(3), at(51)), (5, 1, "f", 4.0, at(4), at(51))]

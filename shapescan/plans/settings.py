@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SLICE_ROWS = "spark.shapescan.sliceRows"
@@ -10,6 +14,10 @@ BROADCAST_BYTES = "spark.shapescan.broadcastBytes"
 _SLICES_PER_TASK = 16
 _ROWS_WORTH_A_TASK = 4096
 _MAX_TASKS = 100_000
+_OPEN_COST, _SMALL_OPEN_COST = "spark.sql.files.openCostInBytes", 64 << 10
+
+_packing_sessions: list[SparkSession] = []
+_packing_lock = threading.Lock()
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -35,3 +43,24 @@ def n_tasks(spark: SparkSession, n_rows: int) -> int:
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest uncompressed size of a table that may be sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(32 << 20)))
+
+
+@contextmanager
+def packing_small_files(spark: SparkSession) -> Iterator[None]:
+    """Scans run in the block give a task up to about 2000 small files, unless the session has its own open cost.
+
+    Spark counts every file as 4 MB more than its size, and so would start a task, and stage a file, for
+    every 32 of them. Blocks may overlap in several threads; the last to end restores Spark's default.
+    """
+    with _packing_lock:
+        if is_packing := spark in _packing_sessions or spark.conf.get(_OPEN_COST, None) is None:
+            spark.conf.set(_OPEN_COST, _SMALL_OPEN_COST)
+            _packing_sessions.append(spark)
+    try:
+        yield
+    finally:
+        if is_packing:
+            with _packing_lock:
+                _packing_sessions.remove(spark)
+                if spark not in _packing_sessions:
+                    spark.conf.unset(_OPEN_COST)

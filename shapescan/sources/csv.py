@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from shapescan.functions.fields import FIELD_CLASSES, field_class, is_integer, is_number, unless_missing
 from shapescan.functions.literals import quoted
 from shapescan.functions.missing import nan_as_null
+from shapescan.plans.settings import packing_small_files
 from shapescan.plans.staging import stage
 from shapescan.sources.csv_rows import read_rows
 from shapescan.sources.files import replacing_own_output
@@ -58,8 +59,9 @@ def scan_csv(
     names = list(schema.names if schema else names)
     if not names or len({name.lower() for name in names}) < len(names):
         raise ValueError(f"The fields need different names, got {names}")
-    rows = read_rows(spark, path, len(names), multi_line).withColumn("fields", F.transform("fields", unless_missing))
-    staged = stage(rows, n_malformed=F.count("reason"))
+    with packing_small_files(spark):
+        rows = read_rows(spark, path, len(names), multi_line)
+        staged = stage(rows.withColumn("fields", F.transform("fields", unless_missing)), n_malformed=F.count("reason"))
     texts = staged.frame.where("reason IS NULL")
     types = [field.dataType.simpleString() for field in schema] if schema else _inferred_types(texts, len(names))
     typed = (f"cast(get(fields, {no}) AS {types[no]}) AS {quoted(name)}" for no, name in enumerate(names))

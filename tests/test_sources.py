@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import csv
 import random
+from contextlib import ExitStack
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -9,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 
+from shapescan.plans.settings import packing_small_files
 from shapescan.sources.csv import read_csv, read_written_csv, scan_csv, write_csv
 from shapescan.sources.csv_rows import read_rows
 from shapescan.sources.layout import FIELDS
@@ -108,6 +110,31 @@ def test_quoted_line_breaks_are_followed_across_the_parts_of_a_file(spark, tmp_p
         assert any(row.reason == "open_quote" for row in own) == ends_inside_quotes
 
 
+def test_small_files_share_tasks_and_stay_apart(spark, tmp_path):
+    # Made-up files, each with a byte order mark and deliberately cut off inside a quote.
+    n_cores = spark.sparkContext.defaultParallelism
+    for no in range(100 * n_cores):
+        (tmp_path / f"{no}.csv").write_bytes(f'\ufeff{no},a\r\n0,"cut'.encode())
+    scan = scan_csv(spark, str(tmp_path), ["id", "text"], multi_line=False)
+    assert len(scan.records.inputFiles()) <= n_cores + 1
+    assert sorted(scan.records.collect()) == [(no, "a") for no in range(100 * n_cores)]
+    assert scan.malformed.select("file_path").distinct().count() == 100 * n_cores
+
+
+def test_packing_small_files_leaves_the_session_as_it_was(spark):
+    open_cost = "spark.sql.files.openCostInBytes"
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(packing_small_files(spark))
+        second.enter_context(packing_small_files(spark))
+        first.close()
+        assert spark.conf.get(open_cost) == "65536"
+    assert spark.conf.get(open_cost, None) is None
+    with session_settings(spark, {open_cost: "7"}):
+        with packing_small_files(spark):
+            assert spark.conf.get(open_cost) == "7"
+        assert spark.conf.get(open_cost) == "7"
+
+
 def test_a_missing_input_is_an_error(spark, tmp_path):
     for path in (tmp_path / "absent.csv", tmp_path / "*.csv"):
         with pytest.raises(FileNotFoundError, match="No input found"):

lab_summary_export: count values column by column

Symptom: The per-lab summaries shuffled 634 MB, written and read, for 0.05 GB of input.
Evidence: Each task saw all 30 features of few records, so partial counting merged 16.2M values into only 13.8M rows (214 MB).
Fix: Store the records once and let each task count one column of many records; the frequency table and the sample stay the same.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1061 -> 914 s, shuffle 3.71 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.38 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 805 -> 336 MB; at 6 GB of input CPU 2822 -> 2160 s, shuffle 18.50 -> 9.31 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 6.68 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 487 -> 202 MB; with hot keys, at 1 GB of input CPU 1025 -> 849 s, shuffle 3.71 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.38 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 805 -> 336 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shapescan.functions.literals import quoted
 from shapescan.operators.category_counts import mode_category, with_codes
 from shapescan.operators.columns import name_at
+from shapescan.operators.columnwise import columnwise
 from shapescan.operators.features import Features
 from shapescan.operators.frequencies import Frequencies
 from shapescan.operators.histograms import annotated_histogram_of
@@ -112,7 +113,7 @@ def export_group_summaries(features: Features, output_dir: str) -> DataFrame:
     """Write one summary CSV per group under ``summaries``; return the stored, unrounded report."""
     spark = features.table.sparkSession
     with scratch_scope(spark):
-        report = replace_table(distribution_report(features), f"{output_dir}/statistics")
+        report = replace_table(distribution_report(columnwise(features)), f"{output_dir}/statistics")
     names = report.columns[: len(features.by)]
     groups = list(map(quoted, names))
     by_group = distribution_summary(report).repartition(spark.sparkContext.defaultParallelism, *groups)

@@ -85,6 +85,22 @@ def written_plans() -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def shuffled_rows() -> Iterator[list[float]]:
+    """The rows, to three digits, of each shuffle behind the DataFrames that the block writes as Parquet."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        write(writer, *arguments, **options)
+        writer._df.collect()
+        found = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*?rowCount=([\d.E+]+)", physical_plan(writer._df))
+        counts.extend(map(float, found))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record)
+        yield counts
+
+
 def physical_plan(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 

lab_profile_rollup: count values column by column

Symptom: The rollup shuffled 542 MB, written and read, for 0.04 GB of input.
Evidence: Each task saw all 10 measures of few nuclei, so the first shuffle still carried 11.6M partial counts (174 MB) for 18.1M values.
Fix: Store the records once and let each task count one column of many records; every level keeps its full frequency table.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 667 -> 658 s, shuffle 2.05 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.89 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 772 -> 235 MB; at 6 GB of input CPU 2699 -> 2080 s, shuffle 4.22 -> 1.52 GB, spill 2.94 -> 0.00 GB, read 2.22 -> 4.42 GB, longest task 83 -> 40 s, peak JVM execution memory of a task 940 -> 369 MB; with hot keys, at 1 GB of input CPU 670 -> 613 s, shuffle 2.05 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.89 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 772 -> 235 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shapescan.operators.columns import working_name
+from shapescan.operators.columnwise import columnwise
 from shapescan.operators.features import Features
 from shapescan.operators.frequencies import QUARTILES, Frequencies
 from shapescan.operators.numeric import PROFILE_COLUMNS, PROFILE_QUANTILES
@@ -21,7 +22,7 @@ def rollup_profile(features: Features) -> DataFrame:
 
     ``depth`` tells how many of the ``by`` columns a row is grouped by; the others are null.
     """
-    levels = _finest_counts(features).withColumn(
+    levels = _finest_counts(columnwise(features)).withColumn(
         "depth", F.expr(f"explode(sequence(0, {len(features.by)}))")
     )
     levels = levels.withColumns(

@@ -10,7 +10,9 @@ from shapescan import Features
 from shapescan.jobs.reports import export_group_summaries
 from shapescan.operators.columnwise import columnwise
 from shapescan.operators.frequencies import Frequencies
-from tests.support import INF, NAN, assert_same_rows, session_settings, shuffled_rows, table
+from shapescan.operators.rollups import rollup_profile
+from tests.brute_force import describe
+from tests.support import INF, NAN, assert_fields, assert_same_rows, by, session_settings, shuffled_rows, table
 
 N_RECORDS, N_FEATURES = 1600, 8
 
@@ -72,3 +74,28 @@ def test_group_summaries_merge_equal_values_before_the_shuffle(records, tmp_path
         report = export_group_summaries(Features.wide(records, by=["lab"]), str(tmp_path))
     assert max(shuffles) <= N_RECORDS * N_FEATURES / 4
     assert [row.n for row in report.collect()] == [N_RECORDS / 4] * 4 * N_FEATURES
+
+
+def test_a_rollup_merges_equal_values_before_the_shuffle(records):
+    with shuffled_rows() as shuffles:
+        rollup_profile(Features.wide(records, by=["lab"]))
+    assert max(shuffles) <= N_RECORDS * N_FEATURES / 4
+
+
+def test_a_rollup_keeps_null_groups_copies_and_groups_without_values(spark, any_size):
+    labs = [("north", 1), ("north", None), ("North", 1), (None, 2), (None, None)]
+    rows = [(*lab, float(i * no % 47), i / 4) for no, lab in enumerate(labs) for i in range(50)]
+    rows += [*rows[:70], ("", 3, NAN, None), (None, 2, INF, -0.0)]
+    records = table(spark, "district string, lab long, x double, y double", rows)
+    profile = rollup_profile(Features.wide(records, by=["district", "lab"]))
+    profiles = by(profile, "feature_no", "depth", "district", "lab")
+    assert len(profiles) == 2 * (1 + 4 + 6)
+    for (feature_no, depth, *key), row in profiles.items():
+        assert_fields(row, describe(other[1 + feature_no] for other in rows if list(other[:depth]) == key[:depth]))
+
+
+def test_a_rollup_of_an_empty_table_has_rows_only_if_ungrouped(spark):
+    empty = table(spark, "lab string, x double, y double", [])
+    assert rollup_profile(Features.wide(empty, by=["lab"])).isEmpty()
+    overall = rollup_profile(Features.wide(empty)).select("feature", "depth", "n", "median")
+    assert_same_rows(overall.collect(), [("x", 0, 0, None), ("y", 0, 0, None)])

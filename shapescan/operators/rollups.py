lab_profile_rollup: sum each level from the one below it

Symptom: The rollup still shuffled 448 MB, written and read, for 0.04 GB of input.
Evidence: The finished per-lab counts were repeated for all three levels and shuffled again, 10.4M rows and 208 MB, though the lab level needs no further summing.
Fix: Store the per-lab counts as they are, sum districts from them and the overall level from the districts, then rank all levels together as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 667 -> 658 s, shuffle 2.05 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.89 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 772 -> 235 MB; at 6 GB of input CPU 2699 -> 2080 s, shuffle 4.22 -> 1.52 GB, spill 2.94 -> 0.00 GB, read 2.22 -> 4.42 GB, longest task 83 -> 40 s, peak JVM execution memory of a task 940 -> 369 MB; with hot keys, at 1 GB of input CPU 670 -> 613 s, shuffle 2.05 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.89 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 772 -> 235 MB.

@@ -20,15 +20,18 @@ from shapescan.plans.staging import frees_scratch, stage
 def rollup_profile(features: Features) -> DataFrame:
     """The numeric profile at every level of the hierarchy that ``features.by`` lists, coarsest first.
 
-    ``depth`` tells how many of the ``by`` columns a row is grouped by; the others are null.
+    ``depth`` tells how many of the ``by`` columns a row is grouped by; the others are null. Each
+    level is summed from the one below it, whose counts are already merged.
     """
-    levels = _finest_counts(columnwise(features)).withColumn(
-        "depth", F.expr(f"explode(sequence(0, {len(features.by)}))")
-    )
-    levels = levels.withColumns(
-        {name: F.expr(f"if(depth > {place}, {name}, NULL)") for place, name in enumerate(features.by)}
-    )
-    described = Frequencies.summed(levels, ["depth", *features.keys]).describe(PROFILE_QUANTILES)
+    keys = ("depth", *features.keys)
+    finest = _finest_counts(columnwise(features)).withColumn("depth", F.lit(len(features.by)))
+    level = Frequencies(stage(finest), keys)
+    all_levels = level.table
+    for depth, name in reversed(list(enumerate(features.by))):
+        blank = F.lit(None).cast(finest.schema[name].dataType)
+        level = Frequencies.summed(level.frame.withColumns({"depth": F.lit(depth), name: blank}), keys)
+        all_levels = all_levels.union(level.table)
+    described = Frequencies(all_levels, keys).describe(PROFILE_QUANTILES)
     return features.named(described, "depth", *PROFILE_COLUMNS)
 
 

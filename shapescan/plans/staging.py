@@ -50,6 +50,10 @@ class Staged:
         """``frame``, which turns each of these rows into at most ``fanout`` without a shuffle."""
         return Staged(frame, self.n_rows * fanout, self.n_bytes * fanout)
 
+    def union(self, other: Staged) -> Staged:
+        """These rows and those of ``other``, which has the same columns."""
+        return Staged(self.frame.unionByName(other.frame), self.n_rows + other.n_rows, self.n_bytes + other.n_bytes)
+
     def reworked(self, frame: DataFrame) -> Staged:
         """``frame``, a costlier result of about this size; stored again only if it is large."""
         if self.n_rows <= task_rows(frame.sparkSession):

@@ -13,7 +13,9 @@ from shapescan.operators.clipping import sigma_clipped_profile
 from shapescan.operators.exact_sums import exact_statistics, exact_sums
 from shapescan.operators.frequencies import Frequencies
 from shapescan.operators.ranks import values_near_percentiles
+from shapescan.operators.rollups import rollup_profile
 from shapescan.plans.settings import SLICE_ROWS
+from shapescan.plans.staging import stage
 from tests.support import (
     INF,
     assert_same_rows,
@@ -21,6 +23,7 @@ from tests.support import (
     physical_plan,
     session_settings,
     shuffled_columns,
+    shuffled_rows,
     table,
     written_plans,
 )
@@ -47,6 +50,13 @@ def test_the_mode_needs_no_sort(spark):
     assert not plans and not re.search("Sort|Window", plan)
 
 
+def test_a_rollup_shuffles_its_finest_level_only_to_count_and_to_rank_it(spark):
+    rows = spark.range(8000).selectExpr("id % 2 AS district", "id % 800 AS lab", "id div 800 AS x")
+    with shuffled_rows() as shuffles:
+        profile = stage(rollup_profile(Features.wide(rows, by=["district", "lab"])))
+    assert profile.n_rows == 1 + 2 + 800 and sum(shuffles) < 2.1 * 8000
+
+
 def test_a_clipping_round_rereads_only_the_slices_at_the_edges(spark):
     rows = table(spark, "x double", zip(np.random.default_rng(1).standard_t(3, 4000).tolist()))
     expected = sigma_clipped_profile(rows).collect()

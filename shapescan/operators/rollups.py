monthly_shape_trend: count values column by column

Symptom: The monthly trend shuffled 312 MB, written and read, for 0.05 GB of input.
Evidence: Partial counting left 12.0M rows (153 MB) for 4.1M distinct values, as each task saw all 30 features of few records; another 104 MB is the join that builds the input, which stays.
Fix: Store the records once and let each task count one column of many records; the frequency table stays the same.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 489 -> 449 s, shuffle 1.97 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.78 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 537 -> 168 MB; at 6 GB of input CPU 1495 -> 1406 s, shuffle 11.61 -> 6.78 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 4.63 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 537 -> 168 MB; with hot keys, at 1 GB of input CPU 489 -> 418 s, shuffle 1.97 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.78 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 537 -> 168 MB.

@@ -66,7 +66,7 @@ def monthly_trend(features: Features, month: str) -> DataFrame:
     by_month = Window.partitionBy(*(key for key in features.keys if key != month)).orderBy(month)
     follows_on = F.add_months(F.lag(month).over(by_month), 1) == F.col(month)
     change = F.when(follows_on, F.col("median") - F.lag("median").over(by_month))
-    described = Frequencies.of(features).describe(QUARTILES).withColumn("median_change", change)
+    described = Frequencies.of(columnwise(features)).describe(QUARTILES).withColumn("median_change", change)
     return features.named(
         described, "n", "median", "q3 - q1 AS iqr", "skewness", "kurtosis", "median_change"
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -10,7 +11,7 @@ from shapescan import Features
 from shapescan.jobs.reports import export_group_summaries
 from shapescan.operators.columnwise import columnwise
 from shapescan.operators.frequencies import Frequencies
-from shapescan.operators.rollups import rollup_profile
+from shapescan.operators.rollups import monthly_trend, rollup_profile
 from tests.brute_force import describe
 from tests.support import INF, NAN, assert_fields, assert_same_rows, by, session_settings, shuffled_rows, table
 
@@ -99,3 +100,24 @@ def test_a_rollup_of_an_empty_table_has_rows_only_if_ungrouped(spark):
     assert rollup_profile(Features.wide(empty, by=["lab"])).isEmpty()
     overall = rollup_profile(Features.wide(empty)).select("feature", "depth", "n", "median")
     assert_same_rows(overall.collect(), [("x", 0, 0, None), ("y", 0, 0, None)])
+
+
+def test_a_trend_merges_equal_values_before_the_shuffle(records):
+    monthly = records.selectExpr("make_date(2024, int(lab) + 1, 1) AS month", "* EXCEPT (lab)")
+    with shuffled_rows() as shuffles:
+        monthly_trend(Features.wide(monthly, by=["month"]), "month")
+    assert max(shuffles) <= N_RECORDS * N_FEATURES / 4
+
+
+def test_a_trend_keeps_the_null_month_copies_and_months_without_values(spark):
+    january, february = date(2024, 1, 1), date(2024, 2, 1)
+    rows = [(january, 1.0, NAN), (january, 1.0, NAN), (january, 7.0, None), (february, 4.0, 2.0), (None, 9.0, INF)]
+
+    def trend(rows):
+        features = Features.wide(table(spark, "month date, x double, y double", rows), by=["month"])
+        return monthly_trend(features, "month").select("month", "feature", "n", "median", "median_change").collect()
+
+    expected = [(january, "x", 3, 1.0, None), (february, "x", 1, 4.0, 3.0), (None, "x", 1, 9.0, None)]
+    expected += [(january, "y", 0, None, None), (february, "y", 1, 2.0, None), (None, "y", 0, None, None)]
+    assert_same_rows(trend(rows), expected)
+    assert trend([]) == []

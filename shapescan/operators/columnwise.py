monthly_shape_trend: let the columns of a short table share scans

Symptom: Counting column by column took 13 s on the smaller input, most of it with idle cores.
Evidence: The plan had 30 scans and 60 counting tasks whatever the table's size, and each scan is planned and compiled by itself.
Fix: Let the number of scans grow with the stored table's partitions; a large table still gets one scan per column.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 489 -> 449 s, shuffle 1.97 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.78 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 537 -> 168 MB; at 6 GB of input CPU 1495 -> 1406 s, shuffle 11.61 -> 6.78 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 4.63 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 537 -> 168 MB; with hot keys, at 1 GB of input CPU 489 -> 418 s, shuffle 1.97 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.78 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 537 -> 168 MB.

@@ -19,8 +19,8 @@ from shapescan.operators.columns import select_columns
 from shapescan.operators.features import Features
 from shapescan.plans.staging import stage
 
-# Keeps the plan small: the columns of a wider table share scans.
-_MAX_SCANS = 64
+# Each scan is planned and compiled by itself, so the columns of a short or very wide table share scans.
+_MIN_SCANS, _MAX_SCANS = 8, 64
 # Spark would run a union of single-partition scans as one task.
 _MIN_TASKS_PER_SCAN = 2
 
@@ -40,12 +40,13 @@ def columnwise(features: Features) -> Features:
 
 @dataclass(frozen=True)
 class _ColumnwiseFeatures(Features):
-    """Features of a table written by ``n_parts`` tasks. A task reads about as many values as one of those held."""
+    """Features of a table written by ``n_parts`` tasks. Its values are spread over at least as many."""
 
     n_parts: int
 
     def raw_values(self, carry: Sequence[str] = (), padded: bool = False) -> DataFrame:
-        width = math.ceil(len(self.names) / _MAX_SCANS)
+        n_scans = max(_MIN_SCANS, self.n_parts // _MIN_TASKS_PER_SCAN)
+        width = max(len(self.names) // n_scans, math.ceil(len(self.names) / _MAX_SCANS))
         records = self.table.coalesce(max(_MIN_TASKS_PER_SCAN, math.ceil(self.n_parts * width / len(self.names))))
         scans = (
             Features(records, self.by, self.names[start : start + width])

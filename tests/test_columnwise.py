@@ -13,7 +13,17 @@ from shapescan.operators.columnwise import columnwise
 from shapescan.operators.frequencies import Frequencies
 from shapescan.operators.rollups import monthly_trend, rollup_profile
 from tests.brute_force import describe
-from tests.support import INF, NAN, assert_fields, assert_same_rows, by, session_settings, shuffled_rows, table
+from tests.support import (
+    INF,
+    NAN,
+    assert_fields,
+    assert_same_rows,
+    by,
+    physical_plan,
+    session_settings,
+    shuffled_rows,
+    table,
+)
 
 N_RECORDS, N_FEATURES = 1600, 8
 
@@ -60,6 +70,12 @@ def test_the_columns_of_a_very_wide_table_share_scans(spark):
     assert_same_counts(Features.wide(rows, by=["lab"]))
 
 
+@pytest.mark.parametrize(("n_partitions", "n_scans"), [(4, 10), (60, 30)])
+def test_the_number_of_scans_grows_with_the_table(spark, n_partitions, n_scans):
+    rows = spark.range(600, numPartitions=n_partitions).selectExpr(*(f"id + {no} AS x{no}" for no in range(30)))
+    assert physical_plan(columnwise(Features.wide(rows)).values()).count(") Scan parquet") == n_scans
+
+
 @pytest.mark.parametrize("n_partitions", [1, 32])
 def test_no_task_reads_more_than_a_column_or_an_input_partition(spark, n_partitions):
     values = (f"id + {no} AS x{no}" for no in range(N_FEATURES))

@@ -143,9 +143,11 @@ class _Draw:
             bar = F.expr(f"if({share} < 1, -log1p(-{share}), double('Infinity'))")
             likely = f"(frequency * {share})"
             listed = F.expr(f"int(least(frequency, {self.cap}, ceil({likely} + 6 * sqrt({likely}) + 8)))")
-            prepared = sized.withColumns({"_bar": bar, "_listed": listed, "_lowest": F.expr(gap("0"))})
+            lowest = F.expr(gap("0"))
+            # These three are cheaper to compute after the shuffle than to send through it.
             return (
-                self._by_group(prepared.where("_lowest <= _bar"))
+                self._by_group(sized.where(lowest <= bar))
+                .withColumns({"_bar": bar, "_listed": listed, "_lowest": lowest})
                 .selectExpr("*", f"posexplode({priorities}) AS (_copy, _priority)")
                 .where("_priority <= _bar")
                 .withColumn("_is_cut", F.expr(f"_copy + 1 = _listed AND _listed < least(frequency, {self.cap})"))

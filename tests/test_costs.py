@@ -44,6 +44,15 @@ def test_sampling_shuffles_no_value_before_the_draw(spark):
     assert len(drawn) == 700 and all(row.value == pytest.approx(np.sin(row.id + row.feature_no - 1)) for row in drawn)
 
 
+def test_sampling_shuffles_only_counts_and_group_sizes(spark):
+    rows = [(lab, float(i % 40)) for lab in (1, None) for i in range(200)] + [(2, 5.0), (2, 5.0), (3, None)]
+    features = Features.wide(table(spark, "lab long, x double", rows), by=["lab"])
+    with written_plans() as plans:
+        sample = capped_sample(features, cap=10)
+    assert shuffled_columns(plans[-1]) == {"lab", "feature_no", "value", "frequency", "n"}
+    assert_same_rows(sample.groupBy("lab").count().collect(), [(1, 10), (None, 10), (2, 2)])
+
+
 def test_the_mode_needs_no_sort(spark):
     with written_plans() as plans:
         plan = physical_plan(numeric_mode(spark.range(10)))

lab_summary_export: rank each sample in the task that draws it

Symptom: The per-lab summaries still shuffled 493 MB, written and read, for 0.05 GB of input.
Evidence: The 3.58M drawn values already lay grouped in their tasks, yet were stored and shuffled again just to be ranked, in a shuffle of 8.76M rows and 104 MB.
Fix: Rank the drawn values before storing them, in twice as many tasks since each now sorts twice; only groups within the cap are still shuffled for the normality test.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1061 -> 914 s, shuffle 3.71 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.38 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 805 -> 336 MB; at 6 GB of input CPU 2822 -> 2160 s, shuffle 18.50 -> 9.31 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 6.68 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 487 -> 202 MB; with hot keys, at 1 GB of input CPU 1025 -> 849 s, shuffle 3.71 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.38 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 805 -> 336 MB.

@@ -61,13 +61,15 @@ def capped_frequencies(frequencies: Frequencies, cap: int = SAMPLE_CAP, seed: in
     draw = _Draw.plan(rows, keys, F.sum("frequency"), cap, smallest_group=cap + 1)
     if not draw.n_to_draw:
         return frequencies
-    drawn = draw.among_copies(rows, order, seed)
-    untouched = attach(rows, draw.sizes, keys, "n", "left").where("n IS NULL")
-    sample = drawn.frame.selectExpr(*keys, *order, "_copy", "1L AS frequency").union(
-        untouched.selectExpr(*keys, *order, "0 AS _copy", "frequency")
+    drawn = draw.among_copies(rows, order, seed, ranked=True)
+    passed_over = attach(rows, draw.sizes, keys, "n", "left").where("n IS NULL")
+    untouched = Staged(
+        passed_over.selectExpr(*keys, *order, "0 AS _copy", "frequency"),
+        min(frequencies.table.n_rows, draw.n_passed_over),
+        frequencies.table.n_bytes,
     )
-    n_rows = drawn.n_rows + min(frequencies.table.n_rows, draw.n_passed_over)
-    return Frequencies(Staged(sample, n_rows, drawn.n_bytes + frequencies.table.n_bytes), keys, (*order, "_copy"))
+    sample = drawn.projected(drawn.frame.select(*keys, *order, "_copy", "frequency")).union(untouched)
+    return _Sample(sample, keys, (*order, "_copy"), drawn=drawn.frame, untouched=untouched)
 
 
 def with_digest(table: DataFrame, id_column: str, seed: int = SEED) -> DataFrame:
@@ -88,6 +90,18 @@ def digest_sample(values: DataFrame, keys: Sequence[str], cap: int = SAMPLE_CAP)
     return drawn.projected(drawn.frame.unionByName(draw.sizes.frame.where("n = 0"), allowMissingColumns=True))
 
 
+@dataclass(frozen=True, kw_only=True)
+class _Sample(Frequencies):
+    """A sample whose ``drawn`` rows already have their ranks, so that only the ``untouched`` groups need a shuffle."""
+
+    drawn: DataFrame
+    untouched: Staged
+
+    def ranked(self, wanted: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+        others = Frequencies(self.untouched, self.keys, self.order).ranked(wanted)
+        return self.drawn.unionByName(others, allowMissingColumns=True)
+
+
 @dataclass(frozen=True)
 class _Draw:
     """The groups to draw from, with their sizes ``n``, and how many rows a complete draw must give."""
@@ -122,11 +136,13 @@ class _Draw:
 
         return self._lowest(candidates, ["digest", "value"])
 
-    def among_copies(self, rows: DataFrame, identity: Sequence[str], seed: int) -> Staged:
+    def among_copies(self, rows: DataFrame, identity: Sequence[str], seed: int, ranked: bool = False) -> Staged:
         """Draw from rows that each stand for ``frequency`` candidates, without listing them all.
 
         The j-th smallest of m exponential priorities is the sum of j independent gaps with rates m,
         m - 1, ... (Renyi, 1953), so a row's copies can be produced lowest first and only up to the bar.
+
+        With ``ranked``, the task that draws a group also ranks its sample by ``identity``.
         """
         sized = attach(rows, self.sizes, self.keys, "n")
 
@@ -146,7 +162,7 @@ class _Draw:
             lowest = F.expr(gap("0"))
             # These three are cheaper to compute after the shuffle than to send through it.
             return (
-                self._by_group(sized.where(lowest <= bar))
+                self._by_group(sized.where(lowest <= bar), n_sorts=2 if ranked else 1)
                 .withColumns({"_bar": bar, "_listed": listed, "_lowest": lowest})
                 .selectExpr("*", f"posexplode({priorities}) AS (_copy, _priority)")
                 .where("_priority <= _bar")
@@ -154,12 +170,16 @@ class _Draw:
                 .drop("_bar", "_listed", "_lowest")
             )
 
-        return self._lowest(candidates, ["_priority", *identity, "_copy"])
+        order = [*identity, "_copy"]
+        return self._lowest(candidates, ["_priority", *order], rank_by=order if ranked else ())
 
-    def _by_group(self, candidates: DataFrame) -> DataFrame:
-        return candidates.repartition(n_tasks(candidates.sparkSession, self.n_to_draw), *self.keys)
+    def _by_group(self, candidates: DataFrame, n_sorts: int = 1) -> DataFrame:
+        """A task holds all its sorts at once, so with more of them it gets fewer rows."""
+        return candidates.repartition(n_sorts * n_tasks(candidates.sparkSession, self.n_to_draw), *self.keys)
 
-    def _lowest(self, candidates: Callable[[float], DataFrame], priority: Sequence[str]) -> Staged:
+    def _lowest(
+        self, candidates: Callable[[float], DataFrame], priority: Sequence[str], rank_by: Sequence[str] = ()
+    ) -> Staged:
         """The first ``cap`` per group of ``candidates(expected)``, which gives about ``expected`` per group.
 
         ``_is_cut`` marks a candidate after which further copies were left unlisted. If one is drawn,
@@ -168,14 +188,29 @@ class _Draw:
         expected = self.cap + 8 * math.sqrt(self.cap) + 16
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*priority))
         while True:
-            first = candidates(expected).withColumn("_place", place).where(f"_place <= {self.cap}")
-            drawn = stage(first.drop("_place"), n_cut=F.count_if("_is_cut"))
+            first = candidates(expected).withColumn("_place", place).where(f"_place <= {self.cap}").drop("_place")
+            drawn = stage(self._ranked(first, rank_by) if rank_by else first, n_cut=F.count_if("_is_cut"))
             if drawn.n_rows == self.n_to_draw and not drawn.observed["n_cut"]:
                 return drawn.projected(drawn.frame.drop("_is_cut"))
             if expected >= self.largest_group:
                 raise RuntimeError("The input changed while it was sampled, or rows that share an id differ")
             expected *= 2
 
+    def _ranked(self, drawn: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Single drawn values with the columns of ``Frequencies.ranked``."""
+        ordered = Window.partitionBy(*self.keys).orderBy(*order)
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        one = F.lit(1).cast("long")
+        return drawn.select(*self.keys, *order, "_is_cut").withColumns(
+            {
+                "frequency": one,
+                "n_before": F.row_number().over(ordered) - one,
+                "n": F.count(one).over(whole),
+                "centre": F.avg("value").over(whole),
+                "mode_count": one,
+            }
+        )
+
 
 def _candidate_ids(features: Features, id_column: str) -> DataFrame:
     """Per feature, the ids with a finite value and the ``frequency`` of their rows.

@@ -14,10 +14,12 @@ from shapescan.operators.exact_sums import exact_statistics, exact_sums
 from shapescan.operators.frequencies import Frequencies
 from shapescan.operators.ranks import values_near_percentiles
 from shapescan.operators.rollups import rollup_profile
+from shapescan.operators.sampling import capped_frequencies
 from shapescan.plans.settings import SLICE_ROWS
 from shapescan.plans.staging import stage
 from tests.support import (
     INF,
+    NAN,
     assert_same_rows,
     by,
     physical_plan,
@@ -53,6 +55,27 @@ def test_sampling_shuffles_only_counts_and_group_sizes(spark):
     assert_same_rows(sample.groupBy("lab").count().collect(), [(1, 10), (None, 10), (2, 2)])
 
 
+def test_a_drawn_sample_is_ranked_without_another_shuffle(spark):
+    rows = spark.range(4000).selectExpr("id % 4 AS lab", "if(id < 3990, id, NULL) AS x")
+    frequencies = Frequencies.of(Features.wide(rows, by=["lab"]))
+    with shuffled_rows() as shuffles:
+        ranked = stage(capped_frequencies(frequencies, cap=200).ranked())
+    assert ranked.n_rows == 800 and len([n_rows for n_rows in shuffles if n_rows >= 800]) == 1
+
+
+def test_a_sample_ranks_null_groups_copies_and_missing_values_like_any_table(spark, any_size):
+    rows = [(lab, float(i % 7)) for lab in (1, None) for i in range(60)] + [(5, 2.0)] * 30
+    rows += [(1, NAN), (None, None), (2, 5.0), (2, 5.0), (2, INF), (3, None), *((4, float(i)) for i in range(10))]
+    features = Features.wide(table(spark, "lab long, x double", rows), by=["lab"])
+    sample = capped_frequencies(Frequencies.of(features), cap=10)
+    columns = [*sample.keys, *sample.order, "frequency", "n_before", "n", "centre", "mode_count"]
+    ranked = sample.ranked().select(columns)
+    expected = Frequencies(sample.table, sample.keys, sample.order).ranked().select(columns)
+    assert ranked.dtypes == expected.dtypes
+    assert_same_rows(ranked.collect(), expected.collect())
+    assert {row.lab: row.n for row in ranked.collect()} == {1: 10, None: 10, 2: 2, 3: 0, 4: 10, 5: 10}
+
+
 def test_the_mode_needs_no_sort(spark):
     with written_plans() as plans:
         plan = physical_plan(numeric_mode(spark.range(10)))
